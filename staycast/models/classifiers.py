@@ -21,7 +21,7 @@ from staycast.functions.encoding import indicator, positive_probability, verdict
 from staycast.functions.numeric import linear_form
 from staycast.models.bayes import NaiveBayes
 from staycast.operators.sampling import DEFAULT_SEED
-from staycast.session import run_together
+from staycast.session import run_together, spread_if_small
 from staycast.spec import FeatureSpec
 
 _BINS = 32
@@ -80,8 +80,16 @@ def standard_candidates(spec: FeatureSpec) -> dict[str, Estimator]:
     return {"NB": NaiveBayes(spec.features), "RF": random_forest(), "GBT": boosted_trees()}
 
 
+def fit(estimator: Estimator, examples: DataFrame) -> Classifier:
+    """Fit one classifier. The rows are not cached, since Spark ML caches its own form of them."""
+    if isinstance(estimator, NaiveBayes):
+        return estimator.fit(examples)
+    columns = [name for name in ("label", "features", "weight") if name in examples.columns]
+    return estimator.fit(spread_if_small(examples.select(*columns)))
+
+
 def fit_all(candidates: Mapping[str, Estimator], examples: DataFrame) -> dict[str, Classifier]:
-    """Fit every candidate on the same rows, side by side. Cache the rows first."""
+    """Fit every candidate, side by side, on rows that are kept by ``session.held``."""
     fits = {name: partial(estimator.fit, examples) for name, estimator in candidates.items()}
     return run_together(examples.sparkSession, fits)
 

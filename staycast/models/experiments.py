@@ -6,21 +6,21 @@ columns that tell all rows apart, so that every row is drawn on its own, even am
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions import metrics
 from staycast.models import classifiers
 from staycast.models.bayes import NaiveBayes
 from staycast.models.classifiers import Classifier, Estimator
-from staycast.models.explain import tree_table
+from staycast.models.explain import fitted_rows, tree_table
 from staycast.operators import curves, sampling
 from staycast.operators.evaluation import as_matrix, count_outcomes, with_report
-from staycast.session import cached, checkpointed, small_table
+from staycast.session import checkpointed, held, small_table
 from staycast.spec import FeatureSpec
 
 
-def _report(model: Classifier, examples: DataFrame, **sizes: int) -> dict[str, DataFrame]:
+def _report(model: Classifier, examples: DataFrame, **sizes: int | Column) -> dict[str, DataFrame]:
     """Measure the model once, as a confusion matrix and as ``sizes`` followed by all figures."""
     counts = count_outcomes(model.transform(examples)).first()
     outcomes = small_table(examples.sparkSession, [counts], metrics.OUTCOME_SCHEMA)
@@ -36,10 +36,9 @@ def tree_baseline(
 ) -> dict[str, DataFrame]:
     """Fit a tree of depth 2 on 80% of the rows: its ``rules``, and its results on the rest."""
     train, test = sampling.split(examples, row_key)
-    with cached(train.select("label", "features")) as rows:
-        train_rows = rows.count()
-        model = classifiers.decision_tree().fit(rows)
-    report = _report(model, test, used_rows=train_rows + test.count(), train_rows=train_rows)
+    model = classifiers.fit(classifiers.decision_tree(), train)
+    train_rows = fitted_rows(model)
+    report = _report(model, test, used_rows=train_rows + metrics.evaluated(), train_rows=train_rows)
     return report | {"rules": tree_table(examples.sparkSession, model, spec.features)}
 
 
@@ -51,7 +50,7 @@ def forest_baseline(examples: DataFrame, row_key: Sequence[str]) -> dict[str, Da
     """
     before = sampling.class_sizes(examples)
     thinned = sampling.undersample(examples, row_key, sizes=before)
-    with cached(thinned.select(*row_key, "label", "features")) as balanced:
+    with held(thinned.select(*row_key, "label", "features")) as balanced:
         after = sampling.class_sizes(balanced)
         train, test = sampling.split(balanced, row_key)
         report = _report(
@@ -59,7 +58,7 @@ def forest_baseline(examples: DataFrame, row_key: Sequence[str]) -> dict[str, Da
             test,
             minority_rows=min(before.values()),
             balanced_rows=sum(after.values()),
-            train_rows=train.count(),
+            train_rows=sum(after.values()) - metrics.evaluated(),
         )
     counts = ((label, rows, after.get(label, 0)) for label, rows in before.items())
     schema = "label double, rows_before bigint, rows_after bigint"
@@ -81,7 +80,7 @@ def fit_balanced(
     candidates: Mapping[str, Estimator], train: DataFrame, row_key: Sequence[str]
 ) -> dict[str, Classifier]:
     """Balance the training rows once, and fit every candidate on them."""
-    with cached(sampling.undersample(train, row_key)) as balanced:
+    with held(sampling.undersample(train, row_key)) as balanced:
         return classifiers.fit_all(candidates, balanced)
 
 

@@ -20,8 +20,22 @@ def _kind(java_object: JavaObject) -> str:
     return java_object.getClass().getSimpleName()
 
 
+def _root(model: DecisionTreeClassificationModel) -> JavaObject:
+    # PySpark does not wrap a tree's nodes, so they are read from the JVM model.
+    return model._java_obj.rootNode()
+
+
+def _class_rows(node: JavaObject) -> list[int]:
+    return [int(rows) for rows in node.impurityStats().stats()]
+
+
+def fitted_rows(model: DecisionTreeClassificationModel) -> int:
+    """How many rows the tree was fitted on."""
+    return sum(_class_rows(_root(model)))
+
+
 def _nodes(node: JavaObject, node_id: int, features: Sequence[str]) -> Iterator[tuple]:
-    rows_0, rows_1 = (int(rows) for rows in node.impurityStats().stats())
+    rows_0, rows_1 = _class_rows(node)
     counts = rows_0, rows_1, float(rows_1 > rows_0)
     if _kind(node) == "LeafNode":
         yield node_id, None, None, *counts
@@ -47,10 +61,9 @@ def tree_table(
     The root is node 1. Node ``k`` sends rows whose ``feature_name`` is at most ``threshold`` to
     ``2k``, and the others to ``2k + 1``; both are null in a leaf.
     """
-    # PySpark does not wrap a tree's nodes, so they are read from the JVM model.
     return small_table(
         spark,
-        _nodes(model._java_obj.rootNode(), 1, features),
+        _nodes(_root(model), 1, features),
         "node_id int, feature_name string, threshold double, "
         "rows_0 bigint, rows_1 bigint, prediction double",
     )

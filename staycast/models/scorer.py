@@ -25,7 +25,7 @@ class Scorer:
     @classmethod
     def fit(cls, estimator: Estimator, customers: DataFrame, spec: FeatureSpec) -> "Scorer":
         """Fit ``estimator`` on the usable rows of a raw, labelled table."""
-        return cls(spec, estimator.fit(to_examples(prepare(customers, spec), spec)))
+        return cls(spec, classifiers.fit(estimator, to_examples(prepare(customers, spec), spec)))
 
     def score(self, customers: DataFrame) -> DataFrame:
         """The usable rows, prepared, with ``score`` and ``prediction``. No label is needed."""

@@ -1,7 +1,7 @@
 """Cross-validation, grid search and comparison of classifiers.
 
 Spark's ``CrossValidator`` takes one estimator, works through the folds in turn and reports only
-their mean. Here all candidates share one cached table of folds, their fits run side by side, and
+their mean. Here all candidates share one table of folds, their fits run side by side, and
 every fold's score is kept.
 """
 
@@ -17,7 +17,7 @@ from staycast.functions import metrics
 from staycast.models.classifiers import Classifier, Estimator, fit_all
 from staycast.operators.evaluation import count_outcomes, side_by_side
 from staycast.operators.sampling import FOLD_SEED, with_fold
-from staycast.session import cached, run_together, small_table
+from staycast.session import held, run_together, small_table
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,7 @@ def compare(
 ) -> Comparison:
     """Cross-validate each candidate on ``train``, refit it, and measure it on both tables."""
     spark, folds = train.sparkSession, range(validation.folds)
-    with cached(validation.with_fold(train)) as folded:
+    with held(validation.with_fold(train)) as folded:
         actions = {}
         for name, estimator in candidates.items():
             actions[name] = partial(_refit, estimator, folded, test)
@@ -102,7 +102,7 @@ def search_grid(
     """
     spark, folds = train.sparkSession, range(validation.folds)
     trials = [(name, setting) for name in grid for setting in sorted(grid[name])]
-    with cached(validation.with_fold(train)) as folded:
+    with held(validation.with_fold(train)) as folded:
         actions = {
             (name, setting, k): partial(_fold_f1, grid[name][setting], folded, k)
             for name, setting in trials

@@ -1,5 +1,6 @@
 """Getting the subscriber tables ready for training: encoding, indexing, sampling and balancing."""
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +43,12 @@ def vectorize_tables(spark: SparkSession, data_dir: str, output: str | None = No
     return stack(stored, "split_name")
 
 
+def labeled_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the label and the assembled vector of each row that tree models are fitted on."""
+    vector = vector_to_array(F.col("features")).alias("features")
+    return examples(spark, data_dir).select(CHURN.key, "label", vector)
+
+
 def index_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the label and the text columns by frequency, most frequent value first."""
     columns = [CHURN.label, "state", *CHURN.flags]

@@ -15,6 +15,11 @@ PREPARED_TABLES = f"""
 SELECT split_name, customer_id, {ENCODED_FEATURES}, {LABEL} AS churn FROM {BOTH_TABLES}
 """
 
+LABELLED_POINTS = f"""
+SELECT customer_id, label, [{each("{c}::double", FEATURES)}] AS features
+FROM {examples("subscribers_train")}
+"""
+
 _VALUES = "(SELECT coalesce(list(DISTINCT {c}::double ORDER BY {c}::double), []) FROM train)"
 
 FEATURE_CATALOG = f"""

@@ -38,6 +38,7 @@ from staycast.plans.exploration import write_pair_plot
 from staycast.plans.selection import compare_standard
 from staycast.session import output_folder, run_together
 from staycast.sources import files
+from staycast.sources.csv_files import number_lines
 from staycast.sources.intake import Intake
 from staycast.sources.store import Versions, read_published, write_tables
 from staycast.sources.tables import SPLITS, read_table, stack
@@ -50,7 +51,10 @@ _SINGLE_MODEL_STAGES = {"tree": "DT", "forest": "RF", "training": "NB"}
 
 
 class Study:
-    """One study of the CSV files in ``lines``, kept in the folder ``results``."""
+    """One study, kept in the folder ``results``.
+
+    ``lines`` holds the CSV files, as numbered lines or as read by ``csv_files.read_text``.
+    """
 
     def __init__(self, lines: DataFrame, results: str) -> None:
         self._spark = lines.sparkSession
@@ -60,6 +64,7 @@ class Study:
     def run(self) -> DataFrame:
         """Run the stages that are not complete yet, and return the summary."""
         self._run_stage("load", self._load)
+        self._require_same_files()
         self._run_stage("prepare", self._prepare)
         independent = {
             "profile": self._profile,
@@ -89,6 +94,14 @@ class Study:
             work(folder)
         logger.info("stage %s is complete", stage)
 
+    def _fingerprint(self) -> str:
+        return hashlib.sha256("\n".join(sorted(self._lines.inputFiles())).encode()).hexdigest()
+
+    def _require_same_files(self) -> None:
+        loaded = Versions(self._spark, f"{self._results}/load").latest()
+        if files.read_text(self._spark, f"{loaded}/input_files.sha256") != self._fingerprint():
+            raise ValueError(f"{self._results} holds a study of other files; use a new folder")
+
     def _examples(self, split: str) -> DataFrame:
         return to_examples(self.table("prepare", split), CHURN)
 
@@ -97,9 +110,10 @@ class Study:
         return {split: loaded.accepted_in(split).drop("split_name") for split in SPLITS}
 
     def _load(self, folder: str) -> None:
-        validated = validate_records(self._lines, CUSTOMER_SCHEMA, CHURN.key)
+        validated = validate_records(number_lines(self._lines), CUSTOMER_SCHEMA, CHURN.key)
         if Intake.write(validated, f"{folder}/customers").accepted_in("train").isEmpty():
             raise ValueError(f"no training record was accepted; see the quarantine in {folder}")
+        files.write_text(self._spark, f"{folder}/input_files.sha256", self._fingerprint())
 
     def _prepare(self, folder: str) -> None:
         prepared = {split: prepare(df, CHURN) for split, df in self._accepted().items()}

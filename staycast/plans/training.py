@@ -11,7 +11,7 @@ from staycast.operators.features import first_unusable
 from staycast.operators.records import validate_records
 from staycast.operators.sampling import with_class_weight
 from staycast.plans.inputs import ROW_KEY, examples, training_table
-from staycast.session import cached, output_folder, small_table
+from staycast.session import held, output_folder, small_table
 from staycast.sources.intake import Intake
 from staycast.sources.store import Versions, publish, write_table
 from staycast.sources.tables import read_table
@@ -48,23 +48,22 @@ def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a tree of depth 2 on all training rows, and list its splits and leaves by name."""
-    model = classifiers.decision_tree().fit(examples(spark, data_dir))
+    model = classifiers.fit(classifiers.decision_tree(), examples(spark, data_dir))
     return explain.tree_table(spark, model, CHURN.features)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by how much the random forest and the boosted trees rely on them."""
     ensembles = {"RF": classifiers.random_forest(), "GBT": classifiers.boosted_trees()}
-    with cached(examples(spark, data_dir).select("label", "features")) as train:
+    with held(examples(spark, data_dir).select("label", "features")) as train:
         models = classifiers.fit_all(ensembles, train)
     return explain.importance_table(spark, models, CHURN.features)
 
 
 def boosting_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow training and test loss tree by tree, to see when more boosting stops helping."""
-    with cached(examples(spark, data_dir).select("label", "features")) as train:
-        model = classifiers.boosted_trees().fit(train)
-        return explain.learning_curve(model, train, examples(spark, data_dir, "test"))
+    train, test = examples(spark, data_dir), examples(spark, data_dir, "test")
+    return explain.learning_curve(classifiers.fit(classifiers.boosted_trees(), train), train, test)
 
 
 def naive_bayes_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -97,8 +96,7 @@ def boosted_trees_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_svm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the test customers' margins under a linear SVM in which both classes weigh the same."""
-    with cached(examples(spark, data_dir).select("label", "features")) as train:
-        model = classifiers.linear_svm().fit(with_class_weight(train))
+    model = classifiers.fit(classifiers.linear_svm(), with_class_weight(examples(spark, data_dir)))
     scored = classifiers.score_margin(model, examples(spark, data_dir, "test"), CHURN.features)
     return scored.select(CHURN.key, "label", "margin", "prediction")
 

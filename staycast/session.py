@@ -4,18 +4,21 @@ import tempfile
 import uuid
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 K = TypeVar("K", bound=Hashable)
 T = TypeVar("T")
 
+_FEW_PARTITIONS = 16
+
 
 def build_session(app_name: str = "staycast") -> SparkSession:
     """Start or join a session. The master and its sizing are left to ``spark-submit``."""
@@ -66,6 +69,24 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def spread_if_small(df: DataFrame) -> DataFrame:
+    """Ready ``df`` for an algorithm that makes many short passes. A large input is left alone.
+
+    A scan of few partitions is spread over the cores and checkpointed. Its passes would otherwise
+    spend most of their time shipping the scan's plan to every task.
+    """
+    if df.rdd.getNumPartitions() > _FEW_PARTITIONS:
+        return df
+    # Shuffled rows arrive in no set order, and seeded bootstrap samples depend on the order.
+    return checkpointed(df.hint("rebalance").sortWithinPartitions(F.xxhash64(*df.columns)))
+
+
+def held(df: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Keep ``df`` ready for several such algorithms: checkpointed if small, cached if large."""
+    rows = spread_if_small(df)
+    return cached(df) if rows is df else nullcontext(rows)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a shuffle is expected to keep busy."""
     partitions = spark.conf.get("spark.sql.shuffle.partitions")

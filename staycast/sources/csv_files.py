@@ -12,15 +12,19 @@ from staycast.sources.tables import stack
 
 
 def read_csv(
-    spark: SparkSession, paths: str | list[str], schema: StructType | None = None
+    spark: SparkSession,
+    paths: str | list[str],
+    schema: StructType | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read well-formed CSV files with a header, failing on the first bad record.
 
     Without ``schema`` the types are inferred, at the cost of a further pass over the files. With
-    one, every file's header must agree with it.
+    one, every file's header must agree with it. ``multiline`` allows line breaks in quoted fields,
+    and then each file is read by one task.
     """
     reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    return reader.csv(paths, schema=schema, inferSchema=schema is None)
+    return reader.csv(paths, schema=schema, inferSchema=schema is None, multiLine=multiline)
 
 
 def read_text(spark: SparkSession, paths_by_split: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -55,8 +59,10 @@ def number_lines(text: DataFrame) -> DataFrame:
 
     A large file is read by many tasks. Each numbers the lines of its own block, and only the
     blocks' line counts are brought together. The scan is checkpointed so that both steps see the
-    same blocks.
+    same blocks. Lines that already have numbers are returned as they are.
     """
+    if "line_no" in text.columns:
+        return text
     block = F.struct("split_name", "file_id", "block_start").alias("block")
     place = F.monotonically_increasing_id().alias("place")
     lines = checkpointed(text.select(block, place, "line_text"))

@@ -58,6 +58,11 @@ class Intake:
         """The other records as they were sent, with the reason."""
         return rejected(self._part("quarantine"))
 
+    def counts(self) -> DataFrame:
+        """The number of records per split, outcome and reason."""
+        columns = ["split_name", "outcome", "reason"]
+        return self.stored.groupBy(*columns).count().orderBy(*columns)
+
     def _part(self, outcome: str) -> DataFrame:
         return (
             self.stored.where(F.col("outcome") == outcome)

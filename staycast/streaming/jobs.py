@@ -64,8 +64,7 @@ def load_files(lines: DataFrame, schema: StructType, spec: FeatureSpec, folder:
     table = AppendTable(spark, f"{folder}/customers", stored(no_records).schema, intake.PARTITIONS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        numbered = batch if "line_no" in batch.columns else number_lines(batch)
-        table.append(stored(validate_records(numbered, schema, spec.key)), batch_id)
+        table.append(stored(validate_records(number_lines(batch), schema, spec.key)), batch_id)
 
     return LiveJob(lines, folder, on_batch, lambda: intake.Intake(table.read()).accepted())
 

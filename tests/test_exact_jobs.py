@@ -44,6 +44,7 @@ SQL_OF_JOB = {
     exploration.train_test_drift: exploration_sql.DRIFT,
     preparation.prepare_tables: preparation_sql.PREPARED_TABLES,
     preparation.vectorize_tables: preparation_sql.VECTORS,
+    preparation.labeled_points: preparation_sql.LABELLED_POINTS,
     preparation.index_strings: preparation_sql.FREQUENCY_INDEX,
     preparation.feature_catalog: preparation_sql.FEATURE_CATALOG,
     preparation.balance_fractions: preparation_sql.BALANCING_FRACTIONS,
