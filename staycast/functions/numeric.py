@@ -1,23 +1,28 @@
-"""Arithmetic that stays defined on nulls, NaN, infinities and zero denominators."""
+"""Arithmetic that stays defined on nulls, NaN, infinities and zero denominators.
+
+Expressions that are built for every column of a table are written as SQL text, which reaches the
+JVM in one call instead of dozens.
+"""
 
-import math
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark orders NaN above infinity, so being below infinity rules out both.
+_INFINITY = "double('inf')"
+
 
 def finite(name: str) -> Column:
     """The column as a double, with NaN and the infinities turned into null."""
-    value = F.col(name).cast("double")
-    # Spark orders NaN above infinity, so one comparison rules out both.
-    return F.when(F.abs(value) < math.inf, value)
+    value = f"double({_quoted(name)})"
+    return F.expr(f"if(abs({value}) < {_INFINITY}, {value}, null)")
 
 
-def is_quantity(name: str) -> Column:
-    """Whether the column holds a finite number that is not negative; null for null."""
-    value = F.col(name)
-    return (value >= 0) & (value < math.inf)
+def is_quantity(*names: str) -> Column:
+    """Whether every column holds a finite number that is not negative; null for null."""
+    tests = (f"{name} >= 0 AND {name} < {_INFINITY}" for name in map(_quoted, names))
+    return F.expr(" AND ".join(tests) or "true")
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -43,14 +48,18 @@ def log_loss(margin: Column) -> Column:
 
 def linear_form(intercept: float, weights: Mapping[str, float]) -> Column:
     """``intercept`` plus each named column times its weight."""
-    terms = [f"`{name.replace('`', '``')}` * {_double(w)}" for name, w in weights.items()]
+    terms = [f"{_quoted(name)} * {_double(weight)}" for name, weight in weights.items()]
     return F.expr(" + ".join([_double(intercept), *terms]))
 
 
 def double_array(values: Iterable[float]) -> Column:
-    """An array literal, sent to the JVM in one call however long it is."""
+    """An array literal of doubles."""
     return F.expr(f"array({', '.join(map(_double, values))})")
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _double(value: float) -> str:
     return f"double('{float(value)!r}')"

@@ -141,6 +141,10 @@ def held_out_scores(
     return scored.withColumns(figures), estimator.from_totals(totals)
 
 
+def _first_lowest(losses: Sequence[float]) -> int:
+    return next(place for place, loss in enumerate(losses) if loss <= min(losses) + _LOSS_TIE)
+
+
 def eliminate_features(estimator: NaiveBayes, examples: DataFrame, keep: int = 2) -> DataFrame:
     """Remove features one by one, always leaving the lowest log loss, until ``keep`` remain.
 
@@ -150,16 +154,18 @@ def eliminate_features(estimator: NaiveBayes, examples: DataFrame, keep: int = 2
     if keep < 1:
         raise ValueError("at least one feature must remain")
     sign = 2 * F.col("label") - 1
+    mean_loss = {name: F.avg(log_loss(sign * F.col(name))) for name in estimator.features}
+    # Examples have no nulls. Saying so spares the generated code a check for each of its terms.
+    values = (F.zeroifnull(F.col(name).cast("double")) for name in estimator.features)
     removed = []
-    with cached(examples.select("label", *estimator.features)) as rows:
+    with cached(examples.select("label", *values).toDF("label", *estimator.features)) as rows:
         model = estimator.fit(rows)
         while len(model.feature_sums) > keep:
-            smaller = {name: model.without(name) for name in model.feature_sums}
-            margins = rows.select([(sign * m.margin()).alias(name) for name, m in smaller.items()])
-            losses = margins.agg(*(F.avg(log_loss(F.col(n))).alias(n) for n in smaller)).first()
-            lowest = min(loss or 0.0 for loss in losses)
-            name = next(n for n in smaller if (losses[n] or 0.0) <= lowest + _LOSS_TIE)
-            removed.append((len(removed) + 1, name, losses[name]))
-            model = smaller[name]
+            names = list(model.feature_sums)
+            margins = rows.select("label", *(model.without(name).margin() for name in names))
+            losses = margins.toDF("label", *names).agg(*map(mean_loss.get, names)).first()
+            place = _first_lowest([loss or 0.0 for loss in losses])
+            removed.append((len(removed) + 1, names[place], losses[place]))
+            model = model.without(names[place])
     schema = "round_no int, feature_name string, loss double"
     return small_table(examples.sparkSession, removed, schema)

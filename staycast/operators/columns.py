@@ -33,13 +33,21 @@ def round_doubles(df: DataFrame, places: int = 3) -> DataFrame:
     return df.withColumns({name: F.round(name, places) for name in doubles})
 
 
-def one_row_per_column(df: DataFrame, measures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-    """Compute every column's aggregates in one pass, as one row per ``column_name``."""
-    rows = [
-        F.struct(F.lit(column).alias("column_name"), *(v.alias(name) for name, v in values.items()))
-        for column, values in measures.items()
-    ]
-    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, behind a generator that keeps later steps from being folded into ``df``.
+
+    Without it, a filter on a costly column gets its own copy of the column's whole expression, and
+    a long chain of projections becomes one generated method that is too large for the JIT compiler.
+    """
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
+def one_row_per_column(
+    df: DataFrame, names: Sequence[str], aggregates: Mapping[str, Sequence[Column]]
+) -> DataFrame:
+    """Compute every column's aggregates in one pass, as a row ``(column_name, *names)`` each."""
+    rows = F.array(*(F.struct(F.lit(column), *values) for column, values in aggregates.items()))
+    return df.agg(rows.alias("rows")).select(F.inline("rows")).toDF("column_name", *names)
 
 
 def finite_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

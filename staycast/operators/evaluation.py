@@ -18,10 +18,14 @@ def count_pairs(scored: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     return scored.groupBy(*group, "label", "prediction").agg(F.count("*").alias("row_count"))
 
 
+def decided(scored: DataFrame) -> DataFrame:
+    """The rows that have an outcome: their label and prediction are each 0 or 1."""
+    return scored.where(is_binary("label") & is_binary("prediction"))
+
+
 def count_outcomes(scored: DataFrame, group: Sequence[Column | str] = ()) -> DataFrame:
-    """``tp``, ``fn``, ``tn`` and ``fp`` per group, over rows whose label and prediction are 0 or 1."""
-    decided = scored.where(is_binary("label") & is_binary("prediction"))
-    return decided.groupBy(*group).agg(*metrics.outcome_counters())
+    """``tp``, ``fn``, ``tn`` and ``fp`` per group. Rows that are not ``decided`` count in none."""
+    return scored.groupBy(*group).agg(*metrics.outcome_counters())
 
 
 def _row_per_class(outcomes: DataFrame, figures: Sequence[dict[str, Column]]) -> DataFrame:

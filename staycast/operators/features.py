@@ -2,15 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.encoding import encode_flag, encode_label, indicator
-from staycast.functions.numeric import is_quantity
+from staycast.functions.numeric import finite, is_quantity
 from staycast.operators.ordering import running_totals, slice_by_order
 from staycast.operators.sampling import class_sizes
 from staycast.session import small_table
@@ -40,7 +38,7 @@ def prepare(df: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 def is_usable(spec: FeatureSpec) -> Column:
     """Whether a model can take the row: every feature is present, finite and not negative."""
-    return reduce(and_, map(is_quantity, spec.measurements), F.lit(True))
+    return is_quantity(*spec.measurements)
 
 
 def first_unusable(spec: FeatureSpec) -> Column:
@@ -94,25 +92,24 @@ def frequency_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def find_categories(
     df: DataFrame, columns: Sequence[str], max_categories: int = 2
 ) -> dict[str, list[float]]:
-    """The sorted values of those columns that have at most ``max_categories`` distinct ones.
+    """The sorted values of those columns that have at most ``max_categories`` finite ones.
 
     Each pass finds the smallest and largest value not seen so far. That is exact, and no task
     ever holds the distinct values of a continuous column.
     """
+    values = df.select(*map(finite, columns)).toDF(*columns)
     found: dict[str, set[float]] = {name: set() for name in columns}
+
+    def unseen(name: str) -> Column | str:
+        return F.when(~values[name].isin(*found[name]), values[name]) if found[name] else name
+
     undecided = list(columns)
     while undecided:
-        values = {name: F.col(name).cast("double") + 0.0 for name in undecided}
-        unseen = [F.when(~v.isin(*found[name]) & ~F.isnan(v), v) for name, v in values.items()]
-        extremes = df.agg(*(F.array_compact(F.array(F.min(v), F.max(v))) for v in unseen)).first()
-        news = dict(zip(undecided, extremes, strict=True))
+        extremes = values.agg(*(F.array(F.min(v), F.max(v)) for v in map(unseen, undecided))).first()
+        news = {name: set(pair) - {None} for name, pair in zip(undecided, extremes, strict=True)}
         for name, new in news.items():
-            found[name].update(new)
-        undecided = [
-            name
-            for name, new in news.items()
-            if len(set(new)) == 2 and len(found[name]) <= max_categories
-        ]
+            found[name] |= new
+        undecided = [n for n, new in news.items() if len(new) == 2 and len(found[n]) <= max_categories]
     return {name: sorted(seen) for name, seen in found.items() if len(seen) <= max_categories}
 
 

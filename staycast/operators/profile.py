@@ -2,11 +2,22 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.numeric import finite
 from staycast.operators.columns import numeric_columns, one_row_per_column
+from staycast.session import small_table
+
+
+def _first_rows(df: DataFrame, rows: int) -> DataFrame:
+    """One row whose array ``shown`` holds the first ``rows`` rows in the order of all columns."""
+    # A look at the leading column alone gives a bound that lets the full scan skip nearly all data.
+    leading = F.col(df.columns[0])
+    if lowest := df.select(leading).orderBy(leading).take(rows):
+        df = df.where(leading.isNull() | (leading <= lowest[-1][0]))
+    in_order = F.sort_array(F.collect_list(F.struct("*")))
+    return df.orderBy(*df.columns).limit(rows).agg(in_order.alias("shown"))
 
 
 def preview(df: DataFrame, rows: int = 5) -> DataFrame:
@@ -14,8 +25,11 @@ def preview(df: DataFrame, rows: int = 5) -> DataFrame:
 
     Each task keeps only its own first rows, so the table is neither sorted nor shuffled.
     """
-    number = F.row_number().over(Window.orderBy(*df.columns))
-    return df.orderBy(*df.columns).limit(rows).select(number.alias("row_no"), "*")
+    return (
+        _first_rows(df, rows)
+        .select(F.posexplode("shown").alias("place", "row"))
+        .select((F.col("place") + 1).alias("row_no"), "row.*")
+    )
 
 
 def preview_sideways(df: DataFrame, columns: Sequence[str], rows: int = 5) -> DataFrame:
@@ -23,45 +37,56 @@ def preview_sideways(df: DataFrame, columns: Sequence[str], rows: int = 5) -> Da
 
     Values are doubles if all ``columns`` are numeric, and text otherwise.
     """
-    common = "double" if set(columns) <= set(numeric_columns(df)) else "string"
+    common = "array<double>" if set(columns) <= set(numeric_columns(df)) else "array<string>"
+    by_column = F.array(*(F.col("shown")[name].cast(common) for name in columns))
+    return (
+        _first_rows(df, rows)
+        .select(F.posexplode(by_column).alias("position", "values"))
+        .select(
+            F.get(F.lit(list(columns)), "position").alias("column_name"),
+            "position",
+            *(F.get("values", place).alias(f"row_{place + 1}") for place in range(rows)),
+        )
+    )
 
-    def across(position: int, name: str) -> dict[str, Column]:
-        value = F.col(name).cast(common)
-        cells = {
-            f"row_{row}": F.max(F.when(F.col("row_no") == row, value)) for row in range(1, rows + 1)
-        }
-        return {"position": F.lit(position), **cells}
 
-    measures = {name: across(position, name) for position, name in enumerate(columns)}
-    return one_row_per_column(preview(df, rows), measures)
+def schema_table(df: DataFrame, keys: Collection[str] = ()) -> DataFrame:
+    """``(column_name, position, data_type, is_numeric)``; ``keys`` do not count as numeric."""
+    numeric = numeric_columns(df, exclude=keys)
+    return small_table(
+        df.sparkSession,
+        ((name, place, kind, name in numeric) for place, (name, kind) in enumerate(df.dtypes)),
+        "column_name string, position int, data_type string, is_numeric boolean",
+    )
 
 
 def describe(df: DataFrame, keys: Collection[str] = ()) -> DataFrame:
-    """One row per column: its place, type and counts and, if numeric, its summary statistics.
+    """``schema_table`` with each column's counts and, if it is numeric, its summary statistics.
 
-    ``keys`` are not treated as numeric. NaN and the infinities count as missing.
+    NaN and the infinities count as missing.
     """
     numeric = numeric_columns(df, exclude=keys)
-
-    def measures(position: int, name: str, data_type: str) -> dict[str, Column]:
-        number = F.col(name) if name in numeric else F.lit(None).cast("double")
-        low, high = F.min(number), F.max(number)
-        return {
-            "position": F.lit(position),
-            "data_type": F.lit(data_type),
-            "is_numeric": F.lit(name in numeric),
-            "row_count": F.count("*"),
-            "value_count": F.count(name),
-            "mean": F.avg(number),
-            # Merging tasks can leave a constant column with a trace of variance.
-            "stddev": F.when(low < high, F.stddev_samp(number)).when(F.count(number) > 1, 0.0),
-            "min_value": low,
-            "max_value": high,
-        }
-
-    return one_row_per_column(
-        df.withColumns({name: finite(name) for name in numeric}),
-        {name: measures(place, name, kind) for place, (name, kind) in enumerate(df.dtypes)},
+    # Values of other columns are only counted, so a zero stands in for each.
+    values = [finite(c) if c in numeric else F.when(F.isnotnull(c), 0.0) for c in df.columns]
+    low, high, count = F.min("value"), F.max("value"), F.count("value")
+    statistics = {
+        "mean": F.avg("value"),
+        # Merging tasks can leave a constant column with a trace of variance.
+        "stddev": F.when(low < high, F.stddev_samp("value")).when(count > 1, 0.0),
+        "min_value": low,
+        "max_value": high,
+    }
+    measured = (
+        df.select(F.posexplode(F.array(*values)).alias("position", "value"))
+        .groupBy("position")
+        .agg(F.count("*"), count, *statistics.values())
+        .toDF("position", "row_count", "value_count", *statistics)
+    )
+    columns = schema_table(df, keys)
+    return columns.join(measured, "position", "left").select(
+        *columns.columns,
+        *(F.zeroifnull(name).alias(name) for name in ("row_count", "value_count")),
+        *(F.when(F.col("is_numeric"), F.col(name)).alias(name) for name in statistics),
     )
 
 
@@ -71,21 +96,17 @@ def check_values(df: DataFrame, rules: Mapping[str, Column], key: str | None = N
     A non-null value is suspect if it fails its column's condition in ``rules``. In ``key``, every
     row beyond the first of a value is suspect.
     """
-
-    def measures(name: str) -> dict[str, Column]:
-        present = F.col(name).isNotNull()
-        return {
-            "row_count": F.count("*"),
-            "null_rows": F.count("*") - F.count(name),
-            "suspect_rows": F.count_if(present & ~rules.get(name, F.lit(True))),
-        }
-
-    checks = one_row_per_column(df, {name: measures(name) for name in df.columns})
-    if key is None:
-        return checks
-
-    # Counted apart, so that the shuffle carries keys alone and not every counter per key.
-    distinct_keys = df.agg(F.count_distinct(key)).scalar()
-    repeats = F.col("row_count") - F.col("null_rows") - distinct_keys
-    is_key = F.col("column_name") == key
-    return checks.withColumn("suspect_rows", F.when(is_key, repeats).otherwise(F.col("suspect_rows")))
+    rows, never = F.count("*"), F.lit(False)
+    suspect = {name: F.isnotnull(name) & ~rule for name, rule in rules.items()}
+    counts = {c: (rows, F.count(c), F.count_if(suspect.get(c, never))) for c in df.columns}
+    suspect_rows = F.col("suspect_rows")
+    if key is not None:
+        # Counted apart, so that the shuffle carries keys alone and not every counter per key.
+        repeats = F.col("values") - df.agg(F.count_distinct(key)).scalar()
+        suspect_rows = F.when(F.col("column_name") == key, repeats).otherwise(suspect_rows)
+    return one_row_per_column(df, ["row_count", "values", "suspect_rows"], counts).select(
+        "column_name",
+        "row_count",
+        (F.col("row_count") - F.col("values")).alias("null_rows"),
+        suspect_rows.alias("suspect_rows"),
+    )

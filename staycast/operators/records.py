@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from staycast.functions import csv_text
+from staycast.operators.columns import computed_once
 from staycast.operators.lookup import lookup_join
 
 ORIGIN = ("file_id", "line_no", "split_name")
@@ -39,10 +40,7 @@ def _records(lines: DataFrame) -> DataFrame:
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
-    # Filters cannot be pushed through a generator. With a plain projection, a later filter would
-    # be given its own copy of the split for every field that it reads.
-    fields = csv_text.split_fields(F.col("line_text"))
-    return records.withColumn("fields", F.explode(F.array(fields)))
+    return records.withColumn("fields", csv_text.split_fields(F.col("line_text")))
 
 
 def _times_named(name: Column) -> Column:
@@ -74,44 +72,45 @@ def check_headers(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
     )
 
 
-def validate_records(lines: DataFrame, schema: StructType, key: str) -> DataFrame:
-    """One row per record: its origin, its values typed by ``schema``, and what is wrong with it.
-
-    ``reason`` is null for a sound record. Otherwise it is the first that applies of ``header``,
-    ``quotes``, ``field_count``, ``no_id`` (``key`` is empty) and ``bad_value``; for the last,
-    ``column_name`` is the first column at fault.
-    """
-    wanted = F.lit(schema.names)
+def _in_columns(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each record's text for each of ``columns``, or the ``reason`` why it cannot be lined up."""
+    wanted = F.lit(list(columns))
     places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
     layouts = (
         _header_names(lines)
         .where(F.col("names").isNotNull() & F.forall(wanted, lambda name: _times_named(name) == 1))
         .select("file_id", F.size("names").alias("width"), places.alias("places"))
     )
-
-    text = {name: f"_text_{slot}" for slot, name in enumerate(schema.names)}
-    misshapen = (
+    reason = (
         F.when(F.col("width").isNull(), "header")
         .when(F.col("fields").isNull(), "quotes")
         .when(F.size("fields") != F.col("width"), "field_count")
     )
-    texts = _with_fields(lookup_join(_records(lines), layouts, "file_id", "left")).select(
-        *ORIGIN,
-        "line_text",
-        misshapen.alias("reason"),
-        *(F.get("fields", F.get("places", slot)).alias(t) for slot, t in enumerate(text.values())),
+    texts = (F.get("fields", F.get("places", slot)) for slot in range(len(columns)))
+    return (
+        _with_fields(lookup_join(_records(lines), layouts, "file_id", "left"))
+        .select(*ORIGIN, "line_text", reason, *texts)
+        .toDF(*ORIGIN, "line_text", "reason", *columns)
     )
 
-    values = {f.name: csv_text.parse_value(F.col(text[f.name]), f.dataType) for f in schema}
-    faults = [F.when(F.col(name).isNull() & (F.col(t) != ""), name) for name, t in text.items()]
-    reason = F.coalesce(
-        "reason",
-        F.when(F.col(text[key]) == "", "no_id").when(F.col("fault").isNotNull(), "bad_value"),
-    )
-    return (
-        texts.withColumns(values)
+
+def validate_records(lines: DataFrame, schema: StructType, key: str) -> DataFrame:
+    """One row per record: its origin, its values typed by ``schema``, and what is wrong with it.
+
+    ``reason`` is null for a sound record. Otherwise it is the first that applies of ``header``,
+    ``quotes``, ``field_count``, ``no_id`` (``key`` is empty) and ``bad_value``; for the last,
+    ``column_name`` is the first column at fault.
+    """
+    text = {name: F.col(name) for name in schema.names}
+    values = {field.name: csv_text.parse_value(text[field.name], field.dataType) for field in schema}
+    given = {f"given_{name}": written != "" for name, written in text.items()}
+    faults = [F.when(F.isnull(name) & F.col(f"given_{name}"), name) for name in schema.names]
+    in_values = F.when(~F.col(f"given_{key}"), "no_id").when(F.isnotnull("fault"), "bad_value")
+    return computed_once(
+        computed_once(_in_columns(lines, schema.names))
+        .withColumns(values | given)
         .withColumn("fault", F.coalesce(*faults))
-        .withColumn("reason", reason)
+        .withColumn("reason", F.coalesce("reason", in_values))
         .withColumn("column_name", F.when(F.col("reason") == "bad_value", F.col("fault")))
         .select(*ORIGIN, *schema.names, *REJECTION)
     )
@@ -156,7 +155,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     shapes = headers.select("file_id", "header", F.size("written").alias("width"))
     records = lookup_join(_records(lines), shapes, "file_id")
     seen = (
-        _with_fields(records.where(F.col("line_text") != F.col("header")))
+        computed_once(_with_fields(records.where(F.col("line_text") != F.col("header"))))
         .where(F.size("fields") == F.col("width"))
         .select("file_id", F.posexplode("fields").alias("position", "text"))
         .where(F.col("text") != "")

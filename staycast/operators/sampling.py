@@ -7,7 +7,7 @@ a row id to draw every row on its own.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.draws import uniform
@@ -65,7 +65,7 @@ def class_sizes(labelled: DataFrame) -> dict[float, int]:
 def balancing_fractions(labelled: DataFrame) -> DataFrame:
     """``(label, row_count, fraction)``: the share of each class that matches the smallest."""
     counts = labelled.groupBy("label").agg(F.count("*").alias("row_count"))
-    smallest = F.min("row_count").over(Window.partitionBy())
+    smallest = counts.agg(F.min("row_count")).scalar()
     return counts.withColumn("fraction", smallest / F.col("row_count"))
 
 

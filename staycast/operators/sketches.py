@@ -79,21 +79,20 @@ def distinct_estimates(df: DataFrame, precision: int = 15) -> DataFrame:
     ``precision`` is the base 2 logarithm of the number of registers. The default has a standard
     error of 0.6%.
     """
-    slots = range(len(df.columns))
-    hashes = df.select(*(F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in df.columns))
-    hashes = hashes.toDF(*(f"hash_{slot}" for slot in slots))
-    lanes = _by_lane(hashes, []).agg(
-        *(F.count(f"hash_{slot}").alias(f"count_{slot}") for slot in slots),
-        *(F.hll_sketch_agg(f"hash_{slot}", precision).alias(f"sketch_{slot}") for slot in slots),
+    hashes = df.select(*(F.when(F.isnotnull(name), F.xxhash64(name)) for name in df.columns))
+    names = [f"column_{slot}" for slot in range(len(df.columns))]
+    lanes = _by_lane(hashes.toDF(*names), []).agg(
+        *(F.count(name).alias(f"{name}_count") for name in names),
+        *(F.hll_sketch_agg(name, precision).alias(name) for name in names),
     )
 
-    def measures(slot: int) -> dict[str, Column]:
-        sketch = F.hll_union_agg(f"sketch_{slot}")
-        # A sketch that was never merged estimates from the order in which values came. Merging
-        # it with itself makes the estimate depend on the set of values alone.
-        return {
-            "value_count": F.coalesce(F.sum(f"count_{slot}"), F.lit(0)),
-            "distinct_estimate": F.hll_sketch_estimate(F.hll_union(sketch, sketch)),
-        }
+    def merged(name: str) -> tuple[Column, Column]:
+        return F.zeroifnull(F.sum(f"{name}_count")), F.hll_union_agg(name)
 
-    return one_row_per_column(lanes, {c: measures(slot) for slot, c in enumerate(df.columns)})
+    per_column = dict(zip(df.columns, map(merged, names), strict=True))
+    # A sketch that was never merged estimates from the order in which values came. Merging it with
+    # itself makes the estimate depend on the set of values alone.
+    estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
+    return one_row_per_column(lanes, ["value_count", "sketch"], per_column).select(
+        "column_name", "value_count", estimate.alias("distinct_estimate")
+    )

@@ -1,5 +1,7 @@
 """How good the logged models' verdicts are."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from staycast.plans.inputs import MODEL_AND_SPLIT, customers, score_log
 from staycast.telecom import CHURN
 
 
-def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.count_outcomes(score_log(spark, data_dir), MODEL_AND_SPLIT)
+def _outcomes(spark: SparkSession, data_dir: str, group: Sequence[str]) -> DataFrame:
+    return evaluation.count_outcomes(evaluation.decided(score_log(spark, data_dir)), group)
 
 
 def missed_churners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,29 +28,28 @@ def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the full two-by-two confusion matrix of each model and set."""
-    return evaluation.as_matrix(_outcomes(spark, data_dir))
+    return evaluation.as_matrix(_outcomes(spark, data_dir, MODEL_AND_SPLIT))
 
 
 def class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's precision, recall and F1 for churners and for others."""
-    outcomes = evaluation.count_outcomes(score_log(spark, data_dir), ["model_name"])
-    return evaluation.by_class(outcomes)
+    return evaluation.by_class(_outcomes(spark, data_dir, ["model_name"]))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the four outcome counts and ten quality figures of each model and set."""
-    return evaluation.with_report(_outcomes(spark, data_dir))
+    return evaluation.with_report(_outcomes(spark, data_dir, MODEL_AND_SPLIT))
 
 
 def comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each model's training and test figures side by side, which shows overfitting."""
-    return evaluation.side_by_side(_outcomes(spark, data_dir))
+    return evaluation.side_by_side(_outcomes(spark, data_dir, MODEL_AND_SPLIT))
 
 
 def metrics_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each model's quality down by the customer's state, to find where it works badly."""
     states = customers(spark, data_dir).select(CHURN.key, "state")
-    log = score_log(spark, data_dir)
+    log = evaluation.decided(score_log(spark, data_dir))
     return evaluation.outcomes_by_attribute(log, states, CHURN.key, ["model_name"]).withColumns(
         {
             "precision_1": metrics.precision(1),

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from staycast.functions import metrics
 from staycast.functions.numeric import finite
 from staycast.models.scorer import Scorer
-from staycast.operators.evaluation import count_outcomes
+from staycast.operators.evaluation import count_outcomes, decided
 from staycast.operators.features import prepare
 from staycast.operators.history import latest_rows
 from staycast.operators.profile import describe
@@ -134,7 +134,7 @@ def daily_metrics(log: DataFrame, folder: str) -> LiveJob:
             {"accuracy": metrics.accuracy(), "weighted_f1": metrics.weighted_f1()}
         )
 
-    entries = log.select("score_id", "scored_at", "model_name", "label", "prediction")
+    entries = decided(log).select("score_id", "scored_at", "model_name", "label", "prediction")
     return _daily_summary(entries, ["score_id", "scored_at"], summarise, merge, folder)
 
 
