@@ -26,7 +26,7 @@ from staycast.plans.inputs import training_table
 from staycast.session import build_session
 from staycast.sources.csv_files import number_lines, read_text, stream_text
 from staycast.sources.store import publish
-from staycast.streaming.jobs import load_files
+from staycast.streaming.jobs import Pace, load_files
 from staycast.telecom import CHURN, CUSTOMER_SCHEMA
 
 _JOB_MODULES = (
@@ -44,6 +44,10 @@ _JOB_MODULES = (
 )
 
 
+def _takes(function: Callable, parameter: str) -> bool:
+    return parameter in inspect.signature(function).parameters
+
+
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a data folder, by name."""
     return {
@@ -52,7 +56,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
-        and "data_dir" in inspect.signature(function).parameters
+        and _takes(function, "data_dir")
     }
 
 
@@ -67,7 +71,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    text = stream_text(spark, {"train": args.train, "test": args.test})
+    text = stream_text(spark, {"train": args.train, "test": args.test}, args.files_per_batch)
     loaded = load_files(text, CUSTOMER_SCHEMA, CHURN, args.output).run(args.every)
     return loaded.groupBy("split_name").count()
 
@@ -85,11 +89,12 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = find_jobs()[args.job]
-    options = {"every": args.every} if args.every else {}
-    if args.output and "output" in inspect.signature(job).parameters:
-        return job(spark, args.data, output=args.output, **options)
+    offered = {"output": args.output, "pace": Pace(args.every, args.files_per_batch)}
+    options = {name: value for name, value in offered.items() if _takes(job, name)}
     result = job(spark, args.data, **options)
-    return publish(spark, args.output, {args.job: result})[args.job] if args.output else result
+    if args.output and "output" not in options:
+        return publish(spark, args.output, {args.job: result})[args.job]
+    return result
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -107,7 +112,9 @@ def _parser() -> argparse.ArgumentParser:
             about = f"{split} CSV files, folders or patterns"
             sub.add_argument(f"--{split}", nargs="+", required=True, metavar="PATH", help=about)
 
-    every = {"metavar": "INTERVAL", "help": "keep running, with a batch every e.g. '5 minutes'"}
+    def pace_arguments(sub: argparse.ArgumentParser) -> None:
+        sub.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. every '5 minutes'")
+        sub.add_argument("--files-per-batch", type=int, metavar="N", help="limit each batch")
 
     sub = command("study", _study, "run the whole study on CSV files, or resume it")
     csv_arguments(sub)
@@ -121,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--train", required=True, help="folder where training files land")
     sub.add_argument("--test", required=True, help="folder where test files land")
     sub.add_argument("--output", required=True, help="result folder")
-    sub.add_argument("--every", **every)
+    pace_arguments(sub)
 
     sub = command("train", _train, "fit a classifier on the training table and save it")
     sub.add_argument("--data", required=True, help="folder of Parquet tables")
@@ -137,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("job", choices=find_jobs(), metavar="JOB", help="see 'staycast jobs'")
     sub.add_argument("--data", required=True, help="folder of Parquet tables")
     sub.add_argument("--output", help="result folder")
-    sub.add_argument("--every", **every)
+    pace_arguments(sub)
 
     commands.add_parser("jobs", help="list the jobs that 'run' takes")
     return parser
@@ -151,8 +158,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in find_jobs().items():
             print(f"{name:27} {inspect.getdoc(job).splitlines()[0]}")
         return
-    if args.command == "run" and args.every and not hasattr(live, args.job):
-        parser.error("--every is only for the stream_* jobs")
+    is_paced = args.command == "run" and (args.every or args.files_per_batch)
+    if is_paced and not _takes(find_jobs()[args.job], "pace"):
+        parser.error("--every and --files-per-batch are only for the stream_* jobs")
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("staycast").setLevel(logging.INFO)

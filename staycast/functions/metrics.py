@@ -79,9 +79,14 @@ def weighted_f1() -> Column:
     return ratio(f1(1) * support(1) + f1(0) * support(0), evaluated())
 
 
+def mean_recall() -> Column:
+    """The plain mean of both recalls."""
+    return (recall(0) + recall(1)) / 2
+
+
 def hard_auc() -> Column:
-    """The ROC area of 0/1 predictions: the mean of both recalls, null if a class is absent."""
-    return F.when((support(0) > 0) & (support(1) > 0), (recall(0) + recall(1)) / 2)
+    """The ROC area of 0/1 predictions: the mean recall, but null if a class is absent."""
+    return F.when((support(0) > 0) & (support(1) > 0), mean_recall())
 
 
 def report_figures() -> dict[str, Column]:

@@ -68,12 +68,12 @@ def forest_baseline(examples: DataFrame, row_key: Sequence[str]) -> dict[str, Da
 def bayes_on_own_rows(
     examples: DataFrame, spec: FeatureSpec, row_key: Sequence[str]
 ) -> dict[str, DataFrame]:
-    """Fit Naive Bayes on balanced rows and measure it on those rows, which bounds what it can do."""
+    """Fit Naive Bayes on balanced rows and measure it on those same rows."""
     sizes = sampling.class_sizes(examples)
     balanced = sampling.undersample(examples, row_key, sizes=sizes)
     model = NaiveBayes(spec.features).fit(balanced)
-    minority_rows = min(sizes.values(), default=0)
-    return _report(model, balanced, minority_rows=minority_rows, balanced_rows=sum(model.class_rows))
+    smallest = min(sizes.values(), default=0)
+    return _report(model, balanced, minority_rows=smallest, balanced_rows=sum(model.class_rows))
 
 
 def fit_balanced(

@@ -5,7 +5,8 @@ their mean. Here all candidates share one table of folds, their fits run side by
 every fold's score is kept.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from statistics import fmean
@@ -19,6 +20,10 @@ from staycast.operators.evaluation import count_outcomes, side_by_side
 from staycast.operators.sampling import FOLD_SEED, with_fold
 from staycast.session import held, run_together, small_table
 
+# Cores stay busy between a fit's short jobs if this many tasks per core are on their way.
+_QUEUED_WAVES = 8
+_MOST_FITS = 12
+
 
 @dataclass(frozen=True)
 class Validation:
@@ -29,19 +34,26 @@ class Validation:
             that has learned its twin.
         folds: The number of folds.
         seed: Chooses the folds.
-        parallelism: How many fits run at once. Each tree fit caches a binned copy of its rows, so
-            lower this if the cluster is short of memory.
+        parallelism: How many fits run at once. By default that is many if one fit would leave
+            cores idle, and one if the rows are large, as each tree fit caches a copy of them.
     """
 
     key: Sequence[str]
     folds: int = 5
     seed: int = FOLD_SEED
-    parallelism: int = 8
+    parallelism: int | None = None
 
     def with_fold(self, examples: DataFrame) -> DataFrame:
         """Add each row's ``fold``."""
         return with_fold(examples, self.key, self.folds, self.seed)
 
+    def run[K, T](self, fits: Mapping[K, Callable[[], T]], rows: DataFrame) -> dict[K, T]:
+        """Run fits on ``rows``, the last first, as candidates are listed from cheap to costly."""
+        spark = rows.sparkSession
+        waves = max(rows.rdd.getNumPartitions(), 1) / spark.sparkContext.defaultParallelism
+        at_once = self.parallelism or min(math.ceil(_QUEUED_WAVES / waves), _MOST_FITS)
+        return run_together(spark, dict(reversed(fits.items())), at_once)
+
 
 @dataclass(frozen=True)
 class Comparison:
@@ -52,7 +64,8 @@ class Comparison:
 
     def table(self, places: int = 3) -> DataFrame:
         """One row per model: its cross-validated F1, and five figures on training and test rows."""
-        return side_by_side(self.outcomes, places=places)
+        figures = metrics.comparison_figures() | {"auc_hard": metrics.mean_recall()}
+        return side_by_side(self.outcomes, figures, places=places)
 
 
 def _fold_f1(estimator: Estimator, folded: DataFrame, fold: int) -> float:
@@ -78,7 +91,7 @@ def compare(
         for name, estimator in candidates.items():
             actions[name] = partial(_refit, estimator, folded, test)
             actions |= {(name, k): partial(_fold_f1, estimator, folded, k) for k in folds}
-        results = run_together(spark, actions, validation.parallelism)
+        results = validation.run(actions, folded)
 
     models, rows = {}, []
     for name in candidates:
@@ -108,7 +121,7 @@ def search_grid(
             for name, setting in trials
             for k in folds
         }
-        results = run_together(spark, actions, validation.parallelism)
+        results = validation.run(actions, folded)
         scores = {trial: [results[(*trial, k)] for k in folds] for trial in trials}
         best = {
             name: min((-fmean(scores[name, setting]), setting) for setting in settings)[1]

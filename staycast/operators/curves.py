@@ -108,7 +108,7 @@ def roc_areas(scored: DataFrame, group: Sequence[str] = ()) -> DataFrame:
 
 
 def precision_recall_curve(scored: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """Precision and recall of class 1 at every distinct score, with the group's average precision."""
+    """Precision and recall of class 1 at every distinct score, and their average precision."""
     tp = F.col("running_positives")
     flagged = tp + F.col("running_negatives")
     gain = tp / flagged * F.try_divide("positives", "total_positives")
@@ -131,7 +131,8 @@ def tune_threshold(
 
     A cut-off predicts 1 at or above itself; the highest wins a tie. Both sets of rows are counted
     along one order of scores, so the outcomes on ``check_on`` need no second pass. Returns
-    ``(*group, threshold, train_f1, tp, fn, tn, fp, test_f1)`` for groups with a positive to tune on.
+    ``(*group, threshold, train_f1, tp, fn, tn, fp, test_f1)`` for groups that can be tuned,
+    which takes a row of class 1.
     """
     counters = {
         f"{use}_{label}": F.count_if(chosen & (F.col("label") == label))
@@ -158,7 +159,7 @@ def tune_threshold(
 
 
 def calibration(scored: DataFrame, group: Sequence[str] = (), bands: int = 10) -> DataFrame:
-    """Mean probability, observed rate and squared error in equally wide bands of a score in [0, 1]."""
+    """Mean probability, observed rate and squared error in equal bands of a score in [0, 1]."""
     score, label = F.col("score"), F.col("label")
     band = F.least(F.floor(bands * score), F.lit(bands - 1)).cast("int")
     return (

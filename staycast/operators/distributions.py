@@ -31,7 +31,8 @@ def _density_grid(stats: Row, points: int) -> tuple:
     step = (stats.max_value + _MARGIN_BANDWIDTHS * bandwidth - start) / (points - 1)
     peak = 1 / (bandwidth * math.sqrt(math.tau))
     reach = bandwidth * math.sqrt(2 * math.log1p(peak / _NEGLIGIBLE_DENSITY))
-    return stats.position, stats.column_name, start, step, bandwidth, reach, peak / stats.value_count
+    scale = peak / stats.value_count
+    return stats.position, stats.column_name, start, step, bandwidth, reach, scale
 
 
 def density_curves(df: DataFrame, columns: Sequence[str], points: int = 200) -> DataFrame:

@@ -3,7 +3,7 @@
 ``count_outcomes`` reads the rows once. Everything else is arithmetic on its few result rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +63,10 @@ def with_report(outcomes: DataFrame) -> DataFrame:
 
 
 def side_by_side(
-    outcomes: DataFrame, splits: Sequence[str] = ("train", "test"), places: int = 3
+    outcomes: DataFrame,
+    figures: Mapping[str, Column],
+    splits: Sequence[str] = ("train", "test"),
+    places: int = 3,
 ) -> DataFrame:
     """Turn outcomes per ``split_name`` into one rounded column ``<figure>_<split>`` each.
 
@@ -72,7 +75,7 @@ def side_by_side(
     group = [name for name in outcomes.columns if name not in ("split_name", *metrics.OUTCOMES)]
     columns = [
         F.max(F.when(F.col("split_name") == split, figure)).alias(f"{name}_{split}")
-        for name, figure in metrics.comparison_figures().items()
+        for name, figure in figures.items()
         for split in splits
     ]
     wanted = outcomes.where(F.col("split_name").isin(*splits))
@@ -82,7 +85,7 @@ def side_by_side(
 def outcomes_by_attribute(
     scored: DataFrame, attributes: DataFrame, key: str, group: Sequence[str] = ()
 ) -> DataFrame:
-    """Outcomes per group and value of the other columns of ``attributes``, which has one row per key.
+    """Outcomes per group and attribute value. ``attributes`` has one row per ``key``.
 
     Rows are counted per key before the join, so a key with very many scores is one row per group.
     Keys that are null or unknown have null attributes.

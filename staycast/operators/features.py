@@ -105,23 +105,23 @@ def find_categories(
 
     undecided = list(columns)
     while undecided:
-        extremes = values.agg(*(F.array(F.min(v), F.max(v)) for v in map(unseen, undecided))).first()
-        news = {name: set(pair) - {None} for name, pair in zip(undecided, extremes, strict=True)}
-        for name, new in news.items():
-            found[name] |= new
-        undecided = [n for n, new in news.items() if len(new) == 2 and len(found[n]) <= max_categories]
+        extremes = [F.array(F.min(value), F.max(value)) for value in map(unseen, undecided)]
+        ends = dict(zip(undecided, values.agg(*extremes).first(), strict=True))
+        undecided = []
+        for name, (low, high) in ends.items():
+            found[name] |= {low, high} - {None}
+            if low != high and len(found[name]) <= max_categories:
+                undecided.append(name)
     return {name: sorted(seen) for name, seen in found.items() if len(seen) <= max_categories}
 
 
 def catalog(examples: DataFrame, features: Sequence[str], max_categories: int = 2) -> DataFrame:
     """The vector's slots as ``(feature_index, feature_name, kind, categories)``."""
     categories = find_categories(examples, features, max_categories)
+    kinds = dict.fromkeys(features, "continuous") | dict.fromkeys(categories, "categorical")
     return small_table(
         examples.sparkSession,
-        (
-            (slot, name, "categorical" if name in categories else "continuous", categories.get(name))
-            for slot, name in enumerate(features)
-        ),
+        ((slot, name, kinds[name], categories.get(name)) for slot, name in enumerate(features)),
         "feature_index int, feature_name string, kind string, categories array<double>",
     )
 

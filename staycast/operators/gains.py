@@ -44,7 +44,8 @@ def _runs(scored: DataFrame, group: Sequence[str], tiebreak: str) -> DataFrame:
     slices = checkpointed(
         rows.groupBy(*group, SLICE)
         .agg(*tally)
-        .withColumns({"start": sum_before_slice("rows", group), "total": sum_of_slices("rows", group)})
+        .withColumn("start", sum_before_slice("rows", group))
+        .withColumn("total", sum_of_slices("rows", group))
     )
 
     start, length = F.col("start"), F.col("rows")
@@ -63,8 +64,8 @@ def _runs(scored: DataFrame, group: Sequence[str], tiebreak: str) -> DataFrame:
 def gains_table(scored: DataFrame, group: Sequence[str], tiebreak: str) -> DataFrame:
     """Cut each group into tenths by descending ``score``, then ascending numeric ``tiebreak``.
 
-    Returns ``(*group, decile, row_count, churners, min_score, captured, lift)``. ``captured`` is the
-    share of the group's positives in this and the earlier deciles.
+    Returns ``(*group, decile, row_count, churners, min_score, captured, lift)``. ``captured`` is
+    the share of the group's positives in this and the earlier deciles.
     """
     start, end, decile = F.col("start"), F.col("start") + F.col("rows"), F.col("decile")
     overlap = F.least(end, _end_of(decile)) - F.greatest(start, _end_of(decile - 1))
@@ -83,7 +84,8 @@ def gains_table(scored: DataFrame, group: Sequence[str], tiebreak: str) -> DataF
     whole = Window.partitionBy(*group)
     churners = F.sum("churners").over(whole)
     reached = F.sum("churners").over(up_to_row(group, ["decile"]))
-    rate, group_rate = F.col("churners") / F.col("row_count"), churners / F.sum("row_count").over(whole)
+    rate = F.col("churners") / F.col("row_count")
+    group_rate = churners / F.sum("row_count").over(whole)
     return deciles.withColumns(
         {"captured": F.try_divide(reached, churners), "lift": F.try_divide(rate, group_rate)}
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.operators.lookup import lookup_join
+from staycast.session import checkpointed
 
 
 def latest_rows(
@@ -25,7 +26,8 @@ def latest_rows(
     return (
         df.groupBy(*key)
         .agg(latest.alias("latest"), *(value.alias(name) for name, value in overall.items()))
-        .select(*(F.col("latest")[name].alias(name) if name in rest else name for name in df.columns))
+        .select(*key, *overall, "latest.*")
+        .select(*df.columns)
     )
 
 
@@ -38,5 +40,6 @@ def upsert(table: DataFrame, changes: DataFrame, key: str, order: Sequence[str])
     """
     was_changed = F.col(order[0]).isNotNull()
     history = table.where(was_changed).unionByName(changes.select(*table.columns))
-    untouched = lookup_join(table.where(~was_changed), changes.select(key).distinct(), key, "left_anti")
+    changed_keys = checkpointed(changes.select(key).distinct())
+    untouched = lookup_join(table.where(~was_changed), changed_keys, key, "left_anti")
     return latest_rows(history, [key], order).unionByName(untouched)

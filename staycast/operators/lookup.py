@@ -10,7 +10,6 @@ from staycast.session import checkpointed, shuffle_width
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 _VALUE_BYTES = 16
-_SMALLEST_HOT_SHARE = 1e-4
 
 
 def measure_bytes(df: DataFrame) -> int:
@@ -33,14 +32,17 @@ def lookup_join(
 
     The lookup is measured, and broadcast if it fits ``broadcast_bytes``. Beyond that, rows with a
     hot key stay where they are and meet just those keys' entries, while the rest are shuffled. A
-    key is hot if it would fill a shuffle partition on its own, so there are at most 10,000.
+    key is hot if it would fill half a shuffle partition, so there are fewer than two per partition.
+
+    Measuring reads the lookup once more, so checkpoint one that is costly to compute.
     """
     if measure_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), key, how)
 
-    share = max(1 / (2 * shuffle_width(rows.sparkSession)), _SMALLEST_HOT_SHARE)
-    frequent = rows.freqItems([key], share).toDF("keys")
-    hot = F.broadcast(checkpointed(frequent.select(F.explode("keys").alias("hot_key"))))
+    counts = rows.groupBy(key).agg(F.count("*").alias("rows"))
+    half_a_partition = counts.agg(F.sum("rows")).scalar() / (2 * shuffle_width(rows.sparkSession))
+    hot_keys = counts.where(F.col("rows") > half_a_partition).select(F.col(key).alias("hot_key"))
+    hot = F.broadcast(checkpointed(hot_keys))
     is_hot = F.col(key).eqNullSafe(F.col("hot_key"))
 
     hot_entries = F.broadcast(lookup.join(hot, is_hot, "left_semi"))

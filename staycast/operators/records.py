@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from staycast.functions import csv_text
 from staycast.operators.columns import computed_once
 from staycast.operators.lookup import lookup_join
+from staycast.session import checkpointed
 
 ORIGIN = ("file_id", "line_no", "split_name")
 REJECTION = ("reason", "column_name", "line_text")
@@ -22,17 +23,19 @@ _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "boolean": 8}
 _NUMERIC_TYPES = ("int", "bigint", "double")
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_no") == 1).select(
-        "file_id",
-        F.col("line_text").alias("header"),
-        csv_text.header_fields(F.col("line_text")).alias("written"),
-    )
+def _header_lines(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line_no") == 1).select("file_id", F.col("line_text").alias("header"))
+
+
+def _gathered_headers(lines: DataFrame) -> DataFrame:
+    """The headers in a few checkpointed partitions, so that finding them takes only one scan."""
+    return checkpointed(_header_lines(lines).hint("rebalance"))
 
 
-def _header_names(lines: DataFrame) -> DataFrame:
-    names = F.transform("written", csv_text.column_name)
-    return _headers(lines).select("file_id", names.alias("names"))
+def _with_names(headers: DataFrame) -> DataFrame:
+    """Add each header's fields as ``written``, and as column ``names``; null if it has none."""
+    written = headers.withColumn("written", csv_text.header_fields(F.col("header")))
+    return written.withColumn("names", F.transform("written", csv_text.column_name))
 
 
 def _records(lines: DataFrame) -> DataFrame:
@@ -59,7 +62,7 @@ def check_headers(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
     return (
         lines.select("file_id")
         .distinct()
-        .join(_header_names(lines), "file_id", "left")
+        .join(_with_names(_header_lines(lines)), "file_id", "left")
         .withColumn("names", F.coalesce("names", F.array()))
         .select(
             "file_id",
@@ -77,7 +80,7 @@ def _in_columns(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     wanted = F.lit(list(columns))
     places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
     layouts = (
-        _header_names(lines)
+        _with_names(_gathered_headers(lines))
         .where(F.col("names").isNotNull() & F.forall(wanted, lambda name: _times_named(name) == 1))
         .select("file_id", F.size("names").alias("width"), places.alias("places"))
     )
@@ -102,7 +105,7 @@ def validate_records(lines: DataFrame, schema: StructType, key: str) -> DataFram
     ``column_name`` is the first column at fault.
     """
     text = {name: F.col(name) for name in schema.names}
-    values = {field.name: csv_text.parse_value(text[field.name], field.dataType) for field in schema}
+    values = {name: csv_text.parse_value(text[name], schema[name].dataType) for name in text}
     given = {f"given_{name}": written != "" for name, written in text.items()}
     faults = [F.when(F.isnull(name) & F.col(f"given_{name}"), name) for name in schema.names]
     in_values = F.when(~F.col(f"given_{key}"), "no_id").when(F.isnotnull("fault"), "bad_value")
@@ -151,7 +154,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     Lines that repeat the header or do not split into as many fields are left out, so that one
     broken line does not turn every column into text.
     """
-    headers = _headers(lines).where(F.col("written").isNotNull())
+    headers = _with_names(_gathered_headers(lines)).where(F.col("written").isNotNull())
     shapes = headers.select("file_id", "header", F.size("written").alias("width"))
     records = lookup_join(_records(lines), shapes, "file_id")
     seen = (

@@ -2,7 +2,7 @@
 
 Each draw is a hash of the ``key`` columns, so none of them shuffles and a retried task repeats its
 choices. Rows that share a key are drawn together: pass the customer id to keep customers whole, or
-a row id to draw every row on its own.
+a row id to draw every row on its own. For a table with neither, pass all its columns.
 """
 
 from collections.abc import Mapping, Sequence
@@ -48,7 +48,9 @@ def split(
     return train, test
 
 
-def with_fold(df: DataFrame, key: Sequence[str], folds: int = 5, seed: int = FOLD_SEED) -> DataFrame:
+def with_fold(
+    df: DataFrame, key: Sequence[str], folds: int = 5, seed: int = FOLD_SEED
+) -> DataFrame:
     """Add ``fold``, one of ``folds`` equally likely numbers from 0."""
     if folds < 2:
         raise ValueError("cross-validation needs at least two folds")

@@ -38,7 +38,8 @@ def _small_curves(scored: DataFrame, group: Sequence[str]) -> DataFrame:
         .withColumn("score", F.explode("scores"))
         .groupBy(*group, "positives", "negatives", "score")
         .agg(F.sum(1 - F.col("label")).alias("width"), F.sum("label").alias("height"))
-        .withColumns({"fp": F.sum("width").over(from_the_top), "tp": F.sum("height").over(from_the_top)})
+        .withColumn("fp", F.sum("width").over(from_the_top))
+        .withColumn("tp", F.sum("height").over(from_the_top))
     )
 
 

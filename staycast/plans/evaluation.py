@@ -43,7 +43,8 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each model's training and test figures side by side, which shows overfitting."""
-    return evaluation.side_by_side(_outcomes(spark, data_dir, MODEL_AND_SPLIT))
+    outcomes = _outcomes(spark, data_dir, MODEL_AND_SPLIT)
+    return evaluation.side_by_side(outcomes, metrics.comparison_figures())
 
 
 def metrics_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,13 +23,15 @@ def _finite_values(table: str, columns: list[str], keep: str = "NULL AS nothing"
 
 _NUMERIC_VALUES = _finite_values("subscribers_train", NUMERIC)
 
+_WHOLE_ROW = f"[{each('{c}::double', NUMERIC)}] AS whole"
+
 _PAIRS = f"""
 pairs AS (
     SELECT i, unnest(range(i + 1, {len(NUMERIC)} + 1)) AS j FROM range(1, {len(NUMERIC)}) AS t(i)
 ), named AS (
     SELECT *, {NUMERIC}[i] AS column_x, {NUMERIC}[j] AS column_y FROM pairs
 ), cells AS (
-    FROM {_finite_values("subscribers_train", NUMERIC, f"[{each('{c}::double', NUMERIC)}] AS whole")}
+    FROM {_finite_values("subscribers_train", NUMERIC, _WHOLE_ROW)}
 ), points AS (
     SELECT column_x, column_y, value AS x, whole[j] AS y
     FROM cells JOIN named ON name = column_x WHERE isfinite(y)

@@ -1,7 +1,7 @@
 """The streaming jobs over the telecom tables.
 
 Each works off what has arrived and returns its stored table. Called again with the same ``output``,
-it goes on from where it stopped. With ``every``, such as '5 minutes', it keeps running instead.
+it goes on from where it stopped. ``pace`` can limit its batches, or keep it running.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from staycast.session import output_folder
 from staycast.sources.store import Versions
 from staycast.sources.tables import stream_table
 from staycast.streaming import jobs
+from staycast.streaming.jobs import CATCH_UP, Pace
 from staycast.telecom import CHURN, CUSTOMER_SCHEMA
 
 
@@ -30,47 +31,48 @@ def _lasting_scorer(
 
 
 def stream_load_files(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Load CSV files into a prepared table as they land, and quarantine bad records."""
     folder = output_folder(spark, output, "stream_load_files")
-    lines = stream_table(spark, data_dir, "export_lines")
-    return jobs.load_files(lines, CUSTOMER_SCHEMA, CHURN, folder).run(every)
+    lines = stream_table(spark, data_dir, "export_lines", pace.files_per_batch)
+    return jobs.load_files(lines, CUSTOMER_SCHEMA, CHURN, folder).run(pace.every)
 
 
 def stream_score_updates(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Score every customer change with the boosted trees as it arrives, and store it once."""
     folder = output_folder(spark, output, "stream_score_updates")
     scorer = _lasting_scorer(spark, data_dir, classifiers.boosted_trees(), folder)
-    updates = stream_table(spark, data_dir, "subscriber_updates")
-    return jobs.score_updates(updates, scorer, folder).run(every)
+    updates = stream_table(spark, data_dir, "subscriber_updates", pace.files_per_batch)
+    return jobs.score_updates(updates, scorer, folder).run(pace.every)
 
 
 def stream_current_risk(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each customer's current and highest churn risk up to date from the feed of changes."""
     folder = output_folder(spark, output, "stream_current_risk")
     scorer = _lasting_scorer(spark, data_dir, NaiveBayes(CHURN.features), folder)
-    updates = stream_table(spark, data_dir, "subscriber_updates")
-    return jobs.current_risk(updates, scorer, folder).run(every)
+    updates = stream_table(spark, data_dir, "subscriber_updates", pace.files_per_batch)
+    return jobs.current_risk(updates, scorer, folder).run(pace.every)
 
 
 def stream_daily_metrics(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Monitor each model's daily outcomes, accuracy and weighted F1 from the live score log."""
     folder = output_folder(spark, output, "stream_daily_metrics")
-    return jobs.daily_metrics(stream_table(spark, data_dir, "score_log"), folder).run(every)
+    log = stream_table(spark, data_dir, "score_log", pace.files_per_batch)
+    return jobs.daily_metrics(log, folder).run(pace.every)
 
 
 def stream_daily_profile(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Watch the feed's daily feature means for drift away from the training table."""
     folder = output_folder(spark, output, "stream_daily_profile")
-    updates = stream_table(spark, data_dir, "subscriber_updates")
+    updates = stream_table(spark, data_dir, "subscriber_updates", pace.files_per_batch)
     job = jobs.daily_profile(updates, training_table(spark, data_dir), CHURN, folder)
-    return job.run(every).drop("value_sum")
+    return job.run(pace.every).drop("value_sum")

@@ -66,5 +66,5 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each column's distinct values, to tell flags, categories, measures and keys apart."""
+    """Estimate each column's distinct values, to tell categories, measures and keys apart."""
     return sketches.distinct_estimates(training_table(spark, data_dir))

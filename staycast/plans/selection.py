@@ -20,7 +20,8 @@ FIVE_FOLDS = Validation(key=[CHURN.key])
 def cross_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give every training row its held-out Naive Bayes score, and save the model of all rows."""
     folded = FIVE_FOLDS.with_fold(examples(spark, data_dir))
-    scored, refit = bayes.held_out_scores(bayes.NaiveBayes(CHURN.features), folded, FIVE_FOLDS.folds)
+    estimator = bayes.NaiveBayes(CHURN.features)
+    scored, refit = bayes.held_out_scores(estimator, folded, FIVE_FOLDS.folds)
     Scorer(CHURN, refit).save(spark, output_folder(spark, output, "cross_validate"))
     return scored.select(CHURN.key, "label", "fold", "score", "prediction", "fold_f1", "cv_f1")
 
@@ -34,7 +35,10 @@ def grid_search(spark: SparkSession, data_dir: str, output: str | None = None) -
     }
     table, best = search_grid(grid, examples(spark, data_dir), FIVE_FOLDS)
     root = output_folder(spark, output, "grid_search")
-    saves = {name: partial(Scorer(CHURN, m).save, spark, f"{root}/{name}") for name, m in best.items()}
+    saves = {
+        name: partial(Scorer(CHURN, model).save, spark, f"{root}/{name}")
+        for name, model in best.items()
+    }
     run_together(spark, saves)
     return table
 
@@ -50,7 +54,7 @@ def compare_standard(train: DataFrame, test: DataFrame) -> Comparison:
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate and refit Naive Bayes, a forest and boosted trees, and set them side by side."""
+    """Cross-validate, refit and compare Naive Bayes, a random forest and boosted trees."""
     return compare_standard(examples(spark, data_dir), examples(spark, data_dir, "test")).table()
 
 

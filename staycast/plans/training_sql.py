@@ -21,7 +21,8 @@ def _log_likelihood(label: int) -> str:
     weights = f"list(log_weight ORDER BY list_position({FEATURES}, feature_name))"
     return f"""
         (SELECT min(log_prior) FROM model WHERE label = {label}) + list_dot_product(
-            (SELECT {weights} FROM model WHERE label = {label}), [{each("{c}::double", FEATURES)}])"""
+            (SELECT {weights} FROM model WHERE label = {label}),
+            [{each("{c}::double", FEATURES)}])"""
 
 
 def bayes_scored(rows: str) -> str:

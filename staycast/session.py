@@ -2,10 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager, nullcontext
-from typing import TypeVar
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,9 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-K = TypeVar("K", bound=Hashable)
-T = TypeVar("T")
-
 _FEW_PARTITIONS = 16
 
 
@@ -81,10 +77,17 @@ def spread_if_small(df: DataFrame) -> DataFrame:
     return checkpointed(df.hint("rebalance").sortWithinPartitions(F.xxhash64(*df.columns)))
 
 
-def held(df: DataFrame) -> AbstractContextManager[DataFrame]:
+@contextmanager
+def held(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` ready for several such algorithms: checkpointed if small, cached if large."""
-    rows = spread_if_small(df)
-    return cached(df) if rows is df else nullcontext(rows)
+    small = spread_if_small(df)
+    if small is not df:
+        yield small
+        return
+    with cached(df) as large:
+        # Fills the cache once, before concurrent readers would each set out to.
+        large.count()
+        yield large
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -100,7 +103,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def run_together(
+def run_together[K, T](
     spark: SparkSession, actions: Mapping[K, Callable[[], T]], parallelism: int | None = None
 ) -> dict[K, T]:
     """Submit independent Spark actions side by side and return their results by key."""

@@ -8,18 +8,18 @@ class FeatureSpec:
     """Which columns of a table play which part in a binary classification.
 
     Attributes:
-        key: Identifies the customer. It need not be unique.
         label: The outcome, as a boolean or as the text true or false.
         features: The model's inputs, in vector order.
         flags: Those of the features that arrive as the text Yes or No.
         dropped: Columns that preparation removes. Any other column passes through.
+        key: Identifies the customer, if any column does. It need not be unique.
     """
 
-    key: str
     label: str
     features: tuple[str, ...]
     flags: tuple[str, ...] = ()
     dropped: tuple[str, ...] = ()
+    key: str | None = None
 
     def __post_init__(self) -> None:
         if stray := set(self.flags) - set(self.features):

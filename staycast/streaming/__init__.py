@@ -1 +1 @@
-"""Structured Streaming jobs that keep stored tables up to date and can be restarted at any point."""
+"""Structured Streaming jobs that keep stored tables up to date and survive restarts."""

@@ -24,6 +24,22 @@ from staycast.streaming.sinks import AppendTable, EventTable, KeyedTable
 from staycast.telecom import UPDATE_ORDER
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a live job takes its input. By default it works off what has arrived, in one batch.
+
+    Attributes:
+        every: Keep running, with a batch at this interval, such as '5 minutes'.
+        files_per_batch: Work off a backlog in batches of at most so many files.
+    """
+
+    every: str | None = None
+    files_per_batch: int | None = None
+
+
+CATCH_UP = Pace()
+
+
 @dataclass(frozen=True)
 class LiveJob:
     """A stream, what to do with each of its batches, and how to read the result so far."""
@@ -116,13 +132,13 @@ def _daily_summary(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         seen.append(batch, batch_id)
-        daily.upsert(merge(summarise(seen.added_by(batch_id))), batch_id)
+        daily.upsert(summarise(seen.added_by(batch_id)), batch_id)
 
     return LiveJob(events, folder, on_batch, daily.read)
 
 
 def daily_metrics(log: DataFrame, folder: str) -> LiveJob:
-    """Keep each model's outcomes, accuracy and weighted F1 per day. Late entries revise their day."""
+    """Keep each model's daily outcomes, accuracy and weighted F1. Late entries revise their day."""
 
     def summarise(entries: DataFrame) -> DataFrame:
         day = F.col("scored_at").cast("date").alias("score_date")

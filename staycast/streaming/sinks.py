@@ -2,15 +2,18 @@
 
 Spark repeats the last batch after a stop, under the same number. Every table here commits a batch
 under that number and ignores one that it already has, which makes each batch count exactly once.
+A table has a single writer, which lists the committed batches once and then keeps track itself.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staycast.session import cached
 from staycast.sources import files
 from staycast.sources.store import Versions
 
@@ -24,12 +27,19 @@ class AppendTable:
         self._batches = Versions(spark, root)
         self._schema = schema
         self._partition_by = list(partition_by)
+        self._folder_of = self._batches.committed()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the batch, unless it is there already."""
-        if batch_id not in self._batches.committed():
-            with self._batches.new(batch_id) as folder:
-                rows.write.parquet(folder, partitionBy=self._partition_by)
+        if batch_id in self._folder_of:
+            return
+        with self._batches.new(batch_id) as folder:
+            rows.write.parquet(folder, partitionBy=self._partition_by)
+        self._folder_of[batch_id] = folder
+
+    def added_by(self, batch_id: int) -> DataFrame:
+        """The rows of one committed batch."""
+        return self._batches.read(self._schema, [self._folder_of[batch_id]])
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -49,39 +59,44 @@ class EventTable(AppendTable):
     ) -> None:
         super().__init__(spark, root, schema, ["week"])
         self._id = id_column
-        self._week = F.trunc(F.col(time_column).cast("date"), "week")
+        self._week = F.trunc(F.col(time_column).cast("date"), "week").cast("string")
+        self._weeks_in: dict[str, set[str]] = {}
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add those of the batch's events that are new."""
-        new = rows.dropDuplicates([self._id])
-        earlier = set(self._batches.committed().values())
-        if earlier:
-            new = new.join(self._known_ids(rows, earlier), self._id, "left_anti")
-        super().append(new.withColumn("week", self._week), batch_id)
-
-    def added_by(self, batch_id: int) -> DataFrame:
-        """The events that were first seen in a committed batch."""
-        return self._batches.read(self._schema, [self._batches.committed()[batch_id]])
-
-    def _known_ids(self, rows: DataFrame, batches: set[str]) -> DataFrame:
-        weeks = {f"week={week}" for (week,) in rows.select(self._week).distinct().collect()}
-        folders = (
-            f"{batch}/{name}"
-            for batch in batches
-            for name in files.list_names(self._batches.spark, batch)
-            if name in weeks
-        )
-        return self._batches.read(self._schema, folders).select(self._id)
-
-
-@dataclass(frozen=True)
+        events = rows.dropDuplicates([self._id]).withColumn("week", self._week)
+        if not self._folder_of:
+            super().append(events, batch_id)
+        elif batch_id not in self._folder_of:
+            with cached(events):
+                # Finding the repeats first puts the batch on the side that Spark can broadcast, so
+                # a small batch scans the known ids without shuffling them.
+                ids = events.select(self._id)
+                repeats = self._known_ids(events).join(ids, self._id, "left_semi")
+                super().append(events.join(repeats, self._id, "left_anti"), batch_id)
+
+    def _known_ids(self, events: DataFrame) -> DataFrame:
+        """The stored ids that lie in the weeks, and in the range of ids, of ``events``."""
+        for folder in self._folder_of.values():
+            if folder not in self._weeks_in:
+                self._weeks_in[folder] = set(files.list_names(self._batches.spark, folder))
+
+        extent = events.agg(F.collect_set("week"), F.min(self._id), F.max(self._id))
+        weeks, low, high = extent.first()
+        touched = {f"week={week}" for week in weeks}
+        paths = (f"{f}/{week}" for f, stored in self._weeks_in.items() for week in stored & touched)
+        known = self._batches.read(self._schema, paths).select(self._id)
+        return known.where(F.col(self._id).between(low, high))
+
+
+@dataclass
 class KeyedTable:
     """A table with one row per key, into which batches are merged.
 
-    ``merge`` reduces any rows of ``schema`` to one per key, and must not depend on how they were
+    ``merge`` reduces new and stored rows to one row of ``schema`` per key, however they were
     grouped before. A batch normally stores just its own keys, and readers merge those with the
-    last full copy. Every ``compact_every`` batches a new full copy is written, so neither the work
-    per batch nor the work per read grows with the age of the stream.
+    last full copy. Every ``compact_every`` batches a new full copy is written, which bounds the
+    number of parts that a reader has to merge.
     """
 
     spark: SparkSession
@@ -92,39 +107,39 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge the batch in, unless it is there already."""
-        parts = self._parts()
+        parts = self._written_parts
         if parts and batch_id <= max(parts):
             return
-        target = self._changes
-        if not 0 < len(parts) < self.compact_every:
-            target = self._copies
-            rows = rows.unionByName(self._rows(parts)) if parts else rows
-        with target.new(batch_id) as folder:
+        compact = len(parts) >= self.compact_every
+        if compact:
+            rows = rows.unionByName(self._rows(parts), allowMissingColumns=True)
+        with self._versions("full" if compact or not parts else "changes").new(batch_id) as folder:
             self.merge(rows).write.parquet(folder)
+        if compact:
+            parts.clear()
+        parts[batch_id] = folder
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        parts = self._parts()
+        parts = self._list_parts()
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         return self._rows(parts) if len(parts) == 1 else self.merge(self._rows(parts))
 
-    @property
-    def _copies(self) -> Versions:
-        return Versions(self.spark, f"{self.root}/full")
+    @cached_property
+    def _written_parts(self) -> dict[int, str]:
+        return self._list_parts()
 
-    @property
-    def _changes(self) -> Versions:
-        return Versions(self.spark, f"{self.root}/changes")
-
-    def _parts(self) -> dict[int, str]:
-        """The last full copy and the changes since, by batch number."""
-        copies = self._copies.committed()
+    def _list_parts(self) -> dict[int, str]:
+        """The folders of the last full copy and of the changes since, by batch number."""
+        copies = self._versions("full").committed()
         if not copies:
             return {}
-        last = max(copies)
-        later = {n: folder for n, folder in self._changes.committed().items() if n > last}
-        return {last: copies[last]} | later
+        last, changes = max(copies), self._versions("changes").committed()
+        return {last: copies[last]} | {n: folder for n, folder in changes.items() if n > last}
+
+    def _versions(self, kind: str) -> Versions:
+        return Versions(self.spark, f"{self.root}/{kind}")
 
     def _rows(self, parts: dict[int, str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*parts.values())

@@ -145,7 +145,7 @@ def _awkward_files(rng: random.Random) -> list[dict]:
     names = CUSTOMER_SCHEMA.names
     shuffled = rng.sample([*names, "notes", "notes", ""], len(names) + 3)
     every_spelling = [
-        ",".join(text if name == column else csv_field(value) for name, value in customer(1).items())
+        ",".join(text if name == column else csv_field(v) for name, v in customer(1).items())
         for column in ("customer_id", "state", "account_length", "total_day_minutes", "churn")
         for text in _ODD_SPELLINGS
     ]
@@ -163,7 +163,7 @@ def _awkward_files(rng: random.Random) -> list[dict]:
         ("train", records(3, names)),
         ("test", [HEADER]),
         ("test", ['""', "1", '""', "3000000000"]),
-        ("test", [",".join(f"c{n}" for n in range(4)), "1,true,1,-0", "1.5,1,99999999999999999999,"]),
+        ("test", ["a,b,c,d", "1,true,1,-0", "1.5,1,99999999999999999999,"]),
     ]
     lines = [row for n, (split, text) in enumerate(files) for row in file_lines(n, text, split)]
     return lines + file_lines(99, records(3, names), first=2)
@@ -186,11 +186,13 @@ def awkward_rows() -> dict[str, list[dict]]:
 
 
 def add_part(folder: Path, name: str, rows: list[dict]) -> None:
-    """Land one more Parquet file in a table's folder."""
+    """Land one more Parquet file in a table's folder, whole, since a stream may be watching."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     part = table / f"part-{len(list(table.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLE_SCHEMAS[name])), part)
+    arriving = folder / "_arriving"
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLE_SCHEMAS[name])), arriving)
+    arriving.rename(part)
 
 
 def write_tables(folder: Path, rows: dict[str, list[dict]], parts: int = 1) -> str:

@@ -16,9 +16,10 @@ from tests.compare import assert_same_rows, weighted_f1
 @pytest.mark.parametrize("smoothing", [1.0, 100.0])
 def test_scores_equal_those_of_spark_ml(spark, tiny_dir, smoothing):
     rows = examples(spark, tiny_dir)
+    estimators = NaiveBayes(FEATURES, smoothing), classification.NaiveBayes(smoothing=smoothing)
     ours, theirs = (
         classifiers.score(estimator.fit(rows), rows).select("row_id", "score").collect()
-        for estimator in (NaiveBayes(FEATURES, smoothing), classification.NaiveBayes(smoothing=smoothing))
+        for estimator in estimators
     )
     assert_same_rows(ours, theirs)
 
@@ -88,7 +89,8 @@ def test_training_report_is_near_the_model_without_thinning(spark, telecom_dir):
     churners = rows.label.sum()
     assert report.minority_rows == churners
     assert abs(report.balanced_rows - 2 * churners) < 6 * np.sqrt(churners)
-    assert (report.tp + report.fn, report.tn + report.fp) == (churners, report.balanced_rows - churners)
+    assert report.tp + report.fn == churners
+    assert report.tn + report.fp == report.balanced_rows - churners
 
     logs = bayes_log_probabilities(rows, rows)
     predicted = logs[:, 1] - logs[:, 0] > np.log((churners + 1) / (len(rows) - churners + 1))

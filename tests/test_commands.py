@@ -85,7 +85,7 @@ def test_the_study_finds_churners(spark, telecom_dir):
 
     on_test = {(s, m) for s in ("all", "balanced", "holdout") for m in ("NB", "RF", "GBT")}
     assert set(summary) == on_test | {("tree", "DT"), ("forest", "RF"), ("training", "NB")}
-    assert {(row.train_rows, row.test_rows) for row in summary.values()} == {(len(train), len(test))}
+    assert {(r.train_rows, r.test_rows) for r in summary.values()} == {(len(train), len(test))}
     for row in map(summary.get, on_test):
         assert (row.tp + row.fn, row.tn + row.fp) == (test.label.sum(), (1 - test.label).sum())
         assert row.accuracy == (row.tp + row.tn) / len(test)

@@ -33,7 +33,8 @@ def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path,
 
 def test_trusted_files_are_read_with_inferred_types(spark, tmp_path):
     path = tmp_path / "a.csv"
-    path.write_text('Customer id,State,Day minutes,Churn\n7000000001,"A ""B""",1.5,True\n2,,3,False')
+    lines = ["Customer id,State,Day minutes,Churn", '7000000001,"A ""B""",1.5,True', "2,,3,False"]
+    path.write_text("\n".join(lines))
     df = csv_files.read_csv(spark, str(path))
     assert [kind for _, kind in df.dtypes] == ["bigint", "string", "double", "boolean"]
     assert df.columns == ["Customer id", "State", "Day minutes", "Churn"]
@@ -44,6 +45,7 @@ def test_a_declared_schema_must_agree_with_the_header(spark, tmp_path):
     row = tables.customer(1)
     (tmp_path / "right.csv").write_text(f"{','.join(row)}\n{tables.csv_record(row)}")
     (tmp_path / "wrong.csv").write_text(f"{','.join(reversed(row))}\n{tables.csv_record(row)}")
-    assert csv_files.read_csv(spark, f"{tmp_path}/right.csv", CUSTOMER_SCHEMA).first().asDict() == row
+    right = csv_files.read_csv(spark, f"{tmp_path}/right.csv", CUSTOMER_SCHEMA)
+    assert right.first().asDict() == row
     with pytest.raises(Py4JJavaError, match="header"):
         csv_files.read_csv(spark, f"{tmp_path}/wrong.csv", CUSTOMER_SCHEMA).collect()

@@ -11,7 +11,7 @@ from staycast.sources.store import read_published
 from staycast.sources.tables import read_subscribers
 from tests import tables
 
-GYM = FeatureSpec("Member id", "Left", ("Visits", "Has locker"), ("Has locker",), ("City",))
+GYM = FeatureSpec("Left", ("Visits", "Has locker"), flags=("Has locker",), dropped=("City",))
 
 
 def _members(spark, rows):
@@ -43,9 +43,9 @@ def test_a_numeric_label_is_refused_and_not_zeroed(spark):
 
 def test_a_spec_must_be_consistent():
     with pytest.raises(ValueError, match="flags must be features"):
-        FeatureSpec("id", "left", ("a",), flags=("b",))
+        FeatureSpec("left", ("a",), flags=("b",))
     with pytest.raises(ValueError, match="cannot be the key"):
-        FeatureSpec("id", "left", ("a", "left"))
+        FeatureSpec("left", ("a", "left"))
 
 
 def test_every_numeric_type_counts_as_numeric(spark):
@@ -75,7 +75,9 @@ def test_indexes_equal_those_of_spark_ml(spark):
     test = examples([(0.0, 3, 6, 9, 7), (0.0, 1, 9, 2, 8), (1.0, 0, 5, 3, 7)])
     indexed = features.VectorIndex.fit(train, list("abcd")).transform(test).collect()
 
-    vectors = VectorIndexer(inputCol="features", outputCol="v", maxCategories=2, handleInvalid="keep")
+    vectors = VectorIndexer(
+        inputCol="features", outputCol="v", maxCategories=2, handleInvalid="keep"
+    )
     labels = StringIndexer(inputCol="label", outputCol="l")
     expected = labels.fit(train).transform(vectors.fit(train).transform(test)).collect()
     assert [(row.indexed_features, row.indexed_label) for row in indexed] == [

@@ -71,13 +71,9 @@ def test_a_class_that_is_never_predicted_scores_zero(spark):
 
 def test_confusion_tables_agree(spark):
     scored = _scored(spark)
-    assert sorted(evaluation.count_pairs(scored).collect()) == [
-        (0, 0, 4),
-        (0, 1, 2),
-        (1, 0, 1),
-        (1, 1, 3),
-    ]
-    assert evaluation.as_matrix(evaluation.count_outcomes(scored)).collect() == [(0, 4, 2), (1, 1, 3)]
+    pairs, outcomes = evaluation.count_pairs(scored), evaluation.count_outcomes(scored)
+    assert sorted(pairs.collect()) == [(0, 0, 4), (0, 1, 2), (1, 0, 1), (1, 1, 3)]
+    assert evaluation.as_matrix(outcomes).collect() == [(0, 4, 2), (1, 1, 3)]
 
 
 def test_rounding_is_half_up_and_only_for_doubles(spark):

@@ -79,7 +79,11 @@ def test_bad_settings_are_refused(ids):
 
 @pytest.mark.parametrize(
     "job",
-    [preparation.bernoulli_sample, preparation.train_test_split, preparation.stratified_undersample],
+    [
+        preparation.bernoulli_sample,
+        preparation.train_test_split,
+        preparation.stratified_undersample,
+    ],
 )
 def test_draws_ignore_row_order_and_files_and_invent_no_row(spark, awkward_dir, tmp_path, job):
     reordered = {"subscribers_train": tables.awkward_rows()["subscribers_train"][::-1]}
@@ -87,7 +91,8 @@ def test_draws_ignore_row_order_and_files_and_invent_no_row(spark, awkward_dir,
     assert _counts(drawn) == _counts(job(spark, tables.write_tables(tmp_path, reordered, parts=5)))
 
     unchanged = drawn.drop("side", "label")
-    assert _counts(unchanged) <= _counts(training_table(spark, awkward_dir).select(unchanged.columns))
+    source = training_table(spark, awkward_dir).select(unchanged.columns)
+    assert _counts(unchanged) <= _counts(source)
 
 
 def test_split_keeps_customers_whole(spark, telecom_dir):
@@ -119,6 +124,7 @@ def test_pair_plot_describes_the_stored_sample(spark, telecom_dir, tmp_path):
     curves = read_published(spark, str(tmp_path), "densities").toPandas().groupby("column_name")
     assert set(curves.groups) == set(points.columns)
     for name, curve in curves:
-        assert curve.bandwidth.max() == pytest.approx(points[name].std() * points[name].count() ** -0.2)
+        values = points[name].dropna()
+        assert curve.bandwidth.max() == pytest.approx(values.std() * len(values) ** -0.2)
         area = curve.density.sum() * (curve.x.max() - curve.x.min()) / 199
         assert area == pytest.approx(1, abs=0.01)

@@ -74,7 +74,8 @@ def test_running_totals_equal_a_plain_window(skewed, no_automatic_broadcast, by_
     totals = ordering.running_totals(sliced, ["group"], order, ["id"])
     whole = Window.partitionBy("group")
     expected = skewed.select("id", F.sum("id").over(whole.orderBy(*order)), F.sum("id").over(whole))
-    assert sorted(totals.select("id", "running_id", "total_id").collect()) == sorted(expected.collect())
+    found = totals.select("id", "running_id", "total_id")
+    assert sorted(found.collect()) == sorted(expected.collect())
 
 
 def test_large_training_sets_are_cached_in_place_and_released(spark):
@@ -86,7 +87,12 @@ def test_large_training_sets_are_cached_in_place_and_released(spark):
 
 @pytest.mark.parametrize(
     "job",
-    [ranking.roc_points, ranking.auc_by_model, ranking.precision_recall_points, ranking.best_threshold],
+    [
+        ranking.roc_points,
+        ranking.auc_by_model,
+        ranking.precision_recall_points,
+        ranking.best_threshold,
+    ],
 )
 def test_curves_shuffle_the_log_once(spark, telecom_dir, job):
     plan = final_plan(job(spark, telecom_dir))
@@ -115,4 +121,5 @@ def test_reports_read_only_their_columns_and_push_their_filters(spark, tiny_dir)
 
 
 def test_top_customers_are_limited_before_the_shuffle(spark, tiny_dir):
-    assert re.search(r"WindowGroupLimit .*25, Partial", final_plan(campaigns.retention_list(spark, tiny_dir)))
+    plan = final_plan(campaigns.retention_list(spark, tiny_dir))
+    assert re.search(r"WindowGroupLimit .*25, Partial", plan)

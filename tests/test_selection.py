@@ -79,7 +79,8 @@ def test_comparison_with_and_without_balancing(spark, telecom_dir):
 
 @pytest.mark.slow
 def test_comparison_on_awkward_rows(spark, awkward_dir):
-    rows = {row.model_name: row for row in selection.compare_classifiers(spark, awkward_dir).collect()}
+    table = selection.compare_classifiers(spark, awkward_dir).collect()
+    rows = {row.model_name: row for row in table}
     assert set(rows) == {"NB", "RF", "GBT"}
     assert rows["NB"].cv_f1 == round(np.mean(_bayes_fold_f1(spark, awkward_dir)), 3)
     assert min(rows["RF"].f1_test, rows["GBT"].f1_test) > rows["NB"].f1_test
@@ -107,7 +108,8 @@ def test_holdout_accuracy(spark, telecom_dir):
     labels = usable_rows(telecom_dir, "subscribers_test").label
     for row in rows.values():
         assert (row.test_rows, row.test_churners) == (len(labels), labels.sum())
-        assert row.accuracy_percent == pytest.approx(100 * (row.tp + row.tn) / len(labels), abs=0.005)
+        percent = 100 * (row.tp + row.tn) / len(labels)
+        assert row.accuracy_percent == pytest.approx(percent, abs=0.005)
     assert 55 < rows["NB"].accuracy_percent < 70
     for name in ("RF", "GBT"):
         assert rows[name].accuracy_percent > 85

@@ -1,7 +1,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from staycast.operators import sketched_curves, sketches
 from staycast.plans import inputs_sql, profiling, ranking
@@ -76,9 +75,9 @@ def test_distinct_estimates(spark, request, tables):
 def test_distinct_estimate_depends_only_on_the_set_of_values(spark, values):
     once = spark.range(values, numPartitions=1)
     repeated = once.union(once).repartition(11)
-    estimates = {sketches.distinct_estimates(df).first().distinct_estimate for df in (once, repeated)}
-    assert len(estimates) == 1
-    assert estimates.pop() == pytest.approx(values, rel=0.03)
+    first, second = (sketches.distinct_estimates(df).first() for df in (once, repeated))
+    assert first.distinct_estimate == second.distinct_estimate
+    assert first.distinct_estimate == pytest.approx(values, rel=0.03)
 
 
 @BOTH_DATA_SETS
@@ -98,8 +97,9 @@ def test_weekly_auc(spark, request, tables):
 @BOTH_DATA_SETS
 def test_roc_grid(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    groups = _labelled_scores(data_dir).groupby(["model_name", "split_name"])
-    grids = ranking.approx_roc_grid(spark, data_dir).toPandas().groupby(["model_name", "split_name"])
+    group = ["model_name", "split_name"]
+    groups = _labelled_scores(data_dir).groupby(group)
+    grids = ranking.approx_roc_grid(spark, data_dir).toPandas().groupby(group)
     assert set(grids.groups) == {key for key, rows in groups if rows.label.nunique() == 2}
     for key, grid in grids:
         _assert_near_true_curve(grid, groups.get_group(key))

@@ -12,6 +12,8 @@ from staycast.plans import ingestion_sql, live, live_sql
 from staycast.session import small_table
 from staycast.sources import files
 from staycast.sources.store import Versions
+from staycast.sources.tables import stream_table
+from staycast.streaming import jobs
 from staycast.streaming.sinks import EventTable, KeyedTable
 from tests import tables
 from tests.brute_force import usable_rows
@@ -90,6 +92,32 @@ def test_each_update_is_scored_once_and_by_one_model(spark, tmp_path):
     assert len(Versions(spark, f"{tmp_path}/out/model").committed()) == 1
 
 
+def test_a_backlog_can_be_worked_off_file_by_file(spark, awkward_dir, tmp_path):
+    pace = jobs.Pace(files_per_batch=1)
+    daily = live.stream_daily_metrics(spark, awkward_dir, str(tmp_path), pace)
+    assert_matches_sql(daily, live_sql.DAILY_METRICS, awkward_dir)
+    assert list(Versions(spark, f"{tmp_path}/events").committed()) == [0, 1, 2]
+
+
+def test_a_running_job_revises_a_day_when_a_late_entry_lands(spark, tmp_path):
+    hit, later_day = tables.log_entry(1, 0, 1.0, 0.9), tables.log_entry(2, 2400, 0.0, 0.1)
+    data_dir = tables.write_tables(tmp_path, {"score_log": [hit, later_day]})
+    job = jobs.daily_metrics(stream_table(spark, data_dir, "score_log"), f"{tmp_path}/out")
+
+    def first_day():
+        query.processAllAvailable()
+        row = min(job.result().collect())
+        return row.tp, row.fn, row.accuracy
+
+    query = job.start(every="1 second")
+    try:
+        assert first_day() == (1, 0, 1.0)
+        tables.add_part(tmp_path, "score_log", [hit, tables.log_entry(3, 1, 1.0, 0.2)])
+        assert first_day() == (1, 1, 0.5)
+    finally:
+        query.stop()
+
+
 def test_a_feed_with_no_files_yet_gives_an_empty_table(spark, tmp_path):
     for name in FEEDS:
         (tmp_path / f"{name}.parquet").mkdir()

@@ -146,9 +146,8 @@ def test_files_are_scored_or_set_aside(spark, telecom_dir, tmp_path):
     aside = Intake(read_published(spark, f"{tmp_path}/scored", "records")).quarantine().toPandas()
     lines = read_pandas(telecom_dir, "export_lines")
     records = lines[(lines.line_no != 1) & (lines.line_text != "")]
-    assert sorted([*zip(scores.file_id, scores.line_no), *zip(aside.file_id, aside.line_no)]) == sorted(
-        zip(records.file_id, records.line_no)
-    )
+    handled = [*zip(scores.file_id, scores.line_no), *zip(aside.file_id, aside.line_no)]
+    assert sorted(handled) == sorted(zip(records.file_id, records.line_no))
     assert set(aside[aside.reason == "unusable_feature"].column_name) <= set(FEATURES)
     assert "churn" not in set(aside.column_name)
 
