@@ -145,8 +145,9 @@ def joint_histograms(df: DataFrame, columns: Sequence[str], bins: int = 20) -> D
         for batch in batches:
             data = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
             binned = list(map(bin_of, data, lows, highs))
+            row_starts = [column * side for column in binned]
             for (i, j), cells in zip(pairs, counts, strict=True):
-                cells += np.bincount(binned[i] * side + binned[j], minlength=side * side)
+                cells += np.bincount(row_starts[i] + binned[j], minlength=side * side)
 
         grids = counts.reshape(len(pairs), side, side)[:, :bins, :bins]
         pair, x_bin, y_bin = np.nonzero(grids)

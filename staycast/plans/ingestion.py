@@ -26,8 +26,7 @@ def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the CSV records that cannot be loaded, and why, so that their sender can repair them."""
     lines = read_table(spark, data_dir, "export_lines")
-    validated = records.validate_records(lines, CUSTOMER_SCHEMA, CHURN.key)
-    return records.rejected(validated).drop("split_name")
+    return records.find_rejected(lines, CUSTOMER_SCHEMA, CHURN.key).drop("split_name")
 
 
 def load_lines(lines: DataFrame, output: str) -> Intake:
