@@ -4,6 +4,7 @@ Expressions that are built for every column of a table are written as SQL text,
 JVM in one call instead of dozens.
 """
 
+import math
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -30,10 +31,14 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def clip(value: Column, low: float, high: float) -> Column:
+    """The nearest number in ``[low, high]``. Null and NaN stay as they are."""
+    return F.when(value < low, low).when(value.between(high, math.inf), high).otherwise(value)
+
+
 def pearson(comoment: Column, moment_x: Column, moment_y: Column) -> Column:
     """The correlation from centred sums of products, kept in [-1, 1] despite rounding."""
-    value = F.try_divide(comoment, F.sqrt(moment_x) * F.sqrt(moment_y))
-    return F.when(F.abs(value) > 1, F.signum(value)).otherwise(value)
+    return clip(F.try_divide(comoment, F.sqrt(moment_x) * F.sqrt(moment_y)), -1, 1)
 
 
 def logistic(margin: Column) -> Column:

@@ -6,12 +6,14 @@ Rows whose label is not 0 or 1, or whose score is null or NaN, are left out.
 """
 
 from collections.abc import Mapping, Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions import metrics
 from staycast.functions.encoding import is_binary
+from staycast.functions.numeric import clip
 from staycast.operators.ordering import (
     SLICE,
     running_totals,
@@ -107,6 +109,41 @@ def roc_areas(scored: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def roc_area_intervals(
+    scored: DataFrame, group: Sequence[str] = (), confidence: float = 0.95
+) -> DataFrame:
+    """``(*group, auc_score, std_error, auc_low, auc_high)``: each area with its uncertainty.
+
+    The standard error is that of DeLong, DeLong and Clarke-Pearson (1988). It follows from the
+    share of the other class that each row is rightly ordered against, so no pairs are formed. It is
+    null unless both classes have two rows.
+    """
+
+    def share_above(rows: str) -> Column:
+        return F.try_divide(F.col(f"running_{rows}") - F.col(rows) / 2, f"total_{rows}")
+
+    def mean(rows: str, value: Column) -> Column:
+        return F.try_divide(F.sum(F.col(rows) * value), F.sum(rows))
+
+    def variance_of_mean(rows: str, value: Column) -> Column:
+        spread = mean(rows, value * value) - F.pow(mean(rows, value), 2)
+        return F.try_divide(F.abs(spread), F.sum(rows) - 1)
+
+    area = mean("negatives", share_above("positives"))
+    error = F.sqrt(
+        variance_of_mean("negatives", share_above("positives"))
+        + variance_of_mean("positives", share_above("negatives"))
+    )
+    margin = NormalDist().inv_cdf((1 + confidence) / 2) * F.col("std_error")
+    return (
+        _from_the_top(scored, group, _class_counters())
+        .groupBy(*group)
+        .agg(area.alias("auc_score"), error.alias("std_error"))
+        .withColumn("auc_low", clip(F.col("auc_score") - margin, 0, 1))
+        .withColumn("auc_high", clip(F.col("auc_score") + margin, 0, 1))
+    )
+
+
 def precision_recall_curve(scored: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Precision and recall of class 1 at every distinct score, and their average precision."""
     tp = F.col("running_positives")

@@ -110,3 +110,28 @@ def check_values(df: DataFrame, rules: Mapping[str, Column], key: str | None = N
         (F.col("row_count") - F.col("values")).alias("null_rows"),
         suspect_rows.alias("suspect_rows"),
     )
+
+
+def key_overlap(train: DataFrame, test: DataFrame, key: str, label: str) -> DataFrame:
+    """Count the keys that are ``found_in`` only 'train', only 'test' or 'both', and their rows.
+
+    A key is repeated if it has several rows in all, and conflicting if their known labels differ.
+    """
+    in_test = F.col("in_test")
+    rows = train.select(key, label, F.lit(False).alias("in_test")).unionByName(
+        test.select(key, label, F.lit(True).alias("in_test"))
+    )
+    keys = rows.groupBy(key).agg(
+        F.count_if(~in_test).alias("train_rows"),
+        F.count_if(in_test).alias("test_rows"),
+        (F.min(label) != F.max(label)).alias("conflicts"),
+    )
+    train_rows, test_rows = F.col("train_rows"), F.col("test_rows")
+    found_in = F.when(test_rows == 0, "train").when(train_rows == 0, "test").otherwise("both")
+    return keys.groupBy(found_in.alias("found_in")).agg(
+        F.count("*").alias("customers"),
+        F.sum(train_rows).alias("train_rows"),
+        F.sum(test_rows).alias("test_rows"),
+        F.count_if(train_rows + test_rows > 1).alias("repeated_customers"),
+        F.count_if("conflicts").alias("conflicting_customers"),
+    )

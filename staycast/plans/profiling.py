@@ -59,6 +59,12 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count customers who are in both tables or come twice, since they flatter test results."""
+    train, test = read_subscribers(spark, data_dir).values()
+    return profile.key_overlap(train, test, CHURN.key, CHURN.label)
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the cuts that give each numeric column 32 equally filled bins, as trees use."""
     train = training_table(spark, data_dir)

@@ -69,3 +69,16 @@ SELECT split_name, {LABEL} AS label, count(*) AS row_count,
     count(*) FILTER (churn IS NULL) AS null_churn_rows
 FROM {BOTH_TABLES} GROUP BY 1, 2
 """
+
+CUSTOMER_OVERLAP = f"""
+WITH customers AS (
+    SELECT if(count(DISTINCT split_name) = 2, 'both', min(split_name)) AS found_in, count(*) AS n,
+        count(*) FILTER (split_name = 'train') AS in_train, count(DISTINCT churn) AS labels
+    FROM {BOTH_TABLES} GROUP BY customer_id
+)
+SELECT found_in, count(*) AS customers,
+    sum(in_train)::bigint AS train_rows, sum(n - in_train)::bigint AS test_rows,
+    count(*) FILTER (n > 1) AS repeated_customers,
+    count(*) FILTER (labels > 1) AS conflicting_customers
+FROM customers GROUP BY found_in
+"""

@@ -18,6 +18,11 @@ def auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.roc_areas(valid_scores(spark, data_dir), MODEL_AND_SPLIT)
 
 
+def auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each ROC area a 95% confidence interval, to tell a better model from a luckier one."""
+    return curves.roc_area_intervals(valid_scores(spark, data_dir), MODEL_AND_SPLIT)
+
+
 def precision_recall_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the precision-recall curves, which say more than ROC curves when churners are rare."""
     return curves.precision_recall_curve(valid_scores(spark, data_dir), MODEL_AND_SPLIT)

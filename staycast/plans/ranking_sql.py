@@ -36,6 +36,28 @@ SELECT model_name, split_name,
 FROM ranked GROUP BY model_name, split_name
 """
 
+ROC_AREA_INTERVALS = f"""
+WITH placed AS (
+    SELECT *,
+        (sum(1 - label) OVER up - sum(1 - label) OVER tied / 2)
+            / nullif(sum(1 - label) OVER whole, 0) AS negatives_below,
+        (sum(label) OVER up - sum(label) OVER tied / 2)
+            / nullif(sum(label) OVER whole, 0) AS positives_below
+    FROM {_LABELLED}
+    WINDOW whole AS (PARTITION BY model_name, split_name),
+        up AS (PARTITION BY model_name, split_name ORDER BY score),
+        tied AS (PARTITION BY model_name, split_name, score)
+)
+SELECT model_name, split_name, avg(negatives_below) FILTER (label = 1) AS auc_score,
+    sqrt(
+        var_samp(negatives_below) FILTER (label = 1) / sum(label)
+        + var_samp(positives_below) FILTER (label = 0) / sum(1 - label)
+    ) AS std_error,
+    if(std_error IS NULL, NULL, greatest(0, auc_score - 1.959963984540 * std_error)) AS auc_low,
+    if(std_error IS NULL, NULL, least(1, auc_score + 1.959963984540 * std_error)) AS auc_high
+FROM placed GROUP BY model_name, split_name
+"""
+
 PRECISION_RECALL_CURVES = f"""
 WITH points AS (
     SELECT model_name, split_name, threshold, tp + fp AS flagged, tp,

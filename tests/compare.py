@@ -23,7 +23,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding cannot reorder rows that those tell apart."""
-    exact = [repr(value) for value in row if not isinstance(value, float | list)]
+    exact = ["" if isinstance(value, float | list) else repr(value) for value in row]
     flat = [x for value in row for x in (value if isinstance(value, list) else [value])]
     return exact, [(x != x, 0 if x != x else x) for x in flat if isinstance(x, float)]
 

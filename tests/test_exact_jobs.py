@@ -1,5 +1,7 @@
 """Every job with an exact result, against its SQL, on realistic, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from staycast.plans import (
@@ -22,6 +24,7 @@ from staycast.plans import (
     training,
     training_sql,
 )
+from staycast.session import run_together
 from tests.compare import assert_matches_sql
 
 SQL_OF_JOB = {
@@ -35,6 +38,7 @@ SQL_OF_JOB = {
     profiling.preview_rows: profiling_sql.FIRST_ROWS,
     profiling.preview_transposed: profiling_sql.FIRST_ROWS_SIDEWAYS,
     profiling.class_distribution: profiling_sql.CLASS_DISTRIBUTION,
+    profiling.customer_overlap: profiling_sql.CUSTOMER_OVERLAP,
     exploration.pairwise_histogram: exploration_sql.JOINT_HISTOGRAMS,
     exploration.kernel_density: exploration_sql.DENSITY_CURVES,
     exploration.correlation_matrix: exploration_sql.CORRELATIONS,
@@ -59,6 +63,7 @@ SQL_OF_JOB = {
     evaluation.metrics_by_state: evaluation_sql.STATE_METRICS,
     ranking.roc_points: ranking_sql.ROC_CURVES,
     ranking.auc_by_model: ranking_sql.ROC_AREAS,
+    ranking.auc_intervals: ranking_sql.ROC_AREA_INTERVALS,
     ranking.precision_recall_points: ranking_sql.PRECISION_RECALL_CURVES,
     ranking.best_threshold: ranking_sql.BEST_THRESHOLDS,
     ranking.gains_by_decile: ranking_sql.DECILE_GAINS,
@@ -73,8 +78,13 @@ SQL_OF_JOB = {
 }
 
 
-@pytest.mark.parametrize("tables", ["telecom_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), SQL_OF_JOB[job], data_dir)
+def test_job_matches_its_sql(spark, job, telecom_dir, awkward_dir, empty_dir):
+    def check(data_dir):
+        try:
+            assert_matches_sql(job(spark, data_dir), SQL_OF_JOB[job], data_dir)
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    run_together(spark, {d: partial(check, d) for d in (telecom_dir, awkward_dir, empty_dir)})
