@@ -62,7 +62,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     text = read_text(spark, {"train": args.train, "test": args.test})
-    return study.Study(text, args.results).run()
+    return study.Study(text, args.results).run().orderBy("stage", "model_name")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -72,8 +72,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     text = stream_text(spark, {"train": args.train, "test": args.test}, args.files_per_batch)
-    loaded = load_files(text, CUSTOMER_SCHEMA, CHURN, args.output).run(args.every)
-    return loaded.groupBy("split_name").count()
+    return load_files(text, CUSTOMER_SCHEMA, CHURN, args.output).run(args.every).counts()
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -14,14 +14,16 @@ from pyspark.ml.classification import (
     LinearSVCModel,
     RandomForestClassifier,
 )
+from pyspark.ml.param import Params
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.encoding import indicator, positive_probability, verdict
 from staycast.functions.numeric import linear_form
 from staycast.models.bayes import NaiveBayes
+from staycast.models.passes import for_many_passes
 from staycast.operators.sampling import DEFAULT_SEED
-from staycast.session import run_together, spread_if_small
+from staycast.session import run_together
 from staycast.spec import FeatureSpec
 
 _BINS = 32
@@ -80,17 +82,24 @@ def standard_candidates(spec: FeatureSpec) -> dict[str, Estimator]:
     return {"NB": NaiveBayes(spec.features), "RF": random_forest(), "GBT": boosted_trees()}
 
 
+def fit_as_laid_out(estimator: Estimator, examples: DataFrame) -> Classifier:
+    """Fit on the rows as they are partitioned. Several threads may pass the same estimator."""
+    # Fitting writes a Spark ML estimator's settings to its JVM object, so each fit needs its own.
+    own = estimator.copy() if isinstance(estimator, Params) else estimator
+    return own.fit(examples)
+
+
 def fit(estimator: Estimator, examples: DataFrame) -> Classifier:
     """Fit one classifier. The rows are not cached, since Spark ML caches its own form of them."""
     if isinstance(estimator, NaiveBayes):
         return estimator.fit(examples)
     columns = [name for name in ("label", "features", "weight") if name in examples.columns]
-    return estimator.fit(spread_if_small(examples.select(*columns)))
+    return fit_as_laid_out(estimator, for_many_passes(examples.select(*columns)))
 
 
 def fit_all(candidates: Mapping[str, Estimator], examples: DataFrame) -> dict[str, Classifier]:
-    """Fit every candidate, side by side, on rows that are kept by ``session.held``."""
-    fits = {name: partial(estimator.fit, examples) for name, estimator in candidates.items()}
+    """Fit every candidate, side by side, on rows that are kept by ``passes.held``."""
+    fits = {name: partial(fit_as_laid_out, each, examples) for name, each in candidates.items()}
     return run_together(examples.sparkSession, fits)
 
 

@@ -14,9 +14,10 @@ from staycast.models import classifiers
 from staycast.models.bayes import NaiveBayes
 from staycast.models.classifiers import Classifier, Estimator
 from staycast.models.explain import fitted_rows, tree_table
+from staycast.models.passes import held
 from staycast.operators import curves, sampling
 from staycast.operators.evaluation import as_matrix, count_outcomes, with_report
-from staycast.session import checkpointed, held, small_table
+from staycast.session import checkpointed, small_table
 from staycast.spec import FeatureSpec
 
 

@@ -1,8 +1,8 @@
 """Cross-validation, grid search and comparison of classifiers.
 
 Spark's ``CrossValidator`` takes one estimator, works through the folds in turn and reports only
-their mean. Here all candidates share one table of folds, their fits run side by side, and
-every fold's score is kept.
+their mean. Here all candidates share one table of folds, their fits run side by side, and every
+fold's score is kept.
 """
 
 import math
@@ -11,14 +11,15 @@ from dataclasses import dataclass
 from functools import partial
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from staycast.functions import metrics
-from staycast.models.classifiers import Classifier, Estimator, fit_all
+from staycast.models.classifiers import Classifier, Estimator, fit_all, fit_as_laid_out
+from staycast.models.passes import held
 from staycast.operators.evaluation import count_outcomes, side_by_side
 from staycast.operators.sampling import FOLD_SEED, with_fold
-from staycast.session import held, run_together, small_table
+from staycast.session import run_together, small_table
 
 # Cores stay busy between a fit's short jobs if this many tasks per core are on their way.
 _QUEUED_WAVES = 8
@@ -35,7 +36,7 @@ class Validation:
         folds: The number of folds.
         seed: Chooses the folds.
         parallelism: How many fits run at once. By default that is many if one fit would leave
-            cores idle, and one if the rows are large, as each tree fit caches a copy of them.
+            cores idle, and few if the rows are large, as each tree fit caches a copy of them.
     """
 
     key: Sequence[str]
@@ -70,13 +71,13 @@ class Comparison:
 
 def _fold_f1(estimator: Estimator, folded: DataFrame, fold: int) -> float:
     held_out = F.col("fold") == fold
-    model = estimator.fit(folded.where(~held_out))
+    model = fit_as_laid_out(estimator, folded.where(~held_out))
     outcomes = count_outcomes(model.transform(folded.where(held_out)))
     return outcomes.select(metrics.weighted_f1()).first()[0]
 
 
-def _refit(estimator: Estimator, train: DataFrame, test: DataFrame) -> tuple:
-    model = estimator.fit(train)
+def _refit(estimator: Estimator, train: DataFrame, test: DataFrame) -> tuple[Classifier, Row, Row]:
+    model = fit_as_laid_out(estimator, train)
     on_train, on_test = (count_outcomes(model.transform(rows)).first() for rows in (train, test))
     return model, on_train, on_test
 

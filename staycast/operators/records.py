@@ -23,19 +23,19 @@ _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "boolean": 8}
 _NUMERIC_TYPES = ("int", "bigint", "double")
 
 
-def _header_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_no") == 1).select("file_id", F.col("line_text").alias("header"))
+def _headers(lines: DataFrame) -> DataFrame:
+    """Each ``header`` with its fields as ``written`` and as column ``names``, if it has any."""
+    return (
+        lines.where(F.col("line_no") == 1)
+        .select("file_id", F.col("line_text").alias("header"))
+        .withColumn("written", csv_text.header_fields(F.col("header")))
+        .withColumn("names", F.transform("written", csv_text.column_name))
+    )
 
 
 def _gathered_headers(lines: DataFrame) -> DataFrame:
-    """The headers in a few checkpointed partitions, so that finding them takes only one scan."""
-    return checkpointed(_header_lines(lines).hint("rebalance"))
-
-
-def _with_names(headers: DataFrame) -> DataFrame:
-    """Add each header's fields as ``written``, and as column ``names``; null if it has none."""
-    written = headers.withColumn("written", csv_text.header_fields(F.col("header")))
-    return written.withColumn("names", F.transform("written", csv_text.column_name))
+    """The usable headers, checkpointed so that finding them takes only one scan of the lines."""
+    return checkpointed(_headers(lines).hint("rebalance")).where(F.col("names").isNotNull())
 
 
 def _records(lines: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def check_headers(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
     return (
         lines.select("file_id")
         .distinct()
-        .join(_with_names(_header_lines(lines)), "file_id", "left")
+        .join(_headers(lines), "file_id", "left")
         .withColumn("names", F.coalesce("names", F.array()))
         .select(
             "file_id",
@@ -80,8 +80,8 @@ def _with_layout(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     wanted = F.lit(list(columns))
     places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
     layouts = (
-        _with_names(_gathered_headers(lines))
-        .where(F.col("names").isNotNull() & F.forall(wanted, lambda name: _times_named(name) == 1))
+        _gathered_headers(lines)
+        .where(F.forall(wanted, lambda name: _times_named(name) == 1))
         .select(
             "file_id",
             F.size("names").alias("width"),
@@ -175,7 +175,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     Lines that repeat the header or do not split into as many fields are left out, so that one
     broken line does not turn every column into text.
     """
-    headers = _with_names(_gathered_headers(lines)).where(F.col("written").isNotNull())
+    headers = _gathered_headers(lines)
     shapes = headers.select("file_id", "header", F.size("written").alias("width"))
     records = lookup_join(_records(lines), shapes, "file_id")
     seen = (

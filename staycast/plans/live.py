@@ -36,7 +36,7 @@ def stream_load_files(
     """Load CSV files into a prepared table as they land, and quarantine bad records."""
     folder = output_folder(spark, output, "stream_load_files")
     lines = stream_table(spark, data_dir, "export_lines", pace.files_per_batch)
-    return jobs.load_files(lines, CUSTOMER_SCHEMA, CHURN, folder).run(pace.every)
+    return jobs.load_files(lines, CUSTOMER_SCHEMA, CHURN, folder).run(pace.every).accepted()
 
 
 def stream_score_updates(

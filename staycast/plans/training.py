@@ -6,12 +6,13 @@ from pyspark.sql.types import StructType
 
 from staycast.models import classifiers, experiments, explain
 from staycast.models.bayes import PARAMETER_SCHEMA, NaiveBayes
+from staycast.models.passes import held
 from staycast.models.scorer import Scorer
 from staycast.operators.features import first_unusable
 from staycast.operators.records import validate_records
 from staycast.operators.sampling import with_class_weight
 from staycast.plans.inputs import ROW_KEY, examples, training_table
-from staycast.session import held, output_folder, small_table
+from staycast.session import output_folder, small_table
 from staycast.sources.intake import Intake
 from staycast.sources.store import Versions, publish, write_table
 from staycast.sources.tables import read_table

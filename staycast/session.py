@@ -9,12 +9,9 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_FEW_PARTITIONS = 16
-
 
 def build_session(app_name: str = "staycast") -> SparkSession:
     """Start or join a session. The master and its sizing are left to ``spark-submit``."""
@@ -56,40 +53,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the block. Its lineage stays, so lost partitions are recomputed."""
-    if df.is_cached:
-        yield df
-        return
     try:
         yield df.persist()
     finally:
         df.unpersist()
 
 
-def spread_if_small(df: DataFrame) -> DataFrame:
-    """Ready ``df`` for an algorithm that makes many short passes. A large input is left alone.
-
-    A scan of few partitions is spread over the cores and checkpointed. Its passes would otherwise
-    spend most of their time shipping the scan's plan to every task.
-    """
-    if df.rdd.getNumPartitions() > _FEW_PARTITIONS:
-        return df
-    # Shuffled rows arrive in no set order, and seeded bootstrap samples depend on the order.
-    return checkpointed(df.hint("rebalance").sortWithinPartitions(F.xxhash64(*df.columns)))
-
-
-@contextmanager
-def held(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` ready for several such algorithms: checkpointed if small, cached if large."""
-    small = spread_if_small(df)
-    if small is not df:
-        yield small
-        return
-    with cached(df) as large:
-        # Fills the cache once, before concurrent readers would each set out to.
-        large.count()
-        yield large
-
-
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a shuffle is expected to keep busy."""
     partitions = spark.conf.get("spark.sql.shuffle.partitions")

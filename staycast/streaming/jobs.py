@@ -41,13 +41,13 @@ CATCH_UP = Pace()
 
 
 @dataclass(frozen=True)
-class LiveJob:
+class LiveJob[R]:
     """A stream, what to do with each of its batches, and how to read the result so far."""
 
     stream: DataFrame
     folder: str
     on_batch: Callable[[DataFrame, int], None]
-    result: Callable[[], DataFrame]
+    result: Callable[[], R]
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start at an interval such as '5 minutes', or else just for what has arrived by now."""
@@ -55,7 +55,7 @@ class LiveJob:
         writer = self.stream.writeStream.option("checkpointLocation", f"{self.folder}/progress")
         return writer.foreachBatch(self.on_batch).trigger(**trigger).start()
 
-    def run(self, every: str | None = None) -> DataFrame:
+    def run(self, every: str | None = None) -> R:
         """Run until the stream ends or is stopped, and return the stored result."""
         query = self.start(every)
         try:
@@ -65,11 +65,13 @@ class LiveJob:
         return self.result()
 
 
-def load_files(lines: DataFrame, schema: StructType, spec: FeatureSpec, folder: str) -> LiveJob:
+def load_files(
+    lines: DataFrame, schema: StructType, spec: FeatureSpec, folder: str
+) -> LiveJob[intake.Intake]:
     """Validate and prepare CSV files as they arrive, setting bad records aside.
 
     ``lines`` has numbered lines or comes from ``csv_files.stream_text``. Each file must arrive
-    whole. The result is the accepted table.
+    whole. The result has the accepted table and the quarantine.
     """
     spark = lines.sparkSession
 
@@ -82,7 +84,7 @@ def load_files(lines: DataFrame, schema: StructType, spec: FeatureSpec, folder:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table.append(stored(validate_records(number_lines(batch), schema, spec.key)), batch_id)
 
-    return LiveJob(lines, folder, on_batch, lambda: intake.Intake(table.read()).accepted())
+    return LiveJob(lines, folder, on_batch, lambda: intake.Intake(table.read()))
 
 
 def _scores(updates: DataFrame, scorer: Scorer) -> DataFrame:
@@ -91,7 +93,7 @@ def _scores(updates: DataFrame, scorer: Scorer) -> DataFrame:
     )
 
 
-def score_updates(updates: DataFrame, scorer: Scorer, folder: str) -> LiveJob:
+def score_updates(updates: DataFrame, scorer: Scorer, folder: str) -> LiveJob[DataFrame]:
     """Score every usable change, and store each ``update_id`` once."""
     scores = _scores(updates, scorer)
     table = EventTable(
@@ -100,7 +102,7 @@ def score_updates(updates: DataFrame, scorer: Scorer, folder: str) -> LiveJob:
     return LiveJob(scores, folder, table.append, table.read)
 
 
-def current_risk(updates: DataFrame, scorer: Scorer, folder: str) -> LiveJob:
+def current_risk(updates: DataFrame, scorer: Scorer, folder: str) -> LiveJob[DataFrame]:
     """Keep the score of each customer's latest usable change, and their ``peak_score`` so far.
 
     Latest and highest are unaffected by repeats and by order, so nothing needs deduplicating.
@@ -122,7 +124,7 @@ def _daily_summary(
     summarise: Callable[[DataFrame], DataFrame],
     merge: Callable[[DataFrame], DataFrame],
     folder: str,
-) -> LiveJob:
+) -> LiveJob[DataFrame]:
     """Add up a summary of each batch's new events. ``identity`` is their id and time column."""
     spark = events.sparkSession
     seen = EventTable(spark, f"{folder}/events", events.schema, *identity)
@@ -137,7 +139,7 @@ def _daily_summary(
     return LiveJob(events, folder, on_batch, daily.read)
 
 
-def daily_metrics(log: DataFrame, folder: str) -> LiveJob:
+def daily_metrics(log: DataFrame, folder: str) -> LiveJob[DataFrame]:
     """Keep each model's daily outcomes, accuracy and weighted F1. Late entries revise their day."""
 
     def summarise(entries: DataFrame) -> DataFrame:
@@ -156,7 +158,7 @@ def daily_metrics(log: DataFrame, folder: str) -> LiveJob:
 
 def daily_profile(
     updates: DataFrame, training: DataFrame, spec: FeatureSpec, folder: str
-) -> LiveJob:
+) -> LiveJob[DataFrame]:
     """Keep each feature's daily count, sum and mean, and its ``shift`` from the training table.
 
     The shift is in training standard deviations. Late changes revise their day.

@@ -112,7 +112,9 @@ def test_watch_loads_only_new_files(folders, tmp_path, capsys):
     capsys.readouterr()
     cli.main(command)
     printed = capsys.readouterr().out.replace(" ", "")
-    assert "|train|600|" in printed and "|test|175|" in printed
+    assert "|train|accepted|NULL|600|" in printed
+    assert "|train|quarantine|field_count|1|" in printed
+    assert "|test|accepted|NULL|175|" in printed
 
 
 def test_train_then_score_twice(spark, tiny_dir, tmp_path):

@@ -6,10 +6,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from staycast import session
+from staycast.models.bayes import NaiveBayes
+from staycast.models.classifiers import decision_tree
+from staycast.models.passes import held
+from staycast.models.selection import Validation, compare
 from staycast.operators import ordering
 from staycast.operators.lookup import lookup_join, measure_bytes
 from staycast.plans import campaigns, evaluation, preparation, ranking, training
+from staycast.plans.inputs import examples
+from staycast.session import shuffle_width
+from staycast.telecom import CHURN
 from tests.compare import assert_same_rows, final_plan
 
 ROWS = 60_000
@@ -78,11 +84,21 @@ def test_running_totals_equal_a_plain_window(skewed, no_automatic_broadcast, by_
     assert sorted(found.collect()) == sorted(expected.collect())
 
 
-def test_large_training_sets_are_cached_in_place_and_released(spark):
-    large = spark.range(100, numPartitions=40)
-    with session.held(large) as rows:
-        assert rows is large and rows.is_cached
-    assert not large.is_cached
+def test_large_training_sets_are_coalesced_cached_and_released(spark):
+    with held(spark.range(1000, numPartitions=8 * shuffle_width(spark))) as rows:
+        assert rows.is_cached and rows.count() == 1000
+        assert rows.rdd.getNumPartitions() == 4 * shuffle_width(spark)
+    assert not rows.is_cached
+
+
+def test_models_are_compared_alike_on_many_partitions(spark, tiny_dir):
+    train, test = examples(spark, tiny_dir), examples(spark, tiny_dir, "test")
+    candidates = {"NB": NaiveBayes(CHURN.features), "DT": decision_tree()}
+    few, many = (
+        compare(candidates, rows, test, Validation([CHURN.key], folds=2)).table().collect()
+        for rows in (train, train.repartition(20))
+    )
+    assert_same_rows(many, few)
 
 
 @pytest.mark.parametrize(
@@ -90,6 +106,7 @@ def test_large_training_sets_are_cached_in_place_and_released(spark):
     [
         ranking.roc_points,
         ranking.auc_by_model,
+        ranking.auc_intervals,
         ranking.precision_recall_points,
         ranking.best_threshold,
     ],
