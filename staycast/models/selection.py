@@ -6,7 +6,8 @@ fold's score is kept.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from statistics import fmean
@@ -24,6 +25,8 @@ from staycast.session import run_together, small_table
 # Cores stay busy between a fit's short jobs if this many tasks per core are on their way.
 _QUEUED_WAVES = 8
 _MOST_FITS = 12
+# With many fits to fill the cores, smaller tasks than this would only add overhead.
+_FEWEST_ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -48,6 +51,12 @@ class Validation:
         """Add each row's ``fold``."""
         return with_fold(examples, self.key, self.folds, self.seed)
 
+    @contextmanager
+    def hold_folds(self, examples: DataFrame) -> Iterator[DataFrame]:
+        """The rows with their ``fold``, kept ready for many fits."""
+        with held(self.with_fold(examples)) as rows:
+            yield rows.coalesce(rows.count() // _FEWEST_ROWS_PER_TASK + 1)
+
     def run[K, T](self, fits: Mapping[K, Callable[[], T]], rows: DataFrame) -> dict[K, T]:
         """Run fits on ``rows``, the last first, as candidates are listed from cheap to costly."""
         spark = rows.sparkSession
@@ -87,7 +96,7 @@ def compare(
 ) -> Comparison:
     """Cross-validate each candidate on ``train``, refit it, and measure it on both tables."""
     spark, folds = train.sparkSession, range(validation.folds)
-    with held(validation.with_fold(train)) as folded:
+    with validation.hold_folds(train) as folded:
         actions = {}
         for name, estimator in candidates.items():
             actions[name] = partial(_refit, estimator, folded, test)
@@ -116,7 +125,7 @@ def search_grid(
     """
     spark, folds = train.sparkSession, range(validation.folds)
     trials = [(name, setting) for name in grid for setting in sorted(grid[name])]
-    with held(validation.with_fold(train)) as folded:
+    with validation.hold_folds(train) as folded:
         actions = {
             (name, setting, k): partial(_fold_f1, grid[name][setting], folded, k)
             for name, setting in trials
