@@ -9,7 +9,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -24,14 +24,6 @@ DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 BOOLEAN = r"(?i)\A(?:true|false)\z"
 _SPELLING = {"int": INTEGER, "bigint": INTEGER, "double": DECIMAL, "boolean": BOOLEAN}
 
-# Spellings that need no check of their range.
-_SURELY_FITTING = {
-    "int": r"-?[0-9]{1,9}+",
-    "bigint": r"-?[0-9]{1,18}+",
-    "double": r"-?[0-9]++(?:\.[0-9]++)?",
-    "boolean": r"(?i:true|false)",
-}
-
 
 def split_fields(line: Column) -> Column:
     """The line's fields without their outer quotes, or null if the line does not split.
@@ -58,26 +50,10 @@ def column_name(written: Column) -> Column:
 
 
 def parse_value(field: Column, data_type: DataType) -> Column:
-    """The field as ``data_type``; null if it is empty, misspelt or out of range."""
+    """A non-empty field as ``data_type``; null if it is misspelt or out of range."""
     kind = data_type.simpleString()
     if kind == "string":
-        return F.when(field != "", unescape(field))
+        return unescape(field)
     if kind not in _SPELLING:
         raise TypeError(f"CSV columns cannot have type {kind}")
     return F.when(field.rlike(_SPELLING[kind]), field.try_cast(kind))
-
-
-def is_plainly_sound(line: Column, schema: StructType, key: str) -> Column:
-    """Whether one match shows that the line is a sound record of exactly ``schema``'s columns.
-
-    That is far cheaper than splitting it. False proves nothing: a long number may still fit.
-    """
-
-    def field(column: StructField) -> str:
-        if column.dataType.simpleString() == "string":
-            return rf'(?!(?:"")?(?:,|\z)){_FIELD}' if column.name == key else _FIELD
-        value = _SURELY_FITTING[column.dataType.simpleString()]
-        value = value if column.name == key else f"(?:{value})?"
-        return f'(?:"{value}"|{value})'
-
-    return line.rlike(rf"\A{','.join(map(field, schema))}\z")

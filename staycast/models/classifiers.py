@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Protocol
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -86,7 +87,12 @@ def fit_as_laid_out(estimator: Estimator, examples: DataFrame) -> Classifier:
     """Fit on the rows as they are partitioned. Several threads may pass the same estimator."""
     # Fitting writes a Spark ML estimator's settings to its JVM object, so each fit needs its own.
     own = estimator.copy() if isinstance(estimator, Params) else estimator
-    return own.fit(examples)
+    try:
+        return own.fit(examples)
+    except IllegalArgumentException as error:
+        if examples.isEmpty():
+            raise ValueError("there are no usable rows to fit on") from error
+        raise
 
 
 def fit(estimator: Estimator, examples: DataFrame) -> Classifier:

@@ -1,7 +1,7 @@
 """Single experiments: fit on some rows, measure on some rows, and report.
 
-Each returns its report as named tables, ready for ``sources.store.publish``. ``row_key`` names
-columns that tell all rows apart, so that every row is drawn on its own, even among exact repeats.
+The baselines return their report as named tables, ready for ``sources.store.publish``.
+``row_key`` names columns that tell all rows apart, so that even exact repeats are drawn one by one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -55,7 +55,7 @@ def forest_baseline(examples: DataFrame, row_key: Sequence[str]) -> dict[str, Da
         after = sampling.class_sizes(balanced)
         train, test = sampling.split(balanced, row_key)
         report = _report(
-            classifiers.random_forest(trees=10, depth=2).fit(train),
+            classifiers.fit_as_laid_out(classifiers.random_forest(trees=10, depth=2), train),
             test,
             minority_rows=min(before.values()),
             balanced_rows=sum(after.values()),
@@ -85,6 +85,13 @@ def fit_balanced(
         return classifiers.fit_all(candidates, balanced)
 
 
+def holdout_outcomes(models: Mapping[str, Classifier], test: DataFrame) -> DataFrame:
+    """Every model's outcomes on ``test``, by ``model_name``, from one scan."""
+    names = small_table(test.sparkSession, ([name] for name in models), "model_name string")
+    counted = count_outcomes(classifiers.score_all(models, test), ["model_name"])
+    return names.join(counted, "model_name", "left").fillna(0)
+
+
 def accuracy_table(outcomes: DataFrame) -> DataFrame:
     """Outcomes per ``model_name`` with the test set's size and the accuracy in percent."""
     return outcomes.select(

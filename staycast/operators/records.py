@@ -75,46 +75,46 @@ def check_headers(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_layout(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each record with its header's ``width`` and the ``places`` of ``columns``, if it is sound."""
+def _layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each file with a sound header: its ``width``, and the ``places`` of ``columns``."""
     wanted = F.lit(list(columns))
     places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
-    layouts = (
+    return (
         _gathered_headers(lines)
         .where(F.forall(wanted, lambda name: _times_named(name) == 1))
-        .select(
-            "file_id",
-            F.size("names").alias("width"),
-            places.alias("places"),
-            (F.col("names") == wanted).alias("is_standard"),
-        )
+        .select("file_id", F.size("names").alias("width"), places.alias("places"))
     )
-    return lookup_join(_records(lines), layouts, "file_id", "left")
 
 
-def _in_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each record's text for each of ``columns``, or the ``reason`` why it cannot be lined up."""
+def _in_columns(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each record's text, if any, in each column, or the ``reason`` why it cannot be lined up."""
     reason = (
         F.when(F.col("width").isNull(), "header")
         .when(F.col("fields").isNull(), "quotes")
         .when(F.size("fields") != F.col("width"), "field_count")
     )
     texts = (F.get("fields", F.get("places", slot)) for slot in range(len(columns)))
-    return computed_once(
-        _with_fields(records)
+    lined_up = computed_once(
+        _with_fields(lookup_join(_records(lines), _layouts(lines, columns), "file_id", "left"))
         .select(*ORIGIN, "line_text", reason, *texts)
         .toDF(*ORIGIN, "line_text", "reason", *columns)
     )
+    return computed_once(lined_up.replace("", None, list(columns)))
 
 
-def _validated(records: DataFrame, schema: StructType, key: str) -> DataFrame:
-    text = {name: F.col(name) for name in schema.names}
-    values = {name: csv_text.parse_value(text[name], schema[name].dataType) for name in text}
-    given = {f"given_{name}": written != "" for name, written in text.items()}
+def validate_records(lines: DataFrame, schema: StructType, key: str) -> DataFrame:
+    """One row per record: its origin, its values typed by ``schema``, and what is wrong with it.
+
+    ``reason`` is null for a sound record. Otherwise it is the first that applies of ``header``,
+    ``quotes``, ``field_count``, ``no_id`` (``key`` is empty) and ``bad_value``; for the last,
+    ``column_name`` is the first column at fault.
+    """
+    values = {f.name: csv_text.parse_value(F.col(f.name), f.dataType) for f in schema}
+    given = {f"given_{name}": F.isnotnull(name) for name in schema.names}
     faults = [F.when(F.isnull(name) & F.col(f"given_{name}"), name) for name in schema.names]
     in_values = F.when(~F.col(f"given_{key}"), "no_id").when(F.isnotnull("fault"), "bad_value")
     return computed_once(
-        _in_columns(records, schema.names)
+        _in_columns(lines, schema.names)
         .withColumns(values | given)
         .withColumn("fault", F.coalesce(*faults))
         .withColumn("reason", F.coalesce("reason", in_values))
@@ -123,16 +123,6 @@ def _validated(records: DataFrame, schema: StructType, key: str) -> DataFrame:
     )
 
 
-def validate_records(lines: DataFrame, schema: StructType, key: str) -> DataFrame:
-    """One row per record: its origin, its values typed by ``schema``, and what is wrong with it.
-
-    ``reason`` is null for a sound record. Otherwise it is the first that applies of ``header``,
-    ``quotes``, ``field_count``, ``no_id`` (``key`` is empty) and ``bad_value``; for the last,
-    ``column_name`` is the first column at fault.
-    """
-    return _validated(_with_layout(lines, schema.names), schema, key)
-
-
 def validated_schema(file_id: StructField, schema: StructType) -> StructType:
     """The schema of a ``validate_records`` result, for readers that have no lines yet."""
     origin = StructType([file_id]).add("line_no", LongType()).add("split_name", StringType())
@@ -144,13 +134,6 @@ def rejected(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNotNull()).select(*ORIGIN, *REJECTION)
 
 
-def find_rejected(lines: DataFrame, schema: StructType, key: str) -> DataFrame:
-    """The records that ``validate_records`` rejects, without parsing the plainly sound ones."""
-    plain = F.col("is_standard") & csv_text.is_plainly_sound(F.col("line_text"), schema, key)
-    doubtful = _with_layout(lines, schema.names).where(~plain.eqNullSafe(True))
-    return rejected(_validated(doubtful, schema, key))
-
-
 def _types_that_fit(text: Column) -> Column:
     def bits(*types: str) -> int:
         return sum(_TYPE_BITS[name] for name in types)

@@ -38,7 +38,7 @@ def valid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per known customer: the first of their states, and whether any row says they left."""
+    """One row per known customer: their alphabetically first state, and if they ever left."""
     return (
         stack(read_subscribers(spark, data_dir), "split_name")
         .groupBy(CHURN.key)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from staycast.models import bayes, classifiers, experiments
 from staycast.models.scorer import Scorer
 from staycast.models.selection import Comparison, Validation, compare, search_grid
-from staycast.operators.evaluation import count_outcomes
 from staycast.operators.sampling import undersample
 from staycast.plans.inputs import ROW_KEY, examples
 from staycast.session import output_folder, run_together
@@ -82,5 +81,5 @@ def holdout_roc(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the test accuracy, in percent, of the three classifiers fitted on balanced rows."""
     models = _balanced_models(spark, data_dir)
-    scored = classifiers.score_all(models, examples(spark, data_dir, "test"))
-    return experiments.accuracy_table(count_outcomes(scored, ["model_name"]))
+    outcomes = experiments.holdout_outcomes(models, examples(spark, data_dir, "test"))
+    return experiments.accuracy_table(outcomes)

@@ -1,5 +1,6 @@
 """The Spark session, its shared folder, and small helpers for running work on it."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 
 def build_session(app_name: str = "staycast") -> SparkSession:
     """Start or join a session. The master and its sizing are left to ``spark-submit``."""
@@ -41,7 +44,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """``output`` if the caller named one, else a new folder for ``job`` in the shared folder."""
-    return output or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    folder = output or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    logger.info("%s writes to %s", job, folder)
+    return folder
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -72,8 +72,7 @@ def test_random_lines_are_judged_and_typed_alike(spark, key):
 
     lines, schema = _lines(spark, texts), StructType.fromDDL(SCHEMA)
     validated = records.validate_records(lines, schema, key).collect()
-    for found in (validated, records.find_rejected(lines, schema, key).collect()):
-        assert {row.line_no: (row.reason, row.column_name) for row in found if row.reason} == faults
+    assert {row.line_no: (row.reason, row.column_name) for row in validated if row.reason} == faults
     assert {row.line_no: row[3:7] for row in validated if not row.reason} == {
         number: values for number, (_, values) in judged.items() if values
     }
@@ -85,4 +84,3 @@ def test_a_huge_quoted_field_is_read_whole(spark):
     lines, schema = _lines(spark, [f'1,"{quoted}",,', f'2,"{quoted},,']), StructType.fromDDL(SCHEMA)
     whole, unclosed = sorted(records.validate_records(lines, schema, "id").collect())
     assert (whole.note, unclosed.reason) == (note, "quotes")
-    assert records.find_rejected(lines, schema, "id").count() == 1

@@ -12,10 +12,13 @@ from staycast.models.passes import held
 from staycast.models.selection import Validation, compare
 from staycast.operators import ordering
 from staycast.operators.lookup import lookup_join, measure_bytes
+from staycast.operators.records import validate_records
 from staycast.plans import campaigns, evaluation, preparation, ranking, training
 from staycast.plans.inputs import examples
 from staycast.session import shuffle_width
-from staycast.telecom import CHURN
+from staycast.sources import intake
+from staycast.sources.tables import read_table
+from staycast.telecom import CHURN, CUSTOMER_SCHEMA
 from tests.compare import assert_same_rows, final_plan
 
 ROWS = 60_000
@@ -140,3 +143,14 @@ def test_reports_read_only_their_columns_and_push_their_filters(spark, tiny_dir)
 def test_top_customers_are_limited_before_the_shuffle(spark, tiny_dir):
     plan = final_plan(campaigns.retention_list(spark, tiny_dir))
     assert re.search(r"WindowGroupLimit .*25, Partial", plan)
+
+
+def test_csv_validation_is_small_enough_for_the_jit_compiler(spark, tiny_dir, capsys):
+    lines = read_table(spark, tiny_dir, "export_lines")
+    validated = validate_records(lines, CUSTOMER_SCHEMA, CHURN.key)
+    stored = intake.to_stored(validated)
+    stored.collect()
+    stored.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # HotSpot only interprets methods of more than 8,000 bytes.
+    assert 1000 < max(map(int, sizes)) <= 8000

@@ -4,6 +4,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pytest
 
+from staycast.models import experiments
 from staycast.models.bayes import NaiveBayes
 from staycast.models.scorer import Scorer
 from staycast.models.selection import Validation, compare, search_grid
@@ -116,6 +117,12 @@ def test_holdout_accuracy(spark, telecom_dir):
         assert rows[name].tp > 0.7 * labels.sum()
 
 
+def test_a_model_is_reported_even_without_test_rows(spark, empty_dir):
+    nothing = examples(spark, empty_dir)
+    outcomes = experiments.holdout_outcomes({"NB": NaiveBayes(FEATURES).fit(nothing)}, nothing)
+    assert outcomes.collect() == [("NB", 0, 0, 0, 0)]
+
+
 def test_holdout_curves_match_their_areas(spark, telecom_dir):
     curves = selection.holdout_roc(spark, telecom_dir).toPandas().sort_values(["fp", "tp"])
     labels = usable_rows(telecom_dir, "subscribers_test").label

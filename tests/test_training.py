@@ -16,6 +16,16 @@ from tests.brute_force import FEATURES, best_gini_gain, gini_gain, read_pandas,
 from tests.compare import pair_auc
 
 
+@pytest.fixture(scope="module")
+def forest_scores(spark, telecom_dir):
+    return training.random_forest_scores(spark, telecom_dir).toPandas()
+
+
+@pytest.fixture(scope="module")
+def boosted_scores(spark, telecom_dir):
+    return training.boosted_trees_scores(spark, telecom_dir).toPandas()
+
+
 def _assert_stored_matrix(spark, output, report):
     matrix = read_published(spark, str(output), "confusion_matrix").collect()
     assert sorted(matrix) == [(0, report.tn, report.fp), (1, report.fn, report.tp)]
@@ -65,6 +75,14 @@ def test_a_lone_class_gives_a_single_leaf(spark, tmp_path):
     assert rules.collect() == [(1, None, None, 6, 0, 0.0)]
 
 
+@pytest.mark.parametrize(
+    "job", [training.tree_rules, training.balanced_forest_baseline, training.linear_svm_scores]
+)
+def test_fitting_on_no_rows_says_so(spark, empty_dir, job):
+    with pytest.raises(ValueError, match="no usable rows"):
+        job(spark, empty_dir)
+
+
 def test_tree_baseline(spark, telecom_dir, tmp_path):
     report = training.decision_tree_baseline(spark, telecom_dir, str(tmp_path)).first()
     rows = len(usable_rows(telecom_dir, "subscribers_train"))
@@ -91,9 +109,9 @@ def test_forest_baseline(spark, telecom_dir, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("job", [training.random_forest_scores, training.boosted_trees_scores])
-def test_ensembles_rank_and_classify_unseen_customers(spark, telecom_dir, job):
-    scores = job(spark, telecom_dir).toPandas()
+@pytest.mark.parametrize("ensemble", ["forest_scores", "boosted_scores"])
+def test_ensembles_rank_and_classify_unseen_customers(request, telecom_dir, ensemble):
+    scores = request.getfixturevalue(ensemble)
     _assert_one_row_per_test_row(scores, telecom_dir)
     assert scores.score.between(0, 1).all()
     assert (scores.prediction == (scores.score > 0.5)).all()
@@ -129,15 +147,15 @@ def test_importance_finds_the_planted_causes(spark, awkward_dir):
         assert set(model.feature_name[:2]) == {"total_day_minutes", "customer_service_calls"}
 
 
-def test_boosting_progress_ends_at_the_loss_of_the_whole_model(spark, telecom_dir):
+def test_boosting_progress_ends_at_the_loss_of_the_whole_model(spark, telecom_dir, boosted_scores):
     curve = training.boosting_progress(spark, telecom_dir).toPandas().sort_values("round_no")
     assert list(curve.round_no) == list(range(1, 21))
     assert curve.train_loss.is_monotonic_decreasing
     assert list(curve.index[curve.is_best]) == [curve.test_loss.idxmin()]
 
-    scores = training.boosted_trees_scores(spark, telecom_dir).toPandas()
-    loss = -np.log(np.where(scores.label == 1, scores.score, 1 - scores.score)).mean()
-    assert set(curve.test_rows) == {len(scores)}
+    label, score = boosted_scores.label, boosted_scores.score
+    loss = -np.log(np.where(label == 1, score, 1 - score)).mean()
+    assert set(curve.test_rows) == {len(label)}
     assert curve.test_loss.iloc[-1] == pytest.approx(loss)
 
 
