@@ -1,5 +1,6 @@
 """Properties of the plans that decide whether a job still works on a very large, skewed table."""
 
+import math
 import re
 
 import pytest
@@ -13,13 +14,14 @@ from staycast.models.selection import Validation, compare
 from staycast.operators import ordering
 from staycast.operators.lookup import lookup_join, measure_bytes
 from staycast.operators.records import validate_records
-from staycast.plans import campaigns, evaluation, preparation, ranking, training
+from staycast.plans import campaigns, evaluation, ingestion, preparation, ranking, training
 from staycast.plans.inputs import examples
 from staycast.session import shuffle_width
 from staycast.sources import intake
 from staycast.sources.tables import read_table
 from staycast.telecom import CHURN, CUSTOMER_SCHEMA
-from tests.compare import assert_same_rows, final_plan
+from tests.compare import assert_matches_sql, assert_same_rows, final_plan
+from tests.test_exact_jobs import SQL_OF_JOB
 
 ROWS = 60_000
 
@@ -60,6 +62,36 @@ def test_hot_keys_stay_spread_over_tasks(spark, skewed):
     assert per_task.agg(F.max("count")).first()[0] < ROWS / 5
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingestion.infer_file_schemas,
+        ingestion.rejected_lines,
+        ingestion.merge_updates,
+        ranking.gains_by_decile,
+    ],
+)
+def test_jobs_stay_exact_when_no_lookup_fits_a_broadcast(
+    spark, awkward_dir, no_automatic_broadcast, monkeypatch, job
+):
+    monkeypatch.setattr("staycast.operators.lookup.measure_bytes", lambda lookup: math.inf)
+    assert_matches_sql(job(spark, awkward_dir), SQL_OF_JOB[job], awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "job", [preparation.index_strings, ranking.roc_points, ranking.gains_by_decile]
+)
+def test_results_are_rebuilt_after_shuffle_output_and_caches_are_lost(spark, awkward_dir, job):
+    result = job(spark, awkward_dir)
+    result.collect()
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+        rdd.unpersist(True)
+    assert_matches_sql(result, SQL_OF_JOB[job], awkward_dir)
+
+
 def test_measured_size_includes_text(spark):
     assert measure_bytes(spark.range(10).select(F.repeat(F.lit("x"), 5000))) > 50_000
 
