@@ -1,4 +1,4 @@
-"""A join against a table of unknown size that holds up when a few keys own most rows."""
+"""Joins against a table of unknown size, which hold up when a few keys own most rows."""
 
 from typing import Literal
 
@@ -21,6 +21,15 @@ def measure_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(size)).first()[0] or 0
 
 
+def as_lookup(df: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` as the narrow side of a join whose keys are evenly spread, such as row ids.
+
+    It is measured, and broadcast if it fits ``broadcast_bytes``. Beyond that both sides are
+    shuffled, but the wide one is not sorted.
+    """
+    return F.broadcast(df) if measure_bytes(df) <= broadcast_bytes else df.hint("shuffle_hash")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
