@@ -1,14 +1,31 @@
 """The corpus jobs. Each applies one operator to a whole table of a data folder and sums it up."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.llm import licenses, mixing, secret_ledger
+from staycast.llm import (
+    embedding_duplicates,
+    licenses,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    secret_ledger,
+    tokens,
+)
+from staycast.llm.language import LanguageIdentifier
 from staycast.llm.license_templates import MENTIONS
 from staycast.llm.secret_rules import GENERIC_RULES
 from staycast.session import checkpointed, output_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 2048
+DUPLICATE_COSINE = 0.93
+QUERY_EVERY = 20
+NEIGHBOURS = 20
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -40,6 +57,54 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def held_out() -> Column:
+    """Marks the fifth of all documents that no classifier learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, having learned from those that are not held out."""
+    docs = read(spark, data_dir, "documents")
+    identifier = LanguageIdentifier.fit(docs.where(~held_out()))
+    return identifier.identify(docs).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score"
+    )
+
+
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token pieces, with a checksum. The folder defaults to ``TOKENIZER_DIR``."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    pieces = tokens.token_pieces(docs, path, max_tokens=SEQUENCE_TOKENS, by_word=True)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+
+
+def sequence_packing(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Give every piece of every document its place in sequences of 2,048 tokens."""
+    docs = read(spark, data_dir, "documents")
+    pieces = document_pieces(docs, tokenizer_dir).drop("token_ids")
+    return packing.pack(pieces, docs.count(), capacity=SEQUENCE_TOKENS)
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label that a cosine of 0.93 or more links."""
+    embeddings = read(spark, data_dir, "embeddings")
+    return embedding_duplicates.group_similar_vectors(embeddings, DUPLICATE_COSINE)
+
+
+def neighbour_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 nearest of all embeddings for each one whose id is divisible by 20."""
+    embeddings = read(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.nearest_neighbours(queries, embeddings, NEIGHBOURS)
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that sharing 75% of their five-word shingles links."""
+    return near_duplicates.group_near_duplicates(read(spark, data_dir, "documents")).drop("n_rows")
+
+
 def fit_source_mix(docs: DataFrame) -> tuple[mixing.Mixture, DataFrame]:
     """Plan the standard mix by words. Also returns each document's id, source and size."""
     sized = checkpointed(docs.select("doc_id", "source", mixing.count_words().alias("size")))

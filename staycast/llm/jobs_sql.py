@@ -23,3 +23,19 @@ SELECT doc_id, len(words) AS n_words, count(label) AS n_base,
 FROM texts LEFT JOIN (FROM labelled WHERE label IS NOT NULL) USING (doc_id)
 GROUP BY doc_id, n_words
 """
+
+CONVERSATION_DIGESTS = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text)
+            AS spoken,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS LAST, role, text)
+            AS answers
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(spoken) AS turns_sha256,
+    length(answers) AS loss_chars, sha256(answers) AS loss_sha256
+FROM joined
+"""

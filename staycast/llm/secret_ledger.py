@@ -16,6 +16,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staycast.llm.columns import restore, set_aside
 from staycast.llm.secret_rules import RULES, Rule
 from staycast.operators.lookup import as_lookup, lookup_join
 from staycast.session import checkpointed, small_table
@@ -145,3 +146,19 @@ def scan_secrets(
     return lookup_join(manifest, found, "blob", "left").select(
         "place.*", F.lower(F.hex("blob")).alias("blob"), F.coalesce("spans", F.array()).alias("spans")
     )
+
+
+def drop_leaking(
+    docs: DataFrame,
+    ledger: str,
+    rules: Sequence[Rule] = RULES,
+    *,
+    keys: Sequence[str] = ("doc_id",),
+    text: str = "text",
+) -> DataFrame:
+    """The rows, unchanged, in whose text ``scan_secrets`` finds nothing."""
+    scanned = scan_secrets(docs, ledger, rules, keys=keys, text=text)
+    leaking = checkpointed(scanned.where(F.size("spans") > 0).select(*keys).distinct())
+    rows = set_aside(docs, place=F.struct(*keys))
+    places = leaking.select(F.struct(*keys).alias("place"))
+    return restore(rows.join(as_lookup(places), "place", "left_anti"))
