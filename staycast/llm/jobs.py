@@ -18,6 +18,7 @@ from staycast.llm import (
 from staycast.llm.language import LanguageIdentifier
 from staycast.llm.license_templates import MENTIONS
 from staycast.llm.secret_rules import GENERIC_RULES
+from staycast.llm.toxicity import ToxicityScorer
 from staycast.session import checkpointed, output_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -71,6 +72,14 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, having learned from the labels that are not held out."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    scored = ToxicityScorer.fit(docs, labels.where(~held_out())).score(docs)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
 def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents' token pieces, with a checksum. The folder defaults to ``TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
