@@ -5,7 +5,7 @@ JVM in one call instead of dozens.
 """
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +36,20 @@ def clip(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value.between(high, math.inf), high).otherwise(value)
 
 
+def at_safe_scale(value: Column, statistic: Callable[[float], Column]) -> Column:
+    """The aggregate ``statistic(scale)``, for a power of two that makes ``value`` safe to square.
+
+    Squares overflow from about 1e154, and vanish below 1e-162. The statistic is aggregated at three
+    scales in the same pass, and the group's largest magnitude picks one of them.
+    """
+    largest = F.max(F.abs(value))
+    return (
+        F.when(largest > 2.0**400, statistic(2.0**-600))
+        .when(largest < 2.0**-400, statistic(2.0**600))
+        .otherwise(statistic(1.0))
+    )
+
+
 def pearson(comoment: Column, moment_x: Column, moment_y: Column) -> Column:
     """The correlation from centred sums of products, kept in [-1, 1] despite rounding."""
     return clip(F.try_divide(comoment, F.sqrt(moment_x) * F.sqrt(moment_y)), -1, 1)

@@ -6,10 +6,10 @@ Rows are first reduced to one per column and distinct value, so frequent values
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from staycast.functions.numeric import pearson
+from staycast.functions.numeric import at_safe_scale, pearson
 from staycast.operators.columns import finite_values, name_slots
 from staycast.operators.ordering import running_totals, slice_by_order
 from staycast.operators.profile import describe
@@ -17,6 +17,7 @@ from staycast.session import small_table
 
 _SMALLEST_DENSITY = 1e-12
 _NEGLIGIBLE_DENSITY = _SMALLEST_DENSITY * 2**-53
+_NARROWEST_BANDWIDTH = 1e-280
 _MARGIN_BANDWIDTHS = 3
 _GRIDS = (
     "slot int, column_name string, start double, step double, "
@@ -29,6 +30,8 @@ def _density_grid(stats: Row, points: int) -> tuple:
     bandwidth = stats.stddev * stats.value_count ** (-1 / 5)
     start = stats.min_value - _MARGIN_BANDWIDTHS * bandwidth
     step = (stats.max_value + _MARGIN_BANDWIDTHS * bandwidth - start) / (points - 1)
+    if not math.isfinite(step) or bandwidth < _NARROWEST_BANDWIDTH:
+        raise ValueError(f"the density of {stats.column_name} is beyond the range of doubles")
     peak = 1 / (bandwidth * math.sqrt(math.tau))
     reach = bandwidth * math.sqrt(2 * math.log1p(peak / _NEGLIGIBLE_DENSITY))
     scale = peak / stats.value_count
@@ -42,7 +45,7 @@ def density_curves(df: DataFrame, columns: Sequence[str], points: int = 200) ->
     Densities below 1e-12 are given as 0. A constant or empty column has no curve.
     """
     stats = describe(df.select(*columns)).collect()
-    varied = [row for row in stats if row.stddev and math.isfinite(row.stddev)]
+    varied = [row for row in stats if row.stddev]
     grids = small_table(df.sparkSession, (_density_grid(row, points) for row in varied), _GRIDS)
 
     value, start, step, reach = map(F.col, ("value", "start", "step", "reach"))
@@ -117,11 +120,16 @@ def class_separation(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     centred = F.col("value") - (F.col("total_sum_0") + F.col("total_sum_1")) / rows
     share_1 = F.col("total_rows_1") / rows
     opposite_pairs = F.sum(zeros) * F.sum(ones)
-    correlation = pearson(
-        F.sum(centred * (ones * (1 - share_1) - zeros * share_1)),
-        F.sum((zeros + ones) * centred * centred),
-        opposite_pairs / F.sum(zeros + ones),
-    )
+
+    def correlation_at(scale: float) -> Column:
+        scaled = centred * scale
+        return pearson(
+            F.sum(scaled * (ones * (1 - share_1) - zeros * share_1)),
+            F.sum((zeros + ones) * scaled * scaled),
+            opposite_pairs / F.sum(zeros + ones),
+        )
+
+    correlation = at_safe_scale(F.col("value"), correlation_at)
     won_pairs = F.sum(ones * (F.col("running_rows_0") - zeros / 2))
     per_slot = (
         _tallies_by_label(labelled, features)

@@ -5,6 +5,7 @@ that, so each task reduces its Arrow batches to one summary per pair and Spark m
 The task functions are closures, so executors do not need this package installed.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import combinations
 
@@ -16,7 +17,11 @@ from pyspark.sql import functions as F
 from staycast.functions.numeric import finite, pearson
 from staycast.session import small_table
 
-_MOMENTS = "x int, y int, n bigint, mean_x double, mean_y double, xx double, yy double, xy double"
+_MOMENTS = (
+    "x int, y int, n bigint, unit_x double, unit_y double, mean_x double, mean_y double, "
+    "xx double, yy double, xy double"
+)
+_SMALLEST_UNIT = 2.0**-1022
 _CELLS = "x int, y int, x_bin int, y_bin int, row_count bigint"
 
 
@@ -34,24 +39,38 @@ def _pair_names(columns: Sequence[str]) -> list[Column]:
 
 
 def _task_moments(values: DataFrame) -> DataFrame:
-    """Per task and pair: the count, means and centred sums of products of its complete rows."""
+    """Per task and pair: the count, means and centred sums of products of its complete rows.
+
+    Each column is measured in a unit, a power of two near its largest value, so that no square
+    overflows or vanishes.
+    """
     pairs = _slot_pairs(values.columns)
 
+    def unit_of(column: np.ndarray, so_far: float) -> float:
+        return math.ldexp(0.5, math.frexp(max(column.max(), -column.min(), so_far))[1])
+
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Sums are taken from the pair's first point. That keeps them accurate for values far
         # from zero, and exactly zero for a constant column.
         origins = np.zeros((len(pairs), 2))
+        units = np.full((len(pairs), 2), _SMALLEST_UNIT)
         sums = np.zeros((len(pairs), 6))
         for batch in batches:
             data = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
             present = [~np.isnan(column) for column in data]
-            for (i, j), origin, total in zip(pairs, origins, sums, strict=True):
+            for (i, j), origin, unit, total in zip(pairs, origins, units, sums, strict=True):
                 both = present[i] & present[j]
                 x, y = data[i][both], data[j][both]
-                if len(x) and not total[0]:
+                if not len(x):
+                    continue
+                if not total[0]:
                     origin[:] = x[0], y[0]
-                x -= origin[0]
-                y -= origin[1]
+                grown = unit_of(x, unit[0]), unit_of(y, unit[1])
+                by_x, by_y = unit / grown
+                total *= 1, by_x, by_y, by_x * by_x, by_y * by_y, by_x * by_y
+                unit[:] = grown
+                x = x / unit[0] - origin[0] / unit[0]
+                y = y / unit[1] - origin[1] / unit[1]
                 total += len(x), x.sum(), y.sum(), x @ x, y @ y, x @ y
 
         seen = sums[:, 0] > 0
@@ -61,8 +80,10 @@ def _task_moments(values: DataFrame) -> DataFrame:
                 "x": pairs[seen, 0],
                 "y": pairs[seen, 1],
                 "n": n.astype(np.int64),
-                "mean_x": origins[seen, 0] + sum_x / n,
-                "mean_y": origins[seen, 1] + sum_y / n,
+                "unit_x": units[seen, 0],
+                "unit_y": units[seen, 1],
+                "mean_x": origins[seen, 0] / units[seen, 0] + sum_x / n,
+                "mean_y": origins[seen, 1] / units[seen, 1] + sum_y / n,
                 "xx": sum_xx - sum_x * sum_x / n,
                 "yy": sum_yy - sum_y * sum_y / n,
                 "xy": sum_xy - sum_x * sum_y / n,
@@ -84,9 +105,13 @@ def _correlations_by_slot(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     def varies(a: str) -> Column:
         return (F.max(a + a) > 0) | (F.min(f"mean_{a}") < F.max(f"mean_{a}"))
 
+    by = {a: F.col(f"unit_{a}") / F.max(f"unit_{a}").over(pair) for a in "xy"}
+    in_common_units = {f"mean_{a}": F.col(f"mean_{a}") * by[a] for a in "xy"}
+    in_common_units |= {a + b: F.col(a + b) * by[a] * by[b] for a, b in ("xx", "yy", "xy")}
     correlation = pearson(pooled("x", "y"), pooled("x", "x"), pooled("y", "y"))
     return (
         _task_moments(_finite_columns(df, columns))
+        .withColumns(in_common_units)
         .withColumns({"offset_x": from_pooled("mean_x"), "offset_y": from_pooled("mean_y")})
         .groupBy("x", "y")
         .agg(

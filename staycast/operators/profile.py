@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycast.functions.numeric import finite
+from staycast.functions.numeric import at_safe_scale, finite
 from staycast.operators.columns import numeric_columns, one_row_per_column
 from staycast.session import small_table
 
@@ -68,11 +68,13 @@ def describe(df: DataFrame, keys: Collection[str] = ()) -> DataFrame:
     numeric = numeric_columns(df, exclude=keys)
     # Values of other columns are only counted, so a zero stands in for each.
     values = [finite(c) if c in numeric else F.when(F.isnotnull(c), 0.0) for c in df.columns]
-    low, high, count = F.min("value"), F.max("value"), F.count("value")
+    value = F.col("value")
+    low, high, count = F.min(value), F.max(value), F.count(value)
+    stddev = at_safe_scale(value, lambda scale: F.stddev_samp(value * scale) / scale)
     statistics = {
-        "mean": F.avg("value"),
+        "mean": at_safe_scale(value, lambda scale: F.avg(value * scale) / scale),
         # Merging tasks can leave a constant column with a trace of variance.
-        "stddev": F.when(low < high, F.stddev_samp("value")).when(count > 1, 0.0),
+        "stddev": F.when(low < high, stddev).when(count > 1, 0.0),
         "min_value": low,
         "max_value": high,
     }
