@@ -1,34 +1,91 @@
 """CSV files: read directly when they are trusted, or as numbered lines to be validated."""
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from staycast.operators.lookup import lookup_join
 from staycast.session import checkpointed
+from staycast.sources import files
 from staycast.sources.tables import stack
 
+_MULTILINE = "multiline"
+
+
+def _common_schema(parts: Sequence[DataFrame]) -> StructType:
+    """The narrowest types that fit several inferred tables. A column without values fits any."""
+    if all(part.schema == parts[0].schema for part in parts):
+        return parts[0].schema
+    filled = [part.agg(*(F.count(c).alias(c) for c in part.columns)).first() for part in parts]
+    types = []
+    for name in parts[0].columns:
+        found = {part.schema[name].dataType for part, n in zip(parts, filled) if n[name]}
+        fitting = [StringType()] if not found or StringType() in found else found
+        types.append(F.coalesce(*(F.lit(None).cast(kind) for kind in fitting)).alias(name))
+    return parts[0].select(*types).schema
+
 
 def read_csv(
     spark: SparkSession,
     paths: str | list[str],
     schema: StructType | None = None,
-    multiline: bool = False,
+    multiline_paths: str | list[str] | None = None,
 ) -> DataFrame:
     """Read well-formed CSV files with a header, failing on the first bad record.
 
-    Without ``schema`` the types are inferred, at the cost of a further pass over the files. With
-    one, every file's header must agree with it. ``multiline`` allows line breaks in quoted fields,
-    and then each file is read by one task.
+    Without ``schema`` the types are inferred, at the cost of a further pass over the files. Every
+    file's header must agree with the schema. Many tasks share each file of ``paths``. Files with
+    line breaks in quoted fields cannot be shared, and belong in ``multiline_paths``.
     """
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    return reader.csv(paths, schema=schema, inferSchema=schema is None, multiLine=multiline)
+    groups = [(own, multiline) for own, multiline in ((paths, False), (multiline_paths, True)) if own]
+
+    def read(types: StructType | None) -> list[DataFrame]:
+        options = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+        return [
+            spark.read.csv(own, types, inferSchema=types is None, multiLine=multiline, **options)
+            for own, multiline in groups
+        ]
+
+    return reduce(DataFrame.union, read(schema or _common_schema(read(None))))
+
+
+def write_csv(df: DataFrame, folder: str) -> tuple[list[str], list[str]]:
+    """Write CSV files to a new folder, and return the ``paths`` and ``multiline_paths`` to read.
+
+    The few rows with a line break in a value get files of their own, so the rest can be split.
+    """
+    options = {"header": True, "escape": '"'}
+    options |= dict.fromkeys(["ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace"], False)
+    texts = (field.name for field in df.schema if isinstance(field.dataType, StringType))
+    marked = df.withColumn(_MULTILINE, F.concat_ws("", *texts).rlike("[\r\n]"))
+    marked.write.partitionBy(_MULTILINE).csv(folder, **options)
+    folders = [f"{folder}/{_MULTILINE}={value}" for value in ("false", "true")]
+    plain, multiline = ([path] if files.is_folder(df.sparkSession, path) else [] for path in folders)
+    if not plain and not multiline:
+        df.write.csv(folders[0], **options)
+        plain = folders[:1]
+    return plain, multiline
+
+
+def _refuse_overlap(spark: SparkSession, paths: Iterable[str]) -> None:
+    """A file is known by its path, so one that is named twice would have its records doubled."""
+    named = Counter()
+    for path in paths:
+        named.update({files.full_path(spark, path), *spark.read.text(path).inputFiles()})
+    if twice := sorted(name for name, times in named.items() if times > 1):
+        raise ValueError(f"named more than once, in one split or in both: {', '.join(twice[:5])}")
 
 
 def read_text(spark: SparkSession, paths_by_split: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The lines of the files, folders or patterns given for each split, for ``number_lines``."""
+    """The lines of the files, folders or patterns given for each split, for ``number_lines``.
+
+    It is an error if two of them cover the same file.
+    """
+    _refuse_overlap(spark, (path for paths in paths_by_split.values() for path in paths))
     scans = {split: spark.read.text(list(paths)) for split, paths in paths_by_split.items()}
     return _with_origin(scans)
 
@@ -37,6 +94,7 @@ def stream_text(
     spark: SparkSession, folder_by_split: Mapping[str, str], files_per_batch: int | None = None
 ) -> DataFrame:
     """As ``read_text``, for files as they land. A file is never divided between batches."""
+    _refuse_overlap(spark, folder_by_split.values())
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     scans = {
         split: spark.readStream.options(**options).text(folder)

@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+from collections.abc import Iterable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -24,6 +27,33 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def last_name(spark: SparkSession, folder: str) -> str | None:
+    """The last of ``list_names``, if any, without fetching the others from the JVM."""
+    system, location = _locate(spark, folder)
+    # Unlike a listing, the matches of a pattern come sorted.
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", location.toString())
+    entries = system.globStatus(spark._jvm.org.apache.hadoop.fs.Path(literal, "*"))
+    return entries[-1].getPath().getName() if entries else None
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """The one spelling of ``path``, with its scheme and without relative parts."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def describe(spark: SparkSession, uris: Iterable[str]) -> list[tuple[str, int, int]]:
+    """Each file, as named by ``DataFrame.inputFiles``, with its size and modification time."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    as_path, as_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    described = []
+    for uri in uris:
+        location = as_path(as_uri(uri))
+        status = location.getFileSystem(settings).getFileStatus(location)
+        described.append((uri, status.getLen(), status.getModificationTime()))
+    return described
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file. It is an error if the file exists."""
     system, location = _locate(spark, path)

@@ -33,7 +33,8 @@ class Versions:
 
     def latest(self) -> str | None:
         """The folder of the newest complete version, if there is one."""
-        return next(reversed(self.committed().values()), None)
+        name = files.last_name(self.spark, f"{self.root}/_committed")
+        return name and self._folder(name)
 
     @contextmanager
     def new(self, number: int | None = None) -> Iterator[str]:

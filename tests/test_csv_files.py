@@ -5,6 +5,7 @@ import gzip
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from staycast.session import small_table
 from staycast.sources import csv_files
 from staycast.telecom import CUSTOMER_SCHEMA
 from tests import tables
@@ -49,3 +50,21 @@ def test_a_declared_schema_must_agree_with_the_header(spark, tmp_path):
     assert right.first().asDict() == row
     with pytest.raises(Py4JJavaError, match="header"):
         csv_files.read_csv(spark, f"{tmp_path}/wrong.csv", CUSTOMER_SCHEMA).collect()
+
+
+def test_one_large_file_is_read_by_many_tasks_beside_rows_with_line_breaks(
+    spark, tmp_path, small_blocks
+):
+    rows = [(2**40 + n, f' "{n}", x', n / 4, n % 2 == 0) for n in range(500)]
+    rows += [(1, "two\nlines", None, None), (2, None, None, None)]
+    table = small_table(spark, rows, "id bigint, remark string, minutes double, churn boolean")
+    paths, multiline_paths = csv_files.write_csv(table.coalesce(1), f"{tmp_path}/out")
+    read = csv_files.read_csv(spark, paths, multiline_paths=multiline_paths)
+    assert len(read.inputFiles()) == 2 and read.rdd.getNumPartitions() > 20
+    assert read.dtypes == table.dtypes and sorted(read.collect()) == sorted(rows)
+
+
+def test_an_empty_table_is_written_as_its_header(spark, tmp_path):
+    paths, multiline_paths = csv_files.write_csv(spark.range(0), f"{tmp_path}/out")
+    read = csv_files.read_csv(spark, paths, multiline_paths=multiline_paths)
+    assert (read.columns, read.collect()) == (["id"], [])
