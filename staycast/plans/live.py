@@ -34,8 +34,13 @@ def stream_load_files(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Load CSV files into a prepared table as they land, and quarantine bad records."""
+    if pace.files_per_batch:
+        raise ValueError(
+            "files_per_batch would count the Parquet parts of export_lines and could part records "
+            "from their header; only 'watch' can limit its batches by CSV files"
+        )
     folder = output_folder(spark, output, "stream_load_files")
-    lines = stream_table(spark, data_dir, "export_lines", pace.files_per_batch)
+    lines = stream_table(spark, data_dir, "export_lines")
     return jobs.load_files(lines, CUSTOMER_SCHEMA, CHURN, folder).run(pace.every).accepted()
 
 

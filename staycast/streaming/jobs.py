@@ -134,7 +134,7 @@ def _daily_summary(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         seen.append(batch, batch_id)
-        daily.upsert(summarise(seen.added_by(batch_id)), batch_id)
+        daily.upsert(summarise(seen.last_added()), batch_id)
 
     return LiveJob(events, folder, on_batch, daily.read)
 

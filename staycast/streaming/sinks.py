@@ -2,9 +2,10 @@
 
 Spark repeats the last batch after a stop, under the same number. Every table here commits a batch
 under that number and ignores one that it already has, which makes each batch count exactly once.
-A table has a single writer, which lists the committed batches once and then keeps track itself.
+A table has a single writer, which looks up the committed parts once and then keeps track itself.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,33 +18,76 @@ from staycast.session import cached
 from staycast.sources import files
 from staycast.sources.store import Versions
 
+_MANIFEST = "_parts.json"
+
 
 class AppendTable:
-    """A table that grows by one folder per batch."""
+    """A table that grows by batches, and whose parts stay few.
+
+    Once there are ``merge_every`` parts that hold equally many batches, they are copied into one.
+    A row is thus rewritten once for each power of that number, and a million batches make fewer
+    than 80 parts. Each batch's folder lists the parts that the table consists of from then on, so a
+    merge takes effect with the batch's commit, or not at all.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        merge_every: int = 16,
     ) -> None:
+        if merge_every < 2:
+            raise ValueError("a merge takes at least two parts")
         self._batches = Versions(spark, root)
         self._schema = schema
         self._partition_by = list(partition_by)
-        self._folder_of = self._batches.committed()
+        self._merge_every = merge_every
+        self._last_batch, self._parts = self._committed()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the batch, unless it is there already."""
-        if batch_id in self._folder_of:
+        if batch_id <= self._last_batch:
             return
         with self._batches.new(batch_id) as folder:
-            rows.write.parquet(folder, partitionBy=self._partition_by)
-        self._folder_of[batch_id] = folder
+            self._write(rows, folder)
+            parts = self._merged_parts(folder) | {folder: 1}
+            names = {part.rpartition("/")[2]: batches for part, batches in parts.items()}
+            manifest = json.dumps({"batch": batch_id, "parts": names})
+            files.write_text(self._batches.spark, f"{folder}/{_MANIFEST}", manifest)
+        self._last_batch, self._parts = batch_id, parts
 
-    def added_by(self, batch_id: int) -> DataFrame:
-        """The rows of one committed batch."""
-        return self._batches.read(self._schema, [self._folder_of[batch_id]])
+    def last_added(self) -> DataFrame:
+        """The rows of the newest committed batch."""
+        return self._batches.read(self._schema, list(self._parts)[-1:])
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._batches.read(self._schema, self._batches.committed().values())
+        return self._batches.read(self._schema, self._committed()[1])
+
+    def _committed(self) -> tuple[int, dict[str, int]]:
+        """The newest batch, and each part's folder and number of batches, oldest first."""
+        spark, folder = self._batches.spark, self._batches.latest()
+        if folder is None or _MANIFEST not in files.list_names(spark, folder):
+            # Without a list of parts, nothing has been merged.
+            batches = self._batches.committed()
+            return max(batches, default=-1), dict.fromkeys(batches.values(), 1)
+        manifest = json.loads(files.read_text(spark, f"{folder}/{_MANIFEST}"))
+        root = self._batches.root
+        return manifest["batch"], {f"{root}/{name}": n for name, n in manifest["parts"].items()}
+
+    def _merged_parts(self, beside: str) -> dict[str, int]:
+        parts = list(self._parts.items())
+        while len(parts) >= self._merge_every and parts[-self._merge_every][1] == parts[-1][1]:
+            merged = {folder: batches for folder, batches in parts if batches == parts[-1][1]}
+            folder = f"{beside}-of-{sum(merged.values())}"
+            self._write(self._batches.read(self._schema, merged), folder)
+            parts[-len(merged) :] = [(folder, sum(merged.values()))]
+        return dict(parts)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder, partitionBy=self._partition_by)
 
 
 class EventTable(AppendTable):
@@ -55,19 +99,25 @@ class EventTable(AppendTable):
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, id_column: str, time_column: str
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        id_column: str,
+        time_column: str,
+        merge_every: int = 16,
     ) -> None:
-        super().__init__(spark, root, schema, ["week"])
+        super().__init__(spark, root, schema, ["week"], merge_every)
         self._id = id_column
         self._week = F.trunc(F.col(time_column).cast("date"), "week").cast("string")
         self._weeks_in: dict[str, set[str]] = {}
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add those of the batch's events that are new."""
-        events = rows.dropDuplicates([self._id]).withColumn("week", self._week)
-        if not self._folder_of:
+        events = rows.dropDuplicates([self._id])
+        if not self._parts:
             super().append(events, batch_id)
-        elif batch_id not in self._folder_of:
+        elif batch_id > self._last_batch:
             with cached(events):
                 # Finding the repeats first puts the batch on the side that Spark can broadcast, so
                 # a small batch scans the known ids without shuffling them.
@@ -75,13 +125,16 @@ class EventTable(AppendTable):
                 repeats = self._known_ids(events).join(ids, self._id, "left_semi")
                 super().append(events.join(repeats, self._id, "left_anti"), batch_id)
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        super()._write(rows.withColumn("week", self._week), folder)
+
     def _known_ids(self, events: DataFrame) -> DataFrame:
         """The stored ids that lie in the weeks, and in the range of ids, of ``events``."""
-        for folder in self._folder_of.values():
-            if folder not in self._weeks_in:
-                self._weeks_in[folder] = set(files.list_names(self._batches.spark, folder))
-
-        extent = events.agg(F.collect_set("week"), F.min(self._id), F.max(self._id))
+        self._weeks_in = {
+            folder: self._weeks_in.get(folder) or set(files.list_names(self._batches.spark, folder))
+            for folder in self._parts
+        }
+        extent = events.agg(F.collect_set(self._week), F.min(self._id), F.max(self._id))
         weeks, low, high = extent.first()
         touched = {f"week={week}" for week in weeks}
         paths = (f"{f}/{week}" for f, stored in self._weeks_in.items() for week in stored & touched)

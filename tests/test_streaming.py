@@ -14,7 +14,7 @@ from staycast.sources import files
 from staycast.sources.store import Versions
 from staycast.sources.tables import stream_table
 from staycast.streaming import jobs
-from staycast.streaming.sinks import EventTable, KeyedTable
+from staycast.streaming.sinks import AppendTable, EventTable, KeyedTable
 from tests import tables
 from tests.brute_force import usable_rows
 from tests.compare import assert_matches_sql, pair_auc, run_sql
@@ -150,4 +150,45 @@ def test_event_table_consults_only_the_weeks_of_a_batch(spark, tmp_path):
     for part in tmp_path.glob("*/week=2025-01-27/*.parquet"):
         part.write_bytes(random.Random(0).randbytes(64))
     table.append(events(500, 501), 1)
-    assert [row.id for row in table.added_by(1).collect()] == [501]
+    assert [row.id for row in table.last_added().collect()] == [501]
+
+
+def test_batches_that_could_part_records_from_their_header_are_refused(spark, awkward_dir):
+    with pytest.raises(ValueError, match="from their header"):
+        live.stream_load_files(spark, awkward_dir, pace=jobs.Pace(files_per_batch=1))
+
+
+def test_parts_stay_few_and_events_count_once_over_many_batches(spark, tmp_path, monkeypatch):
+    def events(*days):
+        rows = [(day, tables.update(day, 24 * day, {})["changed_at"]) for day in days]
+        return small_table(spark, rows, "id bigint, time timestamp_ntz")
+
+    def restarted():
+        return EventTable(spark, str(tmp_path), events().schema, "id", "time", merge_every=3)
+
+    opened, list_names = set(), files.list_names
+    monkeypatch.setattr(files, "list_names", lambda s, f: opened.add(f) or list_names(s, f))
+    for batch_id in range(30):
+        opened.clear()
+        for _ in range(2):
+            restarted().append(events(batch_id, batch_id // 2), batch_id)
+        # At worst two parts of nine batches, two of three, three of one, and the new batch.
+        assert len(opened) <= 8
+
+    stored = restarted().read()
+    assert sorted(row.id for row in stored.collect()) == list(range(30))
+    # The first 27 batches are one part by now.
+    assert len({Path(file).parents[1] for file in stored.inputFiles()}) == 4
+
+
+def test_a_merge_that_is_stopped_before_its_commit_changes_nothing(spark, tmp_path):
+    batches = [small_table(spark, [(n, "ab"[n % 2])], "n int, kind string") for n in range(3)]
+    table = AppendTable(spark, str(tmp_path), batches[0].schema, ["kind"], merge_every=2)
+    table.append(batches[0], 0)
+    table.append(batches[1], 1)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "write_text", lambda *args: 1 / 0)
+        table.append(batches[2], 2)
+    assert sorted(table.read().collect()) == [(0, "a"), (1, "b")]
+    table.append(batches[2], 2)
+    assert sorted(table.read().collect()) == [(0, "a"), (1, "b"), (2, "a")]
