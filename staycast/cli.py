@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +28,7 @@ from staycast.session import build_session
 from staycast.sources.csv_files import number_lines, read_text, stream_text
 from staycast.sources.store import publish
 from staycast.streaming.jobs import Pace, load_files
-from staycast.telecom import CHURN, CUSTOMER_SCHEMA
+from staycast.telecom import CHURN, CHURN_WITHOUT_ID, record_schema
 
 _JOB_MODULES = (
     study,
@@ -62,33 +63,47 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     text = read_text(spark, {"train": args.train, "test": args.test})
-    return study.Study(text, args.results).run().orderBy("stage", "model_name")
+    whole = study.Study(text, args.results, args.spec)
+    summary = whole.run()
+    whole.scores()
+    return summary.orderBy("stage", "model_name")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     text = read_text(spark, {"train": args.train, "test": args.test})
-    return ingestion.load_lines(number_lines(text), args.output).counts()
+    return ingestion.load_lines(number_lines(text), args.output, args.spec).counts()
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     text = stream_text(spark, {"train": args.train, "test": args.test}, args.files_per_batch)
-    return load_files(text, CUSTOMER_SCHEMA, CHURN, args.output).run(args.every).counts()
+    job = load_files(text, record_schema(args.spec), args.spec, args.output)
+    return job.run(args.every).counts()
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
-    estimator = standard_candidates(CHURN)[args.classifier]
-    Scorer.fit(estimator, training_table(spark, args.data), CHURN).save(spark, args.model)
+    name, customers = args.classifier, training_table(spark, args.data)
+    estimator = standard_candidates(CHURN)[name]
+    if args.balanced:
+        scorer = Scorer.fit_balanced({name: estimator}, customers, CHURN)[name]
+    else:
+        scorer = Scorer.fit(estimator, customers, CHURN)
+    scorer.save(spark, args.model)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     scorer = Scorer.load(spark, args.model)
+    scorer = replace(scorer, spec=replace(scorer.spec, key=args.spec.key))
     lines = number_lines(read_text(spark, {"new": args.files}))
     return training.score_lines(scorer, lines, args.output)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = find_jobs()[args.job]
-    offered = {"output": args.output, "pace": Pace(args.every, args.files_per_batch)}
+    offered = {
+        "output": args.output,
+        "pace": Pace(args.every, args.files_per_batch),
+        "validation": replace(selection.FIVE_FOLDS, folds=args.folds, seed=args.seed),
+    }
     options = {name: value for name, value in offered.items() if _takes(job, name)}
     result = job(spark, args.data, **options)
     if args.output and "output" not in options:
@@ -106,7 +121,13 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--show", type=int, default=30, metavar="N", help="result rows to print")
         return sub
 
+    def id_argument(sub: argparse.ArgumentParser) -> None:
+        about = "the files need no customer id; records are known by file and line"
+        choice = {"dest": "spec", "const": CHURN_WITHOUT_ID, "default": CHURN}
+        sub.add_argument("--no-id", action="store_const", help=about, **choice)
+
     def csv_arguments(sub: argparse.ArgumentParser) -> None:
+        id_argument(sub)
         for split in ("train", "test"):
             about = f"{split} CSV files, folders or patterns"
             sub.add_argument(f"--{split}", nargs="+", required=True, metavar="PATH", help=about)
@@ -127,22 +148,28 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--train", required=True, help="folder where training files land")
     sub.add_argument("--test", required=True, help="folder where test files land")
     sub.add_argument("--output", required=True, help="result folder")
+    id_argument(sub)
     pace_arguments(sub)
 
     sub = command("train", _train, "fit a classifier on the training table and save it")
     sub.add_argument("--data", required=True, help="folder of Parquet tables")
     sub.add_argument("--classifier", choices=("NB", "RF", "GBT"), default="GBT")
+    sub.add_argument("--balanced", action="store_true", help="thin out the larger class first")
     sub.add_argument("--model", required=True, help="folder to save the model in")
 
     sub = command("score", _score, "score CSV files, labelled or not, with a saved model")
     sub.add_argument("--model", required=True, help="folder of the saved model")
     sub.add_argument("--files", nargs="+", required=True, metavar="PATH", help="CSV files")
     sub.add_argument("--output", required=True, help="result folder")
+    id_argument(sub)
 
     sub = command("run", _run, "run one job on a folder of Parquet tables")
     sub.add_argument("job", choices=find_jobs(), metavar="JOB", help="see 'staycast jobs'")
     sub.add_argument("--data", required=True, help="folder of Parquet tables")
     sub.add_argument("--output", help="result folder")
+    for name in ("folds", "seed"):
+        default, about = getattr(selection.FIVE_FOLDS, name), f"{name} of jobs that cross-validate"
+        sub.add_argument(f"--{name}", type=int, default=default, metavar="N", help=about)
     pace_arguments(sub)
 
     commands.add_parser("jobs", help="list the jobs that 'run' takes")

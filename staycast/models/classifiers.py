@@ -3,7 +3,10 @@
 Settings and seeds are all spelled out, so results do not move with Spark's defaults.
 """
 
-from collections.abc import Mapping, Sequence
+import threading
+from collections.abc import Hashable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
@@ -12,22 +15,26 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
     LinearSVC,
-    LinearSVCModel,
     RandomForestClassifier,
 )
 from pyspark.ml.param import Params
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staycast.functions import metrics
 from staycast.functions.encoding import indicator, positive_probability, verdict
 from staycast.functions.numeric import linear_form
 from staycast.models.bayes import NaiveBayes
 from staycast.models.passes import for_many_passes
-from staycast.operators.sampling import DEFAULT_SEED
+from staycast.operators.evaluation import count_outcomes
+from staycast.operators.features import feature_names
+from staycast.operators.sampling import DEFAULT_SEED, with_class_weight
 from staycast.session import run_together
 from staycast.spec import FeatureSpec
 
 _BINS = 32
+# Cores stay busy between a fit's short jobs if this many tasks per core are on their way.
+_QUEUED_TASKS_PER_CORE = 12
 
 
 class Classifier(Protocol):
@@ -73,9 +80,31 @@ def boosted_trees(
     )
 
 
-def linear_svm(regularisation: float = 0.01) -> LinearSVC:
-    """A linear support vector machine on standardised features. It reads a ``weight`` column."""
-    return LinearSVC(regParam=regularisation, weightCol="weight", maxIter=100, tol=1e-4)
+@dataclass(frozen=True)
+class LinearModel:
+    """A hyperplane over the named features."""
+
+    intercept: float
+    weights: Mapping[str, float]
+
+    def transform(self, examples: DataFrame) -> DataFrame:
+        """Add the ``margin``, and the ``prediction`` 1 where that is positive."""
+        scored = examples.withColumn("margin", linear_form(self.intercept, self.weights))
+        return scored.withColumn("prediction", indicator(F.col("margin") > 0))
+
+
+@dataclass(frozen=True)
+class LinearSvm:
+    """A linear support vector machine on standardised features; both classes weigh the same."""
+
+    regularisation: float = 0.01
+
+    def fit(self, examples: DataFrame) -> LinearModel:
+        """Weigh the classes of these very rows, and fit on them."""
+        machine = LinearSVC(regParam=self.regularisation, weightCol="weight", maxIter=100, tol=1e-4)
+        model = machine.fit(with_class_weight(examples))
+        weights = zip(feature_names(examples), model.coefficients.toArray().tolist(), strict=True)
+        return LinearModel(model.intercept, dict(weights))
 
 
 def standard_candidates(spec: FeatureSpec) -> dict[str, Estimator]:
@@ -83,54 +112,96 @@ def standard_candidates(spec: FeatureSpec) -> dict[str, Estimator]:
     return {"NB": NaiveBayes(spec.features), "RF": random_forest(), "GBT": boosted_trees()}
 
 
+class _RunningFits:
+    """One limit for all fits of the process, since each caches its own copy of its rows.
+
+    Small fits run side by side until the cores are busy, and a large one runs alone.
+    """
+
+    def __init__(self) -> None:
+        self._changed, self._tasks = threading.Condition(), 0
+
+    @contextmanager
+    def admit(self, examples: DataFrame) -> Iterator[None]:
+        tasks = examples.rdd.getNumPartitions()
+        room = _QUEUED_TASKS_PER_CORE * examples.sparkSession.sparkContext.defaultParallelism
+        with self._changed:
+            self._changed.wait_for(lambda: not self._tasks or self._tasks + tasks <= room)
+            self._tasks += tasks
+        try:
+            yield
+        finally:
+            with self._changed:
+                self._tasks -= tasks
+                self._changed.notify_all()
+
+
+_running_fits = _RunningFits()
+
+
 def fit_as_laid_out(estimator: Estimator, examples: DataFrame) -> Classifier:
     """Fit on the rows as they are partitioned. Several threads may pass the same estimator."""
     # Fitting writes a Spark ML estimator's settings to its JVM object, so each fit needs its own.
     own = estimator.copy() if isinstance(estimator, Params) else estimator
     try:
-        return own.fit(examples)
+        with _running_fits.admit(examples.select("label")):
+            return own.fit(examples)
     except IllegalArgumentException as error:
         if examples.isEmpty():
             raise ValueError("there are no usable rows to fit on") from error
         raise
 
 
-def fit(estimator: Estimator, examples: DataFrame) -> Classifier:
-    """Fit one classifier. The rows are not cached, since Spark ML caches its own form of them."""
+def fit(estimator: Estimator, examples: DataFrame, partitions: int | None = None) -> Classifier:
+    """Fit one classifier. For ``partitions`` see ``passes.for_many_passes``."""
     if isinstance(estimator, NaiveBayes):
         return estimator.fit(examples)
-    columns = [name for name in ("label", "features", "weight") if name in examples.columns]
-    return fit_as_laid_out(estimator, for_many_passes(examples.select(*columns)))
+    return fit_as_laid_out(estimator, for_many_passes(examples, partitions=partitions))
 
 
-def fit_all(candidates: Mapping[str, Estimator], examples: DataFrame) -> dict[str, Classifier]:
-    """Fit every candidate, side by side, on rows that are kept by ``passes.held``."""
-    fits = {name: partial(fit_as_laid_out, each, examples) for name, each in candidates.items()}
+def fit_all(
+    candidates: Mapping[str, Estimator], examples: DataFrame, partitions: int | None = None
+) -> dict[str, Classifier]:
+    """Lay the rows out once, and fit every candidate on them side by side."""
+    rows = for_many_passes(examples, partitions=partitions)
+    fits = {name: partial(fit_as_laid_out, each, rows) for name, each in candidates.items()}
     return run_together(examples.sparkSession, fits)
 
 
-def _with_probability(model: Classifier, examples: DataFrame, name: str) -> DataFrame:
-    output = model.transform(examples)
-    score = positive_probability(output.schema["probability"])
-    return output.select(*examples.columns, score.alias(name))
+def with_outputs(models: Mapping[str, Classifier], examples: DataFrame) -> DataFrame:
+    """Add under each model's name its probability of class 1 or, if it gives none, its margin."""
+    for name, model in models.items():
+        output = model.transform(examples)
+        value = F.col("margin")
+        if "probability" in output.columns:
+            value = positive_probability(output.schema["probability"])
+        examples = output.select(*examples.columns, value.alias(name))
+    return examples
 
 
 def score(model: Classifier, examples: DataFrame) -> DataFrame:
     """Add ``score``, the probability of class 1, and the ``prediction`` that follows from it."""
-    scored = _with_probability(model, examples, "score")
+    scored = with_outputs({"score": model}, examples)
     return scored.withColumn("prediction", verdict(F.col("score")))
 
 
-def score_all(models: Mapping[str, Classifier], examples: DataFrame) -> DataFrame:
-    """``(label, model_name, score, prediction)`` for every row and model, from one scan."""
-    for name, model in models.items():
-        examples = _with_probability(model, examples, name)
-    scored = examples.unpivot("label", list(models), "model_name", "score")
+def score_all(
+    models: Mapping[str, Classifier], examples: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``(*keep, label, model_name, score, prediction)`` for every row and model, from one scan."""
+    outputs = with_outputs(models, examples)
+    scored = outputs.unpivot([*keep, "label"], list(models), "model_name", "score")
     return scored.withColumn("prediction", verdict(F.col("score")))
 
 
-def score_margin(model: LinearSVCModel, examples: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add a linear model's ``margin``, and the ``prediction`` 1 where that is positive."""
-    weights = dict(zip(features, model.coefficients.toArray(), strict=True))
-    scored = examples.withColumn("margin", linear_form(model.intercept, weights))
-    return scored.withColumn("prediction", indicator(F.col("margin") > 0))
+def outcomes_of_all[K: Hashable](
+    models: Mapping[K, Classifier], examples: DataFrame
+) -> dict[K, Sequence[int]]:
+    """Every model's ``tp``, ``fn``, ``tn`` and ``fp`` on the examples, from one scan."""
+    columns = [f"prediction_{slot}" for slot in range(len(models))]
+    for column, model in zip(columns, models.values(), strict=True):
+        predicted = F.col("prediction").alias(column)
+        examples = model.transform(examples).select(*examples.columns, predicted)
+    pairs = examples.select("label", F.posexplode(F.array(*columns)).alias("slot", "prediction"))
+    counts = {slot: rest for slot, *rest in count_outcomes(pairs, ["slot"]).collect()}
+    return {key: counts.get(slot, [0] * len(metrics.OUTCOMES)) for slot, key in enumerate(models)}

@@ -1,10 +1,10 @@
 """Single experiments: fit on some rows, measure on some rows, and report.
 
 The baselines return their report as named tables, ready for ``sources.store.publish``.
-``row_key`` names columns that tell all rows apart, so that even exact repeats are drawn one by one.
+Rows are drawn one by one, even exact repeats, and by their values alone.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from staycast.functions import metrics
 from staycast.models import classifiers
 from staycast.models.bayes import NaiveBayes
-from staycast.models.classifiers import Classifier, Estimator
+from staycast.models.classifiers import Classifier
 from staycast.models.explain import fitted_rows, tree_table
-from staycast.models.passes import held
+from staycast.models.passes import for_many_passes
 from staycast.operators import curves, sampling
 from staycast.operators.evaluation import as_matrix, count_outcomes, with_report
+from staycast.operators.features import assemble, feature_names
+from staycast.operators.sampling import ROW_ID
 from staycast.session import checkpointed, small_table
 from staycast.spec import FeatureSpec
 
@@ -32,64 +34,57 @@ def _report(model: Classifier, examples: DataFrame, **sizes: int | Column) -> di
     }
 
 
-def tree_baseline(
-    examples: DataFrame, spec: FeatureSpec, row_key: Sequence[str]
-) -> dict[str, DataFrame]:
+def balanced_rows(examples: DataFrame, sizes: Mapping[float, int] | None = None) -> DataFrame:
+    """All examples of the smaller class and about as many of the larger, each with a ``row_id``."""
+    sizes = sampling.class_sizes(examples) if sizes is None else sizes
+    numbered = sampling.with_row_id(examples.drop("features"))
+    return assemble(sampling.undersample(numbered, [ROW_ID], sizes=sizes), feature_names(examples))
+
+
+def tree_baseline(examples: DataFrame, spec: FeatureSpec) -> dict[str, DataFrame]:
     """Fit a tree of depth 2 on 80% of the rows: its ``rules``, and its results on the rest."""
-    train, test = sampling.split(examples, row_key)
-    model = classifiers.fit(classifiers.decision_tree(), train)
+    train, test = sampling.split(for_many_passes(examples), [ROW_ID])
+    model = classifiers.fit_as_laid_out(classifiers.decision_tree(), train)
     train_rows = fitted_rows(model)
     report = _report(model, test, used_rows=train_rows + metrics.evaluated(), train_rows=train_rows)
     return report | {"rules": tree_table(examples.sparkSession, model, spec.features)}
 
 
-def forest_baseline(examples: DataFrame, row_key: Sequence[str]) -> dict[str, DataFrame]:
+def forest_baseline(examples: DataFrame) -> dict[str, DataFrame]:
     """Balance the rows, fit ten trees of depth 2 on 80% of them, and measure on the rest.
 
     The measured rows are balanced too, so chance is an accuracy of 0.5. ``class_counts`` has the
     size of each class before and after balancing.
     """
     before = sampling.class_sizes(examples)
-    thinned = sampling.undersample(examples, row_key, sizes=before)
-    with held(thinned.select(*row_key, "label", "features")) as balanced:
-        after = sampling.class_sizes(balanced)
-        train, test = sampling.split(balanced, row_key)
-        report = _report(
-            classifiers.fit_as_laid_out(classifiers.random_forest(trees=10, depth=2), train),
-            test,
-            minority_rows=min(before.values()),
-            balanced_rows=sum(after.values()),
-            train_rows=sum(after.values()) - metrics.evaluated(),
-        )
+    balanced = for_many_passes(balanced_rows(examples, before))
+    after = sampling.class_sizes(balanced)
+    train, test = sampling.split(balanced, [ROW_ID])
+    report = _report(
+        classifiers.fit_as_laid_out(classifiers.random_forest(trees=10, depth=2), train),
+        test,
+        minority_rows=min(before.values()),
+        balanced_rows=sum(after.values()),
+        train_rows=sum(after.values()) - metrics.evaluated(),
+    )
     counts = ((label, rows, after.get(label, 0)) for label, rows in before.items())
     schema = "label double, rows_before bigint, rows_after bigint"
     return report | {"class_counts": small_table(examples.sparkSession, counts, schema)}
 
 
-def bayes_on_own_rows(
-    examples: DataFrame, spec: FeatureSpec, row_key: Sequence[str]
-) -> dict[str, DataFrame]:
+def bayes_on_own_rows(examples: DataFrame, spec: FeatureSpec) -> dict[str, DataFrame]:
     """Fit Naive Bayes on balanced rows and measure it on those same rows."""
     sizes = sampling.class_sizes(examples)
-    balanced = sampling.undersample(examples, row_key, sizes=sizes)
+    balanced = checkpointed(balanced_rows(examples, sizes).select("label", *spec.features))
     model = NaiveBayes(spec.features).fit(balanced)
     smallest = min(sizes.values(), default=0)
     return _report(model, balanced, minority_rows=smallest, balanced_rows=sum(model.class_rows))
 
 
-def fit_balanced(
-    candidates: Mapping[str, Estimator], train: DataFrame, row_key: Sequence[str]
-) -> dict[str, Classifier]:
-    """Balance the training rows once, and fit every candidate on them."""
-    with held(sampling.undersample(train, row_key)) as balanced:
-        return classifiers.fit_all(candidates, balanced)
-
-
 def holdout_outcomes(models: Mapping[str, Classifier], test: DataFrame) -> DataFrame:
     """Every model's outcomes on ``test``, by ``model_name``, from one scan."""
-    names = small_table(test.sparkSession, ([name] for name in models), "model_name string")
-    counted = count_outcomes(classifiers.score_all(models, test), ["model_name"])
-    return names.join(counted, "model_name", "left").fillna(0)
+    rows = ((name, *counts) for name, counts in classifiers.outcomes_of_all(models, test).items())
+    return small_table(test.sparkSession, rows, f"model_name string, {metrics.OUTCOME_SCHEMA}")
 
 
 def accuracy_table(outcomes: DataFrame) -> DataFrame:
@@ -106,6 +101,4 @@ def accuracy_table(outcomes: DataFrame) -> DataFrame:
 def roc_table(models: Mapping[str, Classifier], test: DataFrame) -> DataFrame:
     """Each model's whole ROC curve on ``test``, with both of its areas on every point."""
     scored = checkpointed(classifiers.score_all(models, test))
-    areas = curves.roc_areas(scored, ["model_name"]).select("model_name", "auc_score", "auc_hard")
-    # There is one row of areas per model.
-    return curves.roc_curve(scored, ["model_name"]).join(F.broadcast(areas), "model_name")
+    return curves.roc_curve_with_areas(scored, ["model_name"])

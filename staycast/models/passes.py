@@ -1,41 +1,39 @@
-"""Laying rows out for fitting, which makes up to a hundred passes over them."""
+"""Laying rows out for fitting, which makes up to a hundred passes over them.
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+Spark ML draws its bins and bootstrap samples per partition, so a seeded model still depends on
+which rows lie where. The layout here is a function of the rows alone: neither the files they came
+from nor the cluster's settings have a say in it.
+"""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from staycast.session import cached, checkpointed, shuffle_width
+import math
+from collections.abc import Sequence
 
-_FEW_PARTITIONS = 16
-_PARTITIONS_PER_TASK_SLOT = 4
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 
+from staycast.operators.features import assemble, feature_names
+from staycast.operators.sampling import ROW_ID, with_row_id
+from staycast.session import checkpointed
 
-def _is_small(df: DataFrame) -> bool:
-    return df.rdd.getNumPartitions() <= _FEW_PARTITIONS
+FEWEST_PARTITIONS = 8
+ROWS_PER_PARTITION = 2_000_000
 
 
-def for_many_passes(df: DataFrame) -> DataFrame:
-    """The same rows, in partitions that keep the fixed cost of a pass low.
+def for_many_passes(
+    examples: DataFrame, keep: Sequence[str] = (), partitions: int | None = None
+) -> DataFrame:
+    """The examples' label, features and ``keep`` columns, dealt out and sorted by ``row_id``.
 
-    A small input is spread over the cores and checkpointed, or its passes would mostly be spent
-    shipping its plan to every task. A large one is coalesced, because each pass of a tree shuffles
-    a set of histograms from every partition.
+    By default there is a partition per two million rows, and at least eight. Another number of
+    ``partitions`` gives other, equally valid tree models. The rows are checkpointed with their
+    features as a vector only; the plain columns are read out of it for models that want them.
     """
-    if not _is_small(df):
-        return df.coalesce(_PARTITIONS_PER_TASK_SLOT * shuffle_width(df.sparkSession))
-    # Shuffled rows arrive in no set order, and seeded bootstrap samples depend on the order.
-    return checkpointed(df.hint("rebalance").sortWithinPartitions(F.xxhash64(*df.columns)))
-
-
-@contextmanager
-def held(df: DataFrame) -> Iterator[DataFrame]:
-    """``for_many_passes`` for a block that fits several models. A large input is also cached."""
-    if _is_small(df):
-        yield for_many_passes(df)
-        return
-    with cached(for_many_passes(df)) as rows:
-        # Fills the cache once, before concurrent fits would each set out to.
-        rows.count()
-        yield rows
+    names = feature_names(examples)
+    if partitions is None:
+        partitions = max(FEWEST_PARTITIONS, math.ceil(examples.count() / ROWS_PER_PARTITION))
+    if ROW_ID not in examples.columns:
+        examples = with_row_id(examples.select("label", *keep, *names))
+    rows = examples.select(ROW_ID, "label", *keep, *names).repartition(partitions, ROW_ID)
+    held = checkpointed(assemble(rows.sortWithinPartitions(*rows.columns), names).drop(*names))
+    values = vector_to_array(held["features"])
+    return held.withColumns({name: values[slot] for slot, name in enumerate(names)})

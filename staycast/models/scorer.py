@@ -1,15 +1,21 @@
 """A fitted classifier together with its feature preparation, to be saved and used elsewhere."""
 
 import json
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.ml import classification
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from staycast.functions.encoding import verdict
 from staycast.models import classifiers
 from staycast.models.bayes import BayesModel
 from staycast.models.classifiers import Classifier, Estimator
-from staycast.operators.features import prepare, to_examples
+from staycast.models.experiments import balanced_rows
+from staycast.operators.features import VectorIndex, prepare, to_examples
+from staycast.session import checkpointed, run_together
 from staycast.sources import files
 from staycast.sources.store import Versions
 from staycast.spec import FeatureSpec
@@ -17,23 +23,48 @@ from staycast.spec import FeatureSpec
 
 @dataclass(frozen=True)
 class Scorer:
-    """Scores raw customer rows, so that training and scoring cannot prepare them differently."""
+    """Scores raw customer rows, so that training and scoring cannot prepare them differently.
+
+    ``index`` is there if the model was fitted on indexed categories and labels.
+    """
 
     spec: FeatureSpec
     model: Classifier
+    index: VectorIndex | None = None
 
     @classmethod
     def fit(cls, estimator: Estimator, customers: DataFrame, spec: FeatureSpec) -> "Scorer":
         """Fit ``estimator`` on the usable rows of a raw, labelled table."""
         return cls(spec, classifiers.fit(estimator, to_examples(prepare(customers, spec), spec)))
 
+    @classmethod
+    def fit_balanced(
+        cls, candidates: Mapping[str, Estimator], customers: DataFrame, spec: FeatureSpec
+    ) -> dict[str, "Scorer"]:
+        """Balance and index the usable rows once, and fit every candidate on those vectors."""
+        usable = to_examples(prepare(customers, spec), spec)
+        balanced = checkpointed(balanced_rows(usable).drop("features"))
+        index = VectorIndex.fit(balanced, spec.features)
+        models = classifiers.fit_all(candidates, index.index_label(index.index_features(balanced)))
+        return {name: cls(spec, model, index) for name, model in models.items()}
+
     def score(self, customers: DataFrame) -> DataFrame:
-        """The usable rows, prepared, with ``score`` and ``prediction``. No label is needed."""
-        return classifiers.score(self.model, to_examples(prepare(customers, self.spec), self.spec))
+        """The usable rows as the model sees them, with ``score`` and ``prediction``.
+
+        Both refer to the original label 1, whatever its index. No label is needed.
+        """
+        examples = to_examples(prepare(customers, self.spec), self.spec)
+        if self.index is None:
+            return classifiers.score(self.model, examples)
+        scored = classifiers.score(self.model, self.index.index_features(examples))
+        score = 1 - F.col("score") if self.index.frequent_label else F.col("score")
+        return scored.withColumns({"score": score, "prediction": verdict(score)})
 
     def save(self, spark: SparkSession, root: str) -> None:
         """Store this as the next version of the model in ``root``."""
         manifest = {"spec": asdict(self.spec), "model_type": type(self.model).__name__}
+        if self.index is not None:
+            manifest["index"] = asdict(self.index)
         with Versions(spark, root).new() as folder:
             if isinstance(self.model, BayesModel):
                 manifest["model"] = asdict(self.model)
@@ -53,4 +84,11 @@ class Scorer:
             model = BayesModel(**manifest["model"])
         else:
             model = getattr(classification, manifest["model_type"]).load(f"{folder}/model")
-        return cls(FeatureSpec(**fields), model)
+        index = VectorIndex(**manifest["index"]) if "index" in manifest else None
+        return cls(FeatureSpec(**fields), model, index)
+
+
+def save_all(spark: SparkSession, scorers: Mapping[str, Scorer], root: str) -> None:
+    """Save each scorer in the subfolder of ``root`` that has its name."""
+    saves = {name: partial(each.save, spark, f"{root}/{name}") for name, each in scorers.items()}
+    run_together(spark, saves)

@@ -5,28 +5,26 @@ their mean. Here all candidates share one table of folds, their fits run side by
 fold's score is kept.
 """
 
-import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from statistics import fmean
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions import metrics
-from staycast.models.classifiers import Classifier, Estimator, fit_all, fit_as_laid_out
-from staycast.models.passes import held
-from staycast.operators.evaluation import count_outcomes, side_by_side
+from staycast.models.bayes import NaiveBayes
+from staycast.models.classifiers import Classifier, Estimator, fit_as_laid_out, outcomes_of_all
+from staycast.models.passes import for_many_passes
+from staycast.operators.evaluation import side_by_side
 from staycast.operators.sampling import FOLD_SEED, with_fold
 from staycast.session import run_together, small_table
 
-# Cores stay busy between a fit's short jobs if this many tasks per core are on their way.
-_QUEUED_WAVES = 8
-_MOST_FITS = 12
-# With many fits to fill the cores, smaller tasks than this would only add overhead.
-_FEWEST_ROWS_PER_TASK = 100_000
+# In place of a fold to leave out, this asks for the model of all rows.
+ALL_ROWS = None
+
+type Grids = Mapping[str, Mapping[int, Estimator]]
 
 
 @dataclass(frozen=True)
@@ -38,110 +36,143 @@ class Validation:
             that has learned its twin.
         folds: The number of folds.
         seed: Chooses the folds.
-        parallelism: How many fits run at once. By default that is many if one fit would leave
-            cores idle, and few if the rows are large, as each tree fit caches a copy of them.
+        partitions: The number of tasks in each pass of a fit; see ``passes.for_many_passes``.
     """
 
     key: Sequence[str]
     folds: int = 5
     seed: int = FOLD_SEED
-    parallelism: int | None = None
+    partitions: int | None = None
 
     def with_fold(self, examples: DataFrame) -> DataFrame:
         """Add each row's ``fold``."""
         return with_fold(examples, self.key, self.folds, self.seed)
 
-    @contextmanager
-    def hold_folds(self, examples: DataFrame) -> Iterator[DataFrame]:
-        """The rows with their ``fold``, kept ready for many fits."""
-        with held(self.with_fold(examples)) as rows:
-            yield rows.coalesce(rows.count() // _FEWEST_ROWS_PER_TASK + 1)
+    def hold_folds(self, examples: DataFrame) -> DataFrame:
+        """The rows with their ``fold``, laid out for many fits."""
+        return for_many_passes(self.with_fold(examples), ["fold"], self.partitions)
+
 
-    def run[K, T](self, fits: Mapping[K, Callable[[], T]], rows: DataFrame) -> dict[K, T]:
-        """Run fits on ``rows``, the last first, as candidates are listed from cheap to costly."""
-        spark = rows.sparkSession
-        waves = max(rows.rdd.getNumPartitions(), 1) / spark.sparkContext.defaultParallelism
-        at_once = self.parallelism or min(math.ceil(_QUEUED_WAVES / waves), _MOST_FITS)
-        return run_together(spark, dict(reversed(fits.items())), at_once)
+def fit_without_folds[K: Hashable](
+    estimators: Mapping[K, Estimator], wanted: Iterable[tuple[K, int | None]], folded: DataFrame
+) -> dict[tuple[K, int | None], Classifier]:
+    """For each wanted estimator and fold, the model of all other folds.
+
+    One pass gives all Naive Bayes models. The other fits run side by side, the last first, as
+    candidates are listed from cheap to costly.
+    """
+    models, fits, totals = {}, {}, {}
+    for name, fold in reversed(list(wanted)):
+        estimator = estimators[name]
+        if isinstance(estimator, NaiveBayes):
+            features = tuple(estimator.features)
+            if features not in totals:
+                totals[features] = estimator.totals(folded, "fold")
+            others = (part for part in totals[features] if part.fold != fold)
+            models[name, fold] = estimator.from_totals(others)
+        else:
+            rows = folded if fold is ALL_ROWS else folded.where(F.col("fold") != fold)
+            fits[name, fold] = partial(fit_as_laid_out, estimator, rows)
+    return models | run_together(folded.sparkSession, fits)
 
 
 @dataclass(frozen=True)
-class Comparison:
-    """Classifiers refitted on all training rows, and their outcomes per model and split."""
+class Tuning:
+    """The held-out F1 of every model, setting and fold, and each model's refitted best setting."""
 
+    fold_f1: Mapping[str, Mapping[int, Sequence[float]]]
+    best: Mapping[str, int]
     models: Mapping[str, Classifier]
-    outcomes: DataFrame
 
-    def table(self, places: int = 3) -> DataFrame:
-        """One row per model: its cross-validated F1, and five figures on training and test rows."""
-        figures = metrics.comparison_figures() | {"auc_hard": metrics.mean_recall()}
-        return side_by_side(self.outcomes, figures, places=places)
+    def table(self, spark: SparkSession) -> DataFrame:
+        """``(model_name, setting, fold_f1, cv_f1, is_best)``."""
+        rows = (
+            (name, setting, scores, fmean(scores), setting == self.best[name])
+            for name, by_setting in self.fold_f1.items()
+            for setting, scores in by_setting.items()
+        )
+        schema = "model_name string, setting int, fold_f1 array<double>, cv_f1 double"
+        return small_table(spark, rows, f"{schema}, is_best boolean")
 
 
-def _fold_f1(estimator: Estimator, folded: DataFrame, fold: int) -> float:
-    held_out = F.col("fold") == fold
-    model = fit_as_laid_out(estimator, folded.where(~held_out))
-    outcomes = count_outcomes(model.transform(folded.where(held_out)))
-    return outcomes.select(metrics.weighted_f1()).first()[0]
+def _weighted_f1[K: Hashable](models: Mapping[K, Classifier], rows: DataFrame) -> dict[K, float]:
+    counts = outcomes_of_all(models, rows)
+    outcomes = small_table(rows.sparkSession, counts.values(), metrics.OUTCOME_SCHEMA)
+    return {key: f1 for key, (f1,) in zip(counts, outcomes.select(metrics.weighted_f1()).collect())}
 
 
-def _refit(estimator: Estimator, train: DataFrame, test: DataFrame) -> tuple[Classifier, Row, Row]:
-    model = fit_as_laid_out(estimator, train)
-    on_train, on_test = (count_outcomes(model.transform(rows)).first() for rows in (train, test))
-    return model, on_train, on_test
+def _tune(grids: Grids, folded: DataFrame, folds: range) -> Tuning:
+    trials = {(name, value): grid[value] for name, grid in grids.items() for value in sorted(grid)}
+    wanted = [(trial, fold) for trial in trials for fold in folds]
+    # The only setting of a grid is sure to win, so its refit need not wait for the folds.
+    wanted += [(trial, ALL_ROWS) for trial in trials if len(grids[trial[0]]) == 1]
+    fitted = fit_without_folds(trials, wanted, folded)
 
+    def measure(fold: int) -> dict[tuple[str, int], float]:
+        models = {trial: fitted[trial, fold] for trial in trials}
+        return _weighted_f1(models, folded.where(F.col("fold") == fold))
 
-def compare(
-    candidates: Mapping[str, Estimator], train: DataFrame, test: DataFrame, validation: Validation
-) -> Comparison:
-    """Cross-validate each candidate on ``train``, refit it, and measure it on both tables."""
-    spark, folds = train.sparkSession, range(validation.folds)
-    with validation.hold_folds(train) as folded:
-        actions = {}
-        for name, estimator in candidates.items():
-            actions[name] = partial(_refit, estimator, folded, test)
-            actions |= {(name, k): partial(_fold_f1, estimator, folded, k) for k in folds}
-        results = validation.run(actions, folded)
-
-    models, rows = {}, []
-    for name in candidates:
-        models[name], on_train, on_test = results[name]
-        summary = name, sum(on_train), sum(on_test), fmean(results[name, k] for k in folds)
-        rows += [(*summary, "train", *on_train), (*summary, "test", *on_test)]
-    schema = (
-        "model_name string, train_rows bigint, test_rows bigint, cv_f1 double, "
-        f"split_name string, {metrics.OUTCOME_SCHEMA}"
-    )
-    return Comparison(models, small_table(spark, rows, schema))
+    by_fold = run_together(folded.sparkSession, {fold: partial(measure, fold) for fold in folds})
+    fold_f1 = {
+        name: {value: [by_fold[fold][name, value] for fold in folds] for value in sorted(grid)}
+        for name, grid in grids.items()
+    }
+    best = {name: min((-fmean(f1), v) for v, f1 in own.items())[1] for name, own in fold_f1.items()}
+    refits = [(trial, ALL_ROWS) for trial in best.items() if (trial, ALL_ROWS) not in fitted]
+    fitted |= fit_without_folds(trials, refits, folded)
+    return Tuning(fold_f1, best, {trial[0]: fitted[trial, ALL_ROWS] for trial in best.items()})
+
+
+def search_grid(grids: Grids, train: DataFrame, validation: Validation) -> Tuning:
+    """Cross-validate each model at each setting, and refit its best; the smallest on a tie."""
+    return _tune(grids, validation.hold_folds(train), range(validation.folds))
 
 
-def search_grid(
-    grid: Mapping[str, Mapping[int, Estimator]], train: DataFrame, validation: Validation
-) -> tuple[DataFrame, dict[str, Classifier]]:
-    """Cross-validate each model at each setting, and refit every model's best setting.
+@dataclass(frozen=True)
+class Comparison:
+    """Classifiers refitted on all training rows, and their outcomes per model and split."""
+
+    models: Mapping[str, Classifier]
+    outcomes: DataFrame
+    places: int
+
+    def table(self) -> DataFrame:
+        """One row per model: its cross-validated F1, and five figures on training and test rows.
 
-    Returns ``(model_name, setting, fold_f1, cv_f1, is_best)`` and the refitted models. Of equally
-    good settings the smallest wins.
+        If any model had a grid, ``setting`` is each winner and ``grid_f1`` lists the F1 of all.
+        """
+        figures = metrics.comparison_figures() | {"auc_hard": metrics.mean_recall()}
+        return side_by_side(self.outcomes, figures, places=self.places)
+
+
+def compare(
+    candidates: Mapping[str, Estimator | Mapping[int, Estimator]],
+    train: DataFrame,
+    test: DataFrame,
+    validation: Validation,
+    places: int = 3,
+) -> Comparison:
+    """Cross-validate each candidate on ``train``, refit it, and measure it on both tables.
+
+    A candidate is an estimator, or a grid of estimators by setting, of which the best is refitted.
+    Figures are rounded to ``places``.
     """
-    spark, folds = train.sparkSession, range(validation.folds)
-    trials = [(name, setting) for name in grid for setting in sorted(grid[name])]
-    with validation.hold_folds(train) as folded:
-        actions = {
-            (name, setting, k): partial(_fold_f1, grid[name][setting], folded, k)
-            for name, setting in trials
-            for k in folds
-        }
-        results = validation.run(actions, folded)
-        scores = {trial: [results[(*trial, k)] for k in folds] for trial in trials}
-        best = {
-            name: min((-fmean(scores[name, setting]), setting) for setting in settings)[1]
-            for name, settings in grid.items()
-        }
-        models = fit_all({name: grid[name][setting] for name, setting in best.items()}, folded)
-
-    rows = (
-        (name, setting, fold_f1, fmean(fold_f1), setting == best[name])
-        for (name, setting), fold_f1 in scores.items()
+    spark, folded = train.sparkSession, validation.hold_folds(train)
+    given_grids = {name: each for name, each in candidates.items() if isinstance(each, Mapping)}
+    grids = {name: {0: each} for name, each in candidates.items()} | given_grids
+    tuning = _tune(grids, folded, range(validation.folds))
+    measure = partial(outcomes_of_all, tuning.models)
+    counts = run_together(spark, {"train": partial(measure, folded), "test": partial(measure, test)})
+
+    rows = []
+    for name, setting in tuning.best.items():
+        cv_f1 = {value: fmean(scores) for value, scores in tuning.fold_f1[name].items()}
+        sizes = (sum(by_model[name]) for by_model in counts.values())
+        summary = name, setting, list(cv_f1.values()), *sizes, cv_f1[setting]
+        rows += [(*summary, split, *by_model[name]) for split, by_model in counts.items()]
+    schema = (
+        "model_name string, setting int, grid_f1 array<double>, train_rows bigint, "
+        f"test_rows bigint, cv_f1 double, split_name string, {metrics.OUTCOME_SCHEMA}"
     )
-    schema = "model_name string, setting int, fold_f1 array<double>, cv_f1 double, is_best boolean"
-    return small_table(spark, rows, schema), models
+    unused = () if given_grids else ("setting", "grid_f1")
+    return Comparison(tuning.models, small_table(spark, rows, schema).drop(*unused), places)

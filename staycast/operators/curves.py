@@ -34,6 +34,11 @@ def _class_counters() -> dict[str, Column]:
     return {"positives": F.count_if(label == 1), "negatives": F.count_if(label == 0)}
 
 
+def _hit_counters() -> dict[str, Column]:
+    label, right = F.col("label"), F.col("label") == F.col("prediction")
+    return {"tp": F.count_if(right & (label == 1)), "tn": F.count_if(right & (label == 0))}
+
+
 def _tally(scored: DataFrame, group: Sequence[str], counters: Mapping[str, Column]) -> DataFrame:
     rows = rankable(scored)
     tallies = rows.groupBy(*group, "score").agg(*(c.alias(name) for name, c in counters.items()))
@@ -47,11 +52,7 @@ def _from_the_top(
     return running_totals(_tally(scored, group, counters), group, [F.desc("score")], list(counters))
 
 
-def roc_curve(scored: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """``(*group, threshold, fp, tp, fpr, tpr)`` for every distinct score, and for the origin.
-
-    The origin has a null threshold. A rate is null if the group lacks its class.
-    """
+def _roc_points(totals: DataFrame, group: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
     fp, tp, zero = F.col("running_negatives"), F.col("running_positives"), F.lit(0).cast("bigint")
 
     def point(threshold: Column, false: Column, true: Column) -> Column:
@@ -59,20 +60,37 @@ def roc_curve(scored: DataFrame, group: Sequence[str] = ()) -> DataFrame:
 
     here, origin = point(F.col("score"), fp, tp), point(F.lit(None).cast("double"), zero, zero)
     is_top = fp + tp == F.col("negatives") + F.col("positives")
-    return (
-        _from_the_top(scored, group, _class_counters())
-        .select("*", F.inline(F.when(is_top, F.array(origin, here)).otherwise(F.array(here))))
-        .select(
-            *group,
-            "threshold",
-            "fp",
-            "tp",
-            F.try_divide("fp", "total_negatives").alias("fpr"),
-            F.try_divide("tp", "total_positives").alias("tpr"),
-        )
+    points = F.inline(F.when(is_top, F.array(origin, here)).otherwise(F.array(here)))
+    return totals.select("*", points).select(
+        *group,
+        "threshold",
+        "fp",
+        "tp",
+        F.try_divide("fp", "total_negatives").alias("fpr"),
+        F.try_divide("tp", "total_positives").alias("tpr"),
+        *extra,
     )
 
 
+def roc_curve(scored: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """``(*group, threshold, fp, tp, fpr, tpr)`` for every distinct score, and for the origin.
+
+    The origin has a null threshold. A rate is null if the group lacks its class.
+    """
+    return _roc_points(_from_the_top(scored, group, _class_counters()), group)
+
+
+def roc_curve_with_areas(scored: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """``roc_curve`` with both areas of ``roc_areas`` on every point, all from one tally."""
+    positives, negatives = F.col("total_positives"), F.col("total_negatives").cast("double")
+    recalls = F.try_divide("total_tp", positives) + F.try_divide("total_tn", negatives)
+    won = F.col("negatives") * (F.col("running_positives") - F.col("positives") / 2)
+    totals = _from_the_top(scored, group, _class_counters() | _hit_counters())
+    with_areas = with_group_sum(totals, group, "auc_score", F.try_divide(won, positives * negatives))
+    with_areas = with_areas.withColumn("auc_hard", recalls / 2).drop("tp")
+    return _roc_points(with_areas, group, ["auc_score", "auc_hard"])
+
+
 def roc_areas(scored: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """``(*group, positives, negatives, auc_hard, auc_score)`` over rows that have a ``prediction``.
 
@@ -80,11 +98,7 @@ def roc_areas(scored: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     ties counting half. ``auc_hard`` is the same for the 0/1 prediction. Both are null if a class is
     absent.
     """
-    right = F.col("label") == F.col("prediction")
-    counters = _class_counters() | {
-        "tp": F.count_if(right & (F.col("label") == 1)),
-        "tn": F.count_if(right & (F.col("label") == 0)),
-    }
+    counters = _class_counters() | _hit_counters()
     sums = [F.sum(name).alias(name) for name in (*counters, "won")]
     positives, negatives = F.col("positives"), F.col("negatives").cast("double")
 

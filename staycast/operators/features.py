@@ -52,6 +52,13 @@ def assemble(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(df)
 
 
+def feature_names(examples: DataFrame) -> list[str]:
+    """The names of the columns that ``features`` was assembled from, in order."""
+    by_kind = examples.schema["features"].metadata["ml_attr"]["attrs"]
+    slots = sorted((slot["idx"], slot["name"]) for slots in by_kind.values() for slot in slots)
+    return [name for _, name in slots]
+
+
 def to_examples(prepared: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The usable rows of a prepared table, in the form that models fit and score.
 
@@ -126,6 +133,10 @@ def catalog(examples: DataFrame, features: Sequence[str], max_categories: int =
     )
 
 
+def _nominal(values: Sequence[float | str]) -> dict:
+    return {"ml_attr": {"type": "nominal", "vals": [str(value) for value in values]}}
+
+
 @dataclass(frozen=True)
 class VectorIndex:
     """Indexes of the categorical features and of the label, learned from training rows only."""
@@ -156,6 +167,25 @@ class VectorIndex:
             indicator(F.col("label") != self.frequent_label).alias("indexed_label"),
         )
 
+    def index_features(self, examples: DataFrame) -> DataFrame:
+        """The examples with their categories indexed, in the plain columns and in ``features``.
+
+        The vector's metadata names every slot and lists the categories, so that any Spark ML
+        estimator can take it as it is.
+        """
+        indexed = [
+            self._indexed(name).alias(name, metadata=_nominal([*self.categories[name], "unseen"]))
+            if name in self.categories
+            else name
+            for name in examples.drop("features").columns
+        ]
+        return assemble(examples.select(*indexed), self.features)
+
+    def index_label(self, examples: DataFrame) -> DataFrame:
+        """The examples with ``label`` 0 for the frequent label and 1 for the other."""
+        indexed = examples.withColumn("label", indicator(F.col("label") != self.frequent_label))
+        return indexed.withMetadata("label", _nominal([self.frequent_label, 1 - self.frequent_label]))
+
     def _indexed(self, name: str) -> Column:
         value = F.col(name).cast("double")
         if name not in self.categories:

@@ -1,11 +1,13 @@
-"""Reducing a history of rows per key to its current state."""
+"""Reducing a history of rows per key to its current state, its trends or its spells."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staycast.functions.numeric import is_quantity
 from staycast.operators.lookup import lookup_join
+from staycast.operators.ordering import SLICE, running_totals, slice_by_order
 from staycast.session import checkpointed
 
 
@@ -43,3 +45,64 @@ def upsert(table: DataFrame, changes: DataFrame, key: str, order: Sequence[str])
     changed_keys = checkpointed(changes.select(key).distinct())
     untouched = lookup_join(table.where(~was_changed), changed_keys, key, "left_anti")
     return latest_rows(history, [key], order).unionByName(untouched)
+
+
+def trends(
+    changes: DataFrame, key: str, order: Sequence[str], state: Column, quantities: Sequence[str]
+) -> DataFrame:
+    """One row per key on how it developed along ``order``. Exact repeats count once.
+
+    ``rows`` counts its rows, ``latest`` is the last value of the first ``order`` column, and
+    ``switches`` counts the rows whose non-null ``state`` differs from the row before. Under each
+    name in ``quantities`` is its last minus its first value that is finite and not negative.
+
+    A long history is cut into slices, which are summed up apart and then joined at their ends.
+    """
+    distinct = changes.select(key, *order, state.alias("state"), *quantities).distinct()
+    valid = {name: is_quantity(name) for name in quantities} | {"state": F.lit(True)}
+    timed = {name: F.when(test, F.struct(*order, name)) for name, test in valid.items()}
+    inside = Window.partitionBy(SLICE, key).orderBy(*order)
+    per_slice = (
+        slice_by_order(distinct, [key, *order])
+        .withColumn("switched", F.lag("state").over(inside) != F.col("state"))
+        .groupBy(SLICE, key)
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if("switched").alias("switches"),
+            *(F.min(value).alias(f"first_{name}") for name, value in timed.items()),
+            *(F.max(value).alias(f"last_{name}") for name, value in timed.items()),
+        )
+    )
+    state_before = F.lag("last_state.state").over(Window.partitionBy(key).orderBy(SLICE))
+    return (
+        per_slice.withColumn("switched", state_before != F.col("first_state.state"))
+        .groupBy(key)
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.max("last_state")[order[0]].alias("latest"),
+            (F.sum("switches") + F.count_if("switched")).alias("switches"),
+            *((F.max(f"last_{q}")[q] - F.min(f"first_{q}")[q]).alias(q) for q in quantities),
+        )
+    )
+
+
+def spells(log: DataFrame, key: Sequence[str], order: Sequence[str], active: Column) -> DataFrame:
+    """``(*key, first, closing, rows)`` for each longest run of ``active`` rows along ``order``.
+
+    ``first`` holds the ``order`` columns of the run's first row, and ``closing`` those of the row
+    that ends it, if any does. Exact repeats count once. A run and its closing row have equally many
+    inactive rows before them, so a running total groups them without gathering any key.
+    """
+    entries = log.select(*key, *order, (~active).cast("int").alias("breaks")).distinct()
+    counted = running_totals(slice_by_order(entries, [*key, *order]), key, order, ["breaks"])
+    in_run, place = F.col("breaks") == 0, F.struct(*order)
+    return (
+        counted.groupBy(*key, (F.col("running_breaks") - F.col("breaks")).alias("spell"))
+        .agg(
+            F.min(place).alias("first"),
+            F.max(F.when(~in_run, place)).alias("closing"),
+            F.count_if(in_run).alias("rows"),
+        )
+        .where(F.col("rows") > 0)
+        .drop("spell")
+    )

@@ -102,17 +102,18 @@ def _in_columns(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return computed_once(lined_up.replace("", None, list(columns)))
 
 
-def validate_records(lines: DataFrame, schema: StructType, key: str) -> DataFrame:
+def validate_records(lines: DataFrame, schema: StructType, key: str | None) -> DataFrame:
     """One row per record: its origin, its values typed by ``schema``, and what is wrong with it.
 
     ``reason`` is null for a sound record. Otherwise it is the first that applies of ``header``,
-    ``quotes``, ``field_count``, ``no_id`` (``key`` is empty) and ``bad_value``; for the last,
-    ``column_name`` is the first column at fault.
+    ``quotes``, ``field_count``, ``no_id`` (there is a ``key``, and it is empty) and ``bad_value``;
+    for the last, ``column_name`` is the first column at fault.
     """
     values = {f.name: csv_text.parse_value(F.col(f.name), f.dataType) for f in schema}
     given = {f"given_{name}": F.isnotnull(name) for name in schema.names}
     faults = [F.when(F.isnull(name) & F.col(f"given_{name}"), name) for name in schema.names]
-    in_values = F.when(~F.col(f"given_{key}"), "no_id").when(F.isnotnull("fault"), "bad_value")
+    lacks_id = ~F.col(f"given_{key}") if key else F.lit(False)
+    in_values = F.when(lacks_id, "no_id").when(F.isnotnull("fault"), "bad_value")
     return computed_once(
         _in_columns(lines, schema.names)
         .withColumns(values | given)

@@ -2,7 +2,7 @@
 
 Each draw is a hash of the ``key`` columns, so none of them shuffles and a retried task repeats its
 choices. Rows that share a key are drawn together: pass the customer id to keep customers whole, or
-a row id to draw every row on its own. For a table with neither, pass all its columns.
+the ``row_id`` of ``with_row_id`` to draw every row on its own.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,10 +11,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.draws import uniform
+from staycast.session import shuffle_width
 
 DEFAULT_SEED = 42
 BALANCE_SEED = 5323
 FOLD_SEED = 123
+ROW_ID = "row_id"
+
+_COPIES_PER_CHUNK = 4096
+
+
+def with_row_id(df: DataFrame) -> DataFrame:
+    """Add ``row_id``, a hash of the row's values and of its number among its exact repeats.
+
+    The ids depend on neither files nor row order. Equal rows are counted, which costs one shuffle,
+    and then repeated again; a much repeated row in chunks that are dealt out over all tasks.
+    """
+    first, copies = F.col("_first"), F.col("_copies")
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    rare = counted.where(copies <= _COPIES_PER_CHUNK).withColumn("_first", F.lit(0).cast("bigint"))
+    chunks = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_CHUNK)))
+    frequent = counted.where(copies > _COPIES_PER_CHUNK).withColumn("_first", chunks)
+    numbers = F.sequence(first, F.least(first + _COPIES_PER_CHUNK, copies) - 1)
+    return (
+        rare.union(frequent.repartition(shuffle_width(df.sparkSession), *frequent.columns))
+        .withColumn("_copy", F.explode(numbers))
+        .select(*df.columns, F.xxhash64(*df.columns, "_copy").alias(ROW_ID))
+    )
 
 
 def _require_share(share: float) -> None:

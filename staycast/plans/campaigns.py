@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from staycast.functions.encoding import is_binary
 from staycast.operators import ensemble
-from staycast.operators.history import latest_rows
+from staycast.operators.history import latest_rows, spells
 from staycast.plans.inputs import customers, score_log, valid_scores
+from staycast.session import output_folder
+from staycast.sources.store import publish
 from staycast.telecom import CHURN, SCORE_ORDER
 
 
@@ -34,3 +36,22 @@ def retention_list(spark: SparkSession, data_dir: str, places: int = 25) -> Data
     remaining = customers(spark, data_dir).where(~F.col("has_left"))
     scores = _latest(valid_scores(spark, data_dir), "score").join(remaining, CHURN.key)
     return ensemble.riskiest(scores, ["model_name", "state"], CHURN.key, places)
+
+
+def campaign_triggers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store a retention trigger for each time that a model's verdict on a customer turns to churn.
+
+    A trigger is named by the entry that opened it, and closes when the verdict turns back. A rerun
+    takes the place of the earlier table, so no trigger is doubled.
+    """
+    key = ["model_name", CHURN.key]
+    log = score_log(spark, data_dir).where(F.col(CHURN.key).isNotNull() & is_binary("prediction"))
+    triggers = spells(log, key, SCORE_ORDER, F.col("prediction") == 1).select(
+        *key,
+        "first.score_id",
+        F.col("first.scored_at").alias("opened_at"),
+        F.col("closing.scored_at").alias("closed_at"),
+        F.col("rows").alias("entries"),
+    )
+    root = output_folder(spark, output, "campaign_triggers")
+    return publish(spark, root, {"triggers": triggers})["triggers"]

@@ -36,3 +36,21 @@ SELECT model_name, state,
 FROM (FROM {SCORED} {_LATEST}) JOIN remaining USING (customer_id)
 QUALIFY place <= 25
 """
+
+CHURN_SPELLS = """
+WITH entries AS (
+    SELECT DISTINCT model_name, customer_id, scored_at, score_id, prediction FROM score_log
+    WHERE customer_id IS NOT NULL AND prediction IN (0, 1)
+), turns AS (
+    SELECT *, row_number() OVER history AS place,
+        count(*) OVER (PARTITION BY model_name, customer_id) AS places
+    FROM entries
+    WINDOW history AS (PARTITION BY model_name, customer_id ORDER BY scored_at, score_id)
+    QUALIFY prediction IS DISTINCT FROM lag(prediction) OVER history
+)
+SELECT model_name, customer_id, score_id, scored_at AS opened_at,
+    lead(scored_at) OVER later AS closed_at,
+    coalesce(lead(place) OVER later, places + 1) - place AS entries
+FROM turns WINDOW later AS (PARTITION BY model_name, customer_id ORDER BY place)
+QUALIFY prediction = 1
+"""

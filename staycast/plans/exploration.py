@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from staycast.operators import distributions, pairs
 from staycast.operators.columns import numeric_columns
 from staycast.operators.features import prepare, with_label
-from staycast.operators.sampling import draw_sample
-from staycast.plans.inputs import ROW_KEY, examples, training_table
+from staycast.operators.sampling import ROW_ID, draw_sample, with_row_id
+from staycast.plans.inputs import examples, training_table
 from staycast.session import output_folder
 from staycast.sources.store import Versions, write_table, write_tables
-from staycast.sources.tables import read_subscribers, with_row_id
+from staycast.sources.tables import read_subscribers
 from staycast.telecom import CHURN
 
 
@@ -39,10 +39,11 @@ def redundant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.find_redundant(*_numeric(spark, data_dir))
 
 
-def write_pair_plot(table: DataFrame, row_key: tuple[str, ...], folder: str) -> DataFrame:
+def write_pair_plot(table: DataFrame, folder: str) -> DataFrame:
     """Store a tenth of the rows as ``points``, with their ``densities`` and ``correlations``."""
-    columns = numeric_columns(table, [CHURN.key, *row_key])
-    points = write_table(draw_sample(table, row_key).select(*columns), f"{folder}/points")
+    columns = numeric_columns(table, [CHURN.key])
+    drawn = draw_sample(with_row_id(table.select(*columns)), [ROW_ID])
+    points = write_table(drawn.drop(ROW_ID), f"{folder}/points")
     correlations = pairs.correlations(points, columns).select(
         "column_x",
         "column_y",
@@ -61,7 +62,7 @@ def write_pair_plot(table: DataFrame, row_key: tuple[str, ...], folder: str) ->
 def explore_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store what a pair plot of a 10% sample needs, and return the sample's correlations."""
     with Versions(spark, output_folder(spark, output, "explore_sample")).new() as folder:
-        return write_pair_plot(with_row_id(training_table(spark, data_dir)), ROW_KEY, folder)
+        return write_pair_plot(training_table(spark, data_dir), folder)
 
 
 def churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

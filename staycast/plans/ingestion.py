@@ -10,7 +10,8 @@ from staycast.session import output_folder
 from staycast.sources.intake import Intake
 from staycast.sources.store import Versions, publish, read_published
 from staycast.sources.tables import read_table
-from staycast.telecom import CHURN, CUSTOMER_SCHEMA, UPDATE_ORDER
+from staycast.spec import FeatureSpec
+from staycast.telecom import CHURN, CUSTOMER_SCHEMA, UPDATE_ORDER, record_schema
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +31,9 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.rejected(validated).drop("split_name")
 
 
-def load_lines(lines: DataFrame, output: str) -> Intake:
+def load_lines(lines: DataFrame, output: str, spec: FeatureSpec = CHURN) -> Intake:
     """Validate numbered CSV lines, and store them as the next version of ``output``."""
-    validated = records.validate_records(lines, CUSTOMER_SCHEMA, CHURN.key)
+    validated = records.validate_records(lines, record_schema(spec), spec.key)
     with Versions(lines.sparkSession, output).new() as folder:
         return Intake.write(validated, f"{folder}/customers")
 

@@ -5,12 +5,9 @@ from pyspark.sql import functions as F
 
 from staycast.functions.encoding import positive_probability
 from staycast.operators.features import prepare, to_examples
-from staycast.sources.tables import ROW_ID, read_subscribers, read_table, stack, with_row_id
+from staycast.sources.tables import read_subscribers, read_table, stack
 from staycast.telecom import CHURN
 
-# Tells all rows of a subscriber table apart, exact repeats included.
-ROW_KEY = (CHURN.key, ROW_ID)
-
 # Scores in the log are grouped by model and by the set that was scored.
 MODEL_AND_SPLIT = ("model_name", "split_name")
 
@@ -21,9 +18,8 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def examples(spark: SparkSession, data_dir: str, split: str = "train") -> DataFrame:
-    """The usable rows of the training or test table, ready for a model, with ``ROW_KEY``."""
-    table = with_row_id(read_table(spark, data_dir, f"subscribers_{split}"))
-    return to_examples(prepare(table, CHURN), CHURN)
+    """The usable rows of the training or test table, ready for a model."""
+    return to_examples(prepare(read_table(spark, data_dir, f"subscribers_{split}"), CHURN), CHURN)
 
 
 def score_log(spark: SparkSession, data_dir: str) -> DataFrame:

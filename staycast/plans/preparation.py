@@ -4,13 +4,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staycast.functions.encoding import encode_flag
 from staycast.operators import features, sampling
 from staycast.operators.columns import numeric_columns, require_same_columns
+from staycast.operators.history import trends
+from staycast.operators.lookup import lookup_join
 from staycast.plans.inputs import examples, training_table
-from staycast.session import output_folder
+from staycast.session import checkpointed, output_folder
 from staycast.sources.store import Versions, publish, write_table, write_tables
-from staycast.sources.tables import SPLITS, read_subscribers, stack
-from staycast.telecom import CHURN
+from staycast.sources.tables import SPLITS, read_subscribers, read_table, stack
+from staycast.telecom import CHURN, UPDATE_ORDER
 
 
 def prepare_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -43,6 +46,30 @@ def vectorize_tables(spark: SparkSession, data_dir: str, output: str | None = No
     return stack(stored, "split_name")
 
 
+def enrich_with_behaviour(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the training table with further features on how each customer behaved over time.
+
+    From the feed of changes come the number of updates and the time of the last, how many of them
+    switched a plan, and how far day minutes and support calls moved from first to last.
+    """
+    train, feed = training_table(spark, data_dir), read_table(spark, data_dir, "subscriber_updates")
+    plans = sum(2**bit * encode_flag(name) for bit, name in enumerate(CHURN.flags))
+    minutes, calls = "total_day_minutes", "customer_service_calls"
+    behaviour = trends(feed, CHURN.key, UPDATE_ORDER, plans, [minutes, calls]).select(
+        CHURN.key,
+        F.col("rows").alias("updates"),
+        F.col("latest").alias("last_changed_at"),
+        F.col("switches").alias("plan_changes"),
+        F.col(minutes).alias("day_minutes_change"),
+        F.col(calls).cast("bigint").alias("service_calls_change"),
+    )
+    enriched = lookup_join(train, checkpointed(behaviour), CHURN.key, "left")
+    tables = {"customers": enriched.fillna(0, ["updates", "plan_changes"])}
+    return publish(spark, output_folder(spark, output, "enrich_with_behaviour"), tables)["customers"]
+
+
 def labeled_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the label and the assembled vector of each row that tree models are fitted on."""
     vector = vector_to_array(F.col("features")).alias("features")

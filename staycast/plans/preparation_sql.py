@@ -59,3 +59,26 @@ BALANCING_FRACTIONS = f"""
 SELECT {LABEL} AS label, count(*) AS row_count, min(count(*)) OVER () / count(*) AS fraction
 FROM subscribers_train GROUP BY 1
 """
+
+CUSTOMERS_WITH_BEHAVIOUR = """
+WITH feed AS (
+    SELECT DISTINCT customer_id, changed_at, update_id,
+        total_day_minutes AS minutes, customer_service_calls::BIGINT AS calls,
+        [international_plan IS NOT DISTINCT FROM 'Yes', voice_mail_plan IS NOT DISTINCT FROM 'Yes']
+            AS plans
+    FROM subscriber_updates
+), steps AS (
+    SELECT *, row_number() OVER history AS place, plans <> lag(plans) OVER history AS switched
+    FROM feed WINDOW history AS (PARTITION BY customer_id ORDER BY changed_at, update_id)
+), histories AS (
+    SELECT customer_id, count(*) AS updates, max(changed_at) AS last_changed_at,
+        count(*) FILTER (switched) AS switches,
+        list(minutes ORDER BY place) FILTER (minutes >= 0 AND isfinite(minutes)) AS minutes,
+        list(calls ORDER BY place) FILTER (calls >= 0) AS calls
+    FROM steps GROUP BY customer_id
+)
+SELECT subscribers_train.*, coalesce(updates, 0) AS updates, last_changed_at,
+    coalesce(switches, 0) AS plan_changes, minutes[-1] - minutes[1] AS day_minutes_change,
+    calls[-1] - calls[1] AS service_calls_change
+FROM subscribers_train LEFT JOIN histories USING (customer_id)
+"""

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.models import bayes, classifiers, experiments
-from staycast.models.scorer import Scorer
-from staycast.models.selection import Comparison, Validation, compare, search_grid
-from staycast.operators.sampling import undersample
-from staycast.plans.inputs import ROW_KEY, examples
+from staycast.models.scorer import Scorer, save_all
+from staycast.models.selection import Comparison, Grids, Validation, compare, search_grid
+from staycast.models.stacking import Stack
+from staycast.plans.inputs import examples
 from staycast.session import output_folder, run_together
 from staycast.sources.tables import stack
 from staycast.telecom import CHURN
@@ -16,30 +16,60 @@ from staycast.telecom import CHURN
 FIVE_FOLDS = Validation(key=[CHURN.key])
 
 
-def cross_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def standard_grids() -> Grids:
+    """The settings that are tried for each standard classifier: smoothing, or tree depth."""
+    return {
+        "NB": {smoothing: bayes.NaiveBayes(CHURN.features, smoothing) for smoothing in (1, 100)},
+        "RF": {depth: classifiers.random_forest(depth=depth) for depth in (2, 5, 8)},
+        "GBT": {depth: classifiers.boosted_trees(depth=depth) for depth in (2, 5)},
+    }
+
+
+def cross_validate(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    validation: Validation = FIVE_FOLDS,
+) -> DataFrame:
     """Give every training row its held-out Naive Bayes score, and save the model of all rows."""
-    folded = FIVE_FOLDS.with_fold(examples(spark, data_dir))
+    folded = validation.with_fold(examples(spark, data_dir))
     estimator = bayes.NaiveBayes(CHURN.features)
-    scored, refit = bayes.held_out_scores(estimator, folded, FIVE_FOLDS.folds)
+    scored, refit = bayes.held_out_scores(estimator, folded, validation.folds)
     Scorer(CHURN, refit).save(spark, output_folder(spark, output, "cross_validate"))
     return scored.select(CHURN.key, "label", "fold", "score", "prediction", "fold_f1", "cv_f1")
 
 
-def grid_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def grid_search(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    validation: Validation = FIVE_FOLDS,
+) -> DataFrame:
     """Cross-validate smoothing and tree depth, and save each model refitted at its best setting."""
-    grid = {
-        "NB": {smoothing: bayes.NaiveBayes(CHURN.features, smoothing) for smoothing in (1, 100)},
-        "RF": {depth: classifiers.random_forest(depth=depth) for depth in (2, 5, 8)},
-        "GBT": {depth: classifiers.boosted_trees(depth=depth) for depth in (2, 5)},
-    }
-    table, best = search_grid(grid, examples(spark, data_dir), FIVE_FOLDS)
-    root = output_folder(spark, output, "grid_search")
-    saves = {
-        name: partial(Scorer(CHURN, model).save, spark, f"{root}/{name}")
-        for name, model in best.items()
-    }
-    run_together(spark, saves)
-    return table
+    tuning = search_grid(standard_grids(), examples(spark, data_dir), validation)
+    scorers = {name: Scorer(CHURN, model) for name, model in tuning.models.items()}
+    save_all(spark, scorers, output_folder(spark, output, "grid_search"))
+    return tuning.table(spark)
+
+
+def tuned_comparison(
+    spark: SparkSession, data_dir: str, validation: Validation = FIVE_FOLDS, places: int = 3
+) -> DataFrame:
+    """Tune every classifier over its own grid, and compare the winners on training and test rows."""
+    train, test = examples(spark, data_dir), examples(spark, data_dir, "test")
+    return compare(standard_grids(), train, test, validation, places).table().drop("cv_f1")
+
+
+def stacked_ensemble_scores(
+    spark: SparkSession, data_dir: str, validation: Validation = FIVE_FOLDS
+) -> DataFrame:
+    """Learn how to combine four classifiers, and score the test customers with each and with all."""
+    standard = classifiers.standard_candidates(CHURN)
+    members = {f"{name.lower()}_score": estimator for name, estimator in standard.items()}
+    members["svm_margin"] = classifiers.LinearSvm()
+    ensemble = Stack.fit(members, examples(spark, data_dir), validation)
+    scored = ensemble.score(examples(spark, data_dir, "test"))
+    return scored.select(CHURN.key, "label", *members, "score", "prediction")
 
 
 def backward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,29 +77,33 @@ def backward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return bayes.eliminate_features(bayes.NaiveBayes(CHURN.features), examples(spark, data_dir))
 
 
-def compare_standard(train: DataFrame, test: DataFrame) -> Comparison:
-    """Compare the three standard classifiers over five folds of customers."""
-    return compare(classifiers.standard_candidates(CHURN), train, test, FIVE_FOLDS)
+def compare_standard(train: DataFrame, test: DataFrame, validation: Validation) -> Comparison:
+    """Compare the three standard classifiers."""
+    return compare(classifiers.standard_candidates(CHURN), train, test, validation)
 
 
-def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_classifiers(
+    spark: SparkSession, data_dir: str, validation: Validation = FIVE_FOLDS
+) -> DataFrame:
     """Cross-validate, refit and compare Naive Bayes, a random forest and boosted trees."""
-    return compare_standard(examples(spark, data_dir), examples(spark, data_dir, "test")).table()
+    train, test = examples(spark, data_dir), examples(spark, data_dir, "test")
+    return compare_standard(train, test, validation).table()
 
 
-def compare_balancing(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_balancing(
+    spark: SparkSession, data_dir: str, validation: Validation = FIVE_FOLDS
+) -> DataFrame:
     """Compare the classifiers trained on all rows and on balanced rows, against one test table."""
     train, test = examples(spark, data_dir), examples(spark, data_dir, "test")
-    training_sets = {"all": train, "balanced": undersample(train, ROW_KEY)}
-    comparisons = run_together(
-        spark, {name: partial(compare_standard, rows, test) for name, rows in training_sets.items()}
-    )
+    sets = {"all": train, "balanced": experiments.balanced_rows(train)}
+    runs = {name: partial(compare_standard, rows, test, validation) for name, rows in sets.items()}
+    comparisons = run_together(spark, runs)
     return stack({name: found.table() for name, found in comparisons.items()}, "training_set")
 
 
 def _balanced_models(spark: SparkSession, data_dir: str) -> dict[str, classifiers.Classifier]:
     candidates = classifiers.standard_candidates(CHURN)
-    return experiments.fit_balanced(candidates, examples(spark, data_dir), ROW_KEY)
+    return classifiers.fit_all(candidates, experiments.balanced_rows(examples(spark, data_dir)))
 
 
 def holdout_roc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,10 @@ training   confusion_matrix, metrics
 all        comparison, confusion_matrix, metrics
 balanced   the same for balanced training rows, and holdout_roc, holdout_accuracy
 summary    outcomes
+scores     scores (only if asked for)
 =========  ==========================================================================
+
+The models fitted on balanced rows are saved in ``models/NB``, ``models/RF`` and ``models/GBT``.
 """
 
 import hashlib
@@ -27,13 +30,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions import metrics
-from staycast.models import experiments
-from staycast.models.selection import Comparison
+from staycast.models import classifiers, experiments
+from staycast.models.scorer import Scorer, save_all
+from staycast.models.selection import Comparison, Validation
 from staycast.operators.evaluation import as_matrix, with_report
 from staycast.operators.features import prepare, to_examples
 from staycast.operators.profile import describe
-from staycast.operators.records import validate_records
-from staycast.operators.sampling import undersample
+from staycast.operators.records import ORIGIN, validate_records
 from staycast.plans.exploration import write_pair_plot
 from staycast.plans.selection import compare_standard
 from staycast.session import output_folder, run_together
@@ -42,24 +45,28 @@ from staycast.sources.csv_files import number_lines
 from staycast.sources.intake import Intake
 from staycast.sources.store import Versions, read_published, write_tables
 from staycast.sources.tables import SPLITS, read_table, stack
-from staycast.telecom import CHURN, CUSTOMER_SCHEMA
+from staycast.spec import FeatureSpec
+from staycast.telecom import CHURN, CHURN_WITHOUT_ID, record_schema
 
 logger = logging.getLogger(__name__)
 
-_ROW_KEY = ("file_id", "line_no")
+_PLACE = ("file_id", "line_no")
 _SINGLE_MODEL_STAGES = {"tree": "DT", "forest": "RF", "training": "NB"}
 
 
 class Study:
     """One study, kept in the folder ``results``.
 
-    ``lines`` holds the CSV files, as numbered lines or as read by ``csv_files.read_text``.
+    ``lines`` holds the CSV files, as numbered lines or as read by ``csv_files.read_text``. With
+    the spec ``CHURN_WITHOUT_ID`` they need no customer id, and equal records share a fold.
     """
 
-    def __init__(self, lines: DataFrame, results: str) -> None:
+    def __init__(self, lines: DataFrame, results: str, spec: FeatureSpec = CHURN) -> None:
         self._spark = lines.sparkSession
         self._lines = lines
         self._results = results
+        self._spec = spec
+        self._validation = Validation(key=spec.keys or spec.features)
 
     def run(self) -> DataFrame:
         """Run the stages that are not complete yet, and return the summary."""
@@ -81,6 +88,11 @@ class Study:
         self._run_stage("summary", self._summarise)
         return self.table("summary", "outcomes")
 
+    def scores(self) -> DataFrame:
+        """After ``run``: every usable record of any split, scored by each saved model."""
+        self._run_stage("scores", self._score)
+        return self.table("scores", "scores")
+
     def table(self, stage: str, name: str) -> DataFrame:
         """A table of a complete stage."""
         return read_published(self._spark, f"{self._results}/{stage}", name)
@@ -95,61 +107,79 @@ class Study:
         logger.info("stage %s is complete", stage)
 
     def _fingerprint(self) -> str:
-        return hashlib.sha256("\n".join(sorted(self._lines.inputFiles())).encode()).hexdigest()
+        described = files.describe(self._spark, sorted(self._lines.inputFiles()))
+        return hashlib.sha256(repr((described, self._spec)).encode()).hexdigest()
 
     def _require_same_files(self) -> None:
         loaded = Versions(self._spark, f"{self._results}/load").latest()
         if files.read_text(self._spark, f"{loaded}/input_files.sha256") != self._fingerprint():
-            raise ValueError(f"{self._results} holds a study of other files; use a new folder")
+            raise ValueError(
+                f"{self._results} holds a study of other files, or of files that have changed "
+                "since; use a new folder"
+            )
 
     def _examples(self, split: str) -> DataFrame:
-        return to_examples(self.table("prepare", split), CHURN)
+        return to_examples(self.table("prepare", split).drop(*_PLACE), self._spec)
 
     def _accepted(self) -> dict[str, DataFrame]:
         loaded = Intake(self.table("load", "customers"))
         return {split: loaded.accepted_in(split).drop("split_name") for split in SPLITS}
 
     def _load(self, folder: str) -> None:
-        validated = validate_records(number_lines(self._lines), CUSTOMER_SCHEMA, CHURN.key)
+        fingerprint, schema = self._fingerprint(), record_schema(self._spec)
+        validated = validate_records(number_lines(self._lines), schema, self._spec.key)
         if Intake.write(validated, f"{folder}/customers").accepted_in("train").isEmpty():
             raise ValueError(f"no training record was accepted; see the quarantine in {folder}")
-        files.write_text(self._spark, f"{folder}/input_files.sha256", self._fingerprint())
+        files.write_text(self._spark, f"{folder}/input_files.sha256", fingerprint)
 
     def _prepare(self, folder: str) -> None:
-        prepared = {split: prepare(df, CHURN) for split, df in self._accepted().items()}
+        prepared = {split: prepare(df, self._spec) for split, df in self._accepted().items()}
         write_tables(self._spark, folder, prepared)
 
     def _profile(self, folder: str) -> None:
         accepted = self._accepted()
-        columns = {s: describe(df.drop(*_ROW_KEY), [CHURN.key]) for s, df in accepted.items()}
+        columns = {s: describe(df.drop(*_PLACE), self._spec.keys) for s, df in accepted.items()}
         write_tables(self._spark, folder, {"columns": stack(columns, "split_name")})
-        write_pair_plot(accepted["train"], _ROW_KEY, folder)
+        write_pair_plot(accepted["train"], folder)
 
     def _tree(self, folder: str) -> None:
-        report = experiments.tree_baseline(self._examples("train"), CHURN, _ROW_KEY)
+        report = experiments.tree_baseline(self._examples("train"), self._spec)
         write_tables(self._spark, folder, report)
 
     def _forest(self, folder: str) -> None:
-        report = experiments.forest_baseline(self._examples("train"), _ROW_KEY)
+        report = experiments.forest_baseline(self._examples("train"))
         write_tables(self._spark, folder, report)
 
     def _training(self, folder: str) -> None:
-        report = experiments.bayes_on_own_rows(self._examples("train"), CHURN, _ROW_KEY)
+        report = experiments.bayes_on_own_rows(self._examples("train"), self._spec)
         write_tables(self._spark, folder, report)
 
     def _compare_all(self, folder: str) -> None:
-        comparison = compare_standard(self._examples("train"), self._examples("test"))
+        train, test = map(self._examples, SPLITS)
+        comparison = compare_standard(train, test, self._validation)
         write_tables(self._spark, folder, _comparison_report(comparison))
 
     def _compare_balanced(self, folder: str) -> None:
         # The models refitted on the balanced rows are the hold-out models, so they serve for both.
-        test = self._examples("test")
-        comparison = compare_standard(undersample(self._examples("train"), _ROW_KEY), test)
+        train, test = map(self._examples, SPLITS)
+        comparison = compare_standard(experiments.balanced_rows(train), test, self._validation)
+        scorers = {name: Scorer(self._spec, model) for name, model in comparison.models.items()}
+        save_all(self._spark, scorers, f"{self._results}/models")
         report = _comparison_report(comparison)
         report["holdout_accuracy"] = experiments.accuracy_table(report["metrics"])
         report["holdout_roc"] = experiments.roc_table(comparison.models, test)
         write_tables(self._spark, folder, report)
 
+    def _score(self, folder: str) -> None:
+        models = {
+            name: Scorer.load(self._spark, f"{self._results}/models/{name}").model
+            for name in classifiers.standard_candidates(self._spec)
+        }
+        records = prepare(Intake(self.table("load", "customers")).accepted(), self._spec)
+        scored = classifiers.score_all(models, to_examples(records, self._spec), ORIGIN)
+        scores = scored.select("model_name", *ORIGIN, "label", "score", "prediction")
+        write_tables(self._spark, folder, {"scores": scores})
+
     def _summarise(self, folder: str) -> None:
         by_stage = {
             stage: self.table(stage, "metrics").withColumn("model_name", F.lit(model))
@@ -184,3 +214,11 @@ def churn_study(spark: SparkSession, data_dir: str, output: str | None = None) -
     """Run the whole study on the CSV files, and summarise every stage's outcomes."""
     lines = read_table(spark, data_dir, "export_lines")
     return Study(lines, output_folder(spark, output, "churn_study")).run()
+
+
+def study_without_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the whole study on files that need no customer id, and score records by file and line."""
+    lines = read_table(spark, data_dir, "export_lines")
+    study = Study(lines, output_folder(spark, output, "study_without_ids"), CHURN_WITHOUT_ID)
+    study.run()
+    return study.scores()

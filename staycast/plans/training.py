@@ -1,22 +1,22 @@
 """Fitting single models, explaining them and scoring customers with them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staycast.models import classifiers, experiments, explain
 from staycast.models.bayes import PARAMETER_SCHEMA, NaiveBayes
-from staycast.models.passes import held
-from staycast.models.scorer import Scorer
+from staycast.models.scorer import Scorer, save_all
 from staycast.operators.features import first_unusable
 from staycast.operators.records import validate_records
-from staycast.operators.sampling import with_class_weight
-from staycast.plans.inputs import ROW_KEY, examples, training_table
-from staycast.session import output_folder, small_table
+from staycast.plans.inputs import examples, training_table
+from staycast.session import output_folder, run_together, small_table
 from staycast.sources.intake import Intake
 from staycast.sources.store import Versions, publish, write_table
-from staycast.sources.tables import read_table
-from staycast.telecom import CHURN, CUSTOMER_SCHEMA
+from staycast.sources.tables import read_table, stack
+from staycast.telecom import CHURN, record_schema
 
 
 def decision_tree_baseline(
@@ -26,7 +26,7 @@ def decision_tree_baseline(
 
     Stores the tree's rules, the confusion matrix and the metrics, and returns the metrics.
     """
-    report = experiments.tree_baseline(examples(spark, data_dir), CHURN, ROW_KEY)
+    report = experiments.tree_baseline(examples(spark, data_dir), CHURN)
     return publish(spark, output_folder(spark, output, "decision_tree_baseline"), report)["metrics"]
 
 
@@ -37,14 +37,14 @@ def balanced_forest_baseline(
 
     Stores the class counts, the confusion matrix and the metrics, and returns the metrics.
     """
-    report = experiments.forest_baseline(examples(spark, data_dir), ROW_KEY)
+    report = experiments.forest_baseline(examples(spark, data_dir))
     root = output_folder(spark, output, "balanced_forest_baseline")
     return publish(spark, root, report)["metrics"]
 
 
 def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how well Naive Bayes fits the balanced rows that it was trained on."""
-    return experiments.bayes_on_own_rows(examples(spark, data_dir), CHURN, ROW_KEY)["metrics"]
+    return experiments.bayes_on_own_rows(examples(spark, data_dir), CHURN)["metrics"]
 
 
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +56,7 @@ def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by how much the random forest and the boosted trees rely on them."""
     ensembles = {"RF": classifiers.random_forest(), "GBT": classifiers.boosted_trees()}
-    with held(examples(spark, data_dir).select("label", "features")) as train:
-        models = classifiers.fit_all(ensembles, train)
+    models = classifiers.fit_all(ensembles, examples(spark, data_dir))
     return explain.importance_table(spark, models, CHURN.features)
 
 
@@ -97,19 +96,39 @@ def boosted_trees_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_svm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the test customers' margins under a linear SVM in which both classes weigh the same."""
-    model = classifiers.fit(classifiers.linear_svm(), with_class_weight(examples(spark, data_dir)))
-    scored = classifiers.score_margin(model, examples(spark, data_dir, "test"), CHURN.features)
+    model = classifiers.fit(classifiers.LinearSvm(), examples(spark, data_dir))
+    scored = model.transform(examples(spark, data_dir, "test"))
     return scored.select(CHURN.key, "label", "margin", "prediction")
 
 
+def balanced_model_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Save the three final models, fitted on balanced rows, and score the test customers with them.
+
+    Each is stored with its preparation and indexes in a subfolder of its name, and loaded again.
+    """
+    root = output_folder(spark, output, "balanced_model_scores")
+    candidates = classifiers.standard_candidates(CHURN)
+    save_all(spark, Scorer.fit_balanced(candidates, training_table(spark, data_dir), CHURN), root)
+    loads = {name: partial(Scorer.load, spark, f"{root}/{name}") for name in candidates}
+    test = read_table(spark, data_dir, "subscribers_test")
+    scores = {
+        name: scorer.score(test).select(CHURN.key, "label", "score", "prediction")
+        for name, scorer in run_together(spark, loads).items()
+    }
+    return stack(scores, "model_name")
+
+
 def score_lines(scorer: Scorer, lines: DataFrame, output: str) -> DataFrame:
     """Score numbered CSV lines, labelled or not, as the next version of ``output``.
 
     The version holds ``scores`` and the validated ``records``. Besides unsound records, their
-    quarantine takes those with a missing or negative feature, as ``unusable_feature``.
+    quarantine takes those with a missing or negative feature, as ``unusable_feature``. If the
+    scorer's spec has no key, the files need no customer id.
     """
     spec = scorer.spec
-    unlabelled = StructType([field for field in CUSTOMER_SCHEMA if field.name != spec.label])
+    unlabelled = StructType([field for field in record_schema(spec) if field.name != spec.label])
     unusable = F.when(F.col("reason").isNull(), first_unusable(spec))
     validated = validate_records(lines, unlabelled, spec.key).withColumns(
         {
@@ -119,7 +138,7 @@ def score_lines(scorer: Scorer, lines: DataFrame, output: str) -> DataFrame:
     )
     with Versions(lines.sparkSession, output).new() as folder:
         scored = scorer.score(Intake.write(validated, f"{folder}/records").accepted())
-        scores = scored.select("file_id", "line_no", spec.key, "score", "prediction")
+        scores = scored.select("file_id", "line_no", *spec.keys, "score", "prediction")
         return write_table(scores, f"{folder}/scores")
 
 

@@ -11,7 +11,6 @@ from staycast.sources import files
 from staycast.telecom import TABLE_SCHEMAS
 
 SPLITS = ("train", "test")
-ROW_ID = "row_id"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,14 +30,6 @@ def read_subscribers(
     return {s: read_table(spark, data_dir, f"subscribers_{s}") for s in SPLITS}
 
 
-def with_row_id(table: DataFrame) -> DataFrame:
-    """Add ``row_id`` to a Parquet scan, from each row's file name and place in that file.
-
-    It tells exact repeats apart without a shuffle, and stays the same however the scan is split.
-    """
-    return table.withColumn(ROW_ID, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

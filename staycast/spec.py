@@ -31,3 +31,8 @@ class FeatureSpec:
     def measurements(self) -> tuple[str, ...]:
         """The features that arrive as numbers."""
         return tuple(name for name in self.features if name not in self.flags)
+
+    @property
+    def keys(self) -> tuple[str, ...]:
+        """The key, if there is one."""
+        return (self.key,) if self.key else ()

@@ -1,5 +1,7 @@
 """The telecom operator's tables and the part that each customer column plays."""
 
+from dataclasses import replace
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -88,6 +90,14 @@ CHURN = FeatureSpec(
     dropped=_DROPPED,
 )
 
+# For files whose records need carry no customer id. If they do, it is just an extra column.
+CHURN_WITHOUT_ID = replace(CHURN, key=None)
+
 # What makes one change, or one logged score, later than another.
 UPDATE_ORDER = ("changed_at", "update_id")
 SCORE_ORDER = ("scored_at", "score_id")
+
+
+def record_schema(spec: FeatureSpec) -> StructType:
+    """The columns that a CSV record must have: a customer's, without the id if there is no key."""
+    return StructType([field for field in CUSTOMER_SCHEMA if spec.key or field.name != CHURN.key])

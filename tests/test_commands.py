@@ -51,6 +51,7 @@ def test_a_stopped_study_resumes_without_redoing_stages(spark, folders, tmp_path
     cli.main(command)
     cli.main(command)
     stages = {stage.name: list(stage.glob("version=*")) for stage in results.iterdir()}
+    assert stages.pop("models") == [] and len(list(results.glob("models/*/version=*"))) == 3
     assert all(len(versions) == 1 for versions in stages.values())
     reports = {"confusion_matrix", "metrics"}
     assert {name: {t.name for t in v.iterdir() if t.is_dir()} for name, (v,) in stages.items()} == {
@@ -63,6 +64,7 @@ def test_a_stopped_study_resumes_without_redoing_stages(spark, folders, tmp_path
         "all": reports | {"comparison"},
         "balanced": reports | {"comparison", "holdout_roc", "holdout_accuracy"},
         "summary": {"outcomes"},
+        "scores": {"scores"},
     }
 
     summary = read_published(spark, f"{results}/summary", "outcomes").collect()
@@ -76,6 +78,51 @@ def test_a_stopped_study_resumes_without_redoing_stages(spark, folders, tmp_path
         cli.main(command)
 
 
+def test_a_file_replaced_in_place_stops_the_resume(folders, tmp_path, monkeypatch):
+    command = ["study", *folders, "--results", f"{tmp_path}/results"]
+    _write_csv(tmp_path / "train" / "sent again.csv", range(800, 850))
+    monkeypatch.setattr(study.Study, "_prepare", lambda *args: 1 / 0)
+    for _ in range(2):
+        with pytest.raises(ZeroDivisionError):
+            cli.main(command)
+    _write_csv(tmp_path / "train" / "sent again.csv", range(800, 810))
+    with pytest.raises(ValueError, match="files that have changed"):
+        cli.main(command)
+
+
+@pytest.mark.slow
+def test_study_and_score_files_without_customer_ids(spark, folders, tmp_path):
+    for path in tmp_path.glob("*/*.csv"):
+        path.write_text("\n".join(line.partition(",")[2] for line in path.read_text().split("\n")))
+    results, output = f"{tmp_path}/results", f"{tmp_path}/out"
+    cli.main(["study", *folders, "--results", results, "--no-id"])
+    summary = read_published(spark, f"{results}/summary", "outcomes").collect()
+    assert [(row.train_rows, row.test_rows) for row in summary] == [(600, 150)] * 12
+
+    model = ["--model", f"{results}/models/GBT"]
+    cli.main(["score", *model, "--files", f"{tmp_path}/test", "--output", output, "--no-id"])
+    scored = read_published(spark, output, "scores")
+    in_study = read_published(spark, f"{results}/scores", "scores")
+    assert in_study.count() == 3 * 750
+    in_study = in_study.where("model_name = 'GBT' and split_name = 'test'").select(*scored.columns)
+    assert sorted(scored.collect()) == sorted(in_study.collect())
+
+
+@pytest.mark.parametrize(
+    ("command", "train", "test"),
+    [
+        ("load", ["train"], ["train/a.csv"]),
+        ("load", ["*/a.csv"], ["test"]),
+        ("load", ["train", "train/b.csv"], ["test"]),
+        ("watch", ["train"], ["test/../train"]),
+    ],
+)
+def test_a_file_named_twice_is_refused(folders, tmp_path, command, train, test):
+    train, test = ([f"{tmp_path}/{path}" for path in paths] for paths in (train, test))
+    with pytest.raises(ValueError, match="named more than once"):
+        cli.main([command, "--train", *train, "--test", *test, "--output", f"{tmp_path}/out"])
+
+
 @pytest.mark.slow
 def test_the_study_finds_churners(spark, telecom_dir):
     summary = {(r.stage, r.model_name): r for r in study.churn_study(spark, telecom_dir).collect()}
@@ -117,9 +164,10 @@ def test_watch_loads_only_new_files(folders, tmp_path, capsys):
     assert "|test|accepted|NULL|175|" in printed
 
 
-def test_train_then_score_twice(spark, tiny_dir, tmp_path):
+@pytest.mark.parametrize("options", [[], ["--balanced"]])
+def test_train_then_score_twice(spark, tiny_dir, tmp_path, options):
     model, output = f"{tmp_path}/model", f"{tmp_path}/out"
-    cli.main(["train", "--data", tiny_dir, "--classifier", "RF", "--model", model])
+    cli.main(["train", "--data", tiny_dir, "--classifier", "RF", "--model", model, *options])
     new = _write_csv(tmp_path / "new.csv", range(40))
     for _ in range(2):
         cli.main(["score", "--model", model, "--files", new, "--output", output])

@@ -48,6 +48,7 @@ SQL_OF_JOB = {
     exploration.train_test_drift: exploration_sql.DRIFT,
     preparation.prepare_tables: preparation_sql.PREPARED_TABLES,
     preparation.vectorize_tables: preparation_sql.VECTORS,
+    preparation.enrich_with_behaviour: preparation_sql.CUSTOMERS_WITH_BEHAVIOUR,
     preparation.labeled_points: preparation_sql.LABELLED_POINTS,
     preparation.index_strings: preparation_sql.FREQUENCY_INDEX,
     preparation.feature_catalog: preparation_sql.FEATURE_CATALOG,
@@ -71,6 +72,7 @@ SQL_OF_JOB = {
     campaigns.majority_vote: campaigns_sql.MAJORITY_VOTES,
     campaigns.model_agreement: campaigns_sql.MODEL_AGREEMENT,
     campaigns.retention_list: campaigns_sql.RETENTION_LIST,
+    campaigns.campaign_triggers: campaigns_sql.CHURN_SPELLS,
     live.stream_load_files: live_sql.PREPARED_RECORDS,
     live.stream_current_risk: live_sql.CURRENT_RISK,
     live.stream_daily_metrics: live_sql.DAILY_METRICS,

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 
 from staycast.operators import sampling
 from staycast.plans import exploration, preparation
-from staycast.plans.inputs import ROW_KEY, training_table
+from staycast.plans.inputs import training_table
 from staycast.sources.store import read_published
-from staycast.sources.tables import with_row_id
 from tests import tables
 
 
@@ -104,7 +103,8 @@ def test_split_keeps_customers_whole(spark, telecom_dir):
 
 def test_row_ids_draw_exact_repeats_one_by_one(spark, tmp_path):
     data_dir = tables.write_tables(tmp_path, {"subscribers_train": [tables.customer(1)] * 6000}, 3)
-    drawn = sampling.draw_sample(with_row_id(training_table(spark, data_dir)), ROW_KEY)
+    numbered = sampling.with_row_id(training_table(spark, data_dir))
+    drawn = sampling.draw_sample(numbered, [sampling.ROW_ID])
     assert _near(drawn.count(), 6000, 0.1)
 
 

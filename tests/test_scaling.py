@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from staycast.models.bayes import NaiveBayes
 from staycast.models.classifiers import decision_tree
-from staycast.models.passes import held
 from staycast.models.selection import Validation, compare
 from staycast.operators import ordering
 from staycast.operators.lookup import lookup_join, measure_bytes
 from staycast.operators.records import validate_records
 from staycast.plans import campaigns, evaluation, ingestion, preparation, ranking, training
 from staycast.plans.inputs import examples
-from staycast.session import shuffle_width
 from staycast.sources import intake
 from staycast.sources.tables import read_table
 from staycast.telecom import CHURN, CUSTOMER_SCHEMA
@@ -119,13 +117,6 @@ def test_running_totals_equal_a_plain_window(skewed, no_automatic_broadcast, by_
     assert sorted(found.collect()) == sorted(expected.collect())
 
 
-def test_large_training_sets_are_coalesced_cached_and_released(spark):
-    with held(spark.range(1000, numPartitions=8 * shuffle_width(spark))) as rows:
-        assert rows.is_cached and rows.count() == 1000
-        assert rows.rdd.getNumPartitions() == 4 * shuffle_width(spark)
-    assert not rows.is_cached
-
-
 def test_models_are_compared_alike_on_many_partitions(spark, tiny_dir):
     train, test = examples(spark, tiny_dir), examples(spark, tiny_dir, "test")
     candidates = {"NB": NaiveBayes(CHURN.features), "DT": decision_tree()}

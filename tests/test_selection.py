@@ -8,10 +8,12 @@ from staycast.models import experiments
 from staycast.models.bayes import NaiveBayes
 from staycast.models.scorer import Scorer
 from staycast.models.selection import Validation, compare, search_grid
+from staycast.models.stacking import Stack
+from staycast.operators.sampling import with_row_id
 from staycast.plans import selection
 from staycast.plans.inputs import examples
 from tests.brute_force import FEATURES, bayes_log_probabilities, usable_rows
-from tests.compare import weighted_f1
+from tests.compare import pair_auc, weighted_f1
 
 
 @dataclass
@@ -36,7 +38,7 @@ def _bayes_fold_f1(spark, data_dir, smoothing=1):
 
 
 def test_candidates_share_folds_and_never_see_test_rows(spark, tiny_dir):
-    train, test = examples(spark, tiny_dir), examples(spark, tiny_dir, "test")
+    train, test = with_row_id(examples(spark, tiny_dir)), examples(spark, tiny_dir, "test")
     first, second = RecordingBayes(), RecordingBayes()
     compare({"first": first, "second": second}, train, test, Validation(["customer_id"], folds=3))
 
@@ -50,8 +52,8 @@ def test_candidates_share_folds_and_never_see_test_rows(spark, tiny_dir):
 
 def test_the_smallest_of_equal_settings_wins(spark, tiny_dir):
     grid = {"NB": {setting: NaiveBayes(FEATURES) for setting in (7, 3, 5)}}
-    table, _ = search_grid(grid, examples(spark, tiny_dir), Validation(["customer_id"], folds=2))
-    assert [row.setting for row in table.collect() if row.is_best] == [3]
+    tuning = search_grid(grid, examples(spark, tiny_dir), Validation(["customer_id"], folds=2))
+    assert [row.setting for row in tuning.table(spark).collect() if row.is_best] == [3]
 
 
 @pytest.mark.slow
@@ -104,6 +106,59 @@ def test_grid_search_saves_the_best_of_each_model(spark, tiny_dir, tmp_path):
         assert setting == rows.setting[rows.cv_f1.idxmax()]
 
 
+@pytest.mark.slow
+def test_tuned_comparison_refits_each_winner(spark, telecom_dir):
+    rows = {row.model_name: row for row in selection.tuned_comparison(spark, telecom_dir).collect()}
+    for name, settings in {"NB": [1, 100], "RF": [2, 5, 8], "GBT": [2, 5]}.items():
+        assert len(rows[name].grid_f1) == len(settings)
+        assert rows[name].setting == settings[np.argmax(rows[name].grid_f1)]
+        assert name == "NB" or rows[name].f1_test > 0.89
+
+    train, test = (usable_rows(telecom_dir, f"subscribers_{split}") for split in ("train", "test"))
+    bayes, by_hand = rows["NB"], [np.mean(_bayes_fold_f1(spark, telecom_dir, s)) for s in (1, 100)]
+    assert bayes.grid_f1 == pytest.approx(by_hand, rel=1e-12)
+    assert (bayes.train_rows, bayes.test_rows) == (len(train), len(test))
+    assert bayes.f1_test == round(_bayes_f1(train, test, bayes.setting), 3)
+
+
+def test_one_pass_fits_every_bayes_fold_and_setting(spark, tiny_dir, monkeypatch):
+    passes, totals = [], NaiveBayes.totals
+    monkeypatch.setattr(NaiveBayes, "totals", lambda *args: passes.append(1) or totals(*args))
+    candidates = {"light": NaiveBayes(FEATURES), "heavy": NaiveBayes(FEATURES, 100)}
+    rows = examples(spark, tiny_dir)
+    table = compare(candidates, rows, rows, Validation(["customer_id"], seed=7), places=1).table()
+    assert len(passes) == 1 and all(row.f1_test == round(row.f1_train, 1) for row in table.collect())
+
+
+def test_a_stack_is_combined_from_held_out_outputs(spark, tiny_dir):
+    train, member = with_row_id(examples(spark, tiny_dir)), RecordingBayes()
+    validation = Validation(["customer_id"], folds=2)
+    stack = Stack.fit({"only": member}, train, validation)
+    rows = validation.with_fold(train).drop("features").toPandas()
+    folds = [rows[rows.fold == fold] for fold in (0, 1)]
+    assert set(member.fitted_on) == {frozenset(part.row_id) for part in (*folds, rows)}
+
+    # At the regression's optimum, its errors are uncorrelated with its inputs.
+    outputs = np.exp(np.r_[*(bayes_log_probabilities(*pair)[:, 1] for pair in (folds[::-1], folds))])
+    chance = 1 / (1 + np.exp(-stack.intercept - stack.weights["only"] * outputs))
+    errors = chance - np.r_[folds[0].label, folds[1].label]
+    assert [errors.mean(), (errors * outputs).mean()] == pytest.approx([0, 0], abs=1e-5)
+
+
+@pytest.mark.slow
+def test_the_stack_is_as_good_as_its_best_members(spark, telecom_dir):
+    scores = selection.stacked_ensemble_scores(spark, telecom_dir).toPandas()
+    assert len(scores) == len(usable_rows(telecom_dir, "subscribers_test"))
+    floors = {"nb_score": 0.6, "rf_score": 0.85, "gbt_score": 0.85, "svm_margin": 0.78, "score": 0.85}
+    assert all(pair_auc(scores.label, scores[name]) > floor for name, floor in floors.items())
+
+    def loss(name):
+        return -np.log(np.where(scores.label == 1, scores[name], 1 - scores[name])).mean()
+
+    assert loss("score") <= min(loss("rf_score"), loss("gbt_score")) + 0.01
+    assert (scores.prediction == (scores.score > 0.5)).all()
+
+
 def test_holdout_accuracy(spark, telecom_dir):
     rows = {row.model_name: row for row in selection.holdout_accuracy(spark, telecom_dir).collect()}
     labels = usable_rows(telecom_dir, "subscribers_test").label

@@ -7,10 +7,13 @@ import pytest
 
 from staycast.models import classifiers
 from staycast.models.scorer import Scorer
+from staycast.operators.features import VectorIndex
 from staycast.plans import ingestion, training
 from staycast.plans.inputs import examples
 from staycast.sources.intake import Intake
 from staycast.sources.store import read_published
+from staycast.sources.tables import read_table
+from staycast.telecom import CHURN
 from tests import tables
 from tests.brute_force import FEATURES, best_gini_gain, gini_gain, read_pandas, usable_rows
 from tests.compare import pair_auc
@@ -174,3 +177,29 @@ def test_files_are_scored_or_set_aside(spark, telecom_dir, tmp_path):
     known = scores.merge(labelled.dropna(subset="churn"), on=["file_id", "line_no"])
     assert pair_auc(known.churn.astype(int), known.score) > 0.85
     assert Scorer.load(spark, f"{tmp_path}/model").model.getNumTrees == 20
+
+
+def test_balanced_models_are_saved_with_their_indexes(spark, telecom_dir, tmp_path):
+    by_model = training.balanced_model_scores(spark, telecom_dir, str(tmp_path)).toPandas()
+    for name, floor in {"NB": 0.6, "RF": 0.85, "GBT": 0.85}.items():
+        scores = by_model[by_model.model_name == name]
+        _assert_one_row_per_test_row(scores, telecom_dir)
+        assert pair_auc(scores.label, scores.score) > floor
+        assert scores.score[scores.label == 0].mean() > 0.13
+        categories = Scorer.load(spark, f"{tmp_path}/{name}").index.categories
+        assert categories == {"international_plan": [0, 1], "voice_mail_plan": [0, 1]}
+
+
+def test_scores_refer_to_churn_even_if_its_index_is_zero(spark, tmp_path):
+    rows = [tables.customer(n, total_intl_calls=9 if n % 3 else 4, churn=n % 3 > 0) for n in range(30)]
+    new = [tables.customer(calls, total_intl_calls=calls) for calls in (4, 9, 50)]
+    data_dir = tables.write_tables(tmp_path, {"subscribers_train": rows, "subscribers_test": new})
+    index = VectorIndex.fit(examples(spark, data_dir), FEATURES)
+    indexed = index.index_label(index.index_features(examples(spark, data_dir)))
+    slots = indexed.schema["features"].metadata["ml_attr"]["attrs"]["nominal"]
+    assert {"idx": 11, "name": "total_intl_calls", "vals": ["4.0", "9.0", "unseen"]} in slots
+    assert indexed.where("label = 0").count() == 20
+
+    scorer = Scorer(CHURN, classifiers.fit(classifiers.decision_tree(), indexed), index)
+    stayer, leaver, _ = sorted(scorer.score(read_table(spark, data_dir, "subscribers_test")).collect())
+    assert (stayer.score, stayer.prediction, leaver.score, leaver.prediction) == (0, 0, 1, 1)
