@@ -108,16 +108,20 @@ def token_pieces(
     A null or empty text is the one token ``end_id``. Repeated rows and rows with a null key are all
     encoded. Other columns are ignored, and an empty table gives no rows.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    # A worker keeps a broadcast between tasks, and with it the encoder and the words it knows.
+    per_worker = docs.sparkSession.sparkContext.broadcast(
+        {"definition": Path(tokenizer_file).read_text("utf-8")}
+    )
     texts = docs.select(key, text)
     schema = StructType([texts.schema[0], *StructType.fromDDL(_PIECE)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or (_WordEncoder if by_word else _TextEncoder)(definition.value)
+            kept = per_worker.value
+            if "encoder" not in kept:
+                kept["encoder"] = (_WordEncoder if by_word else _TextEncoder)(kept["definition"])
             for block in text_blocks(batch[1], _TEXT_BYTES_AT_ONCE):
-                ids, sizes = encoder.encode(batch[1][block])
+                ids, sizes = kept["encoder"].encode(batch[1][block])
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 counts = sizes // max_tokens + 1
                 owners, piece = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)
