@@ -30,7 +30,7 @@ def _triples(length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _norms(symbols: np.ndarray) -> np.ndarray:
-    """The root of each word's raw kernel with itself: over equal symbols, those before and after."""
+    """The root of each word's raw kernel with itself, summed over the matches of middle symbols."""
     length, skipped = len(symbols), np.subtract.outer(*[np.arange(len(symbols))] * 2) - 1
     damping = np.tril(DECAY ** np.maximum(skipped, 0), -1).astype(np.float32)
     equal = (symbols[:, None] == symbols).astype(np.float32)
@@ -93,14 +93,16 @@ class WordMachine(NamedTuple):
     bias: float
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
-        """The decision value of each word: about 1 or more for positives, -1 or less for negatives."""
+        """Each word's decision value: about 1 or more for positives, -1 or less for negatives."""
         margins = np.full(len(words), self.bias, np.float32)
         for rows, codes, weights, norms in _subsequences(words):
             margins[rows] += weights @ self.weights.take(codes) / norms
         return margins
 
 
-def _minimise_squared_hinge(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+def _minimise_squared_hinge(
+    features: np.ndarray, signs: np.ndarray, costs: np.ndarray
+) -> np.ndarray:
     """Newton's method with step halving, on the primal problem of a linear machine."""
 
     def objective(weights: np.ndarray) -> float:

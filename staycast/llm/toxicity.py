@@ -28,8 +28,9 @@ _TEXT_BYTES_AT_ONCE = 8 << 20
 _LONGEST_WORD = 20
 _FEWEST_SPACED_LETTERS = 4
 _STEM_LETTERS = 5
-_WITNESSES_PER_TEXT = 3
-_LEAST_PRECISION = 0.75
+_WITNESSES_PER_TEXT = 6
+# How far from chance towards certainty a form must predict the toxic label.
+_LEAST_LIFT = 0.75
 _MOST_CLEAN_WORDS = 200_000
 _MINING_PASSES = 4
 _COST = 10.0
@@ -58,19 +59,21 @@ def _readings(tokens: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         for at in range(0, len(word) - step, step)
     ]
     short = (lengths > 0) & (lengths <= _LONGEST_WORD)
-    coded = pa.concat_arrays([words.filter(short), pa.array(windows, words.type)]).dictionary_encode()
+    readable = pa.concat_arrays([words.filter(short), pa.array(windows, words.type)])
+    coded = readable.dictionary_encode()
     sources = np.r_[sources[short], np.repeat(sources[long], (lengths[long] - 1) // step)]
     return coded.dictionary, sources, coded.indices.to_numpy()
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct tokens, and pairs of a text and a token. Spaced-out letters also count as one."""
+    """The distinct tokens, and pairs of a text and a token. Spaced-out letters also form one."""
     tokens, indices, counts = split_words(texts)
     owners = np.repeat(np.arange(len(texts), dtype=np.int32), counts)
     is_letter = pc.match_substring_regex(tokens, r"^\PL*\pL\PL*$").to_numpy(zero_copy_only=False)
     letters = np.flatnonzero(is_letter[indices])
     starts, lengths = runs(letters - np.arange(len(letters)) + owners[letters])
-    starts, lengths = (part[lengths >= _FEWEST_SPACED_LETTERS] for part in (letters[starts], lengths))
+    enough = lengths >= _FEWEST_SPACED_LETTERS
+    starts, lengths = letters[starts[enough]], lengths[enough]
     spaced = tokens.take(indices[ranges(starts, lengths)])
     spelled = pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)], spaced)
     joined = pc.binary_join(spelled, pa.scalar("", tokens.type))
@@ -110,32 +113,42 @@ def _top_margins(machine: WordMachine, texts: pa.Array) -> np.ndarray:
     return np.minimum(top.T, 1).astype(np.float64).round(4)
 
 
-def _witnesses(words: DataFrame, toxic_share: float, limit: int) -> list[tuple[str, int]]:
+def _telling_forms(forms: DataFrame) -> DataFrame:
+    """The words and stems that go with the toxic label, in more than one text.
+
+    Their ``evidence`` is a log-likelihood ratio against chance. It must exceed what the luckiest of
+    so many forms would reach by chance.
+    """
+    toxic, uses = F.col("toxic"), F.col("uses")
+    toxic_text = F.when(toxic == 1, F.col("text"))
+    counted = forms.groupBy("form").agg(
+        F.sum(toxic).alias("toxic"),
+        F.count("*").alias("uses"),
+        (F.min(toxic_text) < F.max(toxic_text)).alias("recurs"),
+    )
+    counts = checkpointed(counted.where(uses > 2))
+    tried, chance = counts.agg(F.count("*"), F.sum(toxic) / F.sum(uses)).first()
+    precision, chance = toxic / uses, F.lit(chance).cast("double")
+    against = F.zeroifnull((uses - toxic) * F.log(F.try_divide(1 - precision, 1 - chance)))
+    evidence = toxic * F.log(F.try_divide(precision, chance)) + against
+    return (
+        counts.where(F.col("recurs") & (precision >= chance + _LEAST_LIFT * (1 - chance)))
+        .select("form", evidence.alias("evidence"))
+        .where(F.col("evidence") > math.log1p(tried))
+    )
+
+
+def _witnesses(words: DataFrame, limit: int) -> list[tuple[str, int]]:
     """The words that best explain the toxic texts, with the number of texts that name each.
 
-    A word's evidence is the log-likelihood ratio of its own, or its stem's, going with the toxic
-    label. It must exceed what the luckiest of so many words would reach by chance.
+    A word may borrow the evidence of its stem, which lets rare inflections of an insult through.
     """
     word, start = F.col("word"), F.substring("word", 1, _STEM_LETTERS)
     stem = F.when(F.length(word) >= _STEM_LETTERS, F.concat(start, F.lit("-")))
     forms = words.select("*", F.explode(F.array_compact(F.array(word, stem))).alias("form"))
-    toxic, texts = F.col("toxic"), F.col("texts")
-    counts = checkpointed(
-        forms.select("text", "toxic", "form")
-        .distinct()
-        .groupBy("form")
-        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
-        .where(texts > 2)
-    )
-    precision = toxic / texts
-    against = F.coalesce((texts - toxic) * F.log((1 - precision) / (1 - toxic_share)), F.lit(0.0))
-    evidence = toxic * F.log(precision / toxic_share) + against
-    telling = counts.where(precision >= toxic_share + _LEAST_PRECISION * (1 - toxic_share))
-    telling = telling.select("form", evidence.alias("evidence"))
-    telling = telling.where(F.col("evidence") > math.log1p(counts.count()))
     best_first = Window.partitionBy("text").orderBy(F.desc("evidence"), "word")
     named = (
-        lookup_join(forms.where(toxic == 1), telling, "form")
+        lookup_join(forms.where(F.col("toxic") == 1), _telling_forms(forms), "form")
         .groupBy("text", "word")
         .agg(F.max("evidence").alias("evidence"))
         .withColumn("place", F.row_number().over(best_first))
@@ -208,7 +221,7 @@ class ToxicityScorer:
         listed = F.arrow_udf(_distinct_words, "array<string>")("text").alias("words")
         words = checkpointed(texts.select(F.xxhash64("text").alias("text"), "toxic", listed))
         words = words.select("text", "toxic", F.explode("words").alias("word"))
-        witnesses = _witnesses(words, toxic / total, 4 * landmarks)
+        witnesses = _witnesses(words, 4 * landmarks)
         if not witnesses:
             return by_share
         clean = words.where(F.col("toxic") == 0).groupBy("word").count()
