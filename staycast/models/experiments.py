@@ -35,10 +35,11 @@ def _report(model: Classifier, examples: DataFrame, **sizes: int | Column) -> di
 
 
 def balanced_rows(examples: DataFrame, sizes: Mapping[float, int] | None = None) -> DataFrame:
-    """All examples of the smaller class and about as many of the larger, each with a ``row_id``."""
+    """All examples of the smaller class and about as many of the larger, drawn once and stored."""
     sizes = sampling.class_sizes(examples) if sizes is None else sizes
     numbered = sampling.with_row_id(examples.drop("features"))
-    return assemble(sampling.undersample(numbered, [ROW_ID], sizes=sizes), feature_names(examples))
+    drawn = checkpointed(sampling.undersample(numbered, [ROW_ID], sizes=sizes))
+    return assemble(drawn, feature_names(examples))
 
 
 def tree_baseline(examples: DataFrame, spec: FeatureSpec) -> dict[str, DataFrame]:
@@ -75,7 +76,7 @@ def forest_baseline(examples: DataFrame) -> dict[str, DataFrame]:
 def bayes_on_own_rows(examples: DataFrame, spec: FeatureSpec) -> dict[str, DataFrame]:
     """Fit Naive Bayes on balanced rows and measure it on those same rows."""
     sizes = sampling.class_sizes(examples)
-    balanced = checkpointed(balanced_rows(examples, sizes).select("label", *spec.features))
+    balanced = balanced_rows(examples, sizes)
     model = NaiveBayes(spec.features).fit(balanced)
     smallest = min(sizes.values(), default=0)
     return _report(model, balanced, minority_rows=smallest, balanced_rows=sum(model.class_rows))

@@ -15,7 +15,7 @@ from staycast.models.bayes import BayesModel
 from staycast.models.classifiers import Classifier, Estimator
 from staycast.models.experiments import balanced_rows
 from staycast.operators.features import VectorIndex, prepare, to_examples
-from staycast.session import checkpointed, run_together
+from staycast.session import run_together
 from staycast.sources import files
 from staycast.sources.store import Versions
 from staycast.spec import FeatureSpec
@@ -42,8 +42,7 @@ class Scorer:
         cls, candidates: Mapping[str, Estimator], customers: DataFrame, spec: FeatureSpec
     ) -> dict[str, "Scorer"]:
         """Balance and index the usable rows once, and fit every candidate on those vectors."""
-        usable = to_examples(prepare(customers, spec), spec)
-        balanced = checkpointed(balanced_rows(usable).drop("features"))
+        balanced = balanced_rows(to_examples(prepare(customers, spec), spec))
         index = VectorIndex.fit(balanced, spec.features)
         models = classifiers.fit_all(candidates, index.index_label(index.index_features(balanced)))
         return {name: cls(spec, model, index) for name, model in models.items()}

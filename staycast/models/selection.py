@@ -162,7 +162,8 @@ def compare(
     grids = {name: {0: each} for name, each in candidates.items()} | given_grids
     tuning = _tune(grids, folded, range(validation.folds))
     measure = partial(outcomes_of_all, tuning.models)
-    counts = run_together(spark, {"train": partial(measure, folded), "test": partial(measure, test)})
+    scans = {"train": partial(measure, folded), "test": partial(measure, test)}
+    counts = run_together(spark, scans)
 
     rows = []
     for name, setting in tuning.best.items():

@@ -41,10 +41,11 @@ class Stack:
         outputs = checkpointed(reduce(DataFrame.union, map(held_out, folds)))
         regression = fit_as_laid_out(LogisticRegression(regParam=0.0, family="binomial"), outputs)
         weights = dict(zip(members, regression.coefficients.toArray().tolist(), strict=True))
-        return cls({name: fitted[name, ALL_ROWS] for name in members}, weights, regression.intercept)
+        refitted = {name: fitted[name, ALL_ROWS] for name in members}
+        return cls(refitted, weights, regression.intercept)
 
     def score(self, examples: DataFrame) -> DataFrame:
-        """Add each member's output under its name, the combined ``score`` and its ``prediction``."""
+        """Add each member's output under its name, the combined ``score`` and ``prediction``."""
         score = logistic(linear_form(self.intercept, self.weights))
         scored = with_outputs(self.members, examples).withColumn("score", score)
         return scored.withColumn("prediction", verdict(F.col("score")))

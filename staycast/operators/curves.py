@@ -86,7 +86,8 @@ def roc_curve_with_areas(scored: DataFrame, group: Sequence[str] = ()) -> DataFr
     recalls = F.try_divide("total_tp", positives) + F.try_divide("total_tn", negatives)
     won = F.col("negatives") * (F.col("running_positives") - F.col("positives") / 2)
     totals = _from_the_top(scored, group, _class_counters() | _hit_counters())
-    with_areas = with_group_sum(totals, group, "auc_score", F.try_divide(won, positives * negatives))
+    share_won = F.try_divide(won, positives * negatives)
+    with_areas = with_group_sum(totals, group, "auc_score", share_won)
     with_areas = with_areas.withColumn("auc_hard", recalls / 2).drop("tp")
     return _roc_points(with_areas, group, ["auc_score", "auc_hard"])
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from staycast.functions.encoding import encode_flag, encode_label, indicator
 from staycast.functions.numeric import finite, is_quantity
 from staycast.operators.ordering import running_totals, slice_by_order
-from staycast.operators.sampling import class_sizes
 from staycast.session import small_table
 from staycast.spec import FeatureSpec
 
@@ -96,30 +95,38 @@ def frequency_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def find_categories(
-    df: DataFrame, columns: Sequence[str], max_categories: int = 2
-) -> dict[str, list[float]]:
-    """The sorted values of those columns that have at most ``max_categories`` finite ones.
-
-    Each pass finds the smallest and largest value not seen so far. That is exact, and no task
-    ever holds the distinct values of a continuous column.
-    """
-    values = df.select(*map(finite, columns)).toDF(*columns)
+def _scan_values(
+    df: DataFrame, columns: Sequence[str], max_categories: int, beside: Column
+) -> tuple[dict[str, list[float]], object]:
+    """``find_categories``, and the value of the aggregate ``beside`` from the same passes."""
+    values = df.withColumns({name: finite(name) for name in columns})
     found: dict[str, set[float]] = {name: set() for name in columns}
 
     def unseen(name: str) -> Column | str:
         return F.when(~values[name].isin(*found[name]), values[name]) if found[name] else name
 
-    undecided = list(columns)
+    undecided, result = list(columns), None
     while undecided:
         extremes = [F.array(F.min(value), F.max(value)) for value in map(unseen, undecided)]
-        ends = dict(zip(undecided, values.agg(*extremes).first(), strict=True))
+        result, *ranges = values.agg(beside, *extremes).first()
+        ends = dict(zip(undecided, ranges, strict=True))
         undecided = []
         for name, (low, high) in ends.items():
             found[name] |= {low, high} - {None}
             if low != high and len(found[name]) <= max_categories:
                 undecided.append(name)
-    return {name: sorted(seen) for name, seen in found.items() if len(seen) <= max_categories}
+    return {c: sorted(seen) for c, seen in found.items() if len(seen) <= max_categories}, result
+
+
+def find_categories(
+    df: DataFrame, columns: Sequence[str], max_categories: int = 2
+) -> dict[str, list[float]]:
+    """The sorted values of those columns that have at most ``max_categories`` finite ones.
+
+    Each pass finds the smallest and largest value not seen so far. That is exact, and no task
+    ever holds the distinct values of a continuous column.
+    """
+    return _scan_values(df, columns, max_categories, F.lit(None))[0]
 
 
 def catalog(examples: DataFrame, features: Sequence[str], max_categories: int = 2) -> DataFrame:
@@ -150,9 +157,9 @@ class VectorIndex:
         cls, examples: DataFrame, features: Sequence[str], max_categories: int = 2
     ) -> "VectorIndex":
         """Learn the indexes from ``examples``. Label 0 counts as the frequent one on a tie."""
-        sizes = class_sizes(examples)
-        frequent_label = float(sizes.get(1.0, 0) > sizes.get(0.0, 0))
-        return cls(features, find_categories(examples, features, max_categories), frequent_label)
+        lead_of_1 = F.count_if(F.col("label") == 1) - F.count_if(F.col("label") == 0)
+        categories, lead = _scan_values(examples, features, max_categories, lead_of_1)
+        return cls(features, categories, float(lead > 0))
 
     def transform(self, examples: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """``(*keep, features, label, indexed_features, indexed_label)``, with vectors as arrays.
@@ -184,7 +191,8 @@ class VectorIndex:
     def index_label(self, examples: DataFrame) -> DataFrame:
         """The examples with ``label`` 0 for the frequent label and 1 for the other."""
         indexed = examples.withColumn("label", indicator(F.col("label") != self.frequent_label))
-        return indexed.withMetadata("label", _nominal([self.frequent_label, 1 - self.frequent_label]))
+        labels = [self.frequent_label, 1 - self.frequent_label]
+        return indexed.withMetadata("label", _nominal(labels))
 
     def _indexed(self, name: str) -> Column:
         value = F.col(name).cast("double")

@@ -67,7 +67,8 @@ def enrich_with_behaviour(
     )
     enriched = lookup_join(train, checkpointed(behaviour), CHURN.key, "left")
     tables = {"customers": enriched.fillna(0, ["updates", "plan_changes"])}
-    return publish(spark, output_folder(spark, output, "enrich_with_behaviour"), tables)["customers"]
+    root = output_folder(spark, output, "enrich_with_behaviour")
+    return publish(spark, root, tables)["customers"]
 
 
 def labeled_points(spark: SparkSession, data_dir: str) -> DataFrame:

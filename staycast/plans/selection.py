@@ -55,7 +55,7 @@ def grid_search(
 def tuned_comparison(
     spark: SparkSession, data_dir: str, validation: Validation = FIVE_FOLDS, places: int = 3
 ) -> DataFrame:
-    """Tune every classifier over its own grid, and compare the winners on training and test rows."""
+    """Tune every classifier over its grid, and compare the winners on training and test rows."""
     train, test = examples(spark, data_dir), examples(spark, data_dir, "test")
     return compare(standard_grids(), train, test, validation, places).table().drop("cv_f1")
 
@@ -63,7 +63,7 @@ def tuned_comparison(
 def stacked_ensemble_scores(
     spark: SparkSession, data_dir: str, validation: Validation = FIVE_FOLDS
 ) -> DataFrame:
-    """Learn how to combine four classifiers, and score the test customers with each and with all."""
+    """Learn to combine four classifiers, and score the test customers with each and with all."""
     standard = classifiers.standard_candidates(CHURN)
     members = {f"{name.lower()}_score": estimator for name, estimator in standard.items()}
     members["svm_margin"] = classifiers.LinearSvm()

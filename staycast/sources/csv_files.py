@@ -41,13 +41,13 @@ def read_csv(
     file's header must agree with the schema. Many tasks share each file of ``paths``. Files with
     line breaks in quoted fields cannot be shared, and belong in ``multiline_paths``.
     """
-    groups = [(own, multiline) for own, multiline in ((paths, False), (multiline_paths, True)) if own]
 
     def read(types: StructType | None) -> list[DataFrame]:
         options = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
         return [
             spark.read.csv(own, types, inferSchema=types is None, multiLine=multiline, **options)
-            for own, multiline in groups
+            for own, multiline in ((paths, False), (multiline_paths, True))
+            if own
         ]
 
     return reduce(DataFrame.union, read(schema or _common_schema(read(None))))
@@ -64,7 +64,7 @@ def write_csv(df: DataFrame, folder: str) -> tuple[list[str], list[str]]:
     marked = df.withColumn(_MULTILINE, F.concat_ws("", *texts).rlike("[\r\n]"))
     marked.write.partitionBy(_MULTILINE).csv(folder, **options)
     folders = [f"{folder}/{_MULTILINE}={value}" for value in ("false", "true")]
-    plain, multiline = ([path] if files.is_folder(df.sparkSession, path) else [] for path in folders)
+    plain, multiline = ([own] if files.is_folder(df.sparkSession, own) else [] for own in folders)
     if not plain and not multiline:
         df.write.csv(folders[0], **options)
         plain = folders[:1]

@@ -1,6 +1,7 @@
 """Draws and fitted models depend on the rows alone, not on their files or on the cluster."""
 
 import math
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -105,7 +106,8 @@ def test_one_limit_holds_for_fits_in_nested_thread_pools(spark):
             running.pop()
 
     def two_fits():
-        run_together(spark, dict.fromkeys("ab", lambda: classifiers.fit_as_laid_out(Counting(), large)))
+        fit = partial(classifiers.fit_as_laid_out, Counting(), large)
+        run_together(spark, dict.fromkeys("ab", fit))
 
     run_together(spark, dict.fromkeys("ab", two_fits))
     assert most == [1] * 4

@@ -127,7 +127,8 @@ def test_one_pass_fits_every_bayes_fold_and_setting(spark, tiny_dir, monkeypatch
     candidates = {"light": NaiveBayes(FEATURES), "heavy": NaiveBayes(FEATURES, 100)}
     rows = examples(spark, tiny_dir)
     table = compare(candidates, rows, rows, Validation(["customer_id"], seed=7), places=1).table()
-    assert len(passes) == 1 and all(row.f1_test == round(row.f1_train, 1) for row in table.collect())
+    assert len(passes) == 1
+    assert all(row.f1_test == round(row.f1_train, 1) for row in table.collect())
 
 
 def test_a_stack_is_combined_from_held_out_outputs(spark, tiny_dir):
@@ -139,7 +140,8 @@ def test_a_stack_is_combined_from_held_out_outputs(spark, tiny_dir):
     assert set(member.fitted_on) == {frozenset(part.row_id) for part in (*folds, rows)}
 
     # At the regression's optimum, its errors are uncorrelated with its inputs.
-    outputs = np.exp(np.r_[*(bayes_log_probabilities(*pair)[:, 1] for pair in (folds[::-1], folds))])
+    held_out = [bayes_log_probabilities(*pair)[:, 1] for pair in (folds[::-1], folds)]
+    outputs = np.exp(np.concatenate(held_out))
     chance = 1 / (1 + np.exp(-stack.intercept - stack.weights["only"] * outputs))
     errors = chance - np.r_[folds[0].label, folds[1].label]
     assert [errors.mean(), (errors * outputs).mean()] == pytest.approx([0, 0], abs=1e-5)
@@ -149,7 +151,8 @@ def test_a_stack_is_combined_from_held_out_outputs(spark, tiny_dir):
 def test_the_stack_is_as_good_as_its_best_members(spark, telecom_dir):
     scores = selection.stacked_ensemble_scores(spark, telecom_dir).toPandas()
     assert len(scores) == len(usable_rows(telecom_dir, "subscribers_test"))
-    floors = {"nb_score": 0.6, "rf_score": 0.85, "gbt_score": 0.85, "svm_margin": 0.78, "score": 0.85}
+    floors = {"nb_score": 0.6, "rf_score": 0.85, "gbt_score": 0.85, "svm_margin": 0.78}
+    floors["score"] = 0.85
     assert all(pair_auc(scores.label, scores[name]) > floor for name, floor in floors.items())
 
     def loss(name):

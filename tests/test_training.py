@@ -191,7 +191,7 @@ def test_balanced_models_are_saved_with_their_indexes(spark, telecom_dir, tmp_pa
 
 
 def test_scores_refer_to_churn_even_if_its_index_is_zero(spark, tmp_path):
-    rows = [tables.customer(n, total_intl_calls=9 if n % 3 else 4, churn=n % 3 > 0) for n in range(30)]
+    rows = [tables.customer(1, total_intl_calls=calls, churn=calls > 4) for calls in [4, 9, 9] * 10]
     new = [tables.customer(calls, total_intl_calls=calls) for calls in (4, 9, 50)]
     data_dir = tables.write_tables(tmp_path, {"subscribers_train": rows, "subscribers_test": new})
     index = VectorIndex.fit(examples(spark, data_dir), FEATURES)
@@ -201,5 +201,6 @@ def test_scores_refer_to_churn_even_if_its_index_is_zero(spark, tmp_path):
     assert indexed.where("label = 0").count() == 20
 
     scorer = Scorer(CHURN, classifiers.fit(classifiers.decision_tree(), indexed), index)
-    stayer, leaver, _ = sorted(scorer.score(read_table(spark, data_dir, "subscribers_test")).collect())
+    scored = scorer.score(read_table(spark, data_dir, "subscribers_test"))
+    stayer, leaver, _ = sorted(scored.collect())
     assert (stayer.score, stayer.prediction, leaver.score, leaver.prediction) == (0, 0, 1, 1)

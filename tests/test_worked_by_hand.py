@@ -26,7 +26,10 @@ def data_dir(tmp_path_factory):
             subscriber(3, "CD", 2, 54.0, True),
             subscriber(4, "CD", 0, 0.0, False),
         ],
-        "subscribers_test": [subscriber(3, "EF", 3, 0.0, False), subscriber(5, "AB", 5, 0.0, False)],
+        "subscribers_test": [
+            subscriber(3, "EF", 3, 0.0, False),
+            subscriber(5, "AB", 5, 0.0, False),
+        ],
         "score_log": [
             entry(1, "a", "train", 1, 1.0, 0.95),
             entry(2, "a", "train", 2, 0.0, 0.75),
@@ -86,8 +89,9 @@ def test_retention_list(spark, data_dir):
 
 
 def test_metrics_by_state(spark, data_dir):
-    expected = [("a", "AB", 1, 0, 0, 2, 1 / 3, 1.0, 1 / 3), ("a", "CD", 1, 1, 1, 0, 1.0, 0.5, 2 / 3)]
-    assert_same_rows(evaluation.metrics_by_state(spark, data_dir).collect(), expected)
+    in_ab = ("a", "AB", 1, 0, 0, 2, 1 / 3, 1.0, 1 / 3)
+    in_cd = ("a", "CD", 1, 1, 1, 0, 1.0, 0.5, 2 / 3)
+    assert_same_rows(evaluation.metrics_by_state(spark, data_dir).collect(), [in_ab, in_cd])
 
 
 def test_customer_overlap(spark, data_dir):
@@ -114,23 +118,27 @@ def test_pairwise_histogram(spark, data_dir):
 
 
 def test_campaign_triggers_are_stored_once(spark, tmp_path):
-    verdicts = [1.0, None, 1.0, 0.0, 0.0, 1.0]
-    log = [tables.log_entry(n, n, 0.0, 0.5, customer_id=1, prediction=v) for n, v in enumerate(verdicts)]
-    folder, times = tables.write_tables(tmp_path, {"score_log": log * 2}), [e["scored_at"] for e in log]
+    verdicts = enumerate([1.0, None, 1.0, 0.0, 0.0, 1.0])
+    log = [tables.log_entry(n, n, 0.0, 0.5, customer_id=1, prediction=v) for n, v in verdicts]
+    times = [entry["scored_at"] for entry in log]
+    folder = tables.write_tables(tmp_path, {"score_log": log * 2})
     for _ in range(2):
         found = campaigns.campaign_triggers(spark, folder, f"{tmp_path}/out").collect()
         assert sorted(found) == [("m", 1, 0, times[0], times[3], 2), ("m", 1, 5, times[5], None, 1)]
 
 
 def test_behaviour_over_time(spark, tmp_path):
+    names = ("total_day_minutes", "customer_service_calls", "international_plan", "voice_mail_plan")
     history = [
-        tables.customer(1, total_day_minutes=-1.0, customer_service_calls=4),
-        tables.customer(1, total_day_minutes=10.0, international_plan="Yes", voice_mail_plan="Yes"),
-        tables.customer(1, total_day_minutes=12.5, international_plan="yes", customer_service_calls=1),
-        tables.customer(1, total_day_minutes=None, voice_mail_plan=None, customer_service_calls=-1),
+        (-1.0, 4, "No", "No"),
+        (10.0, 3, "Yes", "Yes"),
+        (12.5, 1, "yes", "No"),
+        (None, -1, "No", None),
     ]
-    feed = [tables.update(n, n, row) for n, row in enumerate(history)]
-    rows = {"subscribers_train": [tables.customer(1), tables.customer(2)], "subscriber_updates": feed * 2}
+    records = [tables.customer(1, **dict(zip(names, values))) for values in history]
+    feed = [tables.update(n, n, record) for n, record in enumerate(records)]
+    customers = [tables.customer(1), tables.customer(2)]
+    rows = {"subscribers_train": customers, "subscriber_updates": feed * 2}
     found = preparation.enrich_with_behaviour(spark, tables.write_tables(tmp_path, rows)).collect()
     expected = [(4, feed[3]["changed_at"], 2, 2.5, -3), (0, None, 0, None, None)]
     assert [row[21:] for row in sorted(found)] == expected
