@@ -38,15 +38,37 @@ def _versions(rules: Sequence[Rule]) -> Column:
     return F.array(*(F.lit(rule.version) for rule in rules)).cast("array<bigint>")
 
 
-def _due(manifest: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The blobs that some rule has not seen, with those rules and one place that holds each."""
+def _assignments(manifest: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The ``rules`` to apply at each place: those that have not seen its blob, at one place of it."""
+    places = manifest.select("blob", F.xxhash64("place").alias("holder"))
     seen = ledger.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
     unseen = F.array_except(_versions(rules), F.coalesce("seen", F.array()))
-    return (
-        manifest.groupBy("blob")
-        .agg(F.min(F.xxhash64("place")).alias("holder"))
+    due = (
+        places.groupBy("blob")
+        .agg(F.min("holder").alias("holder"))
         .join(seen, "blob", "left")
         .select("blob", "holder", unseen.alias("rules"))
+    )
+    assigned = places.distinct().join(due, ["blob", "holder"], "left")
+    return assigned.withColumn("rules", F.coalesce("rules", F.array()))
+
+
+def _due_texts(addressed: DataFrame, assignments: DataFrame) -> DataFrame | None:
+    """The texts to scan, each with its ``rules``; None if the ledger is up to date.
+
+    Most places have the same assignment: every rule in a first scan, none in a routine one, and the
+    new rule after a change of rules. Only the exceptions are looked up, and while they fit a
+    broadcast no text has to move.
+    """
+    commonest = assignments.groupBy("rules").count().orderBy(F.desc("count")).take(2)
+    if not any(found.rules for found in commonest):
+        return None
+    usual = F.lit(commonest[0].rules).cast("array<bigint>")
+    exceptions = as_lookup(assignments.where(F.col("rules") != usual))
+    return (
+        addressed.select("blob", F.xxhash64("place").alias("holder"), "text")
+        .join(exceptions, ["blob", "holder"], "left")
+        .withColumn("rules", F.coalesce("rules", usual))
         .where(F.size("rules") > 0)
     )
 
@@ -136,11 +158,9 @@ def scan_secrets(
         content.alias("text"),
     )
     manifest = checkpointed(addressed.drop("text"))
-    due = checkpointed(_due(manifest, read_ledger(spark, ledger), rules))
-    if not due.isEmpty():
-        copies = addressed.select("blob", F.xxhash64("place").alias("holder"), "text")
-        unseen = copies.join(as_lookup(due), ["holder", "blob"])
-        _ledger_rows(unseen, rules).write.mode("append").parquet(ledger)
+    assignments = checkpointed(_assignments(manifest, read_ledger(spark, ledger), rules))
+    if (due := _due_texts(addressed, assignments)) is not None:
+        _ledger_rows(due, rules).write.mode("append").parquet(ledger)
 
     found = checkpointed(_spans(read_ledger(spark, ledger), rules))
     return lookup_join(manifest, found, "blob", "left").select(
