@@ -2,13 +2,17 @@
 
 Every stage is a function of a session, the documents that the stage before kept, and the data
 folder. All but the last return rows of ``documents``.
+
+Usage: python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.llm import jobs, mixing, near_duplicates, packing, secret_ledger
 from staycast.llm.language import LanguageIdentifier
-from staycast.session import output_folder
+from staycast.session import build_session, output_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +31,7 @@ def drop_leaked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, under its own id, so that sources meet their weights."""
+    """Take each document up to three times, under its own id, to give sources their weights."""
     mixture, _ = jobs.fit_source_mix(docs)
     return mixture.apply(docs, mixing.count_words())
 
@@ -57,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="new folder for the result of every stage")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data_dir, args.output_dir)

@@ -30,7 +30,7 @@ _AUDITS_AT_ONCE = 10_000
 
 
 def _with_state(turns: DataFrame) -> DataFrame:
-    """Add each turn's ``position``, the ``state`` it meets (null at first) and if it is ``last``."""
+    """Add each turn's ``position``, the ``state`` it meets (null at first), and ``last``."""
     order = F.struct(F.col("turn").isNull(), "turn", "role")
     slices = Window.partitionBy("slice.conversation").orderBy(F.asc_nulls_last("slice.number"))
     handovers = checkpointed(
@@ -99,7 +99,7 @@ def format_turns(
     key: str = "conv_id",
     slice_turns: int = 4096,
 ) -> DataFrame:
-    """Segments ``(key, position, part, content, loss, problem)`` of rows ``(key, turn, role, text)``.
+    """Turn ``(key, turn, role, text)`` into ``(key, position, part, content, loss, problem)``.
 
     In order of ``position`` and ``part``, a conversation's contents are its formatted text, and
     ``loss`` marks those to train on. Markers inside texts are escaped. Every turn is formatted;
@@ -178,4 +178,5 @@ def format_and_audit(
     turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, key: str = "conv_id"
 ) -> DataFrame:
     """``format_turns`` and then ``audit_conversations``, with one shuffle of the texts for both."""
-    return audit_conversations(format_turns(turns.repartition(key), template, key=key), template, key)
+    segments = format_turns(turns.repartition(key), template, key=key)
+    return audit_conversations(segments, template, key)

@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ROW = "row"
+ROW = "row"
 
 
 def set_aside(df: DataFrame, **working: Column) -> DataFrame:
     """The ``working`` columns, beside one struct that holds all columns of ``df``."""
-    return df.select(F.struct("*").alias(_ROW), *(c.alias(name) for name, c in working.items()))
+    return df.select(F.struct("*").alias(ROW), *(c.alias(name) for name, c in working.items()))
 
 
 def restore(df: DataFrame, results: Sequence[str] = ()) -> DataFrame:
     """The columns that were set aside, then ``results``, which replace any of the same name."""
-    kept = (name for name in df.schema[_ROW].dataType.names if name.lower() not in results)
-    return df.select(*(F.col(_ROW)[name].alias(name) for name in kept), *results)
+    kept = (name for name in df.schema[ROW].dataType.names if name.lower() not in results)
+    return df.select(*(F.col(ROW)[name].alias(name) for name in kept), *results)

@@ -33,7 +33,7 @@ _MOST_CHILDREN = 32
 
 
 def _describe_cells(points: DataFrame) -> DataFrame:
-    """Each cell's size and weight, its innermost point, and a radius around that which covers it."""
+    """Each cell's size and weight, its innermost point, and a covering radius around that."""
     cells = points.groupBy("cell", "parent").agg(
         F.count("*").alias("size"),
         F.sum("weight").alias("weight"),
@@ -49,7 +49,7 @@ def _describe_cells(points: DataFrame) -> DataFrame:
 
 
 def _cell_pairs(parent_pairs: DataFrame, cells: DataFrame, threshold: float) -> DataFrame:
-    """Ordered pairs of cells ``a`` and ``b`` that may hold links; ``covered`` if they hold only such."""
+    """Ordered cell pairs ``(a, b)`` that may hold links; ``covered`` if all their points link."""
     one, other = (cells.select(F.struct("*").alias(name)) for name in ("one", "other"))
     products = F.zip_with("one.centre", "other.centre", lambda x, y: F.coalesce(x * y, F.lit(0.0)))
     cosine = F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
@@ -99,7 +99,9 @@ def _divide(points: DataFrame, cell_size: int) -> DataFrame:
     return map_tiles(tiles, _nearest_pivots, schema).withColumns(moved).select(*_POINT)
 
 
-def _add_to_nodes(steps: np.ndarray, starts: np.ndarray, ends: np.ndarray, amounts) -> None:
+def _add_to_nodes(
+    steps: np.ndarray, starts: np.ndarray, ends: np.ndarray, amounts: np.ndarray | int
+) -> None:
     """Add to whole runs of points; the running sum of ``steps`` gives each point's total."""
     np.add.at(steps, starts, amounts)
     np.subtract.at(steps, ends, amounts)
@@ -153,6 +155,7 @@ def _tallies(points: DataFrame, threshold: float, cell_size: int) -> Iterator[Da
     Their pairs ``(id, partner)`` connect exactly the points that links connect.
     """
     pairs = points.select(F.col("cell").alias("a"), F.col("cell").alias("b")).distinct()
+    # All unit vectors lie at distance 1 from the origin, which serves as every root's pivot.
     points = points.withColumns({"parent": F.col("cell"), "distance": F.lit(1.0)})
     covered, too_large = F.col("covered"), F.col("size") > cell_size
     while True:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.llm import (
+    chat,
     embedding_duplicates,
     licenses,
     mixing,
@@ -102,6 +103,11 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_duplicates.group_similar_vectors(embeddings, DUPLICATE_COSINE)
 
 
+def chat_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation as segments of text, with the answers marked for training."""
+    return chat.format_turns(read(spark, data_dir, "conversations"))
+
+
 def neighbour_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 20 nearest of all embeddings for each one whose id is divisible by 20."""
     embeddings = read(spark, data_dir, "embeddings")
@@ -133,7 +139,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
-    """Locate the secrets in every document; with the same ``ledger``, a rerun scans only what is new.
+    """Locate the secrets in every document, scanning only what ``ledger`` has not seen.
 
     The counts and ``base_sha256`` cover the generic kinds, and ``spans`` all kinds.
     """

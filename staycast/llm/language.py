@@ -96,13 +96,15 @@ class LanguageIdentifier:
         If that leaves nothing, no language is learned.
         """
         labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-        sample = _training_windows(labelled.dropna(subset="lang"), max_documents, max_languages, seed)
+        labelled = labelled.where(F.col("lang").isNotNull())
+        sample = _training_windows(labelled, max_documents, max_languages, seed)
         if not len(sample):
             return cls((), None)
         languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
         data, offsets = bytes_of(sample["window"].combine_chunks())
         windows = _cut_windows(data, offsets[:-1], offsets[1:])
-        return cls(tuple(languages), train_network(windows, classes, filters_per_width, steps, seed))
+        network = train_network(windows, classes, filters_per_width, steps, seed)
+        return cls(tuple(languages), network)
 
     def _judge(self, docs: DataFrame, text: str) -> DataFrame:
         network, names = self.network, list(self.languages)

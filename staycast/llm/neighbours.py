@@ -32,8 +32,10 @@ _SCORES = "query bigint, id bigint, score double"
 _NUMBERS_AT_ONCE = 1 << 17
 
 
-def _best_pairs(queries: pa.RecordBatch, rows: pa.RecordBatch, k: int, width: int) -> pa.RecordBatch:
-    """Each query's ``k`` best of ``rows``, which are sorted by id, as ``(query, id, score, row)``."""
+def _best_pairs(
+    queries: pa.RecordBatch, rows: pa.RecordBatch, k: int, width: int
+) -> pa.RecordBatch:
+    """``(query, id, score, row)`` for each query's ``k`` best ``rows``, which must come by id."""
     query_ids, ids = queries["id"].to_numpy(), rows["id"].to_numpy()
     asking, vectors = as_matrix(queries["vector"], width), as_matrix(rows["vector"], width)
     # A matrix product may round equal columns differently, so each vector is multiplied once.
@@ -90,8 +92,8 @@ def _tune_probes(
     while True:
         visits = zip(wanted, hasher.probe(vectors, probes))
         found = np.concatenate([np.isin(own, visited).any(axis=1) for own, visited in visits])
-        if found.mean() >= recall or probes >= hasher.buckets:
-            logger.info("%d of %d buckets give a recall of %.3f", probes, hasher.buckets, found.mean())
+        if (share := found.mean()) >= recall or probes >= hasher.buckets:
+            logger.info("%d of %d buckets give a recall of %.3f", probes, hasher.buckets, share)
             return probes
         probes = math.ceil(1.15 * probes)
 
@@ -102,7 +104,8 @@ def _visits(rows: DataFrame, hasher: CrossPolytopeHash, probes: int) -> DataFram
     @F.arrow_udf("array<bigint>")
     def buckets(vectors: pa.Array) -> pa.Array:
         parts = blocks(np.full(len(vectors), hasher.width + probes), _NUMBERS_AT_ONCE)
-        found = np.concatenate([hasher.probe(as_matrix(vectors[p], hasher.width), probes) for p in parts])
+        matrices = (as_matrix(vectors[part], hasher.width) for part in parts)
+        found = np.concatenate([hasher.probe(matrix, probes) for matrix in matrices])
         return pa.ListArray.from_arrays(np.arange(len(found) + 1) * found[0].size, found.ravel())
 
     hashed = checkpointed(rows.withColumn("buckets", buckets("vector")))

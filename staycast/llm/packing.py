@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staycast.llm.arrays import numbers
-from staycast.llm.columns import restore, set_aside
+from staycast.llm.columns import ROW, restore, set_aside
 
 _WAVES_PER_SHARD = 4
 
@@ -87,9 +87,8 @@ def pack(
         set_aside(pieces, shard=wave % shards, wave=wave, length=F.col("length"))
         .where(F.col("length") > 0)
         .repartition("shard")
+        .sortWithinPartitions("shard", "wave", F.desc("length"), F.col(ROW)[key], f"{ROW}.piece")
     )
-    identity = [queue[0][key], queue[0]["piece"]]
-    queue = queue.sortWithinPartitions("shard", "wave", F.desc("length"), *identity)
 
     def place_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = bins = None

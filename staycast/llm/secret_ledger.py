@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from staycast.llm.columns import restore, set_aside
 from staycast.llm.secret_rules import RULES, Rule
 from staycast.operators.lookup import as_lookup, lookup_join
-from staycast.session import checkpointed, small_table
+from staycast.session import checkpointed
 from staycast.sources import files
 
 _LEDGER = (
@@ -30,7 +30,7 @@ _LEDGER = (
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     """A row ``(blob, rules, findings)`` per blob and scan; none if the ledger is new."""
     if not files.is_folder(spark, ledger):
-        return small_table(spark, [], _LEDGER)
+        return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{_LEDGER}>>")))
     return spark.read.schema(_LEDGER).parquet(ledger)
 
 
@@ -39,7 +39,7 @@ def _versions(rules: Sequence[Rule]) -> Column:
 
 
 def _assignments(manifest: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The ``rules`` to apply at each place: those that have not seen its blob, at one place of it."""
+    """The ``rules`` to apply at each place. One place of a blob gets all that have not seen it."""
     places = manifest.select("blob", F.xxhash64("place").alias("holder"))
     seen = ledger.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
     unseen = F.array_except(_versions(rules), F.coalesce("seen", F.array()))
@@ -118,7 +118,7 @@ def _spans(ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     def span(found: Column) -> Column:
         kind = F.element_at(kinds, found["listed"].cast("int"))
-        return F.struct(kind.alias("kind"), found["start"].alias("start"), found["end"].alias("end"))
+        return F.struct(kind.alias("kind"), *(found[end].alias(end) for end in ("start", "end")))
 
     return (
         ledger.select("blob", F.inline("findings"))
@@ -138,7 +138,7 @@ def scan_secrets(
     keys: Sequence[str] = ("doc_id",),
     text: str = "text",
 ) -> DataFrame:
-    """Bring the ledger up to date, and return ``(*keys, blob, spans)`` for each row of ``versions``.
+    """Bring the ledger up to date, and return ``(*keys, blob, spans)`` for every version.
 
     ``keys`` name a version of a file, such as path and commit. ``blob`` is the text's SHA-256 in
     hex. A span is ``(kind, start, end)`` in code points from 0, the end excluded. Spans are sorted
@@ -163,9 +163,9 @@ def scan_secrets(
         _ledger_rows(due, rules).write.mode("append").parquet(ledger)
 
     found = checkpointed(_spans(read_ledger(spark, ledger), rules))
-    return lookup_join(manifest, found, "blob", "left").select(
-        "place.*", F.lower(F.hex("blob")).alias("blob"), F.coalesce("spans", F.array()).alias("spans")
-    )
+    readable = {"blob": F.lower(F.hex("blob")), "spans": F.coalesce("spans", F.array())}
+    joined = lookup_join(manifest, found, "blob", "left")
+    return joined.withColumns(readable).select("place.*", "blob", "spans")
 
 
 def drop_leaking(

@@ -45,7 +45,7 @@ class _TextEncoder:
 
 
 class _WordEncoder(_TextEncoder):
-    """Gives the same ids for a tokenizer that drops white space, but encodes each word only once."""
+    """Gives the same ids for a tokenizer that drops white space, but encodes each word once."""
 
     def __init__(self, definition: str):
         super().__init__(definition)

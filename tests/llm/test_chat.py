@@ -25,11 +25,12 @@ def test_corpus_reads_back_exactly_after_one_shuffle(spark, corpus_dir):
 
 def test_hostile_and_odd_turns_read_back_exactly(spark, tmp_path):
     rng = random.Random(1)
-    bits = [*INSTRUCTION_TEMPLATE.markers, "\\", "<", "[", "s>", "/s>", "INST]", "\n", "🙂", "$0", " "]
+    bits = [*INSTRUCTION_TEMPLATE.markers, *"\\<[\n🙂 ", "s>", "/s>", "INST]", "$0"]
     roles = ["user", "assistant", "system", None, "", "tool", "[/ROLE]\\"]
+    texts = ["".join(rng.choices(bits, k=rng.randint(0, 6))) for _ in range(400)]
     rows = [
         (n % 40 or None, rng.choice([None, *range(-2, 6)]), rng.choice(roles), text)
-        for n, text in enumerate("".join(rng.choices(bits, k=rng.randint(0, 6))) for _ in range(400))
+        for n, text in enumerate(texts)
     ]
     rows += [*rows[:30], (50, 0, "user", None), (50, 1, "assistant", "</s> long " * 100_000)]
     small_table(spark, rows, TURNS).write.parquet(f"{tmp_path}/conversations.parquet")
@@ -58,7 +59,7 @@ def test_the_machine_names_the_first_problem_however_it_is_sliced(spark, slice_t
         "user assistant system user assistant": "out of order",
         "user tool assistant": "unknown role",
     }
-    rows = [(n, *turn, "x") for n, roles in enumerate(problems) for turn in enumerate(roles.split())]
+    rows = [(n, *turn, "x") for n, said in enumerate(problems) for turn in enumerate(said.split())]
     segments = format_turns(small_table(spark, rows, TURNS), slice_turns=slice_turns)
     audits = sorted(audit_conversations(segments).collect())
     assert [audit.problem for audit in audits] == list(problems.values())

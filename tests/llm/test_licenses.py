@@ -66,7 +66,7 @@ def test_edits_are_tolerated_but_key_phrases_and_positions_are_not_optional(spar
 def test_repeated_rows_null_keys_and_clashing_columns(spark):
     rows = [(1, "cc by"), (1, "cc by"), (1, "no terms here"), (None, "x cc by")]
     docs = texts_table(spark, rows).withColumns(dict.fromkeys(["word", "file", "label"], F.lit(1)))
-    found = [(r.doc_id, r.n_words, [m.start for m in r.matches]) for r in scan_licenses(docs).collect()]
+    found = map(tuple, scan_licenses(docs).select("doc_id", "n_words", "matches.start").collect())
     assert sorted(found, key=repr) == [(1, 2, [0]), (1, 3, []), (None, 3, [1])]
     assert scan_licenses(docs.limit(0)).collect() == []
 

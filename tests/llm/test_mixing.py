@@ -21,7 +21,7 @@ def shared_out(sizes):
         rest = sum(sizes.values()) - sum(full.values())
         weight = sum(w for source, w in weights.items() if source not in full)
         shares = {s: rest * w / weight for s, w in weights.items() if s not in full}
-        over = {source: 3 * sizes[source] for source in shares if shares[source] > 3 * sizes[source]}
+        over = {s: 3 * sizes[s] for s in shares if shares[s] > 3 * sizes[s]}
         if not over:
             return shares | full
         full |= over

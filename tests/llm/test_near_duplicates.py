@@ -24,8 +24,8 @@ def brute_force(rows):
     for key, members in sets.items():
         for shingle in members:
             holders[shingle].append(key)
-    touching = {pair for keys in set(map(tuple, holders.values())) for pair in combinations(keys, 2)}
-    links = [(a, b) for a, b in touching if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    pairs = {pair for keys in set(map(tuple, holders.values())) for pair in combinations(keys, 2)}
+    links = [(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
     first = smallest_reachable(sets, links)
     return sorted((key, len(sets[key]), first[key], first[key] == key) for key in sets)
 

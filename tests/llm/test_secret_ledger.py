@@ -20,19 +20,23 @@ FORMATTED = {
     "jwt": "eyJZZZZZZZZ.eyJZZZZZZZZ.ZZZZZZZZ",
     "url_password": "https://someone:made-up@example.com",
 }
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+NAME = "(password|passwd|secret|token|api_?key)"
+KINDS = [
+    ("assign", rf"""(?ai){NAME}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 
 
 def brute_force(text):
-    kinds = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = sorted(
         (match.start(), order, match.end(), kind)
-        for order, (kind, pattern, group, shortest) in enumerate(kinds)
+        for order, (kind, pattern, group, shortest) in enumerate(KINDS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
     )
     listed = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
-    counts = [sum(span[3] == kind for span in spans) for kind, *_ in kinds]
+    counts = [sum(span[3] == kind for span in spans) for kind, *_ in KINDS]
     return *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
 
 
@@ -63,7 +67,7 @@ def test_odd_texts_match_brute_force(spark, tmp_path):
 
 
 def test_each_published_format_is_found(spark, tmp_path):
-    docs = texts_table(spark, [(n, f"see {FORMATTED[r.kind]} .") for n, r in enumerate(FORMAT_RULES)])
+    docs = texts_table(spark, enumerate(f"see {FORMATTED[rule.kind]} ." for rule in FORMAT_RULES))
     found = scan_secrets(docs, str(tmp_path / "ledger")).orderBy("doc_id").collect()
     assert [[s.kind for s in row.spans] for row in found] == [[r.kind] for r in FORMAT_RULES]
 
