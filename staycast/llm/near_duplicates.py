@@ -247,17 +247,19 @@ def group_near_duplicates(
     originals = distinct.where(F.col("copies") > 1).select("fingerprint", F.col("id").alias("a"))
     copy_links = lookup_join(signed, originals, "fingerprint").select("a", F.col("id").alias("b"))
 
+    members = _bucket_members(distinct, similarity)
+    # One more pass over the corpus sets the members' texts aside for all that follows.
+    ids = as_lookup(checkpointed(members.select("id").distinct()))
+    texts = checkpointed(texts.join(ids, "id", "left_semi"))
+    sketches = checkpointed(distinct.select("id", "signature").join(ids, "id", "left_semi"))
+
     def links_within(groups: DataFrame) -> DataFrame:
         places = 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_PLACE)
-        tiles = cut_into_tiles(groups, tile_side, places).drop("n_shingles")
-        tiles = tiles.join(distinct.select("id", "signature"), "id")
+        tiles = cut_into_tiles(groups, tile_side, places).drop("n_shingles").join(sketches, "id")
         needed = checkpointed(map_tiles(tiles, similarity.screen, tiles.schema))
-        if needed.isEmpty():
-            return copy_links.limit(0)
         fetched = texts.join(as_lookup(needed.select("id")), "id", "left_semi").distinct()
         return map_tiles(needed.join(fetched, "id"), similarity.confirm, "a bigint, b bigint")
 
-    members = _bucket_members(distinct, similarity)
     leader_links = links_within(checkpointed(_leaders_and_members(members)))
     components = connected_components(copy_links.union(leader_links))
 
