@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.llm.arrays import as_binaries, blocks, bytes_of, numbers, ranges, text_blocks
-from staycast.llm.columns import restore, set_aside
+from staycast.llm.columns import ROW, restore, set_aside
 from staycast.llm.components import connected_components
 from staycast.llm.superminhash import shingle_sets, signatures
 from staycast.llm.tiles import cut_into_tiles, map_tiles, tile_bounds
@@ -113,7 +113,8 @@ class Similarity:
 
         def root(node: tuple[int, int]) -> tuple[int, int]:
             while node in parents:
-                parents[node] = node = parents.get(parents[node], parents[node])
+                parents[node] = parents.get(parents[node], parents[node])
+                node = parents[node]
             return node
 
         for lefts, rights in self._plausible_pairs(tiles):
@@ -134,7 +135,8 @@ def _bucket_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
         for band in range(similarity.bands)
     ]
-    banded = distinct.select(F.posexplode(F.array(*keys)).alias("band", "bucket"), "id", "n_shingles")
+    buckets = F.posexplode(F.array(*keys)).alias("band", "bucket")
+    banded = distinct.select(buckets, "id", "n_shingles")
     shared = (
         banded.groupBy("bucket")
         .agg(F.min("id").alias("leader"), F.count("*").alias("members"))
@@ -157,7 +159,7 @@ def _leaders_and_members(members: DataFrame) -> DataFrame:
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """Members of buckets with several components, with the ``largest`` and the ``strays`` beside."""
+    """Members of each bucket with several components, and the ``strays`` from its ``largest``."""
     sizes = members.groupBy("bucket", "component").count()
     mixed = sizes.groupBy("bucket").agg(
         F.max(F.struct("count", "component")).component.alias("largest"),
@@ -269,16 +271,20 @@ def group_near_duplicates(
     if not late_links.isEmpty():
         components = connected_components(late_links.union(components))
 
-    sizes = signed.groupBy("id").agg(F.max("n_shingles").alias("size"), F.count("*").alias("n_rows"))
+    sizes = signed.groupBy("id").agg(F.max("n_shingles").alias("size"), F.count("*").alias("rows"))
     return (
         _with_component(sizes, components)
-        .select("id", "size", "component", F.col("id") == F.col("component"), "n_rows")
+        .select("id", "size", "component", F.col("id") == F.col("component"), "rows")
         .toDF(key, "n_shingles", "component_id", "kept", "n_rows")
     )
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), *, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """One unchanged row of each group of near duplicates, and all rows with a null key."""
     groups = group_near_duplicates(docs, similarity, key=key, text=text)
@@ -289,6 +295,5 @@ def drop_near_duplicates(
     repeated = grouped.where("kept")
     if repeated.isEmpty():
         return kept
-    row = rows.columns[0]
-    once = rows.join(as_lookup(repeated), "id").groupBy("id").agg(F.min_by(row, "content").alias(row))
-    return kept.union(restore(once))
+    repeats = rows.join(as_lookup(repeated), "id").groupBy("id")
+    return kept.union(restore(repeats.agg(F.min_by(ROW, "content").alias(ROW))))
