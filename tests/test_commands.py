@@ -11,7 +11,7 @@ from staycast.plans import ingestion_sql, inputs_sql, study
 from staycast.sources.intake import Intake
 from staycast.sources.store import Versions, read_published
 from tests import tables
-from tests.compare import run_sql
+from tests.compare import pair_auc, run_sql
 
 
 def _write_csv(path: Path, ids: range, *other_lines: str) -> str:
@@ -139,6 +139,18 @@ def test_the_study_finds_churners(spark, telecom_dir):
         assert row.model_name == "NB" or (row.accuracy > 0.8 and row.tp > test.label.sum() / 4)
 
 
+@pytest.mark.slow
+def test_the_study_without_ids_scores_more_records_and_ranks_them(spark, telecom_dir):
+    scores = study.study_without_ids(spark, telecom_dir).toPandas()
+    with_id = inputs_sql.examples(f"({ingestion_sql.ACCEPTED_RECORDS})", "file_id, line_no")
+    with_id = run_sql(f"FROM {with_id}", telecom_dir).to_pandas()
+    for name, floor in {"NB": 0.55, "RF": 0.8, "GBT": 0.8}.items():
+        own = scores[scores.model_name == name]
+        assert len(own) > len(own.merge(with_id, validate="one_to_one")) == len(with_id)
+        tested = own[own.split_name == "test"]
+        assert pair_auc(tested.label, tested.score) > floor
+
+
 def test_a_study_without_sound_training_records_says_so(folders, tmp_path):
     broken = _write_csv(tmp_path / "broken.csv", range(0), "not a record")
     with pytest.raises(ValueError, match="no training record was accepted"):
