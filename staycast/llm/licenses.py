@@ -25,6 +25,8 @@ _POSTINGS = (
     "phrase array<string>, words_before int, phrase_number int, phrases int"
 )
 _MOST_WORDS_INDEXED = 16
+# Shorter words are common in any prose, however few templates hold them.
+_SHORTEST_TELLING_WORD = 5
 # Weights are whole numbers, so that their sum does not depend on the order of the hits.
 _WEIGHT_UNITS = 1000
 
@@ -59,7 +61,8 @@ def _postings(number: int, template: Template, idf: Mapping[str, int]) -> Iterat
         start = _locate(phrase, words)
         anchor = max(range(start, start + len(phrase)), key=rarity)
         entries.append((anchor, phrase, anchor - start, phrase_number))
-    rarest = sorted(range(len(words)), key=rarity, reverse=True)
+    telling = (offset for offset, word in enumerate(words) if len(word) >= _SHORTEST_TELLING_WORD)
+    rarest = sorted(telling, key=rarity, reverse=True)
     anchors = {entry[0] for entry in entries}
     indexed = anchors.union(rarest[: min(len(words) // 2, _MOST_WORDS_INDEXED)])
     entries += [(offset, None, None, None) for offset in sorted(indexed - anchors)]
