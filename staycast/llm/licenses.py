@@ -6,23 +6,24 @@ template would begin in the text. Hits that agree on the beginning support one m
 if they include all the template's key phrases. Texts are read once and never shuffled.
 """
 
+import json
 import math
 import re
 import string
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycast.llm.license_templates import TEMPLATES, Template
-from staycast.session import small_table
 
 # Whatever is ASCII but neither a digit nor a lower-case letter.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _POSTINGS = (
-    "word string, template int, label string, offset int, weight bigint, full_weight bigint, "
-    "phrase array<string>, words_before int, phrase_number int, phrases int"
+    "array<struct<word string, template int, label string, offset int, weight bigint, "
+    "full_weight bigint, phrases int, phrase array<string>, words_before int, phrase_number int>>"
 )
 _MOST_WORDS_INDEXED = 16
 # Shorter words are common in any prose, however few templates hold them.
@@ -31,6 +32,21 @@ _SHORTEST_TELLING_WORD = 5
 _WEIGHT_UNITS = 1000
 
 
+class Posting(NamedTuple):
+    """A word's place in a template. The last three fields are set if it anchors a key phrase."""
+
+    word: str
+    template: int
+    label: str
+    offset: int
+    weight: int
+    full_weight: int
+    phrases: int
+    phrase: Sequence[str] = ()
+    words_before: int | None = None
+    phrase_number: int | None = None
+
+
 def split_words(text: Column) -> Column:
     """The runs of digits, letters and non-ASCII characters, with A-Z in lower case."""
     lower = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
@@ -48,7 +64,7 @@ def _locate(phrase: list[str], words: list[str]) -> int:
     raise ValueError(f"the key phrase {' '.join(phrase)!r} is not part of its template")
 
 
-def _postings(number: int, template: Template, idf: Mapping[str, int]) -> Iterator[tuple]:
+def _postings(number: int, template: Template, idf: Mapping[str, int]) -> Iterator[Posting]:
     """Index the rarer half of a template's words, and the rarest word of each key phrase."""
     words = _template_words(template.wording)
     phrases = [_template_words(phrase) for phrase in template.key_phrases] or [words]
@@ -65,15 +81,15 @@ def _postings(number: int, template: Template, idf: Mapping[str, int]) -> Iterat
     rarest = sorted(telling, key=rarity, reverse=True)
     anchors = {entry[0] for entry in entries}
     indexed = anchors.union(rarest[: min(len(words) // 2, _MOST_WORDS_INDEXED)])
-    entries += [(offset, None, None, None) for offset in sorted(indexed - anchors)]
+    entries += [(offset,) for offset in sorted(indexed - anchors)]
 
     full_weight = sum(idf[words[offset]] for offset in indexed)
     for offset, *anchored in entries:
-        word = words[offset]
-        yield word, number, template.label, offset, idf[word], full_weight, *anchored, len(phrases)
+        place = words[offset], number, template.label, offset
+        yield Posting(*place, idf[words[offset]], full_weight, len(phrases), *anchored)
 
 
-def build_index(templates: Sequence[Template]) -> list[tuple]:
+def build_index(templates: Sequence[Template]) -> list[Posting]:
     """The postings of all templates: at most 16 for each, and one for each key phrase."""
     holders = Counter(word for t in templates for word in set(_template_words(t.wording)))
     idf = {w: round(_WEIGHT_UNITS * math.log1p(len(templates) / n)) for w, n in holders.items()}
@@ -89,8 +105,8 @@ def _rare_words(texts: DataFrame, vocabulary: Sequence[str], reach: int) -> Data
         context = F.slice(words, F.greatest(at - reach, F.lit(0)) + 1, 2 * reach + 1)
         return F.struct(words[at].alias("word"), at.alias("position"), context.alias("context"))
 
-    hits = texts.select("file", F.size(words).alias("n_words"), F.transform(places, hit).alias("at"))
-    return hits.select("file", "n_words", F.inline_outer("at"))
+    counted = texts.withColumns({"n_words": F.size(words), "hits": F.transform(places, hit)})
+    return counted.select("file", "n_words", F.inline_outer("hits"))
 
 
 def _verified_phrase(reach: int) -> Column:
@@ -121,14 +137,15 @@ def scan_licenses(
     columns are ignored, and an empty table gives no rows.
     """
     index = build_index(templates)
-    reach = max((len(row[6]) for row in index if row[6]), default=1) - 1
-    postings = F.broadcast(small_table(docs.sparkSession, index, _POSTINGS))
+    reach = max((len(posting.phrase) for posting in index), default=1) - 1
+    listed = F.lit(json.dumps([posting._asdict() for posting in index]))
+    postings = docs.sparkSession.range(1).select(F.inline(F.from_json(listed, _POSTINGS)))
     file = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("content"))
     texts = docs.select(file.alias("file"), split_words(F.col(text)).alias("words"))
 
     hits = (
-        _rare_words(texts, sorted({row[0] for row in index}), reach)
-        .join(postings, "word", "left")
+        _rare_words(texts, sorted({posting.word for posting in index}), reach)
+        .join(F.broadcast(postings), "word", "left")
         .withColumn("phrase_number", _verified_phrase(reach))
         .drop("word", "context", "phrase")
         .repartition("file")
