@@ -106,7 +106,7 @@ class LanguageIdentifier:
         network = train_network(windows, classes, filters_per_width, steps, seed)
         return cls(tuple(languages), network)
 
-    def _judge(self, docs: DataFrame, text: str) -> DataFrame:
+    def _classify(self, docs: DataFrame, text: str) -> DataFrame:
         network, names = self.network, list(self.languages)
 
         @F.arrow_udf("lang string, score double")
@@ -118,21 +118,21 @@ class LanguageIdentifier:
         verdict = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         if names:
             verdict = F.when(F.col(text).rlike(_LETTER), best_language(text)).otherwise(verdict)
-        judged = set_aside(docs, verdict=verdict)
-        return judged.withColumns({"lang_pred": judged.verdict.lang, "score": judged.verdict.score})
+        rows = set_aside(docs, verdict=verdict)
+        return rows.withColumns({"lang_pred": rows.verdict.lang, "score": rows.verdict.score})
 
     def identify(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``lang_pred`` and its ``score`` between 0 and 1, replacing columns of those names.
 
         A text that is null or has no letter gets ``und`` and 0, as do all if no language was
-        learned. Ties go to the first language by code point. Every row is judged on its own and in
+        learned. Ties go to the first language by code point. Every row is read on its own and in
         full, however long it is and whether or not it repeats; an empty table stays empty.
         """
-        return restore(self._judge(docs, text), ["lang_pred", "score"])
+        return restore(self._classify(docs, text), ["lang_pred", "score"])
 
     def keep_identified(
         self, docs: DataFrame, min_score: float = 0.5, text: str = "text"
     ) -> DataFrame:
         """The rows, unchanged, in which one learned language scores at least ``min_score``."""
         identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-        return restore(self._judge(docs, text).where(identified))
+        return restore(self._classify(docs, text).where(identified))
