@@ -5,6 +5,7 @@ from pyspark.ml import classification
 from staycast.models import classifiers
 from staycast.models.bayes import NaiveBayes
 from staycast.models.scorer import Scorer
+from staycast.operators.sampling import with_row_id
 from staycast.plans import selection, training
 from staycast.plans.inputs import examples
 from staycast.session import small_table
@@ -15,7 +16,7 @@ from tests.compare import assert_same_rows, weighted_f1
 
 @pytest.mark.parametrize("smoothing", [1.0, 100.0])
 def test_scores_equal_those_of_spark_ml(spark, tiny_dir, smoothing):
-    rows = examples(spark, tiny_dir)
+    rows = with_row_id(examples(spark, tiny_dir))
     estimators = NaiveBayes(FEATURES, smoothing), classification.NaiveBayes(smoothing=smoothing)
     ours, theirs = (
         classifiers.score(estimator.fit(rows), rows).select("row_id", "score").collect()

@@ -43,7 +43,7 @@ def test_profile_and_redundant_columns(members):
 
 def test_models_learn_the_rule(members):
     examples = features.to_examples(features.prepare(members, GYM), GYM)
-    report = experiments.tree_baseline(examples, GYM, row_key=GYM.features)
+    report = experiments.tree_baseline(examples, GYM)
     assert min(report["rules"].collect())[1:3] == ("Weekly visits", 1.5)
     assert report["metrics"].first().accuracy == 1
 
