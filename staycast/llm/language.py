@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.draws import uniform
 from staycast.llm.arrays import bytes_of, ranges
+from staycast.llm.batches import limit_batches
 from staycast.llm.byte_network import WIDTHS, ByteNetwork, train_network
 from staycast.llm.columns import restore, set_aside
 
@@ -107,6 +108,7 @@ class LanguageIdentifier:
         return cls(tuple(languages), network)
 
     def _classify(self, docs: DataFrame, text: str) -> DataFrame:
+        limit_batches(docs.sparkSession)
         network, names = self.network, list(self.languages)
 
         @F.arrow_udf("lang string, score double")

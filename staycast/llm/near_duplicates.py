@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.llm.arrays import as_binaries, blocks, bytes_of, numbers, ranges, text_blocks
+from staycast.llm.batches import limit_batches
 from staycast.llm.columns import ROW, restore, set_aside
 from staycast.llm.components import connected_components
 from staycast.llm.superminhash import shingle_sets, signatures
@@ -238,6 +239,7 @@ def group_near_duplicates(
     size of the largest. Rows with a null key are left out, other columns are ignored, and an empty
     table gives no rows.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     texts = texts.where(F.col("id").isNotNull())
     signed = checkpointed(texts.mapInArrow(similarity.sign, _SIGNED))

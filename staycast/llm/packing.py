@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staycast.llm.arrays import numbers
+from staycast.llm.batches import limit_batches
 from staycast.llm.columns import ROW, restore, set_aside
 
 _WAVES_PER_SHARD = 4
@@ -80,6 +81,7 @@ def pack(
     null or zero length are left out. Columns named like the added ones are replaced, and an empty
     table stays empty.
     """
+    limit_batches(pieces.sparkSession)
     shards = max(1, math.ceil(documents / (open_bins * _WAVES_PER_SHARD)))
     waves = shards * max(1, math.ceil(documents / (open_bins * shards)))
     wave = F.pmod(F.xxhash64(key, "piece"), F.lit(waves))

@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from staycast.llm.arrays import as_binaries, ranges, split_words, text_blocks
+from staycast.llm.batches import limit_batches
 
 _PIECE = "piece int, start bigint, length bigint, token_ids binary"
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 5 << 20
 # The tokenizer needs some hundred bytes of memory for each byte that it works on.
 _TOKENIZER_BYTES_AT_ONCE = 16 << 10
 _MOST_WORDS_REMEMBERED = 1_500_000
@@ -108,6 +109,7 @@ def token_pieces(
     A null or empty text is the one token ``end_id``. Repeated rows and rows with a null key are all
     encoded. Other columns are ignored, and an empty table gives no rows.
     """
+    limit_batches(docs.sparkSession)
     # A worker keeps a broadcast between tasks, and with it the encoder and the words it knows.
     per_worker = docs.sparkSession.sparkContext.broadcast(
         {"definition": Path(tokenizer_file).read_text("utf-8")}

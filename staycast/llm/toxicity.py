@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycast.llm.arrays import ranges, runs, split_words, text_blocks
+from staycast.llm.batches import limit_batches
 from staycast.llm.columns import restore, set_aside
 from staycast.llm.samples import bounded_sample
 from staycast.llm.string_kernel import WordMachine, train_machine
@@ -208,6 +209,7 @@ class ToxicityScorer:
         Other labels, null ones included, are skipped, and copies of a text count once. If one class
         is missing or no word goes with the toxic label, every text scores the toxic share.
         """
+        limit_batches(docs.sparkSession)
         known = labels.where(F.col(label).isin(0, 1))
         known = known.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic"))
         sample = F.broadcast(bounded_sample(known, ["key"], max_texts, seed).distinct())
@@ -242,6 +244,7 @@ class ToxicityScorer:
         its own and in full, however long it is and whether or not it repeats; an empty table stays
         empty.
         """
+        limit_batches(docs.sparkSession)
         machine, (first, second, constant) = self.machine, self.calibration.tolist()
 
         @F.arrow_udf("double")
