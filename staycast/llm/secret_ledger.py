@@ -34,6 +34,10 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     return spark.read.schema(_LEDGER).parquet(ledger)
 
 
+def _blob(text: str) -> Column:
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+
+
 def _versions(rules: Sequence[Rule]) -> Column:
     return F.array(*(F.lit(rule.version) for rule in rules)).cast("array<bigint>")
 
@@ -151,11 +155,10 @@ def scan_secrets(
     if not rules:
         raise ValueError("a secret scan needs at least one rule")
     spark = versions.sparkSession
-    content = F.coalesce(text, F.lit(""))
     addressed = versions.select(
         F.struct(*keys).alias("place"),
-        F.unhex(F.sha2(content, 256)).alias("blob"),
-        content.alias("text"),
+        _blob(text).alias("blob"),
+        F.coalesce(text, F.lit("")).alias("text"),
     )
     manifest = checkpointed(addressed.drop("text"))
     assignments = checkpointed(_assignments(manifest, read_ledger(spark, ledger), rules))
@@ -176,9 +179,11 @@ def drop_leaking(
     keys: Sequence[str] = ("doc_id",),
     text: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, in whose text ``scan_secrets`` finds nothing."""
+    """The rows, unchanged, in whose text ``scan_secrets`` finds nothing.
+
+    Each row is judged by its own blob, so a clean one stays even if a leaking one has the same key.
+    """
     scanned = scan_secrets(docs, ledger, rules, keys=keys, text=text)
-    leaking = checkpointed(scanned.where(F.size("spans") > 0).select(*keys).distinct())
-    rows = set_aside(docs, place=F.struct(*keys))
-    places = leaking.select(F.struct(*keys).alias("place"))
-    return restore(rows.join(as_lookup(places), "place", "left_anti"))
+    leaking = scanned.where(F.size("spans") > 0).select(F.unhex("blob").alias("blob")).distinct()
+    rows = set_aside(docs, blob=_blob(text))
+    return restore(lookup_join(rows, checkpointed(leaking), "blob", "left_anti"))

@@ -1,10 +1,11 @@
 import hashlib
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from staycast.llm import jobs
-from staycast.llm.secret_ledger import read_ledger, scan_secrets
+from staycast.llm.secret_ledger import drop_leaking, read_ledger, scan_secrets
 from staycast.llm.secret_rules import FORMAT_RULES, GENERIC_RULES, Rule
 from staycast.session import small_table
 from tests.llm.corpus import stored_rows, texts_table, write_documents
@@ -102,3 +103,10 @@ def test_repeated_rows_null_keys_and_clashing_columns(spark, tmp_path):
         (1, ("hex", 2, 34)),
     ]
     assert scan_secrets(docs.limit(0), str(tmp_path / "other")).collect() == []
+
+
+def test_clean_rows_stay_although_they_share_a_key_with_a_leaking_one(spark, tmp_path):
+    clean = [(1, "clean"), (1, "clean"), (None, "also clean"), (2, None), (3, "")]
+    docs = texts_table(spark, [*clean, (1, HEX_KEY), (None, ACCESS_KEY), (4, HEX_KEY)])
+    kept = drop_leaking(docs.withColumn("blob", F.lit("own")), str(tmp_path / "ledger"))
+    assert Counter(map(tuple, kept.collect())) == Counter((*row, "own") for row in clean)
