@@ -1,6 +1,7 @@
 """The corpus jobs. Each applies one operator to a whole table of a data folder and sums it up."""
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from staycast.llm.license_templates import MENTIONS
 from staycast.llm.secret_rules import GENERIC_RULES
 from staycast.llm.toxicity import ToxicityScorer
 from staycast.session import checkpointed, output_folder
+from staycast.sources.store import Versions
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER = "word_bpe_49k.json"
@@ -64,19 +66,44 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every document's language, having learned from those that are not held out."""
+def _saved_or_fitted[M: (LanguageIdentifier, ToxicityScorer)](
+    spark: SparkSession, folder: str | None, kind: type[M], fit: Callable[[], M]
+) -> M:
+    if folder and Versions(spark, folder).latest():
+        return kind.load(spark, folder)
+    fitted = fit()
+    if folder:
+        fitted.save(spark, folder)
+    return fitted
+
+
+def language_id(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Predict every document's language, having learned from those that are not held out.
+
+    What is learned is saved in the folder ``model``. If that has a model already, it is used
+    instead, and the documents need no ``lang``.
+    """
     docs = read(spark, data_dir, "documents")
-    identifier = LanguageIdentifier.fit(docs.where(~held_out()))
+    identifier = _saved_or_fitted(
+        spark, model, LanguageIdentifier, lambda: LanguageIdentifier.fit(docs.where(~held_out()))
+    )
     return identifier.identify(docs).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score"
     )
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document's toxicity, having learned from the labels that are not held out."""
-    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
-    scored = ToxicityScorer.fit(docs, labels.where(~held_out())).score(docs)
+def toxicity_scores(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Score every document's toxicity, having learned from the labels that are not held out.
+
+    What is learned is saved in the folder ``model``. If that has a model already, it is used
+    instead, and no ``labels`` are needed.
+    """
+    docs = read(spark, data_dir, "documents")
+
+    def fit() -> ToxicityScorer:
+        return ToxicityScorer.fit(docs, read(spark, data_dir, "labels").where(~held_out()))
+
+    scored = _saved_or_fitted(spark, model, ToxicityScorer, fit).score(docs)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
 

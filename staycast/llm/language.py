@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.draws import uniform
@@ -17,6 +17,7 @@ from staycast.llm.arrays import bytes_of, ranges
 from staycast.llm.batches import limit_batches
 from staycast.llm.byte_network import WIDTHS, ByteNetwork, train_network
 from staycast.llm.columns import restore, set_aside
+from staycast.llm.model_files import load_arrays, save_arrays
 
 UNDETERMINED = "und"
 
@@ -107,6 +108,18 @@ class LanguageIdentifier:
         network = train_network(windows, classes, filters_per_width, steps, seed)
         return cls(tuple(languages), network)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model as the next version of ``folder``."""
+        weights = self.network._asdict() if self.network else {}
+        save_arrays(spark, folder, "language", {"languages": self.languages, **weights})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageIdentifier":
+        """The newest model that was saved in ``folder``."""
+        weights = load_arrays(spark, folder, "language")
+        languages = tuple(weights.pop("languages").tolist())
+        return cls(languages, ByteNetwork(**weights) if weights else None)
+
     def _classify(self, docs: DataFrame, text: str) -> DataFrame:
         limit_batches(docs.sparkSession)
         network, names = self.network, list(self.languages)

@@ -13,12 +13,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staycast.llm.arrays import ranges, runs, split_words, text_blocks
 from staycast.llm.batches import limit_batches
 from staycast.llm.columns import restore, set_aside
+from staycast.llm.model_files import load_arrays, save_arrays
 from staycast.llm.samples import bounded_sample
 from staycast.llm.string_kernel import WordMachine, train_machine
 from staycast.operators.lookup import lookup_join
@@ -237,6 +238,19 @@ class ToxicityScorer:
         measured = sorted(texts.select(margins("text"), "toxic").collect())
         return cls(machine, _calibrate(*map(np.array, zip(*measured))))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model as the next version of ``folder``."""
+        machine = self.machine._asdict() if self.machine else {}
+        save_arrays(spark, folder, "toxicity", {"calibration": self.calibration, **machine})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityScorer":
+        """The newest model that was saved in ``folder``."""
+        stored = load_arrays(spark, folder, "toxicity")
+        calibration = stored.pop("calibration")
+        machine = WordMachine(stored["weights"], float(stored["bias"])) if stored else None
+        return cls(machine, calibration)
+
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score``, the chance that the text is toxic, replacing a column of that name.
 
