@@ -2,7 +2,9 @@
 
 Pieces are hashed to shards, and each shard streams through a packer that keeps a fixed number of
 sequences open. They arrive in waves of about that number, each wave longest first, so that short
-pieces can still fill the gaps of long ones before those sequences have to close.
+pieces can still fill the gaps of long ones before those sequences have to close. Repeats of a
+piece, such as a mix makes, come in successive waves: side by side they would mostly share a
+sequence, in which a model could copy one from the other.
 """
 
 import math
@@ -11,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -84,12 +86,17 @@ def pack(
     limit_batches(pieces.sparkSession)
     shards = max(1, math.ceil(documents / (open_bins * _WAVES_PER_SHARD)))
     waves = shards * max(1, math.ceil(documents / (open_bins * shards)))
-    wave = F.pmod(F.xxhash64(key, "piece"), F.lit(waves))
+    # The length spreads the many documents that may share a key, above all a null one.
+    wave = F.pmod(F.xxhash64(key, "piece", "length"), F.lit(waves))
+    name = F.col(ROW)[key], F.col(ROW)["piece"]
+    content = F.col(ROW)["token_ids" if "token_ids" in pieces.columns else "piece"]
+    repeats = Window.partitionBy("shard", "wave", "length", *name).orderBy(content)
     queue = (
         set_aside(pieces, shard=wave % shards, wave=wave, length=F.col("length"))
         .where(F.col("length") > 0)
         .repartition("shard")
-        .sortWithinPartitions("shard", "wave", F.desc("length"), F.col(ROW)[key], f"{ROW}.piece")
+        .withColumn("wave", F.col("wave") + F.row_number().over(repeats))
+        .sortWithinPartitions("shard", "wave", F.desc("length"), *name)
     )
 
     def place_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

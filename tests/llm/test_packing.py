@@ -90,12 +90,29 @@ def test_many_shards_pack_the_same_whatever_the_partitioning(spark):
     assert count_gapless_sequences(placed, 100) <= 1.02 * sum(row[2] for row in rows) / 100
 
 
+def test_copies_of_a_document_rarely_share_a_sequence(spark):
+    rng = random.Random(3)
+    rows = [(n, 0, min(2048, 20 + int(rng.expovariate(1 / 400)))) for n in range(5_000)] * 3
+    pieces = small_table(spark, rows, "doc_id bigint, piece int, length bigint")
+    placed = pack(pieces, len(rows)).collect()
+    assert len({(row.doc_id, row.sequence_id) for row in placed}) >= 0.99 * len(rows)
+    assert count_gapless_sequences(placed) <= 1.005 * sum(row[2] for row in rows) / 2048
+
+
+def test_documents_without_a_key_are_spread_over_the_shards(spark):
+    rows = [(None, 0, 1 + n % 2048) for n in range(8192)]
+    pieces = small_table(spark, rows, "doc_id bigint, piece int, length bigint")
+    placed = pack(pieces, len(rows), open_bins=256)
+    per_shard = placed.groupBy(F.col("sequence_id") % 8).count().collect()
+    assert len(per_shard) == 8 and max(row["count"] for row in per_shard) < 1.25 * len(rows) / 8
+
+
 def test_sequences_hold_the_ids_of_repeated_rows_and_null_keys(spark):
-    rows = [(1, "one two"), (1, "one two"), (None, "three"), (2, None)]
+    rows = [(1, "one two"), (None, "three"), (2, None), (1, "one two")]
     pieces = jobs.document_pieces(texts_table(spark, rows))
     clashing = pieces.withColumns(dict.fromkeys(["offset", "shard", "row"], F.lit("own")))
     (sequence,) = assemble_sequences(pack(clashing, len(rows))).collect()
-    assert (sequence["keys"], sequence.offsets) == ([1, 1, None, 2], [0, 3, 6, 8])
+    assert (sequence["keys"], sequence.offsets) == ([1, None, 2, 1], [0, 3, 5, 6])
     assert sequence.token_ids == b"".join(piece[4] for piece in plain_pieces(rows))
 
 
