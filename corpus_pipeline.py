@@ -7,12 +7,17 @@ Usage: python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.llm import jobs, mixing, near_duplicates, packing, secret_ledger
 from staycast.llm.language import LanguageIdentifier
 from staycast.session import build_session, output_folder
+from staycast.sources import files
+from staycast.sources.store import Versions, read_published
+
+_FINGERPRINT = "input_files.sha256"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,19 +58,28 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, storing each one's result as Parquet.
 
-    ``output`` must not hold an earlier run. It defaults to a new folder in the shared folder.
+    ``output`` defaults to a new folder in the shared folder. Run again with the same ``output``, a
+    stopped pipeline goes on after its last complete stage, unless the documents have changed.
     """
     folder = output_folder(spark, output, "corpus_pipeline")
     docs = jobs.read(spark, sf_dir, "documents")
+    described = files.describe(spark, sorted(docs.inputFiles()))
+    fingerprint = hashlib.sha256(repr(described).encode()).hexdigest()
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        results = Versions(spark, f"{folder}/{name}")
+        if (complete := results.latest()) is None:
+            with results.new() as version:
+                stage(spark, docs, sf_dir).write.parquet(f"{version}/{name}")
+                files.write_text(spark, f"{version}/{_FINGERPRINT}", fingerprint)
+        elif files.read_text(spark, f"{complete}/{_FINGERPRINT}") != fingerprint:
+            raise ValueError(f"{folder} holds a run on other documents; use a new folder")
+        docs = read_published(spark, results.root, name)
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder that holds documents.parquet")
-    parser.add_argument("output_dir", help="new folder for the result of every stage")
+    parser.add_argument("output_dir", help="folder for the result of every stage")
     args = parser.parse_args()
     run(build_session("corpus pipeline"), args.data_dir, args.output_dir)

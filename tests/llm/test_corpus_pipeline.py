@@ -1,9 +1,11 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from staycast.llm import jobs
+from staycast.sources.store import read_published
 from tests.llm import test_near_duplicates, test_secret_ledger
 from tests.llm.corpus import stored_rows, write_documents
 from tests.llm.test_mixing import shared_out
@@ -18,7 +20,8 @@ def stages(spark, corpus_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("pipeline")
     data_dir = write_documents(spark, folder, [*rows, (-1, None), (-2, ""), (-3, "12 34")])
     corpus_pipeline.run(spark, data_dir, f"{folder}/out")
-    written = [spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES]
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    written = [read_published(spark, f"{folder}/out/{name}", name) for name in names]
     documents = jobs.read(spark, data_dir, "documents")
     assert all(table.dtypes == documents.dtypes for table in written[:-1])
     return [table.collect() for table in (documents, *written)]
@@ -57,3 +60,27 @@ def test_every_copy_is_packed(stages):
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(spark, tmp_path, [])).collect() == []
+
+
+def test_a_stopped_run_resumes_but_not_on_other_documents(spark, tmp_path, monkeypatch):
+    started = []
+
+    def first(spark, docs, sf_dir):
+        started.append("first")
+        return docs.where("doc_id > 1")
+
+    def second(spark, docs, sf_dir):
+        started.append("second")
+        fails = F.lit(started.count("second") == 1) & (F.col("doc_id") == 3)
+        return docs.where(F.assert_true(~fails, "stopped on purpose").isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    data_dir = write_documents(spark, tmp_path, [(1, "a"), (2, "b"), (3, "c")])
+    output = f"{tmp_path}/out"
+    with pytest.raises(Exception, match="stopped on purpose"):
+        corpus_pipeline.run(spark, data_dir, output)
+    resumed = corpus_pipeline.run(spark, data_dir, output).collect()
+    assert sorted(row.doc_id for row in resumed) == [2, 3]
+    assert started == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="other documents"):
+        corpus_pipeline.run(spark, write_documents(spark, tmp_path / "other", [(4, "d")]), output)
