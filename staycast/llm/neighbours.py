@@ -2,7 +2,8 @@
 
 Every vector is filed under one bucket in each table, and every query visits the few buckets of
 each table that it lies nearest to. Spark brings a bucket's vectors and visitors together, in tiles
-if they are many, where they are ranked by their exact inner products.
+if they are many, where they are ranked by their exact inner products. Queries with equal vectors
+make one search together, so a group of copies costs work in proportion to its size.
 
 How many buckets a query must visit depends on the data, so it is measured: a bounded sample of the
 queries is answered by brute force, and the probes are raised until they reach the wanted recall.
@@ -24,6 +25,7 @@ from staycast.llm.cross_polytope import CrossPolytopeHash
 from staycast.llm.samples import bounded_sample
 from staycast.llm.tiles import cut_into_tiles, map_tiles, tile_bounds
 from staycast.llm.vectors import as_matrix, has_direction
+from staycast.operators.lookup import lookup_join
 from staycast.session import checkpointed, small_table
 
 logger = logging.getLogger(__name__)
@@ -43,7 +45,7 @@ def _best_pairs(
     _, distinct, copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
     scores = (asking @ vectors[distinct].T)[:, copy_of]
     repeats = np.r_[False, (ids[1:] == ids[:-1]) & (copy_of[1:] == copy_of[:-1])]
-    allowed = (query_ids[:, None] != ids) & ~repeats
+    allowed = np.tile(~repeats, (len(query_ids), 1))
     if len(ids) > k:
         scores[~allowed] = -np.inf
         last = np.partition(scores, -k, axis=1)[:, [-k]]
@@ -61,6 +63,15 @@ def _top(scored: DataFrame, k: int) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
+def _top_distinct(scored: DataFrame, k: int) -> DataFrame:
+    best = scored.repartition("query").groupBy("query", "id").agg(F.max("score").alias("score"))
+    return _top(best, k)
+
+
+def _others(scored: DataFrame) -> DataFrame:
+    return scored.where(F.col("query") != F.col("id"))
+
+
 def _true_neighbours(sample: pa.RecordBatch, rows: DataFrame, k: int, width: int) -> pa.Table:
     """``(query, vector)`` of the sample's exact neighbours, from one pass over all rows."""
 
@@ -69,14 +80,14 @@ def _true_neighbours(sample: pa.RecordBatch, rows: DataFrame, k: int, width: int
         for batch in batches:
             for block in blocks(np.full(len(batch), len(sample)), 8 * _NUMBERS_AT_ONCE):
                 field = pa.concat_batches([*leaders, batch[block]]).sort_by("id")
-                best = _best_pairs(sample, field, k, width)
+                best = _best_pairs(sample, field, k + 1, width)
                 leaders = [field.take(best["row"].unique())]
         if best is not None:
             vectors = field["vector"].take(best["row"])
             yield best.drop_columns("row").append_column("vector", vectors)
 
     schema = StructType([*StructType.fromDDL(_SCORES), rows.schema["vector"]])
-    return _top(rows.mapInArrow(scan, schema), k).select("query", "vector").toArrow()
+    return _top(_others(rows.mapInArrow(scan, schema)), k).select("query", "vector").toArrow()
 
 
 def _tune_probes(
@@ -118,8 +129,37 @@ def _rerank(visitors: DataFrame, index: DataFrame, k: int, width: int, tile_side
             yield _best_pairs(tiles[start:middle], tiles[middle:end], k, width).drop_columns("row")
 
     sides = visitors.withColumn("left", F.lit(True)).union(index.withColumn("left", F.lit(False)))
-    scored = map_tiles(cut_into_tiles(sides, tile_side), rank_tiles, _SCORES).repartition("query")
-    return _top(scored.groupBy("query", "id").agg(F.max("score").alias("score")), k)
+    return _top_distinct(map_tiles(cut_into_tiles(sides, tile_side), rank_tiles, _SCORES), k)
+
+
+def _search(
+    searches: DataFrame,
+    rows: DataFrame,
+    k: int,
+    hasher: CrossPolytopeHash,
+    probes: int,
+    tile_side: int,
+) -> DataFrame:
+    """The ``k`` best rows of each search. Those that find fewer go on with more probes."""
+    index, waiting, answered = _visits(rows, hasher, 1), checkpointed(searches), []
+    while True:
+        visitors = _visits(waiting, hasher, probes)
+        found = checkpointed(_rerank(visitors, index, k, hasher.width, tile_side))
+        complete = found.where(F.col("rank") == k).select("query")
+        waiting = checkpointed(waiting.join(complete.toDF("id"), "id", "left_anti"))
+        if probes >= hasher.buckets or waiting.isEmpty():
+            return reduce(DataFrame.unionByName, answered, found)
+        answered.append(found.join(complete, "query", "left_semi"))
+        probes *= 8
+
+
+def _hand_out(found: DataFrame, askers: DataFrame, k: int) -> DataFrame:
+    """Give each ``(query, search)`` the ``k`` best rows of its search other than itself."""
+    lists = found.groupBy(F.col("query").alias("search")).agg(
+        F.collect_list(F.struct("id", "score")).alias("nearest")
+    )
+    scored = lookup_join(askers, checkpointed(lists), "search").select("query", F.inline("nearest"))
+    return _top_distinct(_others(scored), k)
 
 
 def nearest_neighbours(
@@ -154,25 +194,20 @@ def nearest_neighbours(
     def named(results: DataFrame) -> DataFrame:
         return results.select("query", "rank", "id", "score").toDF("query_id", "rank", key, "score")
 
-    rows, waiting = usable(corpus), checkpointed(usable(queries))
+    rows, asking = usable(corpus), checkpointed(usable(queries).distinct())
     size, dimensions = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    query_dimensions = waiting.agg(F.max(F.size("vector"))).first()[0]
+    query_dimensions = asking.agg(F.max(F.size("vector"))).first()[0]
     if not size or not query_dimensions:
         return named(small_table(corpus.sparkSession, [], f"{_SCORES}, rank int"))
 
     dimensions = max(dimensions, query_dimensions)
     hasher = CrossPolytopeHash.sized_for(dimensions, size / bucket_rows, tables, seed)
-    sample = bounded_sample(waiting.distinct(), ["id"], tuning_queries, seed).toArrow()
+    sample = bounded_sample(asking, ["id"], tuning_queries, seed).toArrow()
     sample = pa.concat_batches(sample.to_batches())
     probes = _tune_probes(hasher, sample, _true_neighbours(sample, rows, k, hasher.width), recall)
 
-    index, answered = _visits(rows, hasher, 1), []
-    while True:
-        visitors = _visits(waiting, hasher, probes)
-        found = checkpointed(_rerank(visitors, index, k, hasher.width, 2 * bucket_rows))
-        complete = found.where(F.col("rank") == k).select("query")
-        waiting = checkpointed(waiting.join(complete.toDF("id"), "id", "left_anti"))
-        if probes >= hasher.buckets or waiting.isEmpty():
-            return named(reduce(DataFrame.unionByName, answered, found))
-        answered.append(found.join(complete, "query", "left_semi"))
-        probes *= 8
+    # A search is named by the hash of its vector, and finds one row more, which may be the asker.
+    search = F.xxhash64("vector")
+    searches = asking.select(search.alias("id"), "vector").distinct()
+    found = _search(searches, rows, k + 1, hasher, probes, 2 * bucket_rows)
+    return named(_hand_out(found, asking.select("id", search).toDF("query", "search"), k))

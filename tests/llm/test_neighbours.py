@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staycast.llm import jobs
+from staycast.llm import jobs, neighbours
 from staycast.llm.cross_polytope import CrossPolytopeHash
 from staycast.llm.neighbours import nearest_neighbours
 from staycast.llm.vectors import unit_rows
@@ -48,6 +48,28 @@ def test_recall_beyond_the_tuning_sample_with_uneven_lengths_and_a_hot_vector(sp
     assert recall_of(result, vectors, range(0, 3000, 5), 10) >= 0.92
 
 
+def test_copies_make_one_search_and_find_each_other_but_not_themselves(spark, monkeypatch):
+    searched, search = [], neighbours._search
+
+    def counting(searches, *arguments):
+        searched.append(searches.count())
+        return search(searches, *arguments)
+
+    monkeypatch.setattr(neighbours, "_search", counting)
+    table = small_table(spark, [(n, [3.0, 4.0]) for n in range(2000)], VECTORS)
+    result = nearest_neighbours(table, table, 2, bucket_rows=128)
+    others = {query: [n for n in range(3) if n != query] for query in range(2000)}
+    expected = [(q, rank, ids[rank - 1], 25.0) for q, ids in others.items() for rank in (1, 2)]
+    assert sorted(result.collect()) == expected and searched == [1]
+
+
+def test_a_key_with_two_vectors_pools_them_without_affecting_their_copies(spark):
+    corpus = small_table(spark, [(10, [2.0, 0.0]), (11, [0.0, 3.0])], VECTORS)
+    queries = small_table(spark, [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.0])], VECTORS)
+    found = sorted(nearest_neighbours(queries, corpus, 2).collect())
+    assert found == [(1, 1, 11, 3.0), (1, 2, 10, 2.0), (2, 1, 10, 2.0), (2, 2, 11, 0.0)]
+
+
 def test_few_and_odd_rows_give_all_candidates(spark):
     rows = [(0, [1.0, 0.0]), (1, [-1.0, 0.0]), (3, [2.0]), (2, [2.0, 5.0]), (2, [2.0, 5.0])]
     rows += enumerate([None, [], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [np.inf, 1.0]], 10)
