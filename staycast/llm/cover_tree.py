@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 
 from staycast.llm.arrays import blocks, ranges, runs
+from staycast.llm.vectors import unit_rows
 
 # Far more than the rounding error of a distance. Bounds decide nothing within this margin.
 SLACK = 1e-6
@@ -37,10 +38,12 @@ class CoverTree(NamedTuple):
 
     A node holds ``size`` consecutive points from ``start``. The first is its centre, and also that
     of its first child. ``radius`` is the distance of its farthest point. A leaf holds one point and
-    counts as its own child. ``ids`` and ``weights`` belong to the points.
+    counts as its own child. The points are ``vectors`` scaled to length 1, and ``ids`` and
+    ``weights`` belong to them.
     """
 
     points: np.ndarray
+    vectors: np.ndarray
     ids: np.ndarray
     weights: np.ndarray
     start: np.ndarray
@@ -50,8 +53,11 @@ class CoverTree(NamedTuple):
     children: np.ndarray
 
     def to_bytes(self) -> bytes:
+        """The tree without its points, and the vectors in single precision if that is exact."""
+        with np.errstate(over="ignore"):
+            single = self.vectors.astype(np.float32)
         stream = io.BytesIO()
-        for part in self:
+        for part in (single if (single == self.vectors).all() else self.vectors, *self[2:]):
             np.save(stream, part)
         return stream.getvalue()
 
@@ -59,11 +65,13 @@ class CoverTree(NamedTuple):
 def load_tree(stored: bytes) -> CoverTree:
     """The tree that ``to_bytes`` was called on."""
     stream = io.BytesIO(stored)
-    return CoverTree(*(np.load(stream) for _ in CoverTree._fields))
+    vectors = np.load(stream).astype(np.float64)
+    return CoverTree(unit_rows(vectors), vectors, *(np.load(stream) for _ in CoverTree._fields[2:]))
 
 
-def build_tree(points: np.ndarray, ids: np.ndarray, weights: np.ndarray) -> CoverTree:
+def build_tree(vectors: np.ndarray, ids: np.ndarray, weights: np.ndarray) -> CoverTree:
     """Build a tree from the root down, skipping levels on which a node would have one child."""
+    points = unit_rows(vectors)
     order, spans, nodes = np.arange(len(points)), [(0, len(points))], []
     for number, (start, size) in enumerate(spans):
         if size == 1:
@@ -80,7 +88,8 @@ def build_tree(points: np.ndarray, ids: np.ndarray, weights: np.ndarray) -> Cove
         starts, sizes = runs(centres[by_centre])
         nodes.append((start, size, radius, len(spans), len(starts)))
         spans.extend(zip((start + starts).tolist(), sizes.tolist()))
-    return CoverTree(points[order], ids[order], weights[order], *map(np.array, zip(*nodes)))
+    by_point = (part[order] for part in (points, vectors, ids, weights))
+    return CoverTree(*by_point, *map(np.array, zip(*nodes)))
 
 
 def _child_pairs(

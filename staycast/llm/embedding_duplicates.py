@@ -24,7 +24,7 @@ from staycast.llm.components import connected_components, unite
 from staycast.llm.cover_tree import SLACK, CoverTree, build_tree, chord, linked_nodes, load_tree
 from staycast.llm.tiles import cut_into_tiles, map_tiles, tile_bounds
 from staycast.llm.vectors import as_matrix, has_direction, unit_rows
-from staycast.operators.lookup import lookup_join
+from staycast.operators.lookup import as_lookup, lookup_join
 from staycast.session import checkpointed
 
 _POINT = ("cell", "parent", "distance", "id", "weight", "vector")
@@ -134,8 +134,8 @@ def _traverse_cells(points: DataFrame, pairs: DataFrame, threshold: float) -> Da
 
     def build(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("id")
-        units = unit_rows(as_matrix(cell["vector"].combine_chunks()))
-        tree = build_tree(units, *numbers(cell, "id", "weight"))
+        vectors = as_matrix(cell["vector"].combine_chunks())
+        tree = build_tree(vectors, *numbers(cell, "id", "weight"))
         return pa.table({"cell": cell["cell"][:1], "tree": [tree.to_bytes()]})
 
     def traverse(pair: pa.Table) -> pa.Table:
@@ -145,8 +145,7 @@ def _traverse_cells(points: DataFrame, pairs: DataFrame, threshold: float) -> Da
     sides = pairs.where(F.col("a") <= F.col("b")).select(
         "a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("cell")
     )
-    paired = trees.join(sides.hint("shuffle_hash"), "cell")
-    return paired.groupBy("a", "b").applyInArrow(traverse, _TALLY)
+    return trees.join(as_lookup(sides), "cell").groupBy("a", "b").applyInArrow(traverse, _TALLY)
 
 
 def _tallies(points: DataFrame, threshold: float, cell_size: int) -> Iterator[DataFrame]:

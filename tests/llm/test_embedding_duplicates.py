@@ -51,6 +51,16 @@ def test_radii_prune_most_pairs_in_few_dimensions(monkeypatch):
     assert sum(compared) < 0.1 * 3000**2
 
 
+def test_a_stored_tree_is_exact_and_no_wider_than_its_vectors():
+    doubles = np.random.default_rng(3).normal(size=(200, 64))
+    sizes = []
+    for vectors in (doubles.astype(np.float32).astype(float), doubles, doubles * 1e300):
+        tree = cover_tree.build_tree(vectors, np.arange(200), np.ones(200, int))
+        assert all(map(np.array_equal, cover_tree.load_tree(tree.to_bytes()), tree))
+        sizes.append(len(tree.to_bytes()))
+    assert sizes[0] < 0.6 * sizes[1]
+
+
 def test_corpus_matches_brute_force(spark, corpus_dir):
     rows = [tuple(row.values()) for row in stored_rows(corpus_dir, "embeddings")]
     assert sorted(jobs.embedding_dedup(spark, corpus_dir).collect()) == sorted(brute_force(rows))
