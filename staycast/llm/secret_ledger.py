@@ -184,6 +184,8 @@ def drop_leaking(
     Each row is judged by its own blob, so a clean one stays even if a leaking one has the same key.
     """
     scanned = scan_secrets(docs, ledger, rules, keys=keys, text=text)
-    leaking = scanned.where(F.size("spans") > 0).select(F.unhex("blob").alias("blob")).distinct()
-    rows = set_aside(docs, blob=_blob(text))
-    return restore(lookup_join(rows, checkpointed(leaking), "blob", "left_anti"))
+    # Joining on the place as well keeps the copies of one blob spread over all tasks.
+    leaking = scanned.where(F.size("spans") > 0).select(F.struct(*keys), F.unhex("blob"))
+    leaking = checkpointed(leaking.toDF("place", "blob").distinct())
+    rows = set_aside(docs, place=F.struct(*keys), blob=_blob(text))
+    return restore(rows.join(as_lookup(leaking), leaking.columns, "left_anti"))
