@@ -10,6 +10,7 @@ from staycast.session import checkpointed, shuffle_width
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 _VALUE_BYTES = 16
+_SAMPLED_KEYS_PER_PARTITION = 2000
 
 
 def measure_bytes(df: DataFrame) -> int:
@@ -30,6 +31,20 @@ def as_lookup(df: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFram
     return F.broadcast(df) if measure_bytes(df) <= broadcast_bytes else df.hint("shuffle_hash")
 
 
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that would fill half a shuffle partition, of which there are under two for each.
+
+    Counting all keys would cost a shuffle as large as the join's own. A sample is enough, as the
+    answer decides only where a row is joined, never whether.
+    """
+    width = shuffle_width(rows.sparkSession)
+    share = min(1.0, _SAMPLED_KEYS_PER_PARTITION * width / max(rows.count(), 1))
+    keys = rows.select(F.col(key).alias("hot_key")).sample(share, seed=0)
+    counts = keys.groupBy("hot_key").agg(F.count("*").alias("rows"))
+    half_a_partition = counts.agg(F.sum("rows")).scalar() / (2 * width)
+    return checkpointed(counts.where(F.col("rows") > half_a_partition).drop("rows"))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -40,18 +55,14 @@ def lookup_join(
     """Join ``rows`` to ``lookup``, which has at most one row per ``key``.
 
     The lookup is measured, and broadcast if it fits ``broadcast_bytes``. Beyond that, rows with a
-    hot key stay where they are and meet just those keys' entries, while the rest are shuffled. A
-    key is hot if it would fill half a shuffle partition, so there are fewer than two per partition.
+    hot key stay where they are and meet just those keys' entries, while the rest are shuffled.
 
     Measuring reads the lookup once more, so checkpoint one that is costly to compute.
     """
     if measure_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), key, how)
 
-    counts = rows.groupBy(key).agg(F.count("*").alias("rows"))
-    half_a_partition = counts.agg(F.sum("rows")).scalar() / (2 * shuffle_width(rows.sparkSession))
-    hot_keys = counts.where(F.col("rows") > half_a_partition).select(F.col(key).alias("hot_key"))
-    hot = F.broadcast(checkpointed(hot_keys))
+    hot = F.broadcast(_hot_keys(rows, key))
     is_hot = F.col(key).eqNullSafe(F.col("hot_key"))
 
     hot_entries = F.broadcast(lookup.join(hot, is_hot, "left_semi"))

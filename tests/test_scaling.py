@@ -177,3 +177,11 @@ def test_csv_validation_is_small_enough_for_the_jit_compiler(spark, tiny_dir, ca
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     # HotSpot only interprets methods of more than 8,000 bytes.
     assert 1000 < max(map(int, sizes)) <= 8000
+
+
+def test_a_hot_key_stays_spread_in_a_table_far_larger_than_the_sample(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(300_000, numPartitions=8).select(key.alias("key"))
+    joined = lookup_join(rows, spark.range(300_000).toDF("key"), "key", broadcast_bytes=0)
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300_000 and max(sizes) < 100_000
