@@ -7,7 +7,15 @@ import pytest
 from staycast.llm import jobs
 from staycast.session import run_together
 
-JOBS = [jobs.near_dedup, jobs.secret_scan, jobs.source_mix, jobs.neighbour_search]
+JOBS = [
+    jobs.near_dedup,
+    jobs.secret_scan,
+    jobs.source_mix,
+    jobs.neighbour_search,
+    jobs.embedding_dedup,
+    jobs.sequence_packing,
+    jobs.chat_segments,
+]
 
 
 @pytest.fixture(scope="module")
