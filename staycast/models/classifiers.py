@@ -25,16 +25,19 @@ from staycast.functions import metrics
 from staycast.functions.encoding import indicator, positive_probability, verdict
 from staycast.functions.numeric import linear_form
 from staycast.models.bayes import NaiveBayes
+from staycast.models.boosting import BlockBoosting
 from staycast.models.passes import for_many_passes
 from staycast.operators.evaluation import count_outcomes
 from staycast.operators.features import feature_names
 from staycast.operators.sampling import DEFAULT_SEED, with_class_weight
-from staycast.session import run_together
+from staycast.session import cache_bytes, run_together
 from staycast.spec import FeatureSpec
 
 _BINS = 32
 # Cores stay busy between a fit's short jobs if this many tasks per core are on their way.
 _QUEUED_TASKS_PER_CORE = 12
+# Fits may fill this share of the cache; tasks need memory too, and executors fill unevenly.
+_CACHE_SHARE = 0.5
 
 
 class Classifier(Protocol):
@@ -112,39 +115,68 @@ def standard_candidates(spec: FeatureSpec) -> dict[str, Estimator]:
     return {"NB": NaiveBayes(spec.features), "RF": random_forest(), "GBT": boosted_trees()}
 
 
+def _cached_bytes_per_row(estimator: Estimator, examples: DataFrame) -> int:
+    """Roughly what the estimator keeps in the executors' memory for each row while it fits."""
+    features = len(feature_names(examples)) if "features" in examples.columns else 0
+    if isinstance(estimator, BlockBoosting):
+        return 18 + 2 * features
+    if isinstance(estimator, RandomForestClassifier):
+        return 104 + 4 * (features + estimator.getNumTrees())
+    if isinstance(estimator, GBTClassifier):
+        return 224 + 4 * features
+    return 56 + 8 * features
+
+
 class _RunningFits:
     """One limit for all fits of the process, since each caches its own copy of its rows.
 
-    Small fits run side by side until the cores are busy, and a large one runs alone.
+    Fits run side by side until the cores are busy or the cache is full, and a large one runs alone.
+    More would push each other's rows to disk, from where every pass has to decode them again.
     """
 
     def __init__(self) -> None:
-        self._changed, self._tasks = threading.Condition(), 0
+        self._changed, self._tasks, self._bytes = threading.Condition(), 0, 0
 
     @contextmanager
-    def admit(self, examples: DataFrame) -> Iterator[None]:
-        tasks = examples.rdd.getNumPartitions()
-        room = _QUEUED_TASKS_PER_CORE * examples.sparkSession.sparkContext.defaultParallelism
+    def admit(self, examples: DataFrame, cached_bytes: int) -> Iterator[None]:
+        spark, tasks = examples.sparkSession, examples.rdd.getNumPartitions()
+        most_tasks = _QUEUED_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        most_bytes = _CACHE_SHARE * cache_bytes(spark)
+
+        def has_room() -> bool:
+            return self._tasks + tasks <= most_tasks and self._bytes + cached_bytes <= most_bytes
+
         with self._changed:
-            self._changed.wait_for(lambda: not self._tasks or self._tasks + tasks <= room)
+            self._changed.wait_for(lambda: not self._tasks or has_room())
             self._tasks += tasks
+            self._bytes += cached_bytes
         try:
             yield
         finally:
             with self._changed:
                 self._tasks -= tasks
+                self._bytes -= cached_bytes
                 self._changed.notify_all()
 
 
 _running_fits = _RunningFits()
 
 
-def fit_as_laid_out(estimator: Estimator, examples: DataFrame) -> Classifier:
-    """Fit on the rows as they are partitioned. Several threads may pass the same estimator."""
+def fit_as_laid_out(
+    estimator: Estimator, examples: DataFrame, rows: int | None = None
+) -> Classifier:
+    """Fit on the rows as they are partitioned. Several threads may pass the same estimator.
+
+    Pass the number of ``rows`` if it is already known, to spare the count.
+    """
     # Fitting writes a Spark ML estimator's settings to its JVM object, so each fit needs its own.
     own = estimator.copy() if isinstance(estimator, Params) else estimator
+    rows = examples.count() if rows is None else rows
+    if BlockBoosting.suits(own, rows):
+        own = BlockBoosting(own, rows)
+    cached_bytes = rows * _cached_bytes_per_row(own, examples)
     try:
-        with _running_fits.admit(examples.select("label")):
+        with _running_fits.admit(examples.select("label"), cached_bytes):
             return own.fit(examples)
     except IllegalArgumentException as error:
         if examples.isEmpty():

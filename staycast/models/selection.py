@@ -7,13 +7,14 @@ fold's score is kept.
 
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions import metrics
+from staycast.models import forests
 from staycast.models.bayes import NaiveBayes
 from staycast.models.classifiers import Classifier, Estimator, fit_as_laid_out, outcomes_of_all
 from staycast.models.passes import for_many_passes
@@ -58,22 +59,37 @@ def fit_without_folds[K: Hashable](
 ) -> dict[tuple[K, int | None], Classifier]:
     """For each wanted estimator and fold, the model of all other folds.
 
-    One pass gives all Naive Bayes models. The other fits run side by side, the last first, as
-    candidates are listed from cheap to costly.
+    One pass gives all Naive Bayes models, and a fold's deepest forest gives its shallower ones. The
+    other fits run side by side, the last first, as candidates are listed from cheap to costly.
     """
-    models, fits, totals = {}, {}, {}
-    for name, fold in reversed(list(wanted)):
+    spark, wanted = folded.sparkSession, list(wanted)
+    fold_sizes = cache(folded.groupBy("fold").count().collect)
+    models, fits, totals, cut_from = {}, {}, {}, {}
+    for name, fold in reversed(wanted):
         estimator = estimators[name]
+        deeper = {
+            estimators[other].getMaxDepth(): other
+            for other, its_fold in wanted
+            if its_fold == fold and forests.deepens(estimators[other], estimator)
+        }
         if isinstance(estimator, NaiveBayes):
             features = tuple(estimator.features)
             if features not in totals:
                 totals[features] = estimator.totals(folded, "fold")
             others = (part for part in totals[features] if part.fold != fold)
             models[name, fold] = estimator.from_totals(others)
+        elif deeper:
+            cut_from[name, fold] = (deeper[max(deeper)], fold), estimator.getMaxDepth()
         else:
             rows = folded if fold is ALL_ROWS else folded.where(F.col("fold") != fold)
-            fits[name, fold] = partial(fit_as_laid_out, estimator, rows)
-    return models | run_together(folded.sparkSession, fits)
+            size = sum(count for other, count in fold_sizes() if other != fold)
+            fits[name, fold] = partial(fit_as_laid_out, estimator, rows, size)
+    models |= run_together(spark, fits)
+    cuts = {
+        key: partial(forests.cut, spark, models[deepest], depth)
+        for key, (deepest, depth) in cut_from.items()
+    }
+    return models | run_together(spark, cuts)
 
 
 @dataclass(frozen=True)

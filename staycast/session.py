@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from statistics import median_low
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -70,6 +71,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
+def cache_bytes(spark: SparkSession) -> int:
+    """How much all executors together can cache in memory."""
+    status = spark.sparkContext._jsc.sc().getExecutorMemoryStatus().values().toList()
+    sizes = [status.apply(place)._1() for place in range(status.size())]
+    # The driver is listed too, though only a local session caches there.
+    return median_low(sizes) * max(len(sizes) - 1, 1)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few computed rows into a DataFrame whose exact size the planner knows."""
     struct = StructType.fromDDL(schema)

@@ -1,6 +1,7 @@
 """Draws and fitted models depend on the rows alone, not on their files or on the cluster."""
 
 import math
+import threading
 from functools import partial
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from staycast.models import classifiers, passes
 from staycast.operators.sampling import ROW_ID, with_row_id
 from staycast.plans import exploration, selection, training
 from staycast.plans.inputs import examples
-from staycast.session import run_together
+from staycast.session import cache_bytes, run_together
 from tests import tables
 from tests.compare import assert_same_rows
 
@@ -111,3 +112,23 @@ def test_one_limit_holds_for_fits_in_nested_thread_pools(spark):
 
     run_together(spark, dict.fromkeys("ab", two_fits))
     assert most == [1] * 4
+
+
+def test_forests_run_side_by_side_only_while_their_rows_fit_the_cache(spark, tmp_path, monkeypatch):
+    data_dir = tables.write_tables(tmp_path, {"subscribers_train": [tables.customer(1)]})
+    forest, running, most = classifiers.random_forest(), [], []
+    pair = threading.Barrier(2, timeout=60)
+
+    def count_running(estimator, rows):
+        running.append(estimator)
+        rows.first()
+        most.append(len(running))
+        pair.wait()
+        running.pop()
+
+    monkeypatch.setattr(type(forest), "fit", count_running)
+    a_fifth_of_the_cache = cache_bytes(spark) // 5 // 236
+    rows = examples(spark, data_dir)
+    fit = partial(classifiers.fit_as_laid_out, forest, rows, a_fifth_of_the_cache)
+    run_together(spark, dict.fromkeys("abcdef", fit))
+    assert len(most) == 6 and max(most) == 2

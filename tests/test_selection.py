@@ -3,15 +3,17 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
-from staycast.models import experiments
+from staycast.models import classifiers, experiments
 from staycast.models.bayes import NaiveBayes
 from staycast.models.scorer import Scorer
-from staycast.models.selection import Validation, compare, search_grid
+from staycast.models.selection import Validation, compare, fit_without_folds, search_grid
 from staycast.models.stacking import Stack
 from staycast.operators.sampling import with_row_id
 from staycast.plans import selection
 from staycast.plans.inputs import examples
+from tests import tables
 from tests.brute_force import FEATURES, bayes_log_probabilities, usable_rows
 from tests.compare import pair_auc, weighted_f1
 
@@ -131,6 +133,26 @@ def test_one_pass_fits_every_bayes_fold_and_setting(spark, tiny_dir, monkeypatch
     assert all(row.f1_test == round(row.f1_train, 1) for row in table.collect())
 
 
+def test_one_forest_per_fold_gives_every_smaller_depth(spark, tmp_path, monkeypatch):
+    data_dir = tables.write_tables(tmp_path, tables.awkward_rows())
+    folded = Validation(["customer_id"], folds=2).hold_folds(examples(spark, data_dir))
+    grid = {depth: classifiers.random_forest(depth=depth) for depth in (2, 5, 8)}
+    grid["other seed"] = classifiers.random_forest(depth=3, seed=1)
+    alone = {name: each.fit(folded.where("fold != 1")) for name, each in grid.items()}
+
+    depths, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(
+        RandomForestClassifier, "fit", lambda f, df: depths.append(f.getMaxDepth()) or fit(f, df)
+    )
+    models = fit_without_folds(grid, [(5, 0), *((name, 1) for name in grid)], folded)
+    assert sorted(depths) == [3, 5, 8]
+    for name, expected in alone.items():
+        found = models[name, 1]
+        assert found.getMaxDepth() == expected.getMaxDepth()
+        assert found.totalNumNodes == expected.totalNumNodes
+        assert found.transform(folded).collect() == expected.transform(folded).collect()
+
+
 def test_a_stack_is_combined_from_held_out_outputs(spark, tiny_dir):
     train, member = with_row_id(examples(spark, tiny_dir)), RecordingBayes()
     validation = Validation(["customer_id"], folds=2)
