@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staycast.models import boosting, classifiers
 from staycast.models.boosting import BlockBoosting
+from staycast.models.selection import Validation, compare
 from staycast.operators.features import assemble
 from staycast.session import checkpointed
 
@@ -66,3 +67,23 @@ def test_a_lone_class_in_partly_empty_partitions_gives_single_leaves(spark):
     model = BlockBoosting(estimator, 4).fit(rows)
     assert model.totalNumNodes == 2
     np.testing.assert_allclose(_scores(model, rows), _scores(estimator.fit(rows), rows))
+
+
+@pytest.fixture
+def both_ways(monkeypatch):
+    """Runs a job with Spark ML's boosting, and again as if its table were large."""
+
+    def run(job):
+        expected = job()
+        monkeypatch.setattr(boosting, "FEWEST_ROWS", 1)
+        monkeypatch.setattr(GBTClassifier, "fit", lambda *_: pytest.fail("fitted row by row"))
+        return job(), expected
+
+    return run
+
+
+def test_a_tuned_comparison_is_the_same_in_blocks(spark, both_ways):
+    rows, validation = _examples(spark, 24_000), Validation(["signed"], folds=2)
+    grids = {"GBT": {depth: classifiers.boosted_trees(2, depth) for depth in (1, 2)}}
+    found, expected = both_ways(lambda: compare(grids, rows, rows, validation).table().collect())
+    assert found == expected
