@@ -87,3 +87,18 @@ def test_a_tuned_comparison_is_the_same_in_blocks(spark, both_ways):
     grids = {"GBT": {depth: classifiers.boosted_trees(2, depth) for depth in (1, 2)}}
     found, expected = both_ways(lambda: compare(grids, rows, rows, validation).table().collect())
     assert found == expected
+
+
+def test_blocks_take_few_bytes_a_row_and_are_recomputed_when_lost(spark, monkeypatch, both_ways):
+    rows, estimator = _examples(spark, 20_000), classifiers.boosted_trees(3, 2)
+    context, grow, sizes = spark.sparkContext._jsc.sc(), boosting._Tree.grow, []
+
+    def grow_and_lose(tree, cached, depth):
+        grow(tree, cached, depth)
+        sizes.extend(i.memSize() for i in context.getRDDStorageInfo() if i.id() == cached.id())
+        cached.unpersist(blocking=True)
+
+    monkeypatch.setattr(boosting._Tree, "grow", grow_and_lose)
+    found, expected = both_ways(lambda: _scores(classifiers.fit_as_laid_out(estimator, rows), rows))
+    np.testing.assert_allclose(found, expected, atol=1e-10)
+    assert 0 < max(sizes) < 20 * 20_000
