@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import functions as F
 
-from staycast.models import boosting, classifiers
+from staycast.models import boosting, classifiers, explain
 from staycast.models.boosting import BlockBoosting
 from staycast.models.selection import Validation, compare
 from staycast.operators.features import assemble
@@ -102,3 +102,13 @@ def test_blocks_take_few_bytes_a_row_and_are_recomputed_when_lost(spark, monkeyp
     found, expected = both_ways(lambda: _scores(classifiers.fit_as_laid_out(estimator, rows), rows))
     np.testing.assert_allclose(found, expected, atol=1e-10)
     assert 0 < max(sizes) < 20 * 20_000
+
+
+def test_the_learning_curve_is_the_same_in_blocks(spark, both_ways):
+    rows, estimator = _examples(spark, 4_000), classifiers.boosted_trees(2, 2)
+
+    def curve():
+        model = classifiers.fit_as_laid_out(estimator, rows)
+        return explain.learning_curve(model, rows, rows.where("few = 1")).collect()
+
+    np.testing.assert_allclose(*both_ways(curve))
