@@ -112,3 +112,14 @@ def test_the_learning_curve_is_the_same_in_blocks(spark, both_ways):
         return explain.learning_curve(model, rows, rows.where("few = 1")).collect()
 
     np.testing.assert_allclose(*both_ways(curve))
+
+
+def test_importances_are_the_same_in_blocks(spark, both_ways):
+    rows = _examples(spark, 4_000)
+    candidates = {"RF": classifiers.random_forest(2, 2), "GBT": classifiers.boosted_trees(2, 2)}
+
+    def importances():
+        models = classifiers.fit_all(candidates, rows)
+        return [model.featureImportances.toArray() for model in models.values()]
+
+    np.testing.assert_allclose(*both_ways(importances))
