@@ -1,7 +1,7 @@
 """The bins between which a tree may split each feature.
 
 They are those that Spark ML's trees choose for the same rows, partitions and seed, so a model does
-not depend on whether Spark ML or ``boosting`` fitted it.
+not depend on whether Spark ML, ``boosting`` or ``bagging`` fitted it.
 """
 
 from collections import Counter
@@ -78,3 +78,9 @@ class Bins:
     def most(self) -> int:
         """The largest number of bins that any feature has."""
         return max(map(len, self.cuts)) + 1
+
+    def stored_split(self, slot: int, low: Sequence[int]) -> dict:
+        """The split that sends a slot's ``low`` bins left, as a saved Spark ML model has it."""
+        left = list(map(float, low)) if slot in self.categories else [self.cuts[slot][max(low)]]
+        kinds = self.categories.get(slot, -1)
+        return {"featureIndex": slot, "leftCategoriesOrThreshold": left, "numCategories": kinds}

@@ -1,4 +1,4 @@
-"""What the tasks of a boosting pass do with their rows, which they hold in blocks of arrays.
+"""What the tasks of a tree fit do with their rows, which they hold in blocks of arrays.
 
 A block is ``(bins, signs, margins)``: each feature's bin for every row, the labels as -1 or 1, and
 the output of the trees so far, which is ``None`` before the first. Node ``k`` of a tree has the
@@ -7,7 +7,7 @@ children ``2k`` and ``2k + 1``, and a split is a feature's slot with the bins th
 
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import batched
+from itertools import batched, chain, groupby, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,22 +17,39 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PACKED_SCHEMA = "bins binary, signs binary"
-_BATCHES_PER_BLOCK = 8
+BLOCK_ROWS = 65_536
+# Up to this many bins, the joint histogram of two features is cheaper than one for each.
+_MOST_PAIRED_BINS = 64
 
 Block = tuple[np.ndarray, np.ndarray, np.ndarray | None]
 Splits = Mapping[int, tuple[int, Sequence[int]]]
+# A level of a forest's tree: the slot that each node tests, and the next level's node for each of
+# its bins. A level's nodes count from 1, and 0 holds the rows that have ended in a leaf.
+Step = tuple[np.ndarray, np.ndarray]
 
 
 def _bin_type(cuts: Sequence[Sequence[float]]) -> np.dtype:
     return np.min_scalar_type(max(map(len, cuts)))
 
 
+def _block_tables(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows in tables of ``BLOCK_ROWS``; the last may be shorter."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        while sum(map(len, waiting)) >= BLOCK_ROWS:
+            table = pa.Table.from_batches(waiting)
+            yield table.slice(0, BLOCK_ROWS)
+            waiting = table.slice(BLOCK_ROWS).to_batches()
+    if any(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)
+
+
 def pack(
     cuts: Sequence[Sequence[float]], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Turn batches of ``(label, values)`` into one row of ``PACKED_SCHEMA`` per block."""
-    for group in batched(batches, _BATCHES_PER_BLOCK):
-        table = pa.Table.from_batches(group)
+    for table in _block_tables(batches):
         labels = table["label"].to_numpy()
         values = table["values"].combine_chunks().flatten().to_numpy().reshape(-1, len(cuts))
         if not (np.isin(labels, (0, 1)).all() and np.isfinite(values).all()):
@@ -49,44 +66,124 @@ def unpack(cuts: Sequence[Sequence[float]], packed: Sequence[bytes]) -> Block:
     return by_feature, np.frombuffer(signs, np.int8), None
 
 
-def _leaves(splits: Splits, bins: np.ndarray) -> dict[int, np.ndarray]:
-    """For each leaf, which of the rows reach it."""
-    reached = {1: np.ones(bins.shape[1], bool)}
-    for node, (slot, low) in sorted(splits.items()):
-        if max(low) < len(low):
-            is_low = bins[slot] <= max(low)
-        else:
-            is_low = np.isin(bins[slot], np.array(low, bins.dtype), kind="sort")
-        rows = reached.pop(node)
-        reached[2 * node], reached[2 * node + 1] = rows & is_low, rows & ~is_low
-    return reached
+def _leaf_numbers(splits: Splits, nodes: Iterable[int], bins: np.ndarray) -> np.ndarray:
+    """The place of each row's leaf among ``nodes``, counted from 1, or 0 if it is not there."""
+    numbers = {node: place for place, node in enumerate(nodes, 1)}
+    kind = np.min_scalar_type(len(numbers)).type
+    return np.broadcast_to(_numbers_below(1, splits, numbers, kind, bins), bins.shape[1])
 
 
-def histograms(splits: Splits, leaves: Sequence[int], width: int, block: Block) -> np.ndarray:
-    """The count, sum and sum of squares of the targets, by leaf, feature and bin.
+def _numbers_below(
+    node: int, splits: Splits, numbers: Mapping[int, int], kind: type, bins: np.ndarray
+) -> np.ndarray:
+    if node not in splits:
+        return kind(numbers.get(node, 0))
+    left, right = (_numbers_below(2 * node + side, splits, numbers, kind, bins) for side in (0, 1))
+    slot, low = splits[node]
+    if max(low) < len(low):
+        is_low = bins[slot] <= max(low)
+    else:
+        is_low = np.isin(bins[slot], np.array(low, bins.dtype), kind="sort")
+    # This is np.where(is_low, left, right) without its branch for every row.
+    return right ^ (is_low.view(np.uint8) * (left ^ right))
 
-    The first tree's targets are the signs, and later ones' the slope of the logistic loss.
-    """
-    bins, signs, margins = block
-    reached = _leaves(splits, bins)
-    found = np.empty((len(leaves), len(bins), width, 3))
-    for leaf, by_feature in zip(leaves, found, strict=True):
-        rows = np.flatnonzero(reached[leaf]) if splits else slice(None)
-        targets = signs[rows].astype(float)
-        if margins is not None:
-            targets = 4 * targets / (1 + np.exp(2 * targets * margins[rows]))
-        powers = None, targets, targets * targets
-        for column, by_bin in zip(bins, by_feature, strict=True):
-            own = column[rows].astype(np.intp)
-            for power, weights in enumerate(powers):
-                by_bin[:, power] = np.bincount(own, weights, width)
+
+def _targets(block: Block, rows: np.ndarray | slice) -> np.ndarray:
+    """The first tree's targets are the signs, and later ones' the slope of the logistic loss."""
+    _, signs, margins = block
+    own = signs[rows].astype(float)
+    return own if margins is None else 4 * own / (1 + np.exp(2 * own * margins[rows]))
+
+
+def histograms(splits: Splits, leaves: Sequence[int], width: int, block: Block) -> np.ndarray:
+    """The count and sum of the targets, by leaf, feature and bin."""
+    bins, rows, places = block[0], slice(None), np.zeros(1, int)
+    if splits:
+        numbers = _leaf_numbers(splits, leaves, bins)
+        rows = np.flatnonzero(numbers > 0)
+        bins, places = bins.take(rows, axis=1), numbers.take(rows) - 1
+    together = 2 if width <= _MOST_PAIRED_BINS else 1
+    places = places.astype(np.min_scalar_type(len(leaves) * width**together))
+    targets, found = _targets(block, rows), np.empty((len(leaves), len(bins), width, 2))
+    for slots in batched(range(len(bins)), together):
+        cells = places
+        for slot in slots:
+            cells = cells * width + bins[slot]
+        cells, size = cells.astype(np.intp), len(leaves) * width ** len(slots)
+        for power, weights in enumerate((None, targets)):
+            joint = np.bincount(cells, weights, size).reshape(len(leaves), width, -1)
+            for slot, other_axis in zip(slots, (2, 1), strict=False):
+                found[:, slot, :, power] = joint.sum(axis=other_axis)
     return found
 
 
 def add_tree(splits: Splits, outputs: Mapping[int, float], block: Block) -> Block:
     """The block with the output of each row's leaf added to its margin."""
     bins, signs, margins = block
-    added = np.empty(len(signs))
-    for leaf, rows in _leaves(splits, bins).items():
-        added[np.flatnonzero(rows)] = outputs[leaf]
+    added = np.array([0.0, *outputs.values()]).take(_leaf_numbers(splits, outputs, bins))
     return bins, signs, added if margins is None else margins + added
+
+
+def leaf_squares(trees: Iterable[tuple[Splits, Mapping[int, float]]], block: Block) -> np.ndarray:
+    """For each tree and each node of its outputs, the squared targets of the rows ending there."""
+    (bins, signs, _), margins, found = block, None, []
+    for splits, outputs in trees:
+        numbers = _leaf_numbers(splits, outputs, bins).astype(np.intp)
+        squares = _targets((bins, signs, margins), slice(None)) ** 2
+        found.append(np.bincount(numbers, squares, len(outputs) + 1)[1:])
+        added = np.array([0.0, *outputs.values()]).take(numbers)
+        margins = added if margins is None else margins + added
+    return np.concatenate(found)
+
+
+def count_draws(trees: int, drawn: Iterable[int]) -> Iterator[np.ndarray]:
+    """Turn ascending draws, each ``row * trees + tree``, into blocks of counts by tree and row."""
+    cells, drawn = BLOCK_ROWS * trees, iter(drawn)
+
+    def runs() -> Iterator[np.ndarray]:
+        while len(some := np.fromiter(islice(drawn, BLOCK_ROWS), np.int64)):
+            yield from np.split(some, np.flatnonzero(np.diff(some // cells)) + 1)
+
+    for number, own in groupby(runs(), key=lambda run: run[0] // cells):
+        counts = np.zeros(cells, np.uint8)
+        for run in own:
+            tally, first = np.bincount(run - run[0]).astype(np.uint8), run[0] - number * cells
+            counts[first : first + len(tally)] += tally
+        yield counts.reshape(-1, trees).T.copy()
+
+
+def padded(length: int, partition: Iterable[Block]) -> Iterator[Block | None]:
+    """The blocks, filled up with ``None`` to ``length``, as zipping needs equal numbers."""
+    return islice(chain(partition, repeat(None)), length)
+
+
+def has_rows(bagged: tuple[Block | None, np.ndarray]) -> bool:
+    """Whether the draws were paired with a block and not with padding."""
+    return bagged[0] is not None
+
+
+def class_counts(
+    trees: Mapping[int, tuple[Sequence[Step], np.ndarray]],
+    width: int,
+    bagged: tuple[Block, np.ndarray],
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For each tree, its sample's rows by growing node, candidate slot, bin and class.
+
+    A tree is given as the steps down to its growing nodes, and their candidate slots.
+    """
+    (bins, signs, _), draws = bagged
+    length = len(signs)
+    bin_and_class = (2 * bins.astype(np.min_scalar_type(2 * width)) + (signs > 0)).ravel()
+    for tree, (steps, candidates) in trees.items():
+        rows = np.flatnonzero(draws[tree, :length] > 0)
+        nodes = np.ones(1, np.intp)
+        for tested, onward in steps:
+            values = bins.take((tested.astype(np.intp) * length).take(nodes) + rows)
+            nodes = onward.astype(np.intp).take(nodes * width + values)
+        weights, first_cells = draws[tree].take(rows).astype(float), nodes * (2 * width)
+        found = np.empty((*candidates.shape, width, 2))
+        for place, slots in enumerate(candidates.T):
+            cells = first_cells + bin_and_class.take(np.append(0, slots * length).take(nodes) + rows)
+            counts = np.bincount(cells, weights, (len(candidates) + 1) * 2 * width)
+            found[:, place] = counts.reshape(-1, width, 2)[1:]
+        yield tree, found

@@ -6,7 +6,6 @@ that adds up histograms over all rows, and only these reach the driver. The resu
 model that the estimator itself would fit, up to the rounding of sums.
 """
 
-import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -15,13 +14,12 @@ from functools import partial
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from staycast.models import blocks
+from staycast.models import blocks, forests
+from staycast.models.binned import SharedBlocks, in_blocks
 from staycast.models.bins import Bins
-from staycast.session import output_folder, small_table
-from staycast.sources import files
+from staycast.models.stored_trees import as_model
 
 # On fewer rows, starting the jobs takes most of a fit's time, and Spark ML's start sooner.
 FEWEST_ROWS = 250_000
@@ -32,21 +30,20 @@ _HISTOGRAMS_PER_MERGE = 64
 _GAIN_TIE = 1e-10
 _LEAST_GAIN = 1e-18
 
-_TREE_SCHEMA = "treeID int, metadata string, weights double"
-_NODE_SCHEMA = (
-    "treeID int, nodeData struct<id int, prediction double, impurity double, "
-    "impurityStats array<double>, rawCount bigint, gain double, leftChild int, rightChild int, "
-    "split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>>"
-)
+
+def _added_up(by_block: RDD) -> np.ndarray:
+    merges = max(math.ceil(math.log(by_block.getNumPartitions(), _HISTOGRAMS_PER_MERGE)), 1)
+    return by_block.treeReduce(np.add, merges)
 
 
 @dataclass
 class _Tree:
-    """A regression tree, with the count, sum and sum of squares of the targets in each node."""
+    """A regression tree, with the count and sum of the targets in each node, and their squares."""
 
     bins: Bins
     weight: float
     totals: dict[int, np.ndarray] = field(default_factory=dict)
+    squares: dict[int, float] = field(default_factory=dict)
     splits: dict[int, tuple[int, list[int]]] = field(default_factory=dict)
     gains: dict[int, float] = field(default_factory=dict)
 
@@ -64,36 +61,30 @@ class _Tree:
 
     def outputs(self) -> dict[int, float]:
         """What each node would add to the margin of its rows."""
-        return {node: self.weight * (total / n) for node, (n, total, _) in self.totals.items()}
+        return {node: self.weight * (total / n) for node, (n, total) in self.totals.items()}
 
     def stored_nodes(self) -> Iterator[tuple]:
         """Each node as the ``nodeData`` of a saved Spark ML model."""
         ids = {node: place for place, node in enumerate(sorted(self.totals))}
         for node, place in ids.items():
-            count, total, squares = totals = self.totals[node].tolist()
+            count, total, squares = totals = [*self.totals[node].tolist(), self.squares[node]]
             variance = max(squares - total * total / count, 0.0) / count
             figures = place, total / count, variance, totals, int(count)
             if node not in self.splits:
-                yield *figures, -1.0, -1, -1, (-1, [], -1)
+                yield *figures, -1.0, -1, -1, forests.LEAF["split"]
                 continue
-            slot, low = self.splits[node]
-            if slot in self.bins.categories:
-                split = slot, list(map(float, low)), self.bins.categories[slot]
-            else:
-                split = slot, [self.bins.cuts[slot][max(low)]], -1
+            split = self.bins.stored_split(*self.splits[node])
             yield *figures, self.gains[node], ids[2 * node], ids[2 * node + 1], split
 
     def _histograms(self, rows: RDD, leaves: Sequence[int]) -> np.ndarray:
-        merges = max(math.ceil(math.log(rows.getNumPartitions(), _HISTOGRAMS_PER_MERGE)), 1)
-        by_block = rows.map(partial(blocks.histograms, self.splits, leaves, self.bins.most))
-        return by_block.treeReduce(np.add, merges)
+        return _added_up(rows.map(partial(blocks.histograms, self.splits, leaves, self.bins.most)))
 
     def _split(self, node: int, histogram: np.ndarray) -> bool:
         """Split where the variance falls most, if it falls anywhere; the first place on a tie."""
         order = np.tile(np.arange(self.bins.most), (len(histogram), 1))
         with np.errstate(divide="ignore", invalid="ignore"):
             for slot in self.bins.categories:
-                counts, sums, _ = histogram[slot].T
+                counts, sums = histogram[slot].T
                 order[slot] = np.argsort(np.where(counts, sums / counts, np.inf), kind="stable")
             low = np.take_along_axis(histogram, order[..., None], axis=1).cumsum(axis=1)
             high = low[:, -1:] - low
@@ -109,29 +100,14 @@ class _Tree:
         return True
 
 
-def _as_model(
-    spark: SparkSession, estimator: GBTClassifier, trees: Sequence[_Tree], features: int
-) -> GBTClassificationModel:
-    """Spark ML builds a model from given trees only by loading them, so they are stored first."""
-
-    def metadata(kind: str, settings: dict, **more: int) -> str:
-        origin = {"class": f"org.apache.spark.ml.{kind}", "uid": estimator.uid, "timestamp": 0}
-        params = {"sparkVersion": spark.version, "paramMap": settings, "defaultParamMap": {}}
-        return json.dumps(origin | params | more)
-
-    settings = {param.name: value for param, value in estimator.extractParamMap().items()}
-    sizes = {"numFeatures": features, "numTrees": len(trees)}
-    whole = metadata("classification.GBTClassificationModel", settings, **sizes)
-    of_tree = {name: settings[name] for name in ("maxDepth", "maxBins", "seed")}
-    each = metadata("regression.DecisionTreeRegressionModel", of_tree)
-    weights = ((place, each, tree.weight) for place, tree in enumerate(trees))
-    nodes = ((place, node) for place, tree in enumerate(trees) for node in tree.stored_nodes())
-
-    folder = output_folder(spark, None, "boosting")
-    files.write_text(spark, f"{folder}/metadata/part-00000", whole)
-    small_table(spark, weights, _TREE_SCHEMA).coalesce(1).write.parquet(f"{folder}/treesMetadata")
-    small_table(spark, nodes, _NODE_SCHEMA).coalesce(1).write.parquet(f"{folder}/data")
-    return GBTClassificationModel.load(folder)
+def _add_squares(trees: Sequence[_Tree], rows: RDD) -> None:
+    """Splits do not depend on the squared targets, so one last pass sums them for all trees."""
+    grown = [(tree.splits, tree.outputs()) for tree in trees]
+    sums = iter(_added_up(rows.map(partial(blocks.leaf_squares, grown))).tolist())
+    for tree in trees:
+        tree.squares = {node: next(sums) for node in tree.totals}
+        for node in sorted(tree.splits, reverse=True):
+            tree.squares[node] = tree.squares[2 * node] + tree.squares[2 * node + 1]
 
 
 @dataclass(frozen=True)
@@ -140,6 +116,7 @@ class BlockBoosting:
 
     estimator: GBTClassifier
     rows: int
+    shared: SharedBlocks | None = None
 
     @staticmethod
     def suits(estimator: object, rows: int) -> bool:
@@ -152,11 +129,9 @@ class BlockBoosting:
 
     def fit(self, examples: DataFrame) -> GBTClassificationModel:
         """Bin the rows once, and add tree after tree. Lost blocks are recomputed."""
-        settings, trees = self.estimator, []
-        bins = Bins.fit(examples, self.rows, settings.getMaxBins(), settings.getSeed())
-        values = examples.select("label", vector_to_array(examples["features"]).alias("values"))
-        packed = values.mapInArrow(partial(blocks.pack, bins.cuts), blocks.PACKED_SCHEMA)
-        rows, held = packed.rdd.map(partial(blocks.unpack, bins.cuts)), []
+        settings, trees, held = self.estimator, [], []
+        binned = self.shared.in_blocks if self.shared else in_blocks
+        bins, rows = binned(examples, self.rows, settings.getMaxBins(), settings.getSeed())
         try:
             for _ in range(settings.getMaxIter()):
                 held.append(rows.persist(StorageLevel.MEMORY_AND_DISK_DESER))
@@ -166,7 +141,9 @@ class BlockBoosting:
                     held.pop(0).unpersist()
                 trees.append(tree)
                 rows = rows.map(partial(blocks.add_tree, tree.splits, tree.outputs()))
+            _add_squares(trees, held[-1])
         finally:
             for each in held:
                 each.unpersist()
-        return _as_model(examples.sparkSession, settings, trees, len(bins.cuts))
+        stored = [(tree.weight, tree.stored_nodes()) for tree in trees]
+        return as_model(examples.sparkSession, settings, stored, len(bins.cuts))

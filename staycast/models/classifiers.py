@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from staycast.functions import metrics
 from staycast.functions.encoding import indicator, positive_probability, verdict
 from staycast.functions.numeric import linear_form
+from staycast.models.bagging import BlockForest
 from staycast.models.bayes import NaiveBayes
+from staycast.models.binned import SharedBlocks
 from staycast.models.boosting import BlockBoosting
 from staycast.models.passes import for_many_passes
 from staycast.operators.evaluation import count_outcomes
@@ -120,6 +122,8 @@ def _cached_bytes_per_row(estimator: Estimator, examples: DataFrame) -> int:
     features = len(feature_names(examples)) if "features" in examples.columns else 0
     if isinstance(estimator, BlockBoosting):
         return 18 + 2 * features
+    if isinstance(estimator, BlockForest):
+        return 1 + features + estimator.estimator.getNumTrees()
     if isinstance(estimator, RandomForestClassifier):
         return 104 + 4 * (features + estimator.getNumTrees())
     if isinstance(estimator, GBTClassifier):
@@ -163,17 +167,23 @@ _running_fits = _RunningFits()
 
 
 def fit_as_laid_out(
-    estimator: Estimator, examples: DataFrame, rows: int | None = None
+    estimator: Estimator,
+    examples: DataFrame,
+    rows: int | None = None,
+    shared: SharedBlocks | None = None,
 ) -> Classifier:
     """Fit on the rows as they are partitioned. Several threads may pass the same estimator.
 
-    Pass the number of ``rows`` if it is already known, to spare the count.
+    Pass the number of ``rows`` if it is already known, to spare the count. Large tree ensembles that
+    are given the same ``shared`` bin their rows and draw their samples only once between them.
     """
     # Fitting writes a Spark ML estimator's settings to its JVM object, so each fit needs its own.
     own = estimator.copy() if isinstance(estimator, Params) else estimator
     rows = examples.count() if rows is None else rows
     if BlockBoosting.suits(own, rows):
-        own = BlockBoosting(own, rows)
+        own = BlockBoosting(own, rows, shared)
+    elif shared and BlockForest.suits(own, examples, rows):
+        own = BlockForest(own, rows, shared)
     cached_bytes = rows * _cached_bytes_per_row(own, examples)
     try:
         with _running_fits.admit(examples.select("label"), cached_bytes):

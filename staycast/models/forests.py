@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from staycast.session import output_folder, small_table
 
 _NO_SPLIT = {"featureIndex": -1, "leftCategoriesOrThreshold": [], "numCategories": -1}
-_LEAF = {"gain": -1.0, "leftChild": -1, "rightChild": -1, "split": _NO_SPLIT}
+LEAF = {"gain": -1.0, "leftChild": -1, "rightChild": -1, "split": _NO_SPLIT}
 
 
 def _other_settings(forest: RandomForestClassifier) -> dict:
@@ -30,16 +30,16 @@ def deepens(deep: object, shallow: object) -> bool:
     )
 
 
-def _upper_nodes(nodes: Mapping[int, dict], root: int, depth: int, first_id: int) -> list[dict]:
+def upper_nodes(nodes: Mapping[int, dict], root: int, depth: int, first_id: int) -> list[dict]:
     """The nodes down to ``depth`` below ``root``, numbered anew in preorder."""
     node = nodes[root] | {"id": first_id}
     if not depth or node["leftChild"] < 0:
-        return [node | _LEAF]
-    left = _upper_nodes(nodes, node["leftChild"], depth - 1, first_id + 1)
-    right = _upper_nodes(nodes, node["rightChild"], depth - 1, first_id + 1 + len(left))
+        return [node | LEAF]
+    left = upper_nodes(nodes, node["leftChild"], depth - 1, first_id + 1)
+    right = upper_nodes(nodes, node["rightChild"], depth - 1, first_id + 1 + len(left))
     # As in any fitted tree, two leaves that predict the same class become one.
     if len(left) == len(right) == 1 and left[0]["prediction"] == right[0]["prediction"]:
-        return [node | _LEAF]
+        return [node | LEAF]
     return [node | {"leftChild": left[0]["id"], "rightChild": right[0]["id"]}, *left, *right]
 
 
@@ -53,7 +53,7 @@ def cut(
     by_tree = sorted(stored.collect(), key=lambda row: row.treeID)
     for tree, rows in groupby(by_tree, key=lambda row: row.treeID):
         nodes = {row.nodeData.id: row.nodeData.asDict(recursive=True) for row in rows}
-        kept += [(tree, node) for node in _upper_nodes(nodes, 0, depth, 0)]
+        kept += [(tree, node) for node in upper_nodes(nodes, 0, depth, 0)]
     upper = small_table(spark, kept, stored.schema.simpleString())
     upper.coalesce(1).write.parquet(f"{folder}/data", mode="overwrite")
     return RandomForestClassificationModel.load(folder)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from staycast.functions import metrics
 from staycast.models import forests
 from staycast.models.bayes import NaiveBayes
+from staycast.models.binned import SharedBlocks
 from staycast.models.classifiers import Classifier, Estimator, fit_as_laid_out, outcomes_of_all
 from staycast.models.passes import for_many_passes
 from staycast.operators.evaluation import side_by_side
@@ -55,13 +56,26 @@ class Validation:
 
 
 def fit_without_folds[K: Hashable](
-    estimators: Mapping[K, Estimator], wanted: Iterable[tuple[K, int | None]], folded: DataFrame
+    estimators: Mapping[K, Estimator],
+    wanted: Iterable[tuple[K, int | None]],
+    folded: DataFrame,
+    shared: SharedBlocks | None = None,
 ) -> dict[tuple[K, int | None], Classifier]:
     """For each wanted estimator and fold, the model of all other folds.
 
     One pass gives all Naive Bayes models, and a fold's deepest forest gives its shallower ones. The
     other fits run side by side, the last first, as candidates are listed from cheap to costly.
+    On a large table a fold's tree models share its binned rows, and all forests their draws;
+    pass the table's ``shared`` to extend that over several calls.
     """
+    if shared is None:
+        with SharedBlocks(folded) as own:
+            return fit_without_folds(estimators, wanted, folded, own)
+
+    @cache
+    def without(fold: int | None) -> DataFrame:
+        return folded if fold is ALL_ROWS else folded.where(F.col("fold") != fold)
+
     spark, wanted = folded.sparkSession, list(wanted)
     fold_sizes = cache(folded.groupBy("fold").count().collect)
     models, fits, totals, cut_from = {}, {}, {}, {}
@@ -81,9 +95,8 @@ def fit_without_folds[K: Hashable](
         elif deeper:
             cut_from[name, fold] = (deeper[max(deeper)], fold), estimator.getMaxDepth()
         else:
-            rows = folded if fold is ALL_ROWS else folded.where(F.col("fold") != fold)
             size = sum(count for other, count in fold_sizes() if other != fold)
-            fits[name, fold] = partial(fit_as_laid_out, estimator, rows, size)
+            fits[name, fold] = partial(fit_as_laid_out, estimator, without(fold), size, shared)
     models |= run_together(spark, fits)
     cuts = {
         key: partial(forests.cut, spark, models[deepest], depth)
@@ -117,12 +130,12 @@ def _weighted_f1[K: Hashable](models: Mapping[K, Classifier], rows: DataFrame) -
     return {key: f1 for key, (f1,) in zip(counts, outcomes.select(metrics.weighted_f1()).collect())}
 
 
-def _tune(grids: Grids, folded: DataFrame, folds: range) -> Tuning:
+def _tune(grids: Grids, folded: DataFrame, folds: range, shared: SharedBlocks) -> Tuning:
     trials = {(name, value): grid[value] for name, grid in grids.items() for value in sorted(grid)}
     wanted = [(trial, fold) for trial in trials for fold in folds]
     # The only setting of a grid is sure to win, so its refit need not wait for the folds.
     wanted += [(trial, ALL_ROWS) for trial in trials if len(grids[trial[0]]) == 1]
-    fitted = fit_without_folds(trials, wanted, folded)
+    fitted = fit_without_folds(trials, wanted, folded, shared)
 
     def measure(fold: int) -> dict[tuple[str, int], float]:
         models = {trial: fitted[trial, fold] for trial in trials}
@@ -135,13 +148,15 @@ def _tune(grids: Grids, folded: DataFrame, folds: range) -> Tuning:
     }
     best = {name: min((-fmean(f1), v) for v, f1 in own.items())[1] for name, own in fold_f1.items()}
     refits = [(trial, ALL_ROWS) for trial in best.items() if (trial, ALL_ROWS) not in fitted]
-    fitted |= fit_without_folds(trials, refits, folded)
+    fitted |= fit_without_folds(trials, refits, folded, shared)
     return Tuning(fold_f1, best, {trial[0]: fitted[trial, ALL_ROWS] for trial in best.items()})
 
 
 def search_grid(grids: Grids, train: DataFrame, validation: Validation) -> Tuning:
     """Cross-validate each model at each setting, and refit its best; the smallest on a tie."""
-    return _tune(grids, validation.hold_folds(train), range(validation.folds))
+    folded = validation.hold_folds(train)
+    with SharedBlocks(folded) as shared:
+        return _tune(grids, folded, range(validation.folds), shared)
 
 
 @dataclass(frozen=True)
@@ -176,7 +191,8 @@ def compare(
     spark, folded = train.sparkSession, validation.hold_folds(train)
     given_grids = {name: each for name, each in candidates.items() if isinstance(each, Mapping)}
     grids = {name: {0: each} for name, each in candidates.items()} | given_grids
-    tuning = _tune(grids, folded, range(validation.folds))
+    with SharedBlocks(folded) as shared:
+        tuning = _tune(grids, folded, range(validation.folds), shared)
     measure = partial(outcomes_of_all, tuning.models)
     scans = {"train": partial(measure, folded), "test": partial(measure, test)}
     counts = run_together(spark, scans)
