@@ -13,8 +13,10 @@ from typing import Protocol
 from pyspark.errors import IllegalArgumentException
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
+    GBTClassificationModel,
     GBTClassifier,
     LinearSVC,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.param import Params
@@ -236,6 +238,13 @@ def score_all(
     return scored.withColumn("prediction", verdict(F.col("score")))
 
 
+def _with_prediction(model: Classifier, examples: DataFrame) -> DataFrame:
+    """Tree ensembles predict faster if they need not pass on a vector of scores for each row."""
+    if isinstance(model, GBTClassificationModel | RandomForestClassificationModel):
+        return model.transform(examples, {model.rawPredictionCol: "", model.probabilityCol: ""})
+    return model.transform(examples)
+
+
 def outcomes_of_all[K: Hashable](
     models: Mapping[K, Classifier], examples: DataFrame
 ) -> dict[K, Sequence[int]]:
@@ -243,7 +252,7 @@ def outcomes_of_all[K: Hashable](
     columns = [f"prediction_{slot}" for slot in range(len(models))]
     for column, model in zip(columns, models.values(), strict=True):
         predicted = F.col("prediction").alias(column)
-        examples = model.transform(examples).select(*examples.columns, predicted)
+        examples = _with_prediction(model, examples).select(*examples.columns, predicted)
     pairs = examples.select("label", F.posexplode(F.array(*columns)).alias("slot", "prediction"))
     counts = {slot: rest for slot, *rest in count_outcomes(pairs, ["slot"]).collect()}
     return {key: counts.get(slot, [0] * len(metrics.OUTCOMES)) for slot, key in enumerate(models)}

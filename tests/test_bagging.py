@@ -10,6 +10,7 @@ from staycast.models import bagging, binned, blocks, boosting, classifiers
 from staycast.models.bagging import BlockForest
 from staycast.models.binned import SharedBlocks
 from staycast.models.selection import Validation, compare
+from staycast.operators.evaluation import count_outcomes
 from staycast.operators.features import assemble
 from staycast.session import checkpointed
 
@@ -114,3 +115,20 @@ def test_boosted_nodes_keep_the_variances_of_spark_ml(spark, both_ways):
         return [node.impurity() for r in roots for node in (r, r.leftChild(), r.rightChild())]
 
     np.testing.assert_allclose(*both_ways(variances))
+
+
+@pytest.mark.parametrize("ensemble", [classifiers.random_forest, classifiers.boosted_trees])
+def test_outcomes_are_counted_without_vectors_of_scores(spark, monkeypatch, ensemble):
+    rows = _examples(spark, 2_000)
+    model, added = ensemble(2, 2).fit(rows), set()
+    expected, transform = count_outcomes(model.transform(rows)).first(), type(model).transform
+
+    def note_columns(*args):
+        output = transform(*args)
+        added.update(set(output.columns) - set(rows.columns))
+        return output
+
+    monkeypatch.setattr(type(model), "transform", note_columns)
+    assert classifiers.outcomes_of_all({"only": model}, rows) == {"only": list(expected)}
+    assert added == {"prediction"}
+    assert "probability" in model.transform(rows).columns
