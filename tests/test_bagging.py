@@ -1,5 +1,7 @@
 """Forests over shared blocks are the models that Spark ML fits itself, at less cost."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,10 +11,11 @@ from pyspark.sql import functions as F
 from staycast.models import bagging, binned, blocks, boosting, classifiers
 from staycast.models.bagging import BlockForest
 from staycast.models.binned import SharedBlocks
+from staycast.models.experiments import balanced_rows
 from staycast.models.selection import Validation, compare
 from staycast.operators.evaluation import count_outcomes
 from staycast.operators.features import assemble
-from staycast.session import checkpointed
+from staycast.session import checkpointed, run_together
 
 TWO_FOLDS = Validation(["signed"], folds=2, partitions=2)
 
@@ -132,3 +135,15 @@ def test_outcomes_are_counted_without_vectors_of_scores(spark, monkeypatch, ense
     assert classifiers.outcomes_of_all({"only": model}, rows) == {"only": list(expected)}
     assert added == {"prediction"}
     assert "probability" in model.transform(rows).columns
+
+
+def test_all_and_balanced_rows_side_by_side_draw_once_each(spark, both_ways, made):
+    rows, candidates = _examples(spark, 2_000), {"RF": classifiers.random_forest(2, 2)}
+
+    def outcomes(train):
+        return compare(candidates, train, rows, TWO_FOLDS).outcomes.collect()
+
+    runs = {"all": partial(outcomes, rows), "balanced": partial(outcomes, balanced_rows(rows))}
+    found, expected = both_ways(lambda: run_together(spark, runs))
+    assert found == expected
+    assert made.count("_resampled") == 2
