@@ -13,6 +13,7 @@ from staycast.models.bagging import BlockForest
 from staycast.models.binned import SharedBlocks
 from staycast.models.experiments import balanced_rows
 from staycast.models.selection import Validation, compare
+from staycast.models.stacking import Stack
 from staycast.operators.evaluation import count_outcomes
 from staycast.operators.features import assemble
 from staycast.session import checkpointed, run_together
@@ -147,3 +148,14 @@ def test_all_and_balanced_rows_side_by_side_draw_once_each(spark, both_ways, mad
     found, expected = both_ways(lambda: run_together(spark, runs))
     assert found == expected
     assert made.count("_resampled") == 2
+
+
+def test_the_trees_of_a_stack_share_their_blocks(spark, both_ways, made):
+    rows = _examples(spark, 4_000)
+    members = {"RF": classifiers.random_forest(2, 2), "GBT": classifiers.boosted_trees(1, 2)}
+
+    def scores():
+        return Stack.fit(members, rows, TWO_FOLDS).score(rows).select(*members, "score").collect()
+
+    np.testing.assert_allclose(*both_ways(scores), atol=1e-6)
+    assert (made.count("_resampled"), made.count("in_blocks")) == (1, 3)
