@@ -208,8 +208,10 @@ def fit_all(
 ) -> dict[str, Classifier]:
     """Lay the rows out once, and fit every candidate on them side by side."""
     rows = for_many_passes(examples, partitions=partitions)
-    fits = {name: partial(fit_as_laid_out, each, rows) for name, each in candidates.items()}
-    return run_together(examples.sparkSession, fits)
+    with SharedBlocks(rows) as shared:
+        fit_one = partial(fit_as_laid_out, examples=rows, rows=rows.count(), shared=shared)
+        fits = {name: partial(fit_one, each) for name, each in candidates.items()}
+        return run_together(examples.sparkSession, fits)
 
 
 def with_outputs(models: Mapping[str, Classifier], examples: DataFrame) -> DataFrame:

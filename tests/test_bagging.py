@@ -159,3 +159,25 @@ def test_the_trees_of_a_stack_share_their_blocks(spark, both_ways, made):
 
     np.testing.assert_allclose(*both_ways(scores), atol=1e-6)
     assert (made.count("_resampled"), made.count("in_blocks")) == (1, 3)
+
+
+def test_importances_come_from_small_blocks_that_may_be_lost(spark, monkeypatch, both_ways, made):
+    rows = _examples(spark, 60_000)
+    candidates = {"RF": classifiers.random_forest(2, 2), "GBT": classifiers.boosted_trees(1, 2)}
+    context, grow, sizes = spark.sparkContext._jsc, BlockForest._grow, []
+
+    def lose_and_grow(forest, session, bagged, bins):
+        for held in context.getPersistentRDDs().values():
+            if not held.getStorageLevel().useMemory():
+                held.unpersist(True)
+        trees = grow(forest, session, bagged, bins)
+        sizes.extend(i.memSize() for i in context.sc().getRDDStorageInfo() if i.id() == bagged.id())
+        return trees
+
+    def importances():
+        models = classifiers.fit_all(candidates, rows, partitions=2)
+        return [model.featureImportances.toArray() for model in models.values()]
+
+    monkeypatch.setattr(BlockForest, "_grow", lose_and_grow)
+    np.testing.assert_allclose(*both_ways(importances))
+    assert made.count("in_blocks") == 1 and 0 < max(sizes) < 20 * 60_000
