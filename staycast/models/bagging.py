@@ -8,7 +8,7 @@ come from Spark's own samplers, so the result is the model that the estimator it
 
 import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -18,6 +18,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.sql import DataFrame, SparkSession
 
 from staycast.models import blocks, forests
+from staycast.models.batch_trees import BatchForest
 from staycast.models.binned import SharedBlocks
 from staycast.models.bins import Bins
 from staycast.models.stored_trees import as_model
@@ -65,15 +66,35 @@ def _leaf(counts: np.ndarray) -> dict:
     }
 
 
+def _with_votes(nodes: Sequence[dict], bins: Bins) -> blocks.Grown:
+    """The splits of a tree's stored ``nodes``, and each leaf's share of both classes."""
+    splits, votes, waiting = {}, {}, {1: nodes[0]}
+    while waiting:
+        place, node = waiting.popitem()
+        if node["leftChild"] < 0:
+            votes[place] = [count / max(node["rawCount"], 1) for count in node["impurityStats"]]
+            continue
+        splits[place] = bins.split_of(node["split"])
+        waiting |= {2 * place: nodes[node["leftChild"]], 2 * place + 1: nodes[node["rightChild"]]}
+    return splits, votes
+
+
 @dataclass
 class _Tree:
-    """A Gini tree: its ``nodes``, those still ``growing``, and the ``steps`` that lead to them."""
+    """A Gini tree: its ``nodes``, those still ``growing``, and the route that leads to them."""
 
     bins: Bins
     nodes: dict[int, dict] = field(default_factory=dict)
     growing: list[int] = field(default_factory=lambda: [1])
+    splits: dict[int, tuple[int, list[int]]] = field(default_factory=dict)
+    upper: list[int] = field(default_factory=lambda: [1])
     steps: list[blocks.Step] = field(default_factory=list)
 
+    @property
+    def route(self) -> blocks.Route:
+        """The narrow upper levels as splits, and the wide ones below them as steps."""
+        return self.splits, self.upper, self.steps
+
     def add_level(self, slots: np.ndarray, counts: np.ndarray) -> None:
         """Split the growing nodes, given their ``counts`` by candidate slot, bin and class."""
         by_class_1 = np.where(counts.any(axis=3), counts[..., 1], np.inf)
@@ -86,7 +107,7 @@ class _Tree:
             gains = gains - side.sum(axis=3) / np.maximum(whole.sum(axis=3), 1) * _gini(side)
         gains[~(low.any(axis=3) & high.any(axis=3))] = 0
 
-        parents, self.growing = self.growing, []
+        parents, self.growing, splits = self.growing, [], {}
         tested = np.zeros(len(parents) + 1, np.int32)
         onward = np.zeros((len(parents) + 1, self.bins.most), np.int32)
         for place, node in reversed(list(enumerate(parents))):
@@ -97,18 +118,22 @@ class _Tree:
                 continue
             tested[place + 1] = slot = int(slots[place, candidate])
             sides = np.split(order[place, candidate], [last + 1])
+            splits[node] = slot, sides[0].tolist()
             self.nodes[node] |= {
                 "gain": float(gains[best]),
                 "leftChild": 2 * node,
                 "rightChild": 2 * node + 1,
-                "split": self.bins.stored_split(slot, sides[0].tolist()),
+                "split": self.bins.stored_split(*splits[node]),
             }
             for child, own, taken in zip((2 * node, 2 * node + 1), (low, high), sides, strict=True):
                 self.nodes[child] = _leaf(own[best])
                 if own[best].all():
                     self.growing.append(child)
                     onward[place + 1, taken] = len(self.growing)
-        self.steps.append((tested, onward))
+        if self.steps or len(parents) > blocks.MOST_TESTED_NODES:
+            self.steps.append((tested, onward))
+        else:
+            self.splits, self.upper = self.splits | splits, self.growing
 
 
 @dataclass(frozen=True)
@@ -147,7 +172,9 @@ class BlockForest:
         finally:
             bagged.unpersist()
         pruned = [(1.0, forests.upper_nodes(tree.nodes, 1, depth, 0)) for tree in trees]
-        return as_model(spark, settings, pruned, len(bins.cuts))
+        model = as_model(spark, settings, pruned, len(bins.cuts))
+        BatchForest(bins, [_with_votes(nodes, bins) for _, nodes in pruned]).stand_for(model)
+        return model
 
     def _grow(self, spark: SparkSession, bagged: RDD, bins: Bins) -> list[_Tree]:
         trees = [_Tree(bins) for _ in range(self.estimator.getNumTrees())]
@@ -157,7 +184,7 @@ class BlockForest:
             # The node that was queued last draws first.
             drawn = {t: [next(draws) for _ in trees[t].growing] for t in reversed(queue)}
             slots = {t: np.array(own[::-1]) for t, own in drawn.items()}
-            wanted = {t: (trees[t].steps, slots[t]) for t in queue}
+            wanted = {t: (trees[t].route, slots[t]) for t in queue}
             by_block = bagged.flatMap(partial(blocks.class_counts, wanted, bins.most))
             tasks = min(len(queue), math.isqrt(bagged.getNumPartitions()))
             for t, counts in by_block.reduceByKey(np.add, tasks).collect():

@@ -7,32 +7,31 @@ from functools import partial
 from typing import Self
 
 from pyspark import RDD, StorageLevel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.models import blocks
 from staycast.models.bins import Bins
+from staycast.operators.features import feature_values
 
 
 def in_blocks(examples: DataFrame, rows: int, most_bins: int, seed: int) -> tuple[Bins, RDD]:
     """The bins of a table that has so many ``rows``, and its blocks, partition by partition."""
     bins = Bins.fit(examples, rows, most_bins, seed)
-    values = examples.select("label", vector_to_array(examples["features"]).alias("values"))
+    values = examples.select("label", feature_values(examples).alias("values"))
     packed = values.mapInArrow(partial(blocks.pack, bins.cuts), blocks.PACKED_SCHEMA)
     return bins, packed.rdd.map(partial(blocks.unpack, bins.cuts))
 
 
-def _resampled(numbers: DataFrame, seed: int) -> RDD:
-    """Each ``id`` as often as a bootstrap sample takes it, in the same order and partitions."""
+def _resampled(spark: SparkSession, count: int, partitions: int, seed: int) -> RDD:
+    """Each number below ``count`` as often as a bootstrap sample takes it, in ascending order."""
     # Of Spark's samplers only the JVM's sampleByKey draws as Spark ML's forests do.
-    spark = numbers.sparkSession
-    package = spark._jvm.org.apache.spark
-    kinds = package.sql.Encoders
-    keyed = numbers.select(F.lit(0), "id")._jdf
-    pairs = getattr(keyed, "as")(kinds.tuple(kinds.INT(), kinds.LONG())).javaRDD()
-    drawn = package.api.java.JavaPairRDD.fromJavaRDD(pairs).sampleByKey(True, {0: 1.0}, seed + 1)
-    return RDD(spark._jvm.SerDeUtil.javaToPython(drawn.values()), spark.sparkContext)
+    jvm, context = spark._jvm, spark.sparkContext
+    pairs = context._jsc.sc().range(0, count, 1, partitions).zipWithUniqueId()
+    kind = jvm.scala.reflect.ClassTag.AnyRef()
+    keyed = jvm.org.apache.spark.rdd.PairRDDFunctions(pairs, kind, kind, None)
+    drawn = keyed.sampleByKey(True, jvm.PythonUtils.toScalaMap({}).withDefaultValue(1.0), seed + 1)
+    return RDD(jvm.SerDeUtil.javaToPython(jvm.JavaPairRDD(drawn, kind, kind).keys()), context)
 
 
 class SharedBlocks:
@@ -75,9 +74,8 @@ class SharedBlocks:
         def draw() -> RDD:
             partitions = rows.getNumPartitions()
             count = partitions * length * blocks.BLOCK_ROWS * trees
-            places = self._table.sparkSession.range(count, numPartitions=partitions)
-            tally = partial(blocks.count_draws, trees)
-            return self._hold(_resampled(places, seed).mapPartitions(tally))
+            drawn = _resampled(self._table.sparkSession, count, partitions, seed)
+            return self._hold(drawn.mapPartitions(partial(blocks.count_draws, trees)))
 
         draws = self._once(("draws", trees, seed), draw)
         return rows.mapPartitions(partial(blocks.padded, length)).zip(draws).filter(blocks.has_rows)

@@ -4,15 +4,17 @@ They are those that Spark ML's trees choose for the same rows, partitions and se
 not depend on whether Spark ML, ``boosting`` or ``bagging`` fitted it.
 """
 
+from bisect import bisect
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from staycast.operators.features import feature_values
+
 _SAMPLE_ROWS = 10_000
 
 
@@ -20,8 +22,10 @@ def _sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
     # PySpark's own samplers would draw other rows than Spark ML does.
     spark = rows.sparkSession
     draw = spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt()
-    drawn = rows._jdf.javaRDD().sample(False, fraction, draw)
-    return DataFrame(spark._jsparkSession.createDataFrame(drawn, rows._jdf.schema()), spark)
+    # The rows stay encoded, since decoding all of them would cost more than the scan.
+    drawn = rows._jdf.queryExecution().toRdd().sample(False, fraction, draw)
+    table = spark._jsparkSession.internalCreateDataFrame(drawn, rows._jdf.schema(), False)
+    return DataFrame(table, spark)
 
 
 def _even_cuts(sample: np.ndarray, expected_rows: float, bins: int) -> list[float]:
@@ -63,8 +67,8 @@ class Bins:
     def fit(cls, examples: DataFrame, rows: int, bins: int, seed: int) -> "Bins":
         """Divide each measurement of so many ``rows`` into about so many ``bins``."""
         fraction = min(max(bins**2, _SAMPLE_ROWS) / rows, 1.0)
-        drawn = _sample(examples.select("features"), fraction, seed)
-        vectors = drawn.select(vector_to_array(drawn["features"])).toArrow()[0].combine_chunks()
+        drawn = _sample(examples.select(feature_values(examples).alias("values")), fraction, seed)
+        vectors = drawn.toArrow()[0].combine_chunks()
         categories = _categories(examples)
         cuts = [
             [value + 0.5 for value in range(categories[slot] - 1)]
@@ -84,3 +88,9 @@ class Bins:
         left = list(map(float, low)) if slot in self.categories else [self.cuts[slot][max(low)]]
         kinds = self.categories.get(slot, -1)
         return {"featureIndex": slot, "leftCategoriesOrThreshold": left, "numCategories": kinds}
+
+    def split_of(self, stored: Mapping) -> tuple[int, list[int]]:
+        """The slot and the low bins of a ``stored_split``."""
+        slot, left = stored["featureIndex"], stored["leftCategoriesOrThreshold"]
+        low = map(int, left) if slot in self.categories else range(bisect(self.cuts[slot], left[0]))
+        return slot, list(low)

@@ -5,8 +5,10 @@ the output of the trees so far, which is ``None`` before the first. Node ``k`` o
 children ``2k`` and ``2k + 1``, and a split is a feature's slot with the bins that go to ``2k``.
 """
 
+import gc
 import sys
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import batched, chain, groupby, islice, repeat
 
 import numpy as np
@@ -18,20 +20,52 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PACKED_SCHEMA = "bins binary, signs binary"
 BLOCK_ROWS = 65_536
+# Up to so many nodes or cuts, testing all rows against each is cheaper than a lookup for each row.
+MOST_TESTED_NODES = 32
+_MOST_TESTED_CUTS = 128
 # Up to this many bins, the joint histogram of two features is cheaper than one for each.
 _MOST_PAIRED_BINS = 64
+# NumPy and Arrow alone consist of more Python objects than this.
+_LIBRARY_OBJECTS = 10_000
 
 Block = tuple[np.ndarray, np.ndarray, np.ndarray | None]
 Splits = Mapping[int, tuple[int, Sequence[int]]]
 # A level of a forest's tree: the slot that each node tests, and the next level's node for each of
 # its bins. A level's nodes count from 1, and 0 holds the rows that have ended in a leaf.
 Step = tuple[np.ndarray, np.ndarray]
+# The way to a tree's growing nodes: its upper splits, the nodes below those, and further levels.
+Route = tuple[Splits, Sequence[int], Sequence[Step]]
+# A finished tree: its splits, and the numbers that each leaf adds to its rows' outputs.
+Grown = tuple[Splits, Mapping[int, Sequence[float]]]
+
+
+def _freeze_libraries() -> None:
+    """Keep the loaded libraries out of the garbage collection that a worker runs after each task.
+
+    Going through them can take longer than the task. This is done only once in a process.
+    """
+    if gc.get_freeze_count() < _LIBRARY_OBJECTS:
+        gc.collect()
+        gc.freeze()
 
 
 def _bin_type(cuts: Sequence[Sequence[float]]) -> np.dtype:
     return np.min_scalar_type(max(map(len, cuts)))
 
 
+def _binned(cuts: Sequence[Sequence[float]], values: np.ndarray) -> np.ndarray:
+    """Turn values by row and feature into bins by feature and row."""
+    bins = np.empty(values.shape[::-1], _bin_type(cuts))
+    for own, column, found in zip(cuts, map(np.ascontiguousarray, values.T), bins, strict=True):
+        if len(own) > _MOST_TESTED_CUTS:
+            found[:] = np.searchsorted(own, column)
+            continue
+        found[:] = len(own)
+        for cut in own:
+            found -= (column <= cut).view(np.uint8)
+    return bins
+
+
 def _block_tables(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The rows in tables of ``BLOCK_ROWS``; the last may be shorter."""
     waiting = []
@@ -54,8 +88,7 @@ def pack(
         values = table["values"].combine_chunks().flatten().to_numpy().reshape(-1, len(cuts))
         if not (np.isin(labels, (0, 1)).all() and np.isfinite(values).all()):
             raise ValueError("labels must be 0 or 1, and features must be finite")
-        bins = np.array(list(map(np.searchsorted, cuts, values.T)), _bin_type(cuts))
-        signs = (2 * labels - 1).astype(np.int8)
+        bins, signs = _binned(cuts, values), (2 * labels - 1).astype(np.int8)
         yield pa.record_batch({"bins": [bins.tobytes()], "signs": [signs.tobytes()]})
 
 
@@ -91,8 +124,13 @@ def _numbers_below(
 def _targets(block: Block, rows: np.ndarray | slice) -> np.ndarray:
     """The first tree's targets are the signs, and later ones' the slope of the logistic loss."""
     _, signs, margins = block
-    own = signs[rows].astype(float)
-    return own if margins is None else 4 * own / (1 + np.exp(2 * own * margins[rows]))
+    own = signs[rows]
+    if margins is None:
+        return own.astype(float)
+    odds = margins[rows] * (2 * own)
+    np.exp(odds, out=odds)
+    odds += 1
+    return np.divide(4 * own, odds, out=odds)
 
 
 def histograms(splits: Splits, leaves: Sequence[int], width: int, block: Block) -> np.ndarray:
@@ -100,8 +138,7 @@ def histograms(splits: Splits, leaves: Sequence[int], width: int, block: Block)
     bins, rows, places = block[0], slice(None), np.zeros(1, int)
     if splits:
         numbers = _leaf_numbers(splits, leaves, bins)
-        rows = np.flatnonzero(numbers > 0)
-        bins, places = bins.take(rows, axis=1), numbers.take(rows) - 1
+        rows, places = np.flatnonzero(numbers > 0), numbers - 1
     together = 2 if width <= _MOST_PAIRED_BINS else 1
     places = places.astype(np.min_scalar_type(len(leaves) * width**together))
     targets, found = _targets(block, rows), np.empty((len(leaves), len(bins), width, 2))
@@ -109,14 +146,22 @@ def histograms(splits: Splits, leaves: Sequence[int], width: int, block: Block)
         cells = places
         for slot in slots:
             cells = cells * width + bins[slot]
-        cells, size = cells.astype(np.intp), len(leaves) * width ** len(slots)
+        cells = (cells.take(rows) if splits else cells).astype(np.intp)
+        size = len(leaves) * width ** len(slots)
         for power, weights in enumerate((None, targets)):
             joint = np.bincount(cells, weights, size).reshape(len(leaves), width, -1)
-            for slot, other_axis in zip(slots, (2, 1), strict=False):
-                found[:, slot, :, power] = joint.sum(axis=other_axis)
+            for slot, margin in zip(slots, ("lab->la", "lab->lb"), strict=False):
+                found[:, slot, :, power] = np.einsum(margin, joint)
     return found
 
 
+def summed(of_block: Callable[[Block], np.ndarray], partition: Iterable[Block]) -> list[np.ndarray]:
+    """The sum of a function over a partition's blocks; nothing if it has none."""
+    _freeze_libraries()
+    found = map(of_block, partition)
+    return [reduce(np.add, found, first) for first in found]
+
+
 def add_tree(splits: Splits, outputs: Mapping[int, float], block: Block) -> Block:
     """The block with the output of each row's leaf added to its margin."""
     bins, signs, margins = block
@@ -136,6 +181,22 @@ def leaf_squares(trees: Iterable[tuple[Splits, Mapping[int, float]]], block: Blo
     return np.concatenate(found)
 
 
+def leaf_sums(
+    cuts: Sequence[Sequence[float]], trees: Sequence[Grown]
+) -> Callable[[pa.Array], pa.Array]:
+    """A function from lists of feature values to what their leaves in all trees add up to."""
+    tables = [np.pad(list(leaves.values()), ((1, 0), (0, 0))) for _, leaves in trees]
+
+    def add_up(values: pa.Array) -> pa.Array:
+        bins = _binned(cuts, values.flatten().to_numpy().reshape(-1, len(cuts)))
+        sums = np.zeros((len(values), tables[0].shape[1]))
+        for (splits, leaves), table in zip(trees, tables, strict=True):
+            sums += table.take(_leaf_numbers(splits, leaves, bins), axis=0)
+        return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, sums.shape[1]), sums.ravel())
+
+    return add_up
+
+
 def count_draws(trees: int, drawn: Iterable[int]) -> Iterator[np.ndarray]:
     """Turn ascending draws, each ``row * trees + tree``, into blocks of counts by tree and row."""
     cells, drawn = BLOCK_ROWS * trees, iter(drawn)
@@ -162,28 +223,46 @@ def has_rows(bagged: tuple[Block | None, np.ndarray]) -> bool:
     return bagged[0] is not None
 
 
+def _cells(
+    table: np.ndarray, width: int, slots: np.ndarray, nodes: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Each row's ``node * width`` plus its entry in its node's slot, for each column of ``slots``.
+
+    ``table`` has the entries by slot and row, and ``slots`` a row for each node from 1.
+    """
+    first_cells = nodes.astype(np.min_scalar_type((len(slots) + 1) * width)) * width
+    if len(slots) > MOST_TESTED_NODES:
+        nodes, rows = nodes.astype(np.intp), np.arange(len(nodes))
+        for own in slots.T.astype(np.intp):
+            yield first_cells + table.take(np.append(0, own * len(rows)).take(nodes) + rows)
+        return
+    masks = [(nodes == place + 1).view(np.uint8) for place in range(len(slots))]
+    for own in slots.T:
+        entries = np.zeros_like(table[0])
+        for mask, slot in zip(masks, own, strict=True):
+            entries |= mask * table[slot]
+        yield first_cells + entries
+
+
 def class_counts(
-    trees: Mapping[int, tuple[Sequence[Step], np.ndarray]],
+    trees: Mapping[int, tuple[Route, np.ndarray]],
     width: int,
     bagged: tuple[Block, np.ndarray],
 ) -> Iterator[tuple[int, np.ndarray]]:
     """For each tree, its sample's rows by growing node, candidate slot, bin and class.
 
-    A tree is given as the steps down to its growing nodes, and their candidate slots.
+    A tree is given as the route to its growing nodes, and their candidate slots.
     """
     (bins, signs, _), draws = bagged
-    length = len(signs)
-    bin_and_class = (2 * bins.astype(np.min_scalar_type(2 * width)) + (signs > 0)).ravel()
-    for tree, (steps, candidates) in trees.items():
-        rows = np.flatnonzero(draws[tree, :length] > 0)
-        nodes = np.ones(1, np.intp)
+    bin_and_class = 2 * bins.astype(np.min_scalar_type(2 * width)) + (signs > 0)
+    for tree, ((splits, upper, steps), candidates) in trees.items():
+        nodes = _leaf_numbers(splits, upper, bins)
         for tested, onward in steps:
-            values = bins.take((tested.astype(np.intp) * length).take(nodes) + rows)
-            nodes = onward.astype(np.intp).take(nodes * width + values)
-        weights, first_cells = draws[tree].take(rows).astype(float), nodes * (2 * width)
+            (cells,) = _cells(bins, width, tested[1:, None], nodes)
+            nodes = onward.astype(np.min_scalar_type(onward.max())).take(cells)
+        weights = draws[tree, : len(signs)].astype(float)
         found = np.empty((*candidates.shape, width, 2))
-        for place, slots in enumerate(candidates.T):
-            cells = first_cells + bin_and_class.take(np.append(0, slots * length).take(nodes) + rows)
+        for place, cells in enumerate(_cells(bin_and_class, 2 * width, candidates, nodes)):
             counts = np.bincount(cells, weights, (len(candidates) + 1) * 2 * width)
             found[:, place] = counts.reshape(-1, width, 2)[1:]
         yield tree, found

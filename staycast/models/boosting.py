@@ -7,7 +7,7 @@ model that the estimator itself would fit, up to the rounding of sums.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -17,6 +17,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame
 
 from staycast.models import blocks, forests
+from staycast.models.batch_trees import BatchBoosting
 from staycast.models.binned import SharedBlocks, in_blocks
 from staycast.models.bins import Bins
 from staycast.models.stored_trees import as_model
@@ -31,9 +32,9 @@ _GAIN_TIE = 1e-10
 _LEAST_GAIN = 1e-18
 
 
-def _added_up(by_block: RDD) -> np.ndarray:
-    merges = max(math.ceil(math.log(by_block.getNumPartitions(), _HISTOGRAMS_PER_MERGE)), 1)
-    return by_block.treeReduce(np.add, merges)
+def _added_up(rows: RDD, of_block: Callable[[blocks.Block], np.ndarray]) -> np.ndarray:
+    merges = max(math.ceil(math.log(rows.getNumPartitions(), _HISTOGRAMS_PER_MERGE)), 1)
+    return rows.mapPartitions(partial(blocks.summed, of_block)).treeReduce(np.add, merges)
 
 
 @dataclass
@@ -77,7 +78,7 @@ class _Tree:
             yield *figures, self.gains[node], ids[2 * node], ids[2 * node + 1], split
 
     def _histograms(self, rows: RDD, leaves: Sequence[int]) -> np.ndarray:
-        return _added_up(rows.map(partial(blocks.histograms, self.splits, leaves, self.bins.most)))
+        return _added_up(rows, partial(blocks.histograms, self.splits, leaves, self.bins.most))
 
     def _split(self, node: int, histogram: np.ndarray) -> bool:
         """Split where the variance falls most, if it falls anywhere; the first place on a tie."""
@@ -103,7 +104,7 @@ class _Tree:
 def _add_squares(trees: Sequence[_Tree], rows: RDD) -> None:
     """Splits do not depend on the squared targets, so one last pass sums them for all trees."""
     grown = [(tree.splits, tree.outputs()) for tree in trees]
-    sums = iter(_added_up(rows.map(partial(blocks.leaf_squares, grown))).tolist())
+    sums = iter(_added_up(rows, partial(blocks.leaf_squares, grown)).tolist())
     for tree in trees:
         tree.squares = {node: next(sums) for node in tree.totals}
         for node in sorted(tree.splits, reverse=True):
@@ -146,4 +147,7 @@ class BlockBoosting:
             for each in held:
                 each.unpersist()
         stored = [(tree.weight, tree.stored_nodes()) for tree in trees]
-        return as_model(examples.sparkSession, settings, stored, len(bins.cuts))
+        model = as_model(examples.sparkSession, settings, stored, len(bins.cuts))
+        grown = [(t.splits, {node: [value] for node, value in t.outputs().items()}) for t in trees]
+        BatchBoosting(bins, grown).stand_for(model)
+        return model

@@ -27,6 +27,7 @@ from staycast.functions import metrics
 from staycast.functions.encoding import indicator, positive_probability, verdict
 from staycast.functions.numeric import linear_form
 from staycast.models.bagging import BlockForest
+from staycast.models.batch_trees import in_batches
 from staycast.models.bayes import NaiveBayes
 from staycast.models.binned import SharedBlocks
 from staycast.models.boosting import BlockBoosting
@@ -252,7 +253,7 @@ def outcomes_of_all[K: Hashable](
 ) -> dict[K, Sequence[int]]:
     """Every model's ``tp``, ``fn``, ``tn`` and ``fp`` on the examples, from one scan."""
     columns = [f"prediction_{slot}" for slot in range(len(models))]
-    for column, model in zip(columns, models.values(), strict=True):
+    for column, model in zip(columns, map(in_batches, models.values()), strict=True):
         predicted = F.col("prediction").alias(column)
         examples = _with_prediction(model, examples).select(*examples.columns, predicted)
     pairs = examples.select("label", F.posexplode(F.array(*columns)).alias("slot", "prediction"))

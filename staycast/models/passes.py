@@ -6,17 +6,34 @@ from nor the cluster's settings have a say in it.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 
-from staycast.operators.features import assemble, feature_names
+from staycast.operators.features import assemble, feature_names, feature_values
 from staycast.operators.sampling import ROW_ID, with_row_id
 from staycast.session import checkpointed
 
 FEWEST_PARTITIONS = 8
 ROWS_PER_PARTITION = 2_000_000
+# On fewer rows a scan takes less time than planning it, and a checkpoint has the shorter plan.
+FEWEST_ROWS_IN_COLUMNS = 250_000
+
+
+def partitions_for(rows: int) -> int:
+    """The default number of partitions for so many rows."""
+    return max(FEWEST_PARTITIONS, math.ceil(rows / ROWS_PER_PARTITION))
+
+
+def _dealt_out(examples: DataFrame, keep: Sequence[str], partitions: int) -> DataFrame:
+    columns = ["label", *keep, *feature_names(examples)]
+    if ROW_ID not in examples.columns:
+        examples = with_row_id(examples.select(*columns))
+    rows = examples.select(ROW_ID, *columns).repartition(partitions, ROW_ID)
+    return rows.sortWithinPartitions(*rows.columns)
 
 
 def for_many_passes(
@@ -30,10 +47,27 @@ def for_many_passes(
     """
     names = feature_names(examples)
     if partitions is None:
-        partitions = max(FEWEST_PARTITIONS, math.ceil(examples.count() / ROWS_PER_PARTITION))
-    if ROW_ID not in examples.columns:
-        examples = with_row_id(examples.select("label", *keep, *names))
-    rows = examples.select(ROW_ID, "label", *keep, *names).repartition(partitions, ROW_ID)
-    held = checkpointed(assemble(rows.sortWithinPartitions(*rows.columns), names).drop(*names))
+        partitions = partitions_for(examples.count())
+    held = checkpointed(assemble(_dealt_out(examples, keep, partitions), names).drop(*names))
     values = vector_to_array(held["features"])
     return held.withColumns({name: values[slot] for slot, name in enumerate(names)})
+
+
+@contextmanager
+def in_columns(examples: DataFrame, keep: Sequence[str], partitions: int) -> Iterator[DataFrame]:
+    """The rows of ``for_many_passes``, cached by column on the executors' disks for the block.
+
+    A scan then decodes only the columns that it needs, and builds vectors only if it reads them.
+    Lost partitions are recomputed, with the same rows in the same order.
+    """
+    names, rows = feature_names(examples), _dealt_out(examples, keep, partitions)
+    try:
+        rows.persist(StorageLevel.DISK_ONLY).count()
+        assembled = assemble(rows, names)
+        vector, slots = array_to_vector(feature_values(assembled)), assembled.schema["features"]
+        doubles = (rows[name].cast("double").alias(name) for name in names)
+        yield rows.select(
+            ROW_ID, "label", *keep, vector.alias("features", metadata=slots.metadata), *doubles
+        )
+    finally:
+        rows.unpersist()

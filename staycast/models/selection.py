@@ -6,7 +6,8 @@ fold's score is kept.
 """
 
 from collections.abc import Hashable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass, replace
 from functools import cache, partial
 from statistics import fmean
 
@@ -14,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions import metrics
-from staycast.models import forests
+from staycast.models import forests, passes
 from staycast.models.bayes import NaiveBayes
 from staycast.models.binned import SharedBlocks
 from staycast.models.classifiers import Classifier, Estimator, fit_as_laid_out, outcomes_of_all
-from staycast.models.passes import for_many_passes
 from staycast.operators.evaluation import side_by_side
 from staycast.operators.sampling import FOLD_SEED, with_fold
 from staycast.session import run_together, small_table
@@ -52,7 +52,15 @@ class Validation:
 
     def hold_folds(self, examples: DataFrame) -> DataFrame:
         """The rows with their ``fold``, laid out for many fits."""
-        return for_many_passes(self.with_fold(examples), ["fold"], self.partitions)
+        return passes.for_many_passes(self.with_fold(examples), ["fold"], self.partitions)
+
+    def holding_folds(self, examples: DataFrame) -> AbstractContextManager[DataFrame]:
+        """The rows of ``hold_folds`` for a ``with`` statement; a large table is held by column."""
+        rows = examples.count()
+        partitions = passes.partitions_for(rows) if self.partitions is None else self.partitions
+        if rows < passes.FEWEST_ROWS_IN_COLUMNS:
+            return nullcontext(replace(self, partitions=partitions).hold_folds(examples))
+        return passes.in_columns(self.with_fold(examples), ["fold"], partitions)
 
 
 def fit_without_folds[K: Hashable](
@@ -154,8 +162,7 @@ def _tune(grids: Grids, folded: DataFrame, folds: range, shared: SharedBlocks) -
 
 def search_grid(grids: Grids, train: DataFrame, validation: Validation) -> Tuning:
     """Cross-validate each model at each setting, and refit its best; the smallest on a tie."""
-    folded = validation.hold_folds(train)
-    with SharedBlocks(folded) as shared:
+    with validation.holding_folds(train) as folded, SharedBlocks(folded) as shared:
         return _tune(grids, folded, range(validation.folds), shared)
 
 
@@ -188,14 +195,14 @@ def compare(
     A candidate is an estimator, or a grid of estimators by setting, of which the best is refitted.
     Figures are rounded to ``places``.
     """
-    spark, folded = train.sparkSession, validation.hold_folds(train)
+    spark = train.sparkSession
     given_grids = {name: each for name, each in candidates.items() if isinstance(each, Mapping)}
     grids = {name: {0: each} for name, each in candidates.items()} | given_grids
-    with SharedBlocks(folded) as shared:
+    with validation.holding_folds(train) as folded, SharedBlocks(folded) as shared:
         tuning = _tune(grids, folded, range(validation.folds), shared)
-    measure = partial(outcomes_of_all, tuning.models)
-    scans = {"train": partial(measure, folded), "test": partial(measure, test)}
-    counts = run_together(spark, scans)
+        measure = partial(outcomes_of_all, tuning.models)
+        scans = {"train": partial(measure, folded), "test": partial(measure, test)}
+        counts = run_together(spark, scans)
 
     rows = []
     for name, setting in tuning.best.items():

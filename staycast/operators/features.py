@@ -1,9 +1,11 @@
 """From a raw labelled table to numeric features, vectors and indexes."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +60,17 @@ def feature_names(examples: DataFrame) -> list[str]:
     return [name for _, name in slots]
 
 
+def feature_values(examples: DataFrame) -> Column:
+    """``features`` as an array of doubles, with NaN for null.
+
+    It comes from the plain columns if the examples have them, so that no vector is built for it.
+    """
+    names = feature_names(examples) if "ml_attr" in examples.schema["features"].metadata else []
+    if not names or not set(names) <= set(examples.columns):
+        return vector_to_array(F.col("features"))
+    return F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(math.nan)) for name in names))
+
+
 def to_examples(prepared: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The usable rows of a prepared table, in the form that models fit and score.
 

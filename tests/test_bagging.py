@@ -5,11 +5,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.sql import functions as F
 
-from staycast.models import bagging, binned, blocks, boosting, classifiers
+from staycast.models import bagging, binned, blocks, boosting, classifiers, passes
 from staycast.models.bagging import BlockForest
+from staycast.models.batch_trees import in_batches
 from staycast.models.binned import SharedBlocks
 from staycast.models.experiments import balanced_rows
 from staycast.models.selection import Validation, compare
@@ -41,6 +47,14 @@ def _scores(model, rows):
     return classifiers.score(model, rows).select("score").toArrow()[0].to_numpy()
 
 
+def _forbid_vectors(monkeypatch):
+    """From now on folds must be held by column, and tree ensembles must score in batches."""
+    monkeypatch.setattr(passes, "FEWEST_ROWS_IN_COLUMNS", 1)
+    monkeypatch.setattr(passes, "checkpointed", lambda *_: pytest.fail("stored row by row"))
+    for model in (RandomForestClassificationModel, GBTClassificationModel):
+        monkeypatch.setattr(model, "transform", lambda *_: pytest.fail("scored row by row"))
+
+
 @pytest.fixture
 def made():
     """The names of the costly steps that ``both_ways`` saw, once for each call."""
@@ -181,3 +195,48 @@ def test_importances_come_from_small_blocks_that_may_be_lost(spark, monkeypatch,
     monkeypatch.setattr(BlockForest, "_grow", lose_and_grow)
     np.testing.assert_allclose(*both_ways(importances))
     assert made.count("in_blocks") == 1 and 0 < max(sizes) < 20 * 60_000
+
+
+def test_folds_in_columns_are_the_same_rows_even_after_a_loss(spark, monkeypatch):
+    rows, context = _examples(spark, 2_000), spark.sparkContext._jsc
+    expected, held = TWO_FOLDS.hold_folds(rows.union(rows)), set(context.getPersistentRDDs())
+    by_partition = expected.rdd.glom().collect()
+    monkeypatch.setattr(passes, "FEWEST_ROWS_IN_COLUMNS", 1)
+    with TWO_FOLDS.holding_folds(rows.union(rows)) as folded:
+        assert folded.schema["features"].metadata == expected.schema["features"].metadata
+        assert folded.rdd.glom().collect() == by_partition
+        (cache,) = set(context.getPersistentRDDs()) - held
+        context.getPersistentRDDs()[cache].unpersist(True)
+        assert folded.rdd.glom().collect() == by_partition
+
+
+def test_a_large_comparison_neither_stores_nor_scores_vectors(spark, monkeypatch, both_ways):
+    rows = _examples(spark, 2_000)
+    train = balanced_rows(rows)
+    candidates = {"RF": classifiers.random_forest(2, 2), "GBT": classifiers.boosted_trees(1, 2)}
+
+    def outcomes():
+        found = compare(candidates, train, rows, TWO_FOLDS).outcomes.collect()
+        _forbid_vectors(monkeypatch)
+        return found
+
+    found, expected = both_ways(outcomes)
+    assert found == expected
+
+
+@pytest.mark.parametrize("most_bins", [32, 300])
+def test_batches_get_the_outputs_of_spark_ml(spark, most_bins):
+    rows = _examples(spark, 3_000)
+    forest = classifiers.random_forest(3, 9).setMaxBins(most_bins)
+    boosted = classifiers.boosted_trees(2, 3).setMaxBins(most_bins)
+    with SharedBlocks(rows) as shared:
+        fits = BlockForest(forest, 3_000, shared), boosting.BlockBoosting(boosted, 3_000, shared)
+        models = [each.fit(rows) for each in fits]
+    np.testing.assert_array_equal(_scores(models[0], rows), _scores(forest.fit(rows), rows))
+    for model in models:
+        trees, vectors = in_batches(model), rows.select("features")
+        assert trees is not model
+        np.testing.assert_allclose(_scores(trees, rows), _scores(model, rows), rtol=1e-14)
+        found, expected = (m.transform(vectors).select("prediction") for m in (trees, model))
+        assert found.collect() == expected.collect()
+        assert in_batches(model.setThresholds([0.9, 0.1])) is model
