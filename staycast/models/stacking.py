@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from staycast.functions.encoding import verdict
 from staycast.functions.numeric import linear_form, logistic
+from staycast.models.batch_trees import in_batches
 from staycast.models.classifiers import Classifier, Estimator, fit_as_laid_out, with_outputs
 from staycast.models.selection import ALL_ROWS, Validation, fit_without_folds
 from staycast.operators.features import assemble
@@ -29,17 +30,20 @@ class Stack:
         cls, members: Mapping[str, Estimator], train: DataFrame, validation: Validation
     ) -> "Stack":
         """Learn the combination from held-out outputs alone; all members share the same folds."""
-        folded, folds = validation.hold_folds(train), range(validation.folds)
+        folds = range(validation.folds)
         wanted = [(name, fold) for name in members for fold in (*folds, ALL_ROWS)]
-        fitted = fit_without_folds(members, wanted, folded)
-
-        def held_out(fold: int) -> DataFrame:
-            models = {name: fitted[name, fold] for name in members}
-            outputs = with_outputs(models, folded.where(F.col("fold") == fold))
-            return assemble(outputs.select("label", *members), list(members)).drop(*members)
-
-        outputs = checkpointed(reduce(DataFrame.union, map(held_out, folds)))
-        regression = fit_as_laid_out(LogisticRegression(regParam=0.0, family="binomial"), outputs)
+        with validation.holding_folds(train) as folded:
+            fitted = fit_without_folds(members, wanted, folded)
+
+            def held_out(fold: int) -> DataFrame:
+                models = {name: in_batches(fitted[name, fold]) for name in members}
+                outputs = with_outputs(models, folded.where(F.col("fold") == fold))
+                return assemble(outputs.select("label", *members), list(members)).drop(*members)
+
+            outputs = checkpointed(reduce(DataFrame.union, map(held_out, folds)))
+            rows = folded.count()
+        combination = LogisticRegression(regParam=0.0, family="binomial")
+        regression = fit_as_laid_out(combination, outputs, rows)
         weights = dict(zip(members, regression.coefficients.toArray().tolist(), strict=True))
         refitted = {name: fitted[name, ALL_ROWS] for name in members}
         return cls(refitted, weights, regression.intercept)
@@ -47,5 +51,6 @@ class Stack:
     def score(self, examples: DataFrame) -> DataFrame:
         """Add each member's output under its name, the combined ``score`` and ``prediction``."""
         score = logistic(linear_form(self.intercept, self.weights))
-        scored = with_outputs(self.members, examples).withColumn("score", score)
+        members = {name: in_batches(model) for name, model in self.members.items()}
+        scored = with_outputs(members, examples).withColumn("score", score)
         return scored.withColumn("prediction", verdict(F.col("score")))

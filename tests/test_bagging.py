@@ -240,3 +240,19 @@ def test_batches_get_the_outputs_of_spark_ml(spark, most_bins):
         found, expected = (m.transform(vectors).select("prediction") for m in (trees, model))
         assert found.collect() == expected.collect()
         assert in_batches(model.setThresholds([0.9, 0.1])) is model
+
+
+def test_a_large_stack_neither_stores_nor_scores_vectors(spark, monkeypatch, both_ways):
+    rows = _examples(spark, 2_000)
+    members = {
+        "RF": classifiers.random_forest(2, 2),
+        "GBT": classifiers.boosted_trees(1, 2),
+        "SVM": classifiers.LinearSvm(),
+    }
+
+    def scores():
+        found = Stack.fit(members, rows, TWO_FOLDS).score(rows).select(*members, "score").collect()
+        _forbid_vectors(monkeypatch)
+        return found
+
+    np.testing.assert_allclose(*both_ways(scores), atol=1e-9)
